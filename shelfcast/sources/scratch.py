@@ -1,0 +1,44 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which is also where MLlib cuts its lineage.
+
+    Only a session on a single machine gets a temporary folder when none is configured.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfcast-"))
+    return configured or context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of an unused folder in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/shelfcast-{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table and read from there.
+
+    That cuts the lineage, lets each later pass read only its own columns, and gives the planner
+    a measured size to decide broadcasts on.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
