@@ -26,7 +26,7 @@ from shelfcast.streaming.sink import into_tables
 
 WEEKLY_TOTALS = "weekly_totals"
 LATEST_ROWS, SERIES_FEATURES = "latest_rows", "series_features"
-ALERT_DEMAND, OPEN_ALERTS = "alert_demand", "open_alerts"
+ALERT_DEMAND, STOCK_CHANGES, OPEN_ALERTS = "alert_demand", "stock_changes", "open_alerts"
 CURRENT_SCORES, DAILY_ERRORS = "current_scores", "daily_errors"
 
 
@@ -71,7 +71,9 @@ def keep_reorder_alerts(
     if not outputs.tables.latest().has(ALERT_DEMAND):
         outputs.tables.replace(ALERT_DEMAND, horizon_demand(forecasts, SERIES, policy))
 
-    def handle(stock: DataFrame, update: Update) -> None:
+    def handle(batch: DataFrame, update: Update) -> None:
+        # Storing the batch computes it exactly once, which is what saves the state.
+        stock = update.replace(STOCK_CHANGES, batch)
         watched = overlay(stored_like(update, OPEN_ALERTS, stock), stock, SERIES)
         orders = with_orders(watched.join(update.read(ALERT_DEMAND), SERIES), policy)
         update.replace(OPEN_ALERTS, orders.where(F.col("reorder_units") > 0))

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.session import cached
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
 
@@ -26,7 +25,7 @@ def commit_batch(outputs: Outputs, handle: BatchHandler, stream_id: str, batch:
         # A stateful query saves its state only if the batch is computed.
         batch.write.format("noop").mode("append").save()
         return
-    with outputs.tables.update() as update, cached(batch):
+    with outputs.tables.update() as update:
         handle(batch, update)
         update.notes[note] = batch_id
 
