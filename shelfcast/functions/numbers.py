@@ -19,8 +19,12 @@ def finite_or_null(value: Column) -> Column:
 
 
 def whole_units(value: Column) -> Column:
-    """The nearest whole number, halves away from zero."""
-    return F.round(value, 0)
+    """The nearest whole number, halves away from zero.
+
+    This equals ``round(value, 0)``, which builds a decimal for every row. Adding 0 clears a negative zero.
+    """
+    nearest = F.rint(value)
+    return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) / 2).otherwise(nearest + 0.0)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -49,5 +53,5 @@ def varies(value: Column | str) -> Column:
 
 
 def with_thousands(value: Column) -> Column:
-    """A whole number, halves to even, as text like ``1,234,567``. Adding 0 clears a negative zero."""
+    """A whole number, halves to even, as text like ``1,234,567``."""
     return F.format_number(F.rint(value) + 0.0, 0)

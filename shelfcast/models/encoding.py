@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite_or_null, or_zero
+from shelfcast.models.regressors import MAX_BINS, VECTOR
 from shelfcast.operators.combine import look_up
 from shelfcast.operators.features import is_training_row
 from shelfcast.operators.ranking import number_rows
-from shelfcast.sources.scratch import stage
+from shelfcast.scratch import stage
+from shelfcast.session import together
 
 # The model inputs, in vector order.
 INPUTS = (
@@ -57,7 +61,7 @@ def index_labels(sales: DataFrame, cutoff: date) -> tuple[DataFrame, dict[str, i
     )
     is_indexed = F.isnotnull("label") & (F.col("train_rows") > 0)
     order = [is_indexed.desc(), F.desc("train_rows"), "label"]
-    ranked = number_rows(counts, order, "label_index", within=["field_name"], start=0)
+    ranked = stage(number_rows(counts, order, "label_index", within=["field_name"], start=0))
     per_field = [F.count_if(is_indexed & (F.col("field_name") == name)).alias(name) for name in fields]
     sizes = ranked.agg(*per_field).first().asDict()
     extra_index = F.coalesce(*[F.when(F.col("field_name") == name, size) for name, size in sizes.items()])
@@ -71,14 +75,17 @@ class InputEncoder:
     labels: DataFrame
     label_counts: dict[str, int]
     fill_values: dict[str, float]
+    train_rows: int
 
     @classmethod
     def fit(cls, features: DataFrame, cutoff: date) -> InputEncoder:
         """Learn from the labelled rows before the cutoff."""
         training = features.where(is_training_row(cutoff))
-        labels, label_counts = index_labels(training, cutoff)
-        means = [or_zero(F.avg(usable(name))).alias(name) for name in MEAN_FILLED]
-        return cls(stage(labels), label_counts, training.agg(*means).first().asDict())
+        summary = training.agg(F.count("*"), *[or_zero(F.avg(usable(name))) for name in MEAN_FILLED])
+        (labels, label_counts), (train_rows, *means) = together(
+            features.sparkSession, lambda: index_labels(training, cutoff), summary.first
+        )
+        return cls(labels, label_counts, dict(zip(MEAN_FILLED, means, strict=True)), train_rows)
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Add the three indexes and make every input that is present a finite double."""
@@ -92,6 +99,18 @@ class InputEncoder:
         present = [name for name in INPUTS if name in features.columns]
         return features.withColumns({name: F.coalesce(usable(name), F.lit(fallbacks.get(name, 0))) for name in present})
 
+    def assemble(self, encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
+        """Add the vector of the given inputs.
+
+        An index whose values fit the trees' bins is marked as a category, so that they can split
+        it into any two sets. A larger one stays a rank by frequency, which works at any size.
+        """
+        for field, index in INDEX_OF_FIELD.items():
+            values = self.label_counts[field] + 1
+            if index in inputs and 1 < values <= MAX_BINS:
+                encoded = encoded.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": values}})
+        return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(encoded)
+
     def with_unseen_flags(self, encoded: DataFrame) -> DataFrame:
         """Mark the encoded rows whose store or product had no training row."""
         return encoded.withColumns(

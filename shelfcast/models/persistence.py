@@ -28,6 +28,7 @@ def save_model(spark: SparkSession, model: DemandModel, folder: str) -> None:
             cutoff=model.cutoff.isoformat(),
             label_counts=model.encoder.label_counts,
             fill_values=model.encoder.fill_values,
+            train_rows=model.encoder.train_rows,
         )
 
 
@@ -44,7 +45,7 @@ def load_model(spark: SparkSession, folder: str) -> DemandModel:
     return DemandModel(
         name=notes["name"],
         fitted=fitted_type.load(f"{folder}/{notes['fitted_folder']}"),
-        encoder=InputEncoder(labels, notes["label_counts"], notes["fill_values"]),
+        encoder=InputEncoder(labels, notes["label_counts"], notes["fill_values"], notes["train_rows"]),
         inputs=tuple(notes["inputs"]),
         cutoff=date.fromisoformat(notes["cutoff"]),
     )

@@ -15,7 +15,8 @@ from shelfcast.functions.dates import WEEK_DAYS, each_day
 from shelfcast.functions.numbers import or_zero
 from shelfcast.models.encoding import INPUTS
 from shelfcast.models.training import DemandModel
-from shelfcast.operators.features import LAG_ROWS, latest_rows, recent_units, with_day_inputs
+from shelfcast.operators.context import with_day_inputs
+from shelfcast.operators.features import LAG_ROWS, latest_rows, recent_units
 from shelfcast.schemas import SERIES, Context
 
 # The closing stock of a future day is unknown, so a model that forecasts ahead must do without it.

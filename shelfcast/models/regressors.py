@@ -9,6 +9,8 @@ from pyspark.ml import regression
 
 LABEL, VECTOR = "units_sold", "features"
 SEED = 42
+# How many values of an input the trees can tell apart.
+MAX_BINS = 32
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,12 @@ class RandomForest:
     def estimator(self) -> regression.RandomForestRegressor:
         """Caching each row's node spares walking every tree from its root at every level."""
         return regression.RandomForestRegressor(
-            labelCol=LABEL, numTrees=self.tree_count, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True
+            labelCol=LABEL,
+            numTrees=self.tree_count,
+            maxDepth=self.max_depth,
+            maxBins=MAX_BINS,
+            seed=self.seed,
+            cacheNodeIds=True,
         )
 
 
@@ -44,7 +51,12 @@ class BoostedTrees:
     def estimator(self) -> regression.GBTRegressor:
         """MLlib checkpoints the residuals to the shared folder every ten iterations."""
         return regression.GBTRegressor(
-            labelCol=LABEL, maxIter=self.iterations, maxDepth=self.max_depth, stepSize=self.step, seed=self.seed
+            labelCol=LABEL,
+            maxIter=self.iterations,
+            maxDepth=self.max_depth,
+            maxBins=MAX_BINS,
+            stepSize=self.step,
+            seed=self.seed,
         )
 
 

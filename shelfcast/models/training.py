@@ -8,24 +8,20 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Model
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import INPUTS, InputEncoder
-from shelfcast.models.regressors import LABEL, VECTOR, Regressor
+from shelfcast.models.regressors import LABEL, VECTOR, Linear, Regressor
 from shelfcast.operators.features import is_training_row
-from shelfcast.schemas import SALE_KEY
-from shelfcast.session import cached, side_by_side
+from shelfcast.schemas import SALE_KEY, SERIES
+from shelfcast.scratch import checkpoint
+from shelfcast.session import side_by_side
 
 # Tree training runs hundreds of short stages. Below the first size a task is mostly overhead.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
 
 
-def _with_vector(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(encoded)
-
-
 @dataclass(frozen=True)
 class DemandModel:
     """A fitted regressor with all that is needed to feed it."""
@@ -42,7 +38,7 @@ class DemandModel:
 
     def predict_encoded(self, encoded: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the prediction to rows that are already encoded. This needs no shuffle."""
-        scored = self.fitted.transform(_with_vector(encoded, self.inputs))
+        scored = self.fitted.transform(self.encoder.assemble(encoded, self.inputs))
         return scored.drop(VECTOR).withColumnRenamed("prediction", column)
 
 
@@ -56,7 +52,7 @@ class TimeSplit:
         self.features = features
         self.cutoff = cutoff
         self.encoder = InputEncoder.fit(features, cutoff)
-        self.train_rows = features.where(is_training_row(cutoff)).count()
+        self.train_rows = self.encoder.train_rows
 
     def training(self) -> DataFrame:
         """The encoded, labelled rows before the cutoff."""
@@ -67,16 +63,16 @@ class TimeSplit:
         return self.encoder.encode(self.features.where(F.col("sale_date") >= self.cutoff))
 
     def fit(self, regressors: Sequence[Regressor], inputs: Sequence[str] = INPUTS) -> list[DemandModel]:
-        """Train the regressors at the same time, on one cached copy of the training vectors."""
+        """Train the regressors at the same time, on one checkpointed copy of the training vectors."""
         if not self.train_rows:
             raise ValueError(f"there are no labelled sales before {self.cutoff} to train on")
-        spark = self.features.sparkSession
-        # Bootstrap samples follow row positions. Fixing them by key gives the same model in every
-        # run, and the same sample when a lost partition is recomputed.
-        placed = self.training().repartition(self._task_count(), *SALE_KEY).sortWithinPartitions(*SALE_KEY)
-        with cached(_with_vector(placed, inputs).select(LABEL, VECTOR)) as vectors:
-            vectors.count()
-            fitted = side_by_side(spark, lambda regressor: regressor.estimator().fit(vectors), regressors)
+        rows = self.training()
+        if not all(isinstance(regressor, Linear) for regressor in regressors):
+            # Trees draw their samples by row position. Placing rows by key gives the same model in
+            # every run, and neighbours from one series mostly take the same path through a tree.
+            rows = rows.repartition(self._task_count(), *SALE_KEY).sortWithinPartitions(*SERIES, "sale_date")
+        vectors = checkpoint(self.encoder.assemble(rows, inputs).select(LABEL, VECTOR))
+        fitted = side_by_side(vectors.sparkSession, lambda regressor: regressor.estimator().fit(vectors), regressors)
         return [
             DemandModel(regressor.name, model, self.encoder, tuple(inputs), self.cutoff)
             for regressor, model in zip(regressors, fitted, strict=True)

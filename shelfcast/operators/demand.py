@@ -1,4 +1,7 @@
-"""What moves demand: the planners' factors applied to sales, and measured against them."""
+"""What moves demand: the planners' factors applied to sales, and measured against them.
+
+Sales have one row per day, store and product. Weather, promotions and events are taken as delivered.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +15,11 @@ from shelfcast.functions import demand_factors as factors
 from shelfcast.functions.dates import WEEK_DAYS, calendar_fields, each_day, month_start
 from shelfcast.functions.numbers import or_zero, positive_part, ratio, total, varies
 from shelfcast.operators.combine import look_up
-from shelfcast.operators.features import with_context, with_promotion, with_weather
+from shelfcast.operators.context import with_day_inputs, with_effects, with_readings
 from shelfcast.operators.ranking import number_rows
-from shelfcast.schemas import EVENTS, SALE_KEY, SERIES, Context
-from shelfcast.sources.scratch import stage
+from shelfcast.operators.versions import current_rows
+from shelfcast.schemas import EVENTS, PROMOTIONS, SALE_KEY, SERIES, WEATHER, Context
+from shelfcast.scratch import stage
 
 # The period that the planning calendar covers. The daily trend counts from its first day.
 PLANNING_START, PLANNING_END = date(2024, 1, 1), date(2025, 12, 31)
@@ -61,24 +65,24 @@ def campaign_days(
         raise ValueError(f"the period ends on {last_day}, before it starts on {first_day}")
     cities = stores.select("city").dropna().distinct()
     days = cities.select(each_day(F.lit(first_day), F.lit(last_day)).alias("sale_date"), "city")
-    reported = events.select(*EVENTS.key, F.col("event_impact").alias("reported_impact"))
     return (
-        days.join(reported, EVENTS.key, "left")
+        days.join(current_rows(events, EVENTS.key, ["event_impact"]), EVENTS.key, "left")
         .withColumn("campaign", factors.campaign_on(F.col("sale_date"), F.col("city"), campaigns))
-        .select(*EVENTS.key, "campaign.*", "reported_impact")
+        .select(*EVENTS.key, "campaign.*", F.col("event_impact").alias("reported_impact"))
     )
 
 
 def _uplifts() -> dict[str, Column]:
     return {
-        "promo_factor": factors.promo_factor(or_zero("discount")),
+        "promo_factor": factors.promo_factor(F.col("discount")),
         "weather_factor": factors.weather_factor(F.col("category"), F.col("avg_temp"), F.col("rain_mm")),
     }
 
 
 def sale_uplifts(sales: DataFrame, weather: DataFrame, promotions: DataFrame) -> DataFrame:
     """The multipliers that each sale's discount and weather imply."""
-    rows = with_promotion(with_weather(sales, weather), promotions, "discount")
+    rows = with_readings(sales, WEATHER, weather, "avg_temp", "rain_mm")
+    rows = with_effects(rows, PROMOTIONS, promotions, "discount")
     return rows.select(*SALE_KEY, "category", *[factor.alias(name) for name, factor in _uplifts().items()])
 
 
@@ -90,7 +94,7 @@ def trend_index(sales: DataFrame) -> DataFrame:
 
 def expected_demand(sales: DataFrame, context: Context, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale's planned units multiplied by all known factors, and how far the sale was from that."""
-    rows = with_context(sales, context)
+    rows = with_day_inputs(sales, context)
     rows = look_up(rows, products.select("product_id", "base_units"), ["product_id"])
     rows = look_up(rows, stores.select("store_id", "demand_factor"), ["store_id"])
     day = F.col("sale_date")
@@ -112,8 +116,10 @@ def expected_demand(sales: DataFrame, context: Context, stores: DataFrame, produ
 
 def measured_promotion_lift(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Per category, promotion type and discount, promoted units against each series' ordinary mean."""
-    rows = with_promotion(sales.dropna(subset="units_sold"), promotions, "promo_active", "promo_type", "discount")
-    offer = F.when(F.col("promo_active") == 1, F.struct("category", "promo_type", "discount"))
+    running = current_rows(promotions, PROMOTIONS.key, ["promo_active", "promo_type", "discount"])
+    is_promoted = F.col("promo_active") == 1
+    rows = look_up(sales.dropna(subset="units_sold"), running.where(is_promoted), PROMOTIONS.key)
+    offer = F.when(is_promoted, F.struct("category", "promo_type", "discount"))
     per_offer = rows.groupBy(*SERIES, offer.alias("offer")).agg(
         F.count("*").alias("days"), F.sum("units_sold").alias("units")
     )
@@ -151,8 +157,8 @@ def measured_event_impact(sales: DataFrame, events: DataFrame) -> DataFrame:
         )
     )
     return (
-        events.where(F.col("event_name") != ORDINARY_DAY)
-        .select(*EVENTS.fields.names)
+        current_rows(events, EVENTS.key, ["event_name", "event_impact"])
+        .where(F.col("event_name") != ORDINARY_DAY)
         .join(city_days, EVENTS.key, "left")
         .withColumns({name: or_zero(name) for name in ("sale_rows", "units_sold", "baseline_units")})
         .withColumn("measured_factor", ratio(F.col("units_sold"), F.col("baseline_units")))
@@ -175,6 +181,7 @@ def weather_response(sales: DataFrame, weather: DataFrame) -> DataFrame:
             F.when(varies(reading) & varies(units), F.round(correlation, 6)).alias("correlation"),
         )
 
-    rows = with_weather(sales.dropna(subset="units_sold"), weather)
-    fits = rows.groupBy("product_id").agg(F.array(fit("avg_temp"), fit("rain_mm")).alias("fits"))
+    readings = ("avg_temp", "rain_mm")
+    rows = with_readings(sales.dropna(subset="units_sold"), WEATHER, weather, *readings)
+    fits = rows.groupBy("product_id").agg(F.array(*map(fit, readings)).alias("fits"))
     return fits.select("product_id", F.inline("fits")).where(F.col("pair_rows") > 0)

@@ -1,7 +1,8 @@
 """Judging scores against real sales, choosing a model, and shaping its scores into forecasts.
 
-A *pair* is a row with ``model``, the sale's key, ``category``, ``prediction`` and ``units_sold``.
-Every measure is a plain aggregate, so large groups are combined before they are shuffled.
+A *pair* is a row with ``model``, the sale's key, ``prediction``, ``units_sold`` and, where a measure
+goes by it, ``category``. Every measure is a plain aggregate, so large groups are combined before they
+are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import week_number
 from shelfcast.functions.numbers import positive_part, ratio, whole_units
 from shelfcast.schemas import SALE_KEY, SERIES
-from shelfcast.sources.scratch import stage
+from shelfcast.scratch import stage
 
 SELECTED = "selected"
 # Summing in another order moves the last digits, so errors this close count as a tie.

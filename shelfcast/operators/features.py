@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import calendar_fields, each_day
+from shelfcast.functions.dates import each_day
 from shelfcast.functions.numbers import or_zero, total
-from shelfcast.operators.combine import look_up
-from shelfcast.schemas import EVENTS, PROMOTIONS, SALE_KEY, SERIES, WEATHER, Context
-from shelfcast.sources.scratch import stage
+from shelfcast.operators.context import with_day_inputs
+from shelfcast.schemas import SALE_KEY, SERIES, Context
+from shelfcast.scratch import stage
 
 # First day of the holdout period, and how many earlier rows the lag and the trailing mean reach back.
 HOLDOUT_START = date(2025, 10, 1)
@@ -23,7 +23,6 @@ LAG_ROWS = 7
 
 # What the feature table needs of a sale besides its key.
 SALE_INPUTS = ("city", "category", "units_sold", "stock_on_hand")
-_ZERO_WHEN_MISSING = ("rain_mm", "promo_active", "discount", "event_impact")
 
 
 def by_date() -> WindowSpec:
@@ -36,24 +35,6 @@ def is_training_row(cutoff: date) -> Column:
     return (F.col("sale_date") < cutoff) & F.col("units_sold").isNotNull()
 
 
-def with_weather(sales: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the store's ``avg_temp`` and ``rain_mm`` of the day, null where there is none."""
-    return look_up(sales, weather.select(*WEATHER.key, "avg_temp", "rain_mm"), WEATHER.key)
-
-
-def with_promotion(sales: DataFrame, promotions: DataFrame, *columns: str) -> DataFrame:
-    """Add the named columns of the product's promotion of the day, null where there is none."""
-    return look_up(sales, promotions.select(*PROMOTIONS.key, *columns), PROMOTIONS.key)
-
-
-def with_context(sales: DataFrame, context: Context) -> DataFrame:
-    """Add the day's weather, promotion and city event. Missing rain, promotion and impact are 0."""
-    rows = with_weather(sales, context.weather)
-    rows = with_promotion(rows, context.promotions, "promo_active", "discount")
-    rows = look_up(rows, context.events.select(*EVENTS.key, "event_name", "event_impact"), EVENTS.key)
-    return rows.withColumns({name: or_zero(name) for name in _ZERO_WHEN_MISSING})
-
-
 def with_lags(sales: DataFrame) -> DataFrame:
     """Add the units seven rows earlier and the mean of the preceding seven, both 0 without a value.
 
@@ -64,11 +45,6 @@ def with_lags(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"lag_7": or_zero(earlier), "mean_7": or_zero(trailing)})
 
 
-def with_day_inputs(sales: DataFrame, context: Context) -> DataFrame:
-    """Add every model input that depends on the day alone: context and calendar fields."""
-    return with_context(sales, context).drop("event_name").withColumns(calendar_fields("sale_date"))
-
-
 def feature_table(sales: DataFrame, context: Context) -> DataFrame:
     """All model inputs. Lags come first, so a later date filter reaches below the context joins."""
     return with_day_inputs(with_lags(sales), context)

@@ -6,12 +6,12 @@ Lines are handled one by one and never grouped by file, so a huge file spreads o
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.cells import CELL_KINDS, VALUE_KINDS, read_as, self_typed, split_line, value_kind
+from shelfcast.functions.conditions import any_null, any_of
 from shelfcast.functions.numbers import total
 from shelfcast.operators.combine import stack
 from shelfcast.schemas import LINES, ResultFeed, SourceFeed
@@ -21,10 +21,6 @@ SKIPPED, ACCEPTED, REJECTED = OUTCOMES
 FILE_KEY = ["feed", "file_name"]
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(lambda left, right: left | right, conditions)
-
-
 def _holds_data() -> Column:
     """Whether a line is neither its file's header nor blank."""
     return (F.col("line_no") != 1) & F.col("line_text").isNotNull() & (F.trim("line_text") != "")
@@ -56,8 +52,8 @@ def check_lines(lines: DataFrame, feed: SourceFeed) -> DataFrame:
         F.when(~_holds_data(), None)
         .when(~F.array_size("cells").eqNullSafe(len(cells)), "bad_shape")
         .when(F.col("sale_date").isNull(), "bad_date")
-        .when(_any(F.col(name).isNull() for name in feed.members), "missing_key")
-        .when(_any(cell.isNotNull() & F.col(name).isNull() for name, cell in cells.items()), "bad_number")
+        .when(any_null(feed.members), "missing_key")
+        .when(any_of(cell.isNotNull() & F.col(name).isNull() for name, cell in cells.items()), "bad_number")
     )
     outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(_holds_data(), ACCEPTED).otherwise(SKIPPED)
     return rows.withColumn("reason", reason).withColumn("outcome", outcome).drop("cells")
@@ -159,7 +155,7 @@ def loadable_rows(split: DataFrame, feed: ResultFeed) -> DataFrame:
 
 def unloadable_lines(split: DataFrame, feeds: Iterable[ResultFeed]) -> DataFrame:
     """The feeds' ``split_lines`` that ``loadable_rows`` leaves out, with the reason."""
-    refused = split.where(_any((F.col("feed") == feed.name) & ~_fits(feed) for feed in feeds))
+    refused = split.where(any_of((F.col("feed") == feed.name) & ~_fits(feed) for feed in feeds))
     reason = F.when(F.col("cells").isNull(), "broken_quoting").otherwise("surplus_fields")
     return refused.select(*LINES.names, reason.alias("reason"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.sources.scratch import stage
+from shelfcast.scratch import stage
 
 PIECE, PLACE = "_piece", "_place"
 _GROUP, _SALT = "_group", "_salt"
@@ -16,9 +16,7 @@ SALT_BUCKETS = 256
 Order = Sequence[Column | str]
 
 
-def number_rows(
-    rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), start: int = 1
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), start: int = 1) -> DataFrame:
     """Add gapless bigint row numbers by a total ``order``, restarting in each group of ``within``.
 
     A ``row_number`` window would sort each group in a single task. Here a range shuffle cuts the
@@ -31,18 +29,23 @@ def number_rows(
         .withColumns({PIECE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
     )
     # Range bounds come from a sample, so the pieces are stored before they are read twice.
-    return number_pieces(stage(pieces), within, name, start)
+    return number_pieces(stage(pieces), within, name, start, one_per_partition=not within)
 
 
-def number_pieces(rows: DataFrame, within: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_pieces(
+    rows: DataFrame, within: Sequence[str], name: str, start: int = 1, one_per_partition: bool = False
+) -> DataFrame:
     """Turn consecutive ``PLACE`` values inside ordered ``PIECE`` values into one count per group.
 
-    The only window runs over one row per piece of a group.
+    The only window runs over one row per piece of a group. With ``one_per_partition`` the number
+    of shuffle partitions bounds those rows, and they are broadcast.
     """
     grouped = rows.withColumn(_GROUP, F.struct(*within) if within else F.isnull(PIECE))
     sizes = grouped.groupBy(_GROUP, PIECE).agg(F.count("*").alias("size"), F.min(PLACE).alias("first_place"))
     rows_before = F.sum("size").over(Window.partitionBy(_GROUP).orderBy(PIECE)) - F.col("size")
     shifts = sizes.select(_GROUP, PIECE, (rows_before - F.col("first_place") + start).alias(name))
+    if one_per_partition:
+        shifts = F.broadcast(shifts)
     numbered = grouped.join(shifts, [_GROUP, PIECE]).withColumn(name, F.col(name) + F.col(PLACE))
     return numbered.drop(_GROUP, PIECE, PLACE)
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_number
-from shelfcast.functions.numbers import or_zero, positive_part, total
+from shelfcast.functions.numbers import or_zero, positive_part, total, whole_units
 from shelfcast.functions.reorder import DEFAULT_POLICY, URGENT, ReorderPolicy, priority_rank
-from shelfcast.operators.features import by_date
+from shelfcast.operators.features import by_date, with_lags
 from shelfcast.operators.ranking import first_rows, number_rows
+from shelfcast.operators.versions import current_sales
 from shelfcast.schemas import REPLENISHMENT, SERIES
 
 PLAN_KEY = [*SERIES, "category"]
@@ -21,12 +24,15 @@ def first_day(rows: DataFrame) -> Column:
     return rows.agg(F.min("sale_date")).scalar()
 
 
+def _horizon_end(rows: DataFrame, policy: ReorderPolicy) -> Column:
+    return rows.agg(F.date_add(F.min("sale_date"), policy.horizon_days - 1)).scalar()
+
+
 def horizon_demand(
     forecasts: DataFrame, key: list[str] = PLAN_KEY, policy: ReorderPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """``demand_7d`` per key: the predicted units of the first calendar days that have any forecast."""
-    last_day = forecasts.agg(F.date_add(F.min("sale_date"), policy.horizon_days - 1)).scalar()
-    in_horizon = forecasts.where(F.col("sale_date") <= last_day)
+    in_horizon = forecasts.where(F.col("sale_date") <= _horizon_end(forecasts, policy))
     return in_horizon.groupBy(*key).agg(total("predicted_units").alias("demand_7d"))
 
 
@@ -58,6 +64,23 @@ def reorder_plan(forecasts: DataFrame, stock: DataFrame, policy: ReorderPolicy =
     return plan.select(*PLAN_COLUMNS, *[name for name in stock.columns if name not in PLAN_COLUMNS])
 
 
+def trailing_mean_plan(reports: DataFrame, start: date, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The plan for the first days with sales from ``start`` on, with the trailing mean as the forecast.
+
+    Lags, demand and peak stock all go by series, so they share one shuffle and need no join.
+    """
+    day = F.col("sale_date")
+    in_horizon = day.between(F.lit(start), _horizon_end(reports.where(day >= start), policy))
+    sales = with_lags(current_sales(reports, "category", "units_sold", "stock_on_hand"))
+    demand = (
+        sales.withColumn("forecast", F.when(in_horizon, whole_units(F.col("mean_7"))))
+        .groupBy(*PLAN_KEY)
+        .agg(F.sum("forecast").alias("demand_7d"), F.max("stock_on_hand").alias("stock_on_hand"))
+        .withColumn("stock_on_hand", F.max("stock_on_hand").over(Window.partitionBy(*SERIES)))
+    )
+    return with_orders(demand.where(F.isnotnull("demand_7d")), policy)
+
+
 def largest_first() -> list[Column]:
     """A total order of plan rows by the size of the order."""
     return [F.desc("reorder_units"), *map(F.asc, PLAN_KEY)]

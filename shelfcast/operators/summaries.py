@@ -116,6 +116,11 @@ def filter_cube(forecasts: DataFrame) -> DataFrame:
     return cube.select("filter_mask", *cube.drop("filter_mask").columns)
 
 
+def _estimate(sketch: Column) -> Column:
+    """The distinct count, from a merged sketch: an unmerged one's estimate depends on the order of its rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def active_counts(reports: DataFrame) -> DataFrame:
     """Per month and for ``all``, the dated reports and estimates of distinct stores, products and series.
 
@@ -135,7 +140,7 @@ def active_counts(reports: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
     )
 

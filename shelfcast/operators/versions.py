@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfcast.functions.dates import in_month_span
 from shelfcast.functions.numbers import is_finite
-from shelfcast.schemas import CONTEXT_FEEDS, SALE_KEY, SCORE_KEY, Context
+from shelfcast.schemas import SALE_KEY, SCORE_KEY
 
 
 def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -23,11 +22,11 @@ def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | N
     dated = rows.where(F.col("sale_date").isNotNull())
     if not columns:
         return dated.select(*key).distinct()
-    # Separate aggregates can be hashed and pruned; several text columns are cheaper as one struct.
-    if sum(isinstance(rows.schema[name].dataType, StringType) for name in columns) <= 1:
+    if not any(isinstance(rows.schema[name].dataType, StringType) for name in columns):
         return dated.groupBy(*key).agg(*[F.max_by(name, "record_id").alias(name) for name in columns])
+    # Spark aggregates text by sorting. With a hash in front, most comparisons end at the first number.
     newest = F.max_by(F.struct(*columns), "record_id")
-    return dated.groupBy(*key).agg(newest.alias("newest")).select(*key, "newest.*")
+    return dated.groupBy(F.xxhash64(*key), *key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
 def current_sales(reports: DataFrame, *columns: str) -> DataFrame:
@@ -35,16 +34,9 @@ def current_sales(reports: DataFrame, *columns: str) -> DataFrame:
     return current_rows(reports, SALE_KEY, columns)
 
 
-def current_context(raw: Context) -> Context:
-    """Weather, promotions and events with one row per key, so that joining them adds no rows."""
-    return Context(*(current_rows(rows, feed.key) for rows, feed in zip(raw, CONTEXT_FEEDS, strict=True)))
+def current_scores(scores: DataFrame, *columns: str) -> DataFrame:
+    """Each model's current predictions, with the named columns.
 
-
-def current_context_in(raw: Context, months: list[int]) -> Context:
-    """The current context of just the period that the numbered months span."""
-    return current_context(Context(*(rows.where(in_month_span(F.col("sale_date"), months)) for rows in raw)))
-
-
-def current_scores(scores: DataFrame) -> DataFrame:
-    """Each model's current scores. A null or non-finite one drops out and hides older versions."""
-    return current_rows(scores, SCORE_KEY, ["category", "prediction"]).where(is_finite(F.col("prediction")))
+    A null or non-finite prediction drops out and still hides the versions before it.
+    """
+    return current_rows(scores, SCORE_KEY, [*columns, "prediction"]).where(is_finite(F.col("prediction")))

@@ -27,13 +27,14 @@ def campaign_calendar(
 ) -> DataFrame:
     """The fixed campaigns of every city and day, next to the impact that the event feed reports."""
     warehouse = Warehouse(spark, data_dir)
-    return demand.campaign_days(warehouse.table("stores"), warehouse.current(EVENTS), first_day, last_day)
+    return demand.campaign_days(warehouse.table("stores"), warehouse.table(EVENTS.table), first_day, last_day)
 
 
 def promo_weather_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand multipliers that each sale's discount and weather imply."""
     warehouse = Warehouse(spark, data_dir)
-    return demand.sale_uplifts(warehouse.sales("category"), warehouse.current(WEATHER), warehouse.current(PROMOTIONS))
+    weather, promotions = warehouse.table(WEATHER.table), warehouse.table(PROMOTIONS.table)
+    return demand.sale_uplifts(warehouse.sales("category"), weather, promotions)
 
 
 def sales_trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +52,16 @@ def rule_based_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each promotion type and discount raised sales per category, next to the assumed uplift."""
     warehouse = Warehouse(spark, data_dir)
-    return demand.measured_promotion_lift(warehouse.sales("category", "units_sold"), warehouse.current(PROMOTIONS))
+    return demand.measured_promotion_lift(warehouse.sales("category", "units_sold"), warehouse.table(PROMOTIONS.table))
 
 
 def event_impact_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city event's estimated impact, next to the change in sales that it really brought."""
     warehouse = Warehouse(spark, data_dir)
-    return demand.measured_event_impact(warehouse.sales("city", "units_sold"), warehouse.current(EVENTS))
+    return demand.measured_event_impact(warehouse.sales("city", "units_sold"), warehouse.table(EVENTS.table))
 
 
 def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's daily units move with temperature and with rain."""
     warehouse = Warehouse(spark, data_dir)
-    return demand.weather_response(warehouse.sales("units_sold"), warehouse.current(WEATHER))
+    return demand.weather_response(warehouse.sales("units_sold"), warehouse.table(WEATHER.table))

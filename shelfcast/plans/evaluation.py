@@ -18,11 +18,11 @@ from shelfcast.sources.warehouse import Warehouse
 SAFETY_FACTORS = (1.0, 1.1, 1.2, 1.3, 1.5)
 
 
-def scored_pairs(warehouse: Warehouse) -> DataFrame:
-    """The stored scores with their real units. Only the scored period of the sales history is read."""
+def scored_pairs(warehouse: Warehouse, *columns: str) -> DataFrame:
+    """The stored scores, with the named columns and their real units. Only the scored period of sales is read."""
     scores = warehouse.table("model_scores")
     reports = evaluation.within_dates_of(warehouse.table(SALES.table), scores)
-    return evaluation.pair_with_sales(current_scores(scores), current_sales(reports, "units_sold"))
+    return evaluation.pair_with_sales(current_scores(scores, *columns), current_sales(reports, "units_sold"))
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and RMSE per model and category in long form, for a grouped bar chart."""
-    return evaluation.metrics_by_category(scored_pairs(Warehouse(spark, data_dir)))
+    return evaluation.metrics_by_category(scored_pairs(Warehouse(spark, data_dir), "category"))
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
@@ -43,12 +43,12 @@ def baseline_metrics(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_
 
 def forecast_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model forecasts too much or too little, by store, by product and by category."""
-    return evaluation.errors_by_segment(scored_pairs(Warehouse(spark, data_dir)))
+    return evaluation.errors_by_segment(scored_pairs(Warehouse(spark, data_dir), "category"))
 
 
 def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often real sales fall inside the fixed band, per model and category."""
-    return evaluation.band_hits(scored_pairs(Warehouse(spark, data_dir)))
+    return evaluation.band_hits(scored_pairs(Warehouse(spark, data_dir), "category"))
 
 
 def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of real minus predicted units per model and category, for sizing bands."""
     residual = F.col("units_sold") - F.col("prediction")
-    pairs = scored_pairs(Warehouse(spark, data_dir))
+    pairs = scored_pairs(Warehouse(spark, data_dir), "category")
     return evaluation.quantiles(pairs, ["model", "category"], residual, (5, 50, 95), "pair_rows")
 
 

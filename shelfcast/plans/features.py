@@ -13,9 +13,9 @@ from shelfcast.operators.combine import stack
 from shelfcast.operators.features import HOLDOUT_START, SALE_INPUTS
 from shelfcast.operators.versions import current_rows, current_sales
 from shelfcast.schemas import SALE_KEY, SALES
-from shelfcast.session import cached, side_by_side
+from shelfcast.scratch import stage
+from shelfcast.session import cached, side_by_side, together
 from shelfcast.sources.outputs import Outputs
-from shelfcast.sources.scratch import stage
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.upserts import months_of, split_history, upsert
 from shelfcast.sources.warehouse import Warehouse
@@ -47,10 +47,10 @@ def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | No
     warehouse = Warehouse(spark, data_dir)
     rows = features.feature_table(warehouse.sales(*SALE_INPUTS), warehouse.context())
     lags = ["lag_7", "mean_7"]
+    rows = rows.select(*rows.drop("city", *lags).columns, *lags)
     with Outputs(spark, output_dir).tables.update() as update:
-        table = update.replace(FEATURES, rows.select(*rows.drop("city", *lags).columns, *lags))
-        sale_rows, feature_rows = warehouse.sales().count(), table.count()
-        if feature_rows != sale_rows:
+        table, sale_rows = together(spark, lambda: update.replace(FEATURES, rows), warehouse.sales().count)
+        if (feature_rows := table.count()) != sale_rows:
             raise RuntimeError(f"enrichment turned {sale_rows} sales into {feature_rows} rows")
     return table
 

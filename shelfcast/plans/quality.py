@@ -19,7 +19,7 @@ def source_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and month, the sales that get default values because a context row is missing."""
     warehouse = Warehouse(spark, data_dir)
-    return quality.missing_context(warehouse.sales("city"), warehouse.raw_context())
+    return quality.missing_context(warehouse.sales("city"), warehouse.context())
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def net_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till revenue reconciled with units, price and discount, per store and month."""
     warehouse = Warehouse(spark, data_dir)
     sales = warehouse.sales("units_sold", "unit_price", "revenue")
-    return quality.revenue_audit(sales, warehouse.current(PROMOTIONS))
+    return quality.revenue_audit(sales, warehouse.table(PROMOTIONS.table))

@@ -5,15 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.functions.numbers import whole_units
 from shelfcast.functions.reorder import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators import replenishment
-from shelfcast.operators.features import HOLDOUT_START, with_lags
-from shelfcast.schemas import REPLENISHMENT
+from shelfcast.operators.features import HOLDOUT_START
+from shelfcast.schemas import REPLENISHMENT, SALES
 from shelfcast.sources.outputs import Outputs
-from shelfcast.sources.scratch import stage
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -44,13 +41,7 @@ def baseline_replenishment(
     spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START, policy: ReorderPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """A reorder plan from sales alone, with the trailing mean standing in for a model."""
-    sales = stage(Warehouse(spark, data_dir).sales("category", "units_sold", "stock_on_hand"))
-    forecasts = (
-        with_lags(sales)
-        .where(F.col("sale_date") >= cutoff)
-        .withColumn("predicted_units", whole_units(F.col("mean_7")))
-    )
-    return replenishment.reorder_plan(forecasts, replenishment.peak_stock(sales), policy)
+    return replenishment.trailing_mean_plan(Warehouse(spark, data_dir).table(SALES.table), cutoff, policy)
 
 
 def most_urgent_reorders(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:

@@ -39,7 +39,7 @@ def stream_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_enriched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach weather, promotion and event to each sales report as it arrives, once."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    drain(ingest.enrich_reports(play_back(warehouse, SALES.table, outputs), warehouse.raw_context(), outputs))
+    drain(ingest.enrich_reports(play_back(warehouse, SALES.table, outputs), warehouse.context(), outputs))
     return outputs.tables.read(ingest.ENRICHED_REPORTS)
 
 
@@ -82,8 +82,10 @@ def stream_model_scoring(
 ) -> DataFrame:
     """Score arriving reports and flag those outside the band. The model is trained at the first start only."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    if not has_model(spark, outputs.model_dir):
-        train_and_save_model(spark, data_dir, outputs.model_dir, regressor, cutoff)
-    model, reports = load_model(spark, outputs.model_dir), play_back(warehouse, SALES.table, outputs)
-    drain(scoring.score_reports(reports, warehouse.raw_context(), model, outputs))
+    if has_model(spark, outputs.model_dir):
+        model = load_model(spark, outputs.model_dir)
+    else:
+        model = train_and_save_model(spark, data_dir, outputs.model_dir, regressor, cutoff)
+    reports = play_back(warehouse, SALES.table, outputs)
+    drain(scoring.score_reports(reports, warehouse.context(), model, outputs))
     return outputs.tables.read(scoring.SCORED_SALES)

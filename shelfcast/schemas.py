@@ -81,7 +81,7 @@ SOURCE_FEEDS = (SALES, *CONTEXT_FEEDS)
 
 
 class Context(NamedTuple):
-    """The three feeds that describe a sale's day, in the order of ``CONTEXT_FEEDS``."""
+    """The three feeds that describe a sale's day, with all their versions, in the order of ``CONTEXT_FEEDS``."""
 
     weather: DataFrame
     promotions: DataFrame

@@ -42,3 +42,9 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder. Unlike ``stage`` this keeps partitions and row order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, CSV files, serving tables and scratch space."""
+"""Reading and writing: Parquet tables, CSV files and serving tables."""

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from shelfcast.functions.conditions import any_null
+from shelfcast.operators.combine import stack
 from shelfcast.operators.ranking import PIECE, PLACE, number_pieces
 from shelfcast.schemas import BIGINT, LINES, SourceFeed
+from shelfcast.scratch import stage
 from shelfcast.session import empty_table
 from shelfcast.sources import files
-from shelfcast.sources.scratch import stage
 
 # RFC 4180 in UTF-8, with spaces left as they are.
 _DIALECT = {
@@ -54,10 +55,8 @@ def read_source_csv(spark: SparkSession, folder: str, feed: SourceFeed, multi_li
     schema = StructType([*feed.fields, StructField("record_id", BIGINT)])
     rows = read_csv(spark, f"{folder}/{feed.name}", schema, multi_line)
     content_id = F.xxhash64(*feed.fields.names).bitwiseOR(_SIGN_BIT)
-    is_placed = reduce(lambda so_far, name: so_far & F.col(name).isNotNull(), feed.members, F.lit(True))
-    return rows.withColumns(
-        {"record_id": F.coalesce("record_id", content_id), "sale_date": F.when(is_placed, F.col("sale_date"))}
-    )
+    placed_date = F.when(~any_null(feed.members), F.col("sale_date"))
+    return rows.withColumns({"record_id": F.coalesce("record_id", content_id), "sale_date": placed_date})
 
 
 def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str]) -> DataFrame:
@@ -79,7 +78,7 @@ def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str]) -> D
         for name in present
     ]
     in_split = {PIECE: F.struct("file_name", "feed", "split_start"), PLACE: F.col("scan_place")}
-    lines = stage(reduce(DataFrame.unionByName, splits))
+    lines = stage(stack(splits))
     lines = number_pieces(lines.withColumns(in_split), ["feed", "file_name"], "line_no")
     lines = number_pieces(lines.withColumns(in_split), [], "line_id")
     return lines.select(*[F.col(field.name).cast(field.dataType) for field in LINES])

@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast import scratch
 from shelfcast.schemas import ResultFeed
-from shelfcast.sources import scratch
 from shelfcast.sources.csv_files import export_csv
 from shelfcast.sources.store import TableStore
 

@@ -102,9 +102,7 @@ class Update(Snapshot):
         if by_month is None:
             rows.write.parquet(path)
             return [(None, folder)]
-        # Rebalancing spreads a large month over many tasks and keeps a small one in one file.
-        dated = rows.withColumn(_MONTH_COLUMN, month_number(by_month)).hint("rebalance", _MONTH_COLUMN)
-        dated.write.partitionBy(_MONTH_COLUMN).parquet(path)
+        rows.withColumn(_MONTH_COLUMN, month_number(by_month)).write.partitionBy(_MONTH_COLUMN).parquet(path)
         prefix = f"{_MONTH_COLUMN}="
         written = [child for child in files.list_names(self.spark, path) if child.startswith(prefix)]
         return [(int(child.removeprefix(prefix)), f"{folder}/{child}") for child in written]

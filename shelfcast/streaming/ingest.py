@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.operators.features import with_context
-from shelfcast.operators.versions import current_context_in
+from shelfcast.operators.context import context_in, with_context
 from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
 from shelfcast.sources.deliveries import QUARANTINE, store_delivery
 from shelfcast.sources.outputs import Outputs
@@ -37,7 +36,7 @@ def keep_current_sales(reports: DataFrame, outputs: Outputs) -> DataStreamWriter
     return into_tables(reports.select("record_id", *SALES.fields.names), outputs, handle)
 
 
-def enrich_reports(reports: DataFrame, raw_context: Context, outputs: Outputs) -> DataStreamWriter:
+def enrich_reports(reports: DataFrame, context: Context, outputs: Outputs) -> DataStreamWriter:
     """Append every dated report once, with its day's context. A correction is a report of its own.
 
     A replay has the date of its original, so only that month's ids are needed to recognise it.
@@ -47,7 +46,7 @@ def enrich_reports(reports: DataFrame, raw_context: Context, outputs: Outputs) -
         months = months_of(batch)
         emitted = stored_like(update, ENRICHED_REPORTS, batch.select("record_id"), months)
         fresh = batch.distinct().join(emitted, "record_id", "left_anti")
-        enriched = with_context(fresh, current_context_in(raw_context, months)).drop("city")
+        enriched = with_context(fresh, context_in(context, months)).drop("city")
         update.append(ENRICHED_REPORTS, enriched, by_month="sale_date")
 
     dated = reports.where(F.isnotnull("sale_date")).select("record_id", *SALE_KEY, "city", "units_sold")

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.functions.accuracy import band_side
 from shelfcast.functions.dates import month_of
 from shelfcast.models.training import DemandModel
-from shelfcast.operators.features import SALE_INPUTS, relag, with_day_inputs
-from shelfcast.operators.versions import current_context_in
+from shelfcast.operators.context import context_in, with_day_inputs
+from shelfcast.operators.features import SALE_INPUTS, relag
 from shelfcast.schemas import SALE_KEY, Context
 from shelfcast.session import cached
 from shelfcast.sources.outputs import Outputs
@@ -22,7 +22,7 @@ from shelfcast.streaming.sink import into_tables
 SCORED_SALES = "scored_sales"
 
 
-def score_reports(reports: DataFrame, raw_context: Context, model: DemandModel, outputs: Outputs) -> DataStreamWriter:
+def score_reports(reports: DataFrame, context: Context, model: DemandModel, outputs: Outputs) -> DataStreamWriter:
     """Keep a score for every current sale from the model's cutoff on, and flag those outside its band.
 
     A late or corrected report moves the lags of up to seven later rows, which are scored again.
@@ -34,7 +34,7 @@ def score_reports(reports: DataFrame, raw_context: Context, model: DemandModel,
         months = [month for month in update.months(CURRENT_SALES) if month >= first_month]
         recent, older = split_history(update, CURRENT_SALES, first_month)
         lagged = relag(recent, older, batch, since=model.cutoff)
-        scored = model.predict(with_day_inputs(lagged, current_context_in(raw_context, months)))
+        scored = model.predict(with_day_inputs(lagged, context_in(context, months)))
         outside_band = band_side(F.col("units_sold"), F.col("prediction")) != 0
         scores = scored.select(*SALE_KEY, "units_sold", "prediction", outside_band.alias("outside_band"))
         with cached(scores):
