@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 from shelfcast.models.encoding import InputEncoder
-from shelfcast.models.regressors import STANDARD_REGRESSORS
+from shelfcast.models.regressors import REGRESSOR_BY_NAME
 from shelfcast.models.training import DemandModel
 from shelfcast.sources.store import TableStore
 
@@ -41,7 +41,7 @@ def load_model(spark: SparkSession, folder: str) -> DemandModel:
     """The model that was last saved in the folder."""
     saved = TableStore(spark, folder).latest()
     labels, notes = saved.read(_LABELS), saved.notes
-    fitted_type = {regressor.name: regressor.fitted_type for regressor in STANDARD_REGRESSORS}[notes["name"]]
+    fitted_type = REGRESSOR_BY_NAME[notes["name"]].fitted_type
     return DemandModel(
         name=notes["name"],
         fitted=fitted_type.load(f"{folder}/{notes['fitted_folder']}"),

@@ -6,16 +6,16 @@ of that row: no shuffle, job or stored table per day.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import WEEK_DAYS, each_day
+from shelfcast.functions.dates import WEEK_DAYS, each_day, month_of
 from shelfcast.functions.numbers import or_zero
 from shelfcast.models.encoding import INPUTS
 from shelfcast.models.training import DemandModel
-from shelfcast.operators.context import with_day_inputs
+from shelfcast.operators.context import context_in, with_day_inputs
 from shelfcast.operators.features import LAG_ROWS, latest_rows, recent_units
 from shelfcast.schemas import SERIES, Context
 
@@ -67,11 +67,13 @@ def forecast_by_model(
         )
         .where(F.col("last_date") >= F.add_months(F.lit(first_day), -1))
     )
-    future = series.withColumn("sale_date", each_day(F.lit(first_day), F.date_add(F.lit(first_day), days - 1)))
+    last_day = first_day + timedelta(days - 1)
+    future = series.withColumn("sale_date", each_day(F.lit(first_day), F.lit(last_day)))
+    context = context_in(context, [month_of(first_day), month_of(last_day)])
     known = [name for name in model.inputs if name not in ("lag_7", "mean_7")]
     series = (
         model.encoder.encode(with_day_inputs(future, context))
-        .groupBy(*SERIES, "units")
+        .groupBy(*SERIES, "category", "units")
         .agg(F.sort_array(F.collect_list(F.struct("sale_date", *known))).alias("future"))
     )
     units = F.col("units")
@@ -79,7 +81,7 @@ def forecast_by_model(
         inputs = {name: F.col("future")[day][name] for name in known}
         inputs |= {"lag_7": or_zero(F.try_element_at(units, F.lit(-LAG_ROWS))), "mean_7": _trailing_mean(units)}
         series = model.predict_encoded(series.withColumns(inputs)).select(
-            *SERIES, "future", F.concat(units, F.array("prediction")).alias("units")
+            *SERIES, "category", "future", F.concat(units, F.array("prediction")).alias("units")
         )
     sale_date = F.date_add(F.lit(first_day), F.col("day_no") - 1)
-    return _each_step(series, days).select(sale_date.alias("sale_date"), *SERIES, "day_no", "prediction")
+    return _each_step(series, days).select(sale_date.alias("sale_date"), *SERIES, "category", "day_no", "prediction")

@@ -75,3 +75,4 @@ class Linear:
 Regressor = RandomForest | BoostedTrees | Linear
 STANDARD_REGRESSORS: tuple[Regressor, ...] = (RandomForest(), BoostedTrees(), Linear())
 FOREST, BOOSTED, LINEAR = STANDARD_REGRESSORS
+REGRESSOR_BY_NAME = {regressor.name: regressor for regressor in STANDARD_REGRESSORS}

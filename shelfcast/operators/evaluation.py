@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import accuracy
+from shelfcast.functions.conditions import any_null
 from shelfcast.functions.dates import week_number
-from shelfcast.functions.numbers import positive_part, ratio, whole_units
+from shelfcast.functions.numbers import is_finite, positive_part, ratio, whole_units
+from shelfcast.operators.combine import look_up
 from shelfcast.schemas import SALE_KEY, SERIES
 from shelfcast.scratch import stage
 
@@ -23,6 +25,8 @@ SELECTED = "selected"
 _TIE_FACTOR = 1 + 1e-12
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
+# A band of more than ten times the prediction says nothing.
+WIDEST_MARGIN_PERCENT = 1000
 
 
 def error() -> Column:
@@ -145,6 +149,48 @@ def band_hits(pairs: DataFrame) -> DataFrame:
     )
 
 
+def needed_margins(pairs: DataFrame, coverage_percents: Sequence[int]) -> DataFrame:
+    """Per model, category and wanted coverage, the narrowest band in whole percent that reaches it.
+
+    Pairs are counted by the margin they need, so the window sees about a thousand rows per group
+    at most. The margin is null where not even the widest band is enough.
+    """
+    miss = F.when(error() == 0, 0.0).otherwise(F.try_divide(100 * F.abs(error()), F.abs("prediction")))
+    margin = F.when(miss <= WIDEST_MARGIN_PERCENT, F.ceil(miss).cast("int"))
+    group = Window.partitionBy("model", "category")
+    cumulative = (
+        pairs.groupBy("model", "category", margin.alias("margin"))
+        .count()
+        .withColumn("pair_rows", F.sum("count").over(group))
+        .withColumn("covered", F.sum("count").over(group.orderBy(F.asc_nulls_last("margin"))))
+        .withColumn("coverage_percent", F.explode(F.lit(list(coverage_percents))))
+    )
+    is_enough = 100 * F.col("covered") >= F.col("coverage_percent") * F.col("pair_rows")
+    return cumulative.groupBy("model", "category", "coverage_percent", "pair_rows").agg(
+        F.min(F.when(is_enough, F.col("margin"))).alias("margin_percent")
+    )
+
+
+def accuracy_by_lead_day(forecasts: DataFrame, sales: DataFrame, first_day: Column) -> DataFrame:
+    """Per category and day of the horizon, how published forecasts and their own bands met the sales."""
+    usable = forecasts.withColumnRenamed("predicted_units", "prediction").where(is_finite(F.col("prediction")))
+    bounds = ["lower_units", "upper_units"]
+    is_inside = F.when(~any_null(bounds), F.col("units_sold").between(F.least(*bounds), F.greatest(*bounds)))
+    known = sales.select(*SALE_KEY, "units_sold").dropna(subset="units_sold")
+    return (
+        look_up(usable, known, SALE_KEY, "inner")
+        .withColumn("lead_day", F.datediff("sale_date", first_day) + 1)
+        .groupBy("category", "lead_day")
+        .agg(
+            F.count("*").alias("pair_rows"),
+            F.avg(error()).alias("bias"),
+            accuracy.mae(error()).alias("mae"),
+            accuracy.rmse(error()).alias("rmse"),
+            F.avg(is_inside.cast("int")).alias("coverage"),
+        )
+    )
+
+
 def series_winners(pairs: DataFrame) -> DataFrame:
     """Per series, the model with the lowest RMSE at six decimals, and the next best."""
     per_model = pairs.groupBy(*SERIES, "model").agg(

@@ -14,6 +14,7 @@ from shelfcast.functions.cells import CELL_KINDS, VALUE_KINDS, read_as, self_typ
 from shelfcast.functions.conditions import any_null, any_of
 from shelfcast.functions.numbers import total
 from shelfcast.operators.combine import stack
+from shelfcast.operators.versions import current_rows
 from shelfcast.schemas import LINES, ResultFeed, SourceFeed
 
 OUTCOMES = ("skipped", "accepted", "rejected")
@@ -28,7 +29,7 @@ def _holds_data() -> Column:
 
 def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a one-row generator, so that later filters cannot inline and repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -71,6 +72,12 @@ def accepted_rows(checked: DataFrame, feed: SourceFeed) -> DataFrame:
     return accepted.select("line_id", *feed.fields.names)
 
 
+def last_accepted(checked: DataFrame, feed: SourceFeed) -> DataFrame:
+    """The feed's fields from the last accepted line of each key."""
+    versions = accepted_rows(checked, feed).withColumnRenamed("line_id", "record_id")
+    return current_rows(versions, feed.key).select(*feed.fields.names)
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The quarantine: each rejected line as it came, with its file, line number and reason."""
     return checked.where(F.col("reason").isNotNull()).select(*LINES.names, "reason")

@@ -67,5 +67,6 @@ def first_rows_per_group(rows: DataFrame, group: Sequence[str], order: Order, li
         row_no = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn("row_no", row_no).where(F.col("row_no") <= limit)
 
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), F.lit(SALT_BUCKETS)))
-    return keep_first(keep_first(salted, *group, _SALT).drop(_SALT, "row_no"), *group)
+    # Hashing the group in leaves the buckets as they are, and lets the sort compare numbers first.
+    salted = rows.withColumn(_SALT, F.xxhash64(*group, F.pmod(F.spark_partition_id(), F.lit(SALT_BUCKETS))))
+    return keep_first(keep_first(salted, _SALT, *group).drop(_SALT, "row_no"), *group)

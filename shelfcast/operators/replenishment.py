@@ -96,6 +96,20 @@ def most_urgent(plan: DataFrame, limit: int) -> DataFrame:
     return first_rows(plan, most_urgent_first(), limit).select("row_no", *PLAN_COLUMNS)
 
 
+def by_size(plan: DataFrame) -> DataFrame:
+    """All rows of the plan, numbered from the largest order."""
+    return number_rows(plan, largest_first(), "row_no").select("row_no", *PLAN_COLUMNS)
+
+
+def rule_departures(plan: DataFrame, ids: list[str], policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The rows of a plan whose orders do not follow from their own demand and stock, next to those that do."""
+    due = policy.order(F.col("demand_7d"), F.col("stock_on_hand"))
+    rows = plan.withColumns({f"due_{name}": value for name, value in due.items()})
+    differing = F.concat_ws(",", *[F.when(F.col(name) != F.col(f"due_{name}"), name) for name in due])
+    compared = [column for name in due for column in (name, f"due_{name}")]
+    return rows.select(*ids, *compared, differing.alias("departures")).where(F.col("departures") != "")
+
+
 def store_orders(plan: DataFrame) -> DataFrame:
     """The rows that order something, numbered by urgency within each store."""
     orders = plan.where(F.col("reorder_units") > 0)

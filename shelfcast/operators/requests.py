@@ -31,6 +31,24 @@ def check_limit(endpoint: str, limit: int) -> None:
         raise ValueError(f"the limit for {endpoint} must be from 1 to {MAX_LIMITS[endpoint]}, got {limit}")
 
 
+def check_priorities(priorities: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless each value is a priority or ``ALL``."""
+    if unknown := [name for name in priorities if name not in PRIORITY_FILTERS]:
+        raise ValueError(f"unknown priorities {unknown}; use {', '.join(PRIORITY_FILTERS)}")
+
+
+def of_priority(plan: DataFrame, priority: str) -> DataFrame:
+    """The plan rows of one priority, or all of them for ``ALL``."""
+    check_priorities([priority])
+    return plan if priority == ANY_PRIORITY else plan.where(F.col("priority") == priority)
+
+
+def find_reorders(plan: DataFrame, priority: str = ANY_PRIORITY, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """One read: the largest orders of a priority."""
+    check_limit("replenishment", limit)
+    return of_priority(plan, priority).orderBy(*largest_first()).limit(limit).select(*PLAN_COLUMNS)
+
+
 def find_forecasts(
     forecasts: DataFrame,
     store_id: str | None = None,
@@ -65,8 +83,7 @@ def reorder_lists(
 ) -> DataFrame:
     """The largest orders under each given priority filter, numbered. ``ALL`` filters nothing."""
     check_limit("replenishment", limit)
-    if unknown := [name for name in priorities if name not in PRIORITY_FILTERS]:
-        raise ValueError(f"unknown priorities {unknown}; use {', '.join(PRIORITY_FILTERS)}")
+    check_priorities(priorities)
     listed = plan.withColumn("priority_filter", _each_priority_filter())
     wanted = listed.where(F.col("priority_filter").isin(list(priorities)))
     lists = first_rows_per_group(wanted, ["priority_filter"], largest_first(), limit)
@@ -80,7 +97,7 @@ def validate(requests: DataFrame) -> DataFrame:
     limit = F.when(max_limit.isNotNull(), F.coalesce("row_limit", F.lit(DEFAULT_LIMIT)))
     verdict = (
         F.when(~endpoint.isin(*ENDPOINTS), "unknown_endpoint")
-        .when((endpoint == "product_forecasts") & _given("product_id").isNull(), "missing_product")
+        .when((endpoint == "product_forecasts") & (_given("product_id") == ""), "missing_product")
         .when((endpoint == "replenishment") & ~F.col("priority").isin(*PRIORITIES), "bad_priority")
         .when(~limit.between(1, max_limit), "bad_limit")
         .otherwise("ok")
@@ -93,17 +110,13 @@ def validate(requests: DataFrame) -> DataFrame:
 def answer_forecast_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The response rows of every valid request to the ``forecasts`` endpoint.
 
-    A selection holds the three filters, null where none is set. Each forecast is offered under
-    the up to eight selections that match it, which turns optional filters into an equi-join.
+    Each forecast is offered under the up to eight selections that match it, which turns optional
+    filters into an equi-join.
     """
-
-    def selection(filters: Sequence[str]) -> Column:
-        return F.struct(*[F.when(F.lit(name in filters), _given(name)).alias(name) for name in FORECAST_FILTERS])
-
     sizes = range(len(FORECAST_FILTERS) + 1)
-    subsets = [subset for size in sizes for subset in combinations(FORECAST_FILTERS, size)]
-    offered = forecasts.withColumn("selection", F.explode(F.array_distinct(F.array(*map(selection, subsets)))))
-    asked = _accepted(requests, "forecasts", selection(FORECAST_FILTERS))
+    selections = [_selection(subset) for size in sizes for subset in combinations(FORECAST_FILTERS, size)]
+    offered = forecasts.withColumn("selection", F.explode(F.array_distinct(F.array(*selections))))
+    asked = _accepted(requests, "forecasts", _selection(FORECAST_FILTERS))
     answers = _answer(asked, offered, ["doc_id"], MAX_LIMITS["forecasts"])
     return answers.select("request_id", "row_no", *_forecast_response())
 
@@ -153,8 +166,14 @@ def _accepted(requests: DataFrame, endpoint: str, selection: Column) -> DataFram
 
 
 def _given(parameter: str) -> Column:
-    """The parameter's value; null if it was left out or empty."""
-    return F.nullif(F.col(parameter), F.lit(""))
+    """The parameter's value; empty text if it was left out."""
+    return F.coalesce(parameter, F.lit(""))
+
+
+def _selection(filters: Sequence[str]) -> Column:
+    """The values of the chosen filters as one join key. Their lengths keep apart what would run together."""
+    values = [_given(name) if name in filters else F.lit("") for name in FORECAST_FILTERS]
+    return F.concat_ws(":", *[F.octet_length(value).cast("string") for value in values], *values)
 
 
 def _each_priority_filter() -> Column:

@@ -49,6 +49,11 @@ def demand_by_category(forecasts: DataFrame) -> DataFrame:
     return numbered.select(F.col("row_no").cast("int"), "category", "predicted_units").orderBy("row_no")
 
 
+def error_bars(metrics: DataFrame) -> DataFrame:
+    """Each model's published MAE and RMSE as a row of their own, for a grouped bar chart."""
+    return metrics.unpivot("model", [F.col("mae").alias("MAE"), F.col("rmse").alias("RMSE")], "metric", "metric_value")
+
+
 def filter_choices(forecasts: DataFrame) -> DataFrame:
     """The stores and products to offer as filters, numbered by id, with the default selection marked."""
     dimensions = [F.col("store_id").alias("store"), F.col("product_id").alias("product")]

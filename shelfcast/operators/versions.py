@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType
 from shelfcast.functions.numbers import is_finite
 from shelfcast.schemas import SALE_KEY, SCORE_KEY
 
+_HIGHEST_ID = 2**63 - 1
+
 
 def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per dated key, with ``columns`` (by default all) from its highest ``record_id``.
@@ -29,6 +31,11 @@ def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | N
     return dated.groupBy(F.xxhash64(*key), *key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
+def corrected_by(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Versioned ``rows`` with one further row per key that supersedes all of them."""
+    return rows.unionByName(corrections.withColumn("record_id", F.lit(_HIGHEST_ID)), allowMissingColumns=True)
+
+
 def current_sales(reports: DataFrame, *columns: str) -> DataFrame:
     """The key and the named columns of the current report for each day, store and product."""
     return current_rows(reports, SALE_KEY, columns)

@@ -1,4 +1,4 @@
-"""How good the stored model scores were, measured against real sales."""
+"""How good stored scores and published forecasts were, measured against real sales."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from shelfcast.operators import evaluation
 from shelfcast.operators.features import HOLDOUT_START, with_lags
 from shelfcast.operators.replenishment import first_day
-from shelfcast.operators.versions import current_sales, current_scores
+from shelfcast.operators.versions import corrected_by, current_sales, current_scores
 from shelfcast.schemas import SALES
 from shelfcast.sources.warehouse import Warehouse
 
 SAFETY_FACTORS = (1.0, 1.1, 1.2, 1.3, 1.5)
+COVERAGE_PERCENTS = (50, 80, 95)
 
 
 def scored_pairs(warehouse: Warehouse, *columns: str) -> DataFrame:
@@ -51,6 +52,22 @@ def band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.band_hits(scored_pairs(Warehouse(spark, data_dir), "category"))
 
 
+def band_calibration(
+    spark: SparkSession, data_dir: str, coverage_percents: Sequence[int] = COVERAGE_PERCENTS
+) -> DataFrame:
+    """How wide the band would have to be, instead of 18%, to hold a given share of real sales."""
+    return evaluation.needed_margins(scored_pairs(Warehouse(spark, data_dir), "category"), coverage_percents)
+
+
+def published_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the forecasts now being served, by days ahead, against all sales reported or delivered."""
+    warehouse = Warehouse(spark, data_dir)
+    forecasts = warehouse.table("published_forecasts")
+    reports = corrected_by(warehouse.table(SALES.table), warehouse.delivered(SALES))
+    sales = current_sales(evaluation.within_dates_of(reports, forecasts), "units_sold")
+    return evaluation.accuracy_by_lead_day(forecasts, sales, first_day(forecasts))
+
+
 def best_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best and the next best model for each store and product."""
     return evaluation.series_winners(scored_pairs(Warehouse(spark, data_dir)))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shelfcast.models.encoding import INPUTS, InputEncoder, index_labels
 from shelfcast.operators import features
 from shelfcast.operators.combine import stack
+from shelfcast.operators.context import with_context
 from shelfcast.operators.features import HOLDOUT_START, SALE_INPUTS
 from shelfcast.operators.versions import current_rows, current_sales
 from shelfcast.schemas import SALE_KEY, SALES
 from shelfcast.scratch import stage
-from shelfcast.session import cached, side_by_side, together
+from shelfcast.session import cached, together
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.upserts import months_of, split_history, upsert
@@ -39,7 +40,7 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current sale with its day's weather, promotion and city event."""
     warehouse = Warehouse(spark, data_dir)
     sales = warehouse.sales("city", "category", "units_sold", "revenue", "stock_on_hand")
-    return features.with_context(sales, warehouse.context())
+    return with_context(sales, warehouse.context())
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def train_test_split(
     periods = {"train": F.col("sale_date") < cutoff, "test": F.col("sale_date") >= cutoff}
     lagged = features.with_lags(Warehouse(spark, data_dir).sales("units_sold"))
     with Outputs(spark, output_dir).tables.update() as update, cached(lagged):
-        side_by_side(spark, lambda name: update.replace(name, lagged.where(periods[name])), periods)
+        update.replace_all({name: lagged.where(period) for name, period in periods.items()})
     return features.split_summary(stack(update.read(name).withColumn("split_name", F.lit(name)) for name in periods))
 
 

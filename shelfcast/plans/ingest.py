@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cells import self_typed
 from shelfcast.operators import lines
 from shelfcast.operators.combine import stack
-from shelfcast.schemas import CONTEXT_FEEDS, SALE_KEY, SALES, SOURCE_FEEDS, SourceFeed
+from shelfcast.schemas import CONTEXT_FEEDS, RESULT_FEEDS, SALE_KEY, SALES, SOURCE_FEEDS, SourceFeed
 from shelfcast.sources import deliveries
+from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Snapshot
 from shelfcast.sources.warehouse import Warehouse
@@ -23,6 +24,27 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feeds: S
     return update
 
 
+def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Take in the source files in a folder, feed by feed, and return the ledger of files."""
+    delivered = read_lines(spark, csv_dir, [feed.name for feed in SOURCE_FEEDS])
+    with Outputs(spark, output_dir).tables.update() as update:
+        deliveries.store_delivery(update, _not_empty(delivered, csv_dir), SOURCE_FEEDS)
+    return update.read(deliveries.LEDGER)
+
+
+def load_result_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Replace the three serving tables with the result files in a folder, and report the counts."""
+    delivered = read_lines(spark, csv_dir, [feed.name for feed in RESULT_FEEDS])
+    return deliveries.load_results(Outputs(spark, output_dir).tables, _not_empty(delivered, csv_dir))
+
+
+def _not_empty(delivered: DataFrame, csv_dir: str) -> DataFrame:
+    """Keep a mistyped path from emptying every table."""
+    if delivered.isEmpty():
+        raise FileNotFoundError(f"{csv_dir} holds no files of any feed")
+    return delivered
+
+
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered sales lines that fit their schema as a typed table, and quarantine the rest."""
     return _ingest(spark, data_dir, output_dir, [SALES]).read(SALES.name)
@@ -37,8 +59,10 @@ def ingest_context_csvs(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take in all four feeds and return the rejected lines, so that senders can repair their files."""
-    return _ingest(spark, data_dir, output_dir, SOURCE_FEEDS).read(deliveries.QUARANTINE)
+    """Check all four feeds and return the rejected lines, so that senders can repair their files."""
+    with Outputs(spark, output_dir).tables.update() as update:
+        deliveries.review_delivery(update, Warehouse(spark, data_dir).table("landing_lines"), SOURCE_FEEDS)
+    return update.read(deliveries.QUARANTINE)
 
 
 def merge_delivery_into_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.reorder import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators import lines, requests
 from shelfcast.operators.ranking import first_rows
+from shelfcast.operators.replenishment import rule_departures
 from shelfcast.operators.requests import DEFAULT_LIMIT, METRICS_LIMIT, PRIORITY_FILTERS
 from shelfcast.plans.replenishment import published_plan
-from shelfcast.schemas import FORECASTS, METRICS, REPLENISHMENT, ResultFeed
+from shelfcast.schemas import FORECASTS, METRICS, REPLENISHMENT, SERIES, ResultFeed
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,6 +71,12 @@ def conform_replenishment_records(spark: SparkSession, data_dir: str) -> DataFra
     return _conformance(spark, data_dir, REPLENISHMENT)
 
 
+def replenishment_rule_audit(spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The valid lines of the replenishment files that depart from the reorder rule, such as manual edits."""
+    records = conform_replenishment_records(spark, data_dir).where("is_valid")
+    return rule_departures(records, ["line_id", *SERIES], policy)
+
+
 def metrics_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty valid lines of the metrics files as a response. Invalid ones are counted in the log."""
     split = _result_file(spark, data_dir, METRICS)

@@ -28,10 +28,34 @@ _DIALECT = {
 # A file with line breaks inside quotes is read by one task, so exported files stay moderate.
 ROWS_PER_FILE = 2_000_000
 _SIGN_BIT = -(2**63)
+# How the names begin that Spark skips on reading, and those that it creates on writing.
+_HIDDEN = ("_", ".")
+_EXPORTED = ("part-", "_SUCCESS", "_temporary")
+
+
+def feed_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where a feed's lines are: in the file ``<name>.csv``, else in the folder ``<name>``; none without files."""
+    if files.exists(spark, f"{folder}/{name}.csv"):
+        return f"{folder}/{name}.csv"
+    has_files = any(not child.startswith(_HIDDEN) for child in files.list_names(spark, f"{folder}/{name}"))
+    return f"{folder}/{name}" if has_files else None
+
+
+def source_path(spark: SparkSession, folder: str, feed: SourceFeed) -> str:
+    """``feed_path`` for a feed that a job cannot do without."""
+    if path := feed_path(spark, folder, feed.name):
+        return path
+    raise FileNotFoundError(f"{folder} has neither {feed.name}.csv nor files in {feed.name}/")
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
-    """Overwrite a folder of header CSV files. Null is written as nothing, empty text as two quotes."""
+    """Write a folder of header CSV files. Null is written as nothing, empty text as two quotes.
+
+    An earlier export is overwritten. A folder that holds anything else is refused.
+    """
+    present = files.list_names(rows.sparkSession, folder)
+    if foreign := [name for name in present if not name.lstrip(".").startswith(_EXPORTED)]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an export")
     rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(folder)
 
 
@@ -46,36 +70,36 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: boo
 
 
 def read_source_csv(spark: SparkSession, folder: str, feed: SourceFeed, multi_line: bool = False) -> DataFrame:
-    """The files in ``<folder>/<feed>`` as versioned rows.
+    """A source feed's files as versioned rows.
 
     A ``record_id`` may follow the feed's fields to say which of several rows for a key is current.
     Rows without one get a negative id from their content, so the same row wins in every run.
     Rows that do not name their store, product or city cannot be placed and count as undated.
     """
     schema = StructType([*feed.fields, StructField("record_id", BIGINT)])
-    rows = read_csv(spark, f"{folder}/{feed.name}", schema, multi_line)
+    rows = read_csv(spark, source_path(spark, folder, feed), schema, multi_line)
     content_id = F.xxhash64(*feed.fields.names).bitwiseOR(_SIGN_BIT)
     placed_date = F.when(~any_null(feed.members), F.col("sale_date"))
     return rows.withColumns({"record_id": F.coalesce("record_id", content_id), "sale_date": placed_date})
 
 
 def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str]) -> DataFrame:
-    """The files in ``<folder>/<feed>`` as one row per line; no rows for a feed without files.
+    """The files of the named feeds as one row per line; no rows for a feed without files.
 
     ``line_id`` rises with file name and line number. Large files are split among tasks as usual.
     """
-    present = [name for name in feed_names if files.exists(spark, f"{folder}/{name}")]
+    present = {name: path for name in feed_names if (path := feed_path(spark, folder, name))}
     if not present:
         return empty_table(spark, LINES)
     splits = [
-        spark.read.text(f"{folder}/{name}").select(
+        spark.read.text(path).select(
             F.lit(name).alias("feed"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("scan_place"),
             F.col("value").alias("line_text"),
         )
-        for name in present
+        for name, path in present.items()
     ]
     in_split = {PIECE: F.struct("file_name", "feed", "split_start"), PLACE: F.col("scan_place")}
     lines = stage(stack(splits))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shelfcast.operators.lines import conform, split_lines
 from shelfcast.schemas import ResultFeed
 from shelfcast.session import empty_table
-from shelfcast.sources import files
-from shelfcast.sources.csv_files import read_lines
+from shelfcast.sources.csv_files import feed_path, read_lines
 from shelfcast.sources.store import Snapshot
 
+PRIMARY, FILES, NOTHING = "primary", "files", "nothing"
+
 
 class FallbackRule(NamedTuple):
     """When a reader gives up on the serving table, and whether it can do without the files too."""
@@ -33,18 +34,25 @@ class Served(NamedTuple):
     source: str
 
 
-def read_result(feed: ResultFeed, tables: Snapshot, csv_root: str, rule: FallbackRule = API_RULE) -> Served:
-    """Read a result from what storage holds. Raises ``FileNotFoundError`` if required files are absent."""
-    spark = tables.spark
-    if tables.has(feed.name):
-        stored = tables.read(feed.name)
-        if rule.accepts_empty_table or not stored.isEmpty():
-            return Served(stored.to(feed.response), "primary")
-    folder = f"{csv_root}/{feed.name}"
-    if any(not name.startswith(("_", ".")) for name in files.list_names(spark, folder)):
-        lines = split_lines(read_lines(spark, csv_root, [feed.name]))
-        complete = lines.where(F.array_size("cells") == len(feed.file_fields))
-        return Served(conform(complete, feed).to(feed.response), "files")
+def choose_source(feed: ResultFeed, tables: Snapshot, csv_root: str, rule: FallbackRule = API_RULE) -> str:
+    """The source to read, by what storage holds. Raises ``FileNotFoundError`` if required files are absent."""
+    if tables.has(feed.name) and (rule.accepts_empty_table or not tables.read(feed.name).isEmpty()):
+        return PRIMARY
+    if feed_path(tables.spark, csv_root, feed.name):
+        return FILES
     if rule.requires_files:
-        raise FileNotFoundError(f"{feed.name} has no rows in {tables.root} and no files in {folder}")
-    return Served(empty_table(spark, feed.response), "nothing")
+        raise FileNotFoundError(f"{feed.name} has no rows in {tables.root} and no files in {csv_root}")
+    return NOTHING
+
+
+def read_result(feed: ResultFeed, tables: Snapshot, csv_root: str, rule: FallbackRule = API_RULE) -> Served:
+    """Read a result from the source that ``choose_source`` picks. Of files, only complete lines are read."""
+    source = choose_source(feed, tables, csv_root, rule)
+    if source == PRIMARY:
+        rows = tables.read(feed.name)
+    elif source == FILES:
+        lines = split_lines(read_lines(tables.spark, csv_root, [feed.name]))
+        rows = conform(lines.where(F.array_size("cells") == len(feed.file_fields)), feed)
+    else:
+        rows = empty_table(tables.spark, feed.response)
+    return Served(rows.to(feed.response), source)

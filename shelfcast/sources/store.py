@@ -14,7 +14,7 @@ one writer at a time. Nothing is ever deleted; see ``TableStore.unused_folders``
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import month_number, now_text
-from shelfcast.session import empty_table
+from shelfcast.session import empty_table, side_by_side
 from shelfcast.sources import files
 
 _MONTH_COLUMN = "part_month"
@@ -79,6 +79,10 @@ class Update(Snapshot):
         self._record(name, rows, self._write(name, rows, by_month))
         return self.read(name)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables, writing them at the same time."""
+        side_by_side(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame, by_month: Column | str | None = None) -> None:
         """Add ``rows`` to the table."""
         self._record(name, rows, [*self._parts(name), *self._write(name, rows, by_month)])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.lines import check_lines, last_accepted
 from shelfcast.operators.versions import current_rows, current_sales
 from shelfcast.schemas import CONTEXT_FEEDS, SALES, TABLES, Context, SourceFeed
 from shelfcast.session import empty_table
@@ -39,6 +40,10 @@ class Warehouse:
         """The current version of every dated row of one feed."""
         return current_rows(self.table(feed.table), feed.key)
 
+    def delivered(self, feed: SourceFeed) -> DataFrame:
+        """One feed's rows in the newest delivery, which is not yet part of its table: one per key."""
+        return last_accepted(check_lines(self.table("landing_lines"), feed), feed)
+
     def context(self) -> Context:
         """Weather, promotions and events as stored."""
         return Context(*(self.table(feed.table) for feed in CONTEXT_FEEDS))
