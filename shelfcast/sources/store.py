@@ -154,9 +154,11 @@ class TableStore:
         files.create_text(self.spark, self._manifests, f"{version + 1:010d}.json", manifest)
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the newest manifest no longer names, for a retention job to expire."""
-        latest = self.latest()
-        in_use = {at.split("/")[1] for table in latest.tables.values() for _, at in table["parts"]}
+        """Data folders that no branch names any more, for a retention job to expire once they are old."""
+        branches = files.list_names(self.spark, f"{self.root}/manifests")
+        snapshots = [TableStore(self.spark, self.root, branch).latest() for branch in branches]
+        parts = [at for snapshot in snapshots for table in snapshot.tables.values() for _, at in table["parts"]]
+        in_use = {at.split("/")[1] for at in parts}
         stored = files.list_names(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{folder}" for folder in stored if folder not in in_use]
 
