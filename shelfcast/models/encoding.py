@@ -1,17 +1,18 @@
-"""Turning feature rows into numeric model inputs, with everything learned from training rows only."""
+"""Turning feature rows into numeric model inputs, with everything learned from training rows only.
+
+Products, stores and categories enter as their rank by frequency. Trees then need no bin per label,
+so a chain can have any number of them, and a new label is treated like the rarest known ones.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import finite_or_null, or_zero
-from shelfcast.models.regressors import MAX_BINS, VECTOR
 from shelfcast.operators.combine import look_up
 from shelfcast.operators.features import is_training_row
 from shelfcast.operators.ranking import number_rows
@@ -99,18 +100,6 @@ class InputEncoder:
         present = [name for name in INPUTS if name in features.columns]
         return features.withColumns({name: F.coalesce(usable(name), F.lit(fallbacks.get(name, 0))) for name in present})
 
-    def assemble(self, encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
-        """Add the vector of the given inputs.
-
-        An index whose values fit the trees' bins is marked as a category, so that they can split
-        it into any two sets. A larger one stays a rank by frequency, which works at any size.
-        """
-        for field, index in INDEX_OF_FIELD.items():
-            values = self.label_counts[field] + 1
-            if index in inputs and 1 < values <= MAX_BINS:
-                encoded = encoded.withMetadata(index, {"ml_attr": {"type": "nominal", "num_vals": values}})
-        return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(encoded)
-
     def with_unseen_flags(self, encoded: DataFrame) -> DataFrame:
         """Mark the encoded rows whose store or product had no training row."""
         return encoded.withColumns(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Model
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from shelfcast.session import side_by_side
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
 
 
+def _with_vector(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(inputs), outputCol=VECTOR).transform(encoded)
+
+
 @dataclass(frozen=True)
 class DemandModel:
     """A fitted regressor with all that is needed to feed it."""
@@ -38,7 +43,7 @@ class DemandModel:
 
     def predict_encoded(self, encoded: DataFrame, column: str = "prediction") -> DataFrame:
         """Add the prediction to rows that are already encoded. This needs no shuffle."""
-        scored = self.fitted.transform(self.encoder.assemble(encoded, self.inputs))
+        scored = self.fitted.transform(_with_vector(encoded, self.inputs))
         return scored.drop(VECTOR).withColumnRenamed("prediction", column)
 
 
@@ -71,7 +76,7 @@ class TimeSplit:
             # Trees draw their samples by row position. Placing rows by key gives the same model in
             # every run, and neighbours from one series mostly take the same path through a tree.
             rows = rows.repartition(self._task_count(), *SALE_KEY).sortWithinPartitions(*SERIES, "sale_date")
-        vectors = checkpoint(self.encoder.assemble(rows, inputs).select(LABEL, VECTOR))
+        vectors = checkpoint(_with_vector(rows, inputs).select(LABEL, VECTOR))
         fitted = side_by_side(vectors.sparkSession, lambda regressor: regressor.estimator().fit(vectors), regressors)
         return [
             DemandModel(regressor.name, model, self.encoder, tuple(inputs), self.cutoff)

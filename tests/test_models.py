@@ -13,7 +13,7 @@ from shelfcast.models import recursive
 from shelfcast.models.encoding import INPUTS
 from shelfcast.models.experiments import INPUT_GROUPS
 from shelfcast.models.persistence import has_model, load_model, save_model
-from shelfcast.models.regressors import LINEAR, MAX_BINS, BoostedTrees, RandomForest
+from shelfcast.models.regressors import LINEAR, BoostedTrees, RandomForest
 from shelfcast.models.training import TimeSplit
 from shelfcast.operators.features import HOLDOUT_START, SALE_INPUTS
 from shelfcast.plans import experiments, forecasting, streams
@@ -113,11 +113,9 @@ def test_a_loaded_model_predicts_what_the_saved_one_did(spark, odd_split, small_
         assert_rows(loaded.predict(odd_split.features), model.predict(odd_split.features))
 
 
-def test_trees_take_few_labels_as_categories_and_any_number_as_ranks(spark, tmp_path):
-    sales = [report(at, -at % 5 - 3, at, product_id=f"P{at}", store_id=f"S{at % 2}") for at in range(10 * MAX_BINS)]
+def test_models_take_any_number_of_labels_and_inputs_that_are_never_known(spark, tmp_path):
+    sales = [report(at, -at % 5 - 3, at, product_id=f"P{at}", store_id=f"S{at % 2}") for at in range(300)]
     split = TimeSplit(staged_features(Warehouse(spark, write_tables(tmp_path, daily_sales=sales))), HOLDOUT_START)
-    vector = split.encoder.assemble(split.training(), INPUTS).schema["features"]
-    assert [attribute["name"] for attribute in vector.metadata["ml_attr"]["attrs"]["nominal"]] == ["store_idx"]
     for model in split.fit(SMALL_MODELS):
         assert np.isfinite(model.predict_encoded(split.holdout()).toArrow()["prediction"]).all()
 
