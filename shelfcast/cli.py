@@ -17,7 +17,7 @@ from shelfcast.plans.catalog import all_plans, stores_results
 from shelfcast.plans.dashboard import dashboard_from_results
 from shelfcast.plans.forecast_job import run_forecast_job
 from shelfcast.plans.forecasting import score_with_saved_model, train_and_save_model
-from shelfcast.plans.ingest import ingest_folder, load_result_folder
+from shelfcast.plans.ingest import ingest_folder, ingest_new_files, load_result_folder
 from shelfcast.reader import ResultReader
 from shelfcast.session import build_session, summary_table
 
@@ -45,7 +45,7 @@ def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate delivered CSV sources into typed tables and a quarantine."""
-    return ingest_folder(spark, args.csv_dir, args.output_dir)
+    return (ingest_new_files if args.new_files else ingest_folder)(spark, args.csv_dir, args.output_dir)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -120,7 +120,8 @@ def build_parser() -> ArgumentParser:
         return added
 
     _add_forecast_options(add(forecast, "csv_dir", "output_dir"))
-    add(ingest, "csv_dir", "output_dir")
+    ingesting = add(ingest, "csv_dir", "output_dir")
+    ingesting.add_argument("--new-files", action="store_true", help="append only what has landed since the last run")
     add(load, "csv_dir", "output_dir")
     training = add(train, "data_dir", "model_dir")
     training.add_argument("--model", choices=REGRESSOR_BY_NAME, default=LINEAR.name)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.conditions import any_of
 from shelfcast.functions.reorder import PRIORITIES
 from shelfcast.operators.combine import look_up
 from shelfcast.operators.ranking import Order, first_rows_per_group
@@ -110,13 +110,15 @@ def validate(requests: DataFrame) -> DataFrame:
 def answer_forecast_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The response rows of every valid request to the ``forecasts`` endpoint.
 
-    Each forecast is offered under the up to eight selections that match it, which turns optional
-    filters into an equi-join.
+    Each forecast is offered under every subset of the filters for which it has values, which turns
+    optional filters into an equi-join.
     """
-    sizes = range(len(FORECAST_FILTERS) + 1)
-    selections = [_selection(subset) for size in sizes for subset in combinations(FORECAST_FILTERS, size)]
-    offered = forecasts.withColumn("selection", F.explode(F.array_distinct(F.array(*selections))))
-    asked = _accepted(requests, "forecasts", _selection(FORECAST_FILTERS))
+    subsets = forecasts.withColumn("subset", F.explode(F.lit(list(range(2 ** len(FORECAST_FILTERS))))))
+    is_set = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(FORECAST_FILTERS)}
+    offered = subsets.where(~any_of(is_set[name] & (_given(name) == "") for name in is_set)).withColumn(
+        "selection", _selection([F.when(is_set[name], F.col(name)).otherwise("") for name in is_set])
+    )
+    asked = _accepted(requests, "forecasts", _selection([_given(name) for name in FORECAST_FILTERS]))
     answers = _answer(asked, offered, ["doc_id"], MAX_LIMITS["forecasts"])
     return answers.select("request_id", "row_no", *_forecast_response())
 
@@ -170,9 +172,8 @@ def _given(parameter: str) -> Column:
     return F.coalesce(parameter, F.lit(""))
 
 
-def _selection(filters: Sequence[str]) -> Column:
-    """The values of the chosen filters as one join key. Their lengths keep apart what would run together."""
-    values = [_given(name) if name in filters else F.lit("") for name in FORECAST_FILTERS]
+def _selection(values: Sequence[Column]) -> Column:
+    """Filter values, empty where not set, as one join key. Their lengths keep apart what would run together."""
     return F.concat_ws(":", *[F.octet_length(value).cast("string") for value in values], *values)
 
 

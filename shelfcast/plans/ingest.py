@@ -16,6 +16,9 @@ from shelfcast.sources.csv_files import read_lines
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Snapshot
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.streaming.inbox import watch_deliveries
+from shelfcast.streaming.ingest import ingest_files
+from shelfcast.streaming.sink import drain
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feeds: Sequence[SourceFeed]) -> Snapshot:
@@ -25,13 +28,20 @@ def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feeds: S
 
 
 def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Take in the source files in a folder, feed by feed, and return the ledger of files."""
+    """Replace the typed tables with the source files in a folder, and return the ledger of files."""
     delivered = read_lines(spark, csv_dir, [feed.name for feed in SOURCE_FEEDS])
     with Outputs(spark, output_dir).tables.update() as update:
         deliveries.store_delivery(update, _not_empty(delivered, csv_dir), SOURCE_FEEDS)
     return update.read(deliveries.LEDGER)
 
 
+def ingest_new_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Append the files that have landed in the feeds' folders since the last run; return the whole ledger."""
+    outputs = Outputs(spark, output_dir)
+    drain(ingest_files(watch_deliveries(spark, csv_dir), outputs))
+    return outputs.tables.read(deliveries.LEDGER)
+
+
 def load_result_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the three serving tables with the result files in a folder, and report the counts."""
     delivered = read_lines(spark, csv_dir, [feed.name for feed in RESULT_FEEDS])

@@ -28,9 +28,7 @@ def replenishment_plan(
     return Outputs(spark, output_dir).publish_and_export(REPLENISHMENT, plan)
 
 
-def replenishment_latest_stock(
-    spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def replenishment_latest_stock(spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """The reorder plan against the stock last reported, which the peak stock usually overstates."""
     warehouse = Warehouse(spark, data_dir)
     stock = replenishment.latest_stock(warehouse.sales("stock_on_hand"))
@@ -72,9 +70,7 @@ def projected_stockout_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.stockout_dates(warehouse.table("published_forecasts"), stock)
 
 
-def weekly_order_schedule(
-    spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def weekly_order_schedule(spark: SparkSession, data_dir: str, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """Orders for every forecast week, starting from the stock last reported."""
     warehouse = Warehouse(spark, data_dir)
     stock = replenishment.latest_stock(warehouse.sales("stock_on_hand"))

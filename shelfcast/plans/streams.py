@@ -32,35 +32,39 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the current sales up to date through late reports, corrections and replays."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    drain(ingest.keep_current_sales(play_back(warehouse, SALES.table, outputs), outputs))
+    reports = play_back(warehouse, SALES.table, outputs, ingest.UPSERT_COLUMNS)
+    drain(ingest.keep_current_sales(reports, outputs))
     return outputs.tables.read(ingest.CURRENT_SALES)
 
 
 def stream_enriched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Attach weather, promotion and event to each sales report as it arrives, once."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    drain(ingest.enrich_reports(play_back(warehouse, SALES.table, outputs), warehouse.context(), outputs))
+    reports = play_back(warehouse, SALES.table, outputs, ingest.ENRICH_COLUMNS)
+    drain(ingest.enrich_reports(reports, warehouse.context(), outputs))
     return outputs.tables.read(ingest.ENRICHED_REPORTS)
 
 
 def stream_weekly_category_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep weekly units per store and category live, taking back figures that are corrected later."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    drain(monitors.keep_weekly_totals(play_back(warehouse, SALES.table, outputs), outputs))
+    reports = play_back(warehouse, SALES.table, outputs, monitors.WEEKLY_COLUMNS)
+    drain(monitors.keep_weekly_totals(reports, outputs))
     return outputs.tables.read(monitors.WEEKLY_TOTALS)
 
 
 def stream_series_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every series' lag and trailing mean ready for its next forecast."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    drain(monitors.keep_series_features(play_back(warehouse, SALES.table, outputs), outputs))
+    reports = play_back(warehouse, SALES.table, outputs, monitors.UNITS_COLUMNS)
+    drain(monitors.keep_series_features(reports, outputs))
     return outputs.tables.read(monitors.SERIES_FEATURES)
 
 
 def stream_reorder_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open, update and close reorder alerts as stock reports arrive."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    reports = play_back(warehouse, SALES.table, outputs)
+    reports = play_back(warehouse, SALES.table, outputs, monitors.STOCK_COLUMNS)
     drain(monitors.keep_reorder_alerts(reports, warehouse.table("published_forecasts"), outputs))
     return outputs.tables.read(monitors.OPEN_ALERTS)
 
@@ -68,7 +72,8 @@ def stream_reorder_alerts(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track each model's daily error from a stream of scores and the stream of sales."""
     warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    scores, reports = (play_back(warehouse, table, outputs) for table in ("model_scores", SALES.table))
+    scores = play_back(warehouse, "model_scores", outputs, monitors.SCORE_COLUMNS)
+    reports = play_back(warehouse, SALES.table, outputs, monitors.UNITS_COLUMNS)
     drain(monitors.keep_daily_errors(scores, reports, outputs))
     return outputs.tables.read(monitors.DAILY_ERRORS)
 
@@ -86,6 +91,6 @@ def stream_model_scoring(
         model = load_model(spark, outputs.model_dir)
     else:
         model = train_and_save_model(spark, data_dir, outputs.model_dir, regressor, cutoff)
-    reports = play_back(warehouse, SALES.table, outputs)
+    reports = play_back(warehouse, SALES.table, outputs, scoring.SCORING_COLUMNS)
     drain(scoring.score_reports(reports, warehouse.context(), model, outputs))
     return outputs.tables.read(scoring.SCORED_SALES)

@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TEXT, DATE, DOUBLE = T.StringType(), T.DateType(), T.DoubleType()
-INT, BIGINT, TIMESTAMP = T.IntegerType(), T.LongType(), T.TimestampNTZType()
+TEXT, BOOLEAN = T.StringType(), T.BooleanType()
+INT, BIGINT, DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
+DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 
 SERIES = ["store_id", "product_id"]
 SALE_KEY = ["sale_date", *SERIES]
@@ -145,9 +146,7 @@ TABLES: dict[str, T.StructType] = {
     SALES.table: _concat(_VERSION, SALES.fields, struct(received_at=TIMESTAMP)),
     **{feed.table: _concat(_VERSION, feed.fields) for feed in CONTEXT_FEEDS},
     "stores": struct(store_id=TEXT, store_name=TEXT, city=TEXT, demand_factor=DOUBLE, opened_on=DATE),
-    "products": struct(
-        product_id=TEXT, product_name=TEXT, category=TEXT, base_units=DOUBLE, list_price=DOUBLE
-    ),
+    "products": struct(product_id=TEXT, product_name=TEXT, category=TEXT, base_units=DOUBLE, list_price=DOUBLE),
     "landing_lines": LINES,
     "result_lines": LINES,
     "model_scores": struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -84,25 +84,30 @@ def read_source_csv(spark: SparkSession, folder: str, feed: SourceFeed, multi_li
 
 
 def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str]) -> DataFrame:
-    """The files of the named feeds as one row per line; no rows for a feed without files.
-
-    ``line_id`` rises with file name and line number. Large files are split among tasks as usual.
-    """
+    """The files of the named feeds as one numbered row per line; no rows for a feed without files."""
     present = {name: path for name in feed_names if (path := feed_path(spark, folder, name))}
     if not present:
         return empty_table(spark, LINES)
-    splits = [
-        spark.read.text(path).select(
-            F.lit(name).alias("feed"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_place"),
-            F.col("value").alias("line_text"),
-        )
-        for name, path in present.items()
-    ]
+    return number_lines(stack(raw_lines(spark.read.text(path), F.lit(name)) for name, path in present.items()))
+
+
+def raw_lines(text: DataFrame, feed: Column) -> DataFrame:
+    """The lines of a text scan or stream, with the file and the split of it that each came from."""
+    return text.select(
+        feed.alias("feed"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def number_lines(raw: DataFrame, first_id: int = 1) -> DataFrame:
+    """Give unshuffled ``raw_lines`` their ``line_no``, and a ``line_id`` that rises with file name and line.
+
+    Each split is counted by the task that reads it, so a large file never passes through one task.
+    """
+    lines = stage(raw.withColumn("scan_place", F.monotonically_increasing_id()))
     in_split = {PIECE: F.struct("file_name", "feed", "split_start"), PLACE: F.col("scan_place")}
-    lines = stage(stack(splits))
     lines = number_pieces(lines.withColumns(in_split), ["feed", "file_name"], "line_no")
-    lines = number_pieces(lines.withColumns(in_split), [], "line_id")
+    lines = number_pieces(lines.withColumns(in_split), [], "line_id", start=first_id)
     return lines.select(*[F.col(field.name).cast(field.dataType) for field in LINES])

@@ -74,9 +74,14 @@ class Update(Snapshot):
     ``by_month`` names the date whose month a row is stored under.
     """
 
+    def declare(self, name: str, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.has(name):
+            self._record(name, schema, [])
+
     def replace(self, name: str, rows: DataFrame, by_month: Column | str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._record(name, rows, self._write(name, rows, by_month))
+        self._record(name, rows.schema, self._write(name, rows, by_month))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -85,12 +90,12 @@ class Update(Snapshot):
 
     def append(self, name: str, rows: DataFrame, by_month: Column | str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._record(name, rows, [*self._parts(name), *self._write(name, rows, by_month)])
+        self._record(name, rows.schema, [*self._parts(name), *self._write(name, rows, by_month)])
 
     def replace_months(self, name: str, months: list[int], rows: DataFrame, by_month: Column | str) -> None:
         """Make ``rows`` the content of the given months, leaving the files of other months in place."""
         untouched = [(month, at) for month, at in self._parts(name) if month not in months]
-        self._record(name, rows, untouched + (self._write(name, rows, by_month) if months else []))
+        self._record(name, rows.schema, untouched + (self._write(name, rows, by_month) if months else []))
 
     def adopt(self, source: Snapshot, names: Iterable[str]) -> None:
         """Take over tables from another branch of the same store without copying their files."""
@@ -111,9 +116,9 @@ class Update(Snapshot):
         written = [child for child in files.list_names(self.spark, path) if child.startswith(prefix)]
         return [(int(child.removeprefix(prefix)), f"{folder}/{child}") for child in written]
 
-    def _record(self, name: str, rows: DataFrame, parts: list[Part]) -> None:
+    def _record(self, name: str, schema: StructType, parts: list[Part]) -> None:
         self.tables[name] = {
-            "schema": rows.schema.toNullable().jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
             "parts": parts,
             "written_at": now_text(),
         }

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.schemas import TABLES
+from shelfcast.schemas import SOURCE_FEEDS, TABLES
 from shelfcast.sources import files
+from shelfcast.sources.csv_files import raw_lines
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import TableStore
 from shelfcast.sources.warehouse import Warehouse
@@ -21,17 +24,36 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def play_back(warehouse: Warehouse, table: str, outputs: Outputs, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A stream of all rows of a stored table, unchanged, in about ``batches`` batches.
+def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the unnumbered lines of CSV files that land in ``<folder>/<feed>/``."""
+    feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    feed_folders = ",".join(source.name for source in SOURCE_FEEDS)
+    return raw_lines(spark.readStream.text(f"{folder}/{{{feed_folders}}}"), feed)
+
+
+def play_back(
+    warehouse: Warehouse,
+    table: str,
+    outputs: Outputs,
+    columns: Sequence[str] = ("*",),
+    batches: int = BACKFILL_BATCHES,
+) -> DataFrame:
+    """A stream of the given columns of all rows of a stored table, in about ``batches`` batches.
 
     A batch is made of whole files. A table of many files is streamed where it lies; one of too
-    few is first cut into ranges of its id, once, inside the job's output folder.
+    few is first cut into more, once, inside the job's output folder.
     """
     spark, rows, folder = warehouse.spark, warehouse.table(table), warehouse.path(table)
-    copies = TableStore(spark, f"{outputs.folder}/backfill")
+    copies = TableStore(spark, f"{outputs.folder}/backfill", branch=table)
     if not copies.latest().has(table) and (files.is_file(spark, folder) or len(rows.inputFiles()) < batches):
         pieces = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-        copies.replace(table, rows.repartitionByRange(pieces, rows.columns[0]))
+        copies.replace(table, _in_arrival_order(rows, pieces).select(*columns))
     if copies.latest().has(table):
         rows, (folder,) = copies.read(table), copies.latest().folders(table)
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)
+
+
+def _in_arrival_order(rows: DataFrame, pieces: int) -> DataFrame:
+    """Cut a table into ranges of its id. The position in the file splits an id that is replayed very often."""
+    placed = rows.withColumn("position", F.col("_metadata.row_index"))
+    return placed.repartitionByRange(pieces, rows.columns[0], "position").drop("position")

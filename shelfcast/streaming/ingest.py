@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.context import context_in, with_context
 from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
+from shelfcast.sources.csv_files import number_lines
 from shelfcast.sources.deliveries import QUARANTINE, store_delivery
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
@@ -16,6 +17,10 @@ from shelfcast.streaming.sink import into_tables
 
 CURRENT_SALES, ENRICHED_REPORTS = "current_sales", "enriched_reports"
 
+# The columns of a sales report that each job reads.
+UPSERT_COLUMNS = ("record_id", *SALES.fields.names)
+ENRICH_COLUMNS = ("record_id", *SALE_KEY, "city", "units_sold")
+
 
 def ingest_deliveries(lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Append each feed's accepted rows and the rejected lines, and keep the ledger of files."""
@@ -26,6 +31,17 @@ def ingest_deliveries(lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
     return into_tables(lines, outputs, handle)
 
 
+def ingest_files(raw_lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
+    """Like ``ingest_deliveries``, for ``watch_deliveries``. Line ids keep rising from batch to batch."""
+
+    def handle(batch: DataFrame, update: Update) -> None:
+        lines_before = update.notes.get("line_count", 0)
+        update.notes["line_count"] = lines_before + batch.count()
+        store_delivery(update, number_lines(batch, first_id=lines_before + 1), SOURCE_FEEDS, append=True)
+
+    return into_tables(raw_lines, outputs, handle)
+
+
 def keep_current_sales(reports: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep the newest version of every sale, in whatever order versions arrive. Quarantine undated rows."""
 
@@ -33,7 +49,7 @@ def keep_current_sales(reports: DataFrame, outputs: Outputs) -> DataStreamWriter
         merge_versions(update, CURRENT_SALES, batch, SALE_KEY)
         update.append(QUARANTINE, batch.where(F.isnull("sale_date")))
 
-    return into_tables(reports.select("record_id", *SALES.fields.names), outputs, handle)
+    return into_tables(reports.select(*UPSERT_COLUMNS), outputs, handle)
 
 
 def enrich_reports(reports: DataFrame, context: Context, outputs: Outputs) -> DataStreamWriter:
@@ -49,5 +65,5 @@ def enrich_reports(reports: DataFrame, context: Context, outputs: Outputs) -> Da
         enriched = with_context(fresh, context_in(context, months)).drop("city")
         update.append(ENRICHED_REPORTS, enriched, by_month="sale_date")
 
-    dated = reports.where(F.isnotnull("sale_date")).select("record_id", *SALE_KEY, "city", "units_sold")
+    dated = reports.where(F.isnotnull("sale_date")).select(*ENRICH_COLUMNS)
     return into_tables(dated, outputs, handle)

@@ -29,6 +29,12 @@ LATEST_ROWS, SERIES_FEATURES = "latest_rows", "series_features"
 ALERT_DEMAND, STOCK_CHANGES, OPEN_ALERTS = "alert_demand", "stock_changes", "open_alerts"
 CURRENT_SCORES, DAILY_ERRORS = "current_scores", "daily_errors"
 
+# The columns of sales reports and scores that the jobs read.
+WEEKLY_COLUMNS = ("record_id", *SALE_KEY, "category", "units_sold", "stock_on_hand")
+UNITS_COLUMNS = ("record_id", *SALE_KEY, "units_sold")
+STOCK_COLUMNS = ("record_id", *SALE_KEY, "stock_on_hand")
+SCORE_COLUMNS = ("record_id", *SCORE_KEY, "prediction")
+
 
 def keep_weekly_totals(reports: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep weekly totals per store and category.
@@ -42,8 +48,7 @@ def keep_weekly_totals(reports: DataFrame, outputs: Outputs) -> DataStreamWriter
         totals = weekly_category_totals(update.read(CURRENT_SALES, months))
         update.replace_months(WEEKLY_TOTALS, months, totals, "week_start")
 
-    needed = reports.select("record_id", *SALE_KEY, "category", "units_sold", "stock_on_hand")
-    return into_tables(needed, outputs, handle)
+    return into_tables(reports.select(*WEEKLY_COLUMNS), outputs, handle)
 
 
 def keep_series_features(reports: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -57,7 +62,7 @@ def keep_series_features(reports: DataFrame, outputs: Outputs) -> DataStreamWrit
         known = current_rows(stored_like(update, LATEST_ROWS, batch).unionByName(batch), SALE_KEY)
         update.replace(SERIES_FEATURES, next_day_features(update.replace(LATEST_ROWS, latest_rows(known))))
 
-    return into_tables(reports.select("record_id", *SALE_KEY, "units_sold"), outputs, handle)
+    return into_tables(reports.select(*UNITS_COLUMNS), outputs, handle)
 
 
 def keep_reorder_alerts(
@@ -114,7 +119,4 @@ def keep_daily_errors(scores: DataFrame, reports: DataFrame, outputs: Outputs) -
         )
         update.replace_months(DAILY_ERRORS, months, errors, "sale_date")
 
-    both = stack(
-        [scores.select("record_id", *SCORE_KEY, "prediction"), reports.select("record_id", *SALE_KEY, "units_sold")]
-    )
-    return into_tables(both, outputs, handle)
+    return into_tables(stack([scores.select(*SCORE_COLUMNS), reports.select(*UNITS_COLUMNS)]), outputs, handle)

@@ -11,7 +11,7 @@ from shelfcast.functions.dates import month_of
 from shelfcast.models.training import DemandModel
 from shelfcast.operators.context import context_in, with_day_inputs
 from shelfcast.operators.features import SALE_INPUTS, relag
-from shelfcast.schemas import SALE_KEY, Context
+from shelfcast.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, SALE_KEY, TEXT, Context, struct
 from shelfcast.session import cached
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
@@ -20,6 +20,10 @@ from shelfcast.streaming.ingest import CURRENT_SALES
 from shelfcast.streaming.sink import into_tables
 
 SCORED_SALES = "scored_sales"
+SCORING_COLUMNS = ("record_id", *SALE_KEY, *SALE_INPUTS)
+_SCORED = struct(
+    sale_date=DATE, store_id=TEXT, product_id=TEXT, units_sold=BIGINT, prediction=DOUBLE, outside_band=BOOLEAN
+)
 
 
 def score_reports(reports: DataFrame, context: Context, model: DemandModel, outputs: Outputs) -> DataStreamWriter:
@@ -32,12 +36,14 @@ def score_reports(reports: DataFrame, context: Context, model: DemandModel, outp
         touched = merge_versions(update, CURRENT_SALES, batch, SALE_KEY)
         first_month = max([month_of(model.cutoff), *touched[:1]])
         months = [month for month in update.months(CURRENT_SALES) if month >= first_month]
+        if not months:
+            update.declare(SCORED_SALES, _SCORED)
+            return
         recent, older = split_history(update, CURRENT_SALES, first_month)
         lagged = relag(recent, older, batch, since=model.cutoff)
         scored = model.predict(with_day_inputs(lagged, context_in(context, months)))
         outside_band = band_side(F.col("units_sold"), F.col("prediction")) != 0
-        scores = scored.select(*SALE_KEY, "units_sold", "prediction", outside_band.alias("outside_band"))
-        with cached(scores):
+        with cached(scored.withColumn("outside_band", outside_band).select(*_SCORED.names)) as scores:
             upsert(update, SCORED_SALES, scores, SALE_KEY)
 
-    return into_tables(reports.select("record_id", *SALE_KEY, *SALE_INPUTS), outputs, handle)
+    return into_tables(reports.select(*SCORING_COLUMNS), outputs, handle)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.plans.ingest import ingest_new_files
 from shelfcast.plans.sql import statement
 from shelfcast.schemas import SALES, SOURCE_FEEDS
 from shelfcast.sources.deliveries import LEDGER, QUARANTINE
@@ -16,9 +17,9 @@ from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import ingest, monitors
-from shelfcast.streaming.inbox import watch_folder
-from shelfcast.streaming.sink import commit_batch, drain
-from tests.builders import day, report, table, write_parquet
+from shelfcast.streaming.inbox import play_back, watch_folder
+from shelfcast.streaming.sink import commit_batch, drain, into_tables
+from tests.builders import day, report, table, write_lines, write_parquet
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -96,6 +97,31 @@ def test_delivered_lines_are_not_doubled_by_a_stop(spark, odd_dir, tmp_path, out
     assert_matches_sql(stored.read(QUARANTINE), statement("ingest_quarantine"), odd_dir)
 
 
+def test_csv_files_are_taken_in_once_as_they_land(spark, tmp_path, outputs):
+    write_lines(tmp_path / "events" / "b.csv", "header", "2025-10-01,A,fair,0.3", "never,A,fair,0.3")
+    ingest_new_files(spark, str(tmp_path), outputs.folder)
+    write_lines(tmp_path / "events" / "a.csv", "header", "2025-10-02,A,none,0")
+    write_lines(tmp_path / "weather" / "c.csv", "header", "")
+    assert_rows(
+        ingest_new_files(spark, str(tmp_path), outputs.folder),
+        [
+            ("events", "a.csv", 1, 1, 0, day(1)),
+            ("events", "b.csv", 1, 1, 1, day(0)),
+            ("weather", "c.csv", 2, 0, 0, None),
+        ],
+    )
+    assert_rows(outputs.tables.read("events").select("line_id", "event_name"), [(2, "fair"), (5, "none")])
+
+
+@pytest.mark.parametrize("file_count", [1, 6])
+def test_a_stored_table_is_played_back_whole_in_even_batches(spark, tmp_path, outputs, file_count):
+    for number in range(file_count):
+        write_parquet(tmp_path / "daily_sales.parquet" / f"{number}.parquet", SALES.table, [report(1, 0, 5)] * 90)
+    sizes, reports = [], play_back(Warehouse(spark, str(tmp_path)), SALES.table, outputs)
+    drain(into_tables(reports, outputs, lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [30 * file_count] * 3
+
+
 def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_path, outputs, monkeypatch):
     inbox = Inbox(spark, tmp_path)
     inbox.land([report(1, 0, 5), report(2, None, 6)])
