@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import sys
 from argparse import SUPPRESS, ArgumentParser, Namespace, RawDescriptionHelpFormatter
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.reorder import DEFAULT_POLICY, PRIORITIES, ReorderPolicy
 from shelfcast.models.regressors import LINEAR, REGRESSOR_BY_NAME
 from shelfcast.operators.features import HOLDOUT_START
+from shelfcast.operators.requests import MAX_LIMITS
 from shelfcast.plans.catalog import all_plans, stores_results
 from shelfcast.plans.dashboard import dashboard_from_results
 from shelfcast.plans.forecast_job import run_forecast_job
@@ -28,13 +30,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
-        args.command(build_session(args.master), args).show(args.show, truncate=False)
+        _print_rows(args.command(build_session(args.master), args), args.show or args.shown_rows, args.json)
     except (FileExistsError, FileNotFoundError, LookupError, ValueError) as refusal:
         print(f"shelfcast: {refusal}", file=sys.stderr)
         return 1
     return 0
 
 
+def _print_rows(rows: DataFrame, count: int, as_json: bool) -> None:
+    if as_json:
+        records = [row.asDict(recursive=True) for row in rows.take(count)]
+        print(json.dumps(records, default=str, ensure_ascii=False, indent=2))
+    else:
+        rows.show(count, truncate=False)
+
+
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and compare the models on CSV sources, then publish metrics, forecasts and the reorder plan."""
     regressors = [regressor for name, regressor in REGRESSOR_BY_NAME.items() if name in args.models]
@@ -109,12 +119,13 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. Each is named after the function that runs it."""
     parser = ArgumentParser(prog="shelfcast", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit gives")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (%(default)s)")
+    parser.add_argument("--show", type=int, metavar="ROWS", help="rows to print; by default 20, or 1000 of a read")
+    parser.add_argument("--json", action="store_true", help="print the rows as a JSON list instead of a table")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *positional: str) -> ArgumentParser:
         added = commands.add_parser(command.__name__, help=_summary(command), description=_summary(command))
-        added.set_defaults(command=command)
+        added.set_defaults(command=command, shown_rows=20)
         for name in positional:
             added.add_argument(name)
         return added
@@ -146,7 +157,7 @@ def _add_reads(parser: ArgumentParser) -> None:
     reads = parser.add_subparsers(required=True, metavar="RESULT")
     for method, options in _READS.items():
         added = reads.add_parser(method.__name__.replace("_", "-"), help=_summary(method))
-        added.set_defaults(read=method)
+        added.set_defaults(read=method, shown_rows=max(MAX_LIMITS.values()))
         if method is ResultReader.product_forecasts:
             added.add_argument("product_id")
         for name in options:

@@ -5,10 +5,11 @@ Lines are handled one by one and never grouped by file, so a huge file spreads o
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfcast.functions.cells import CELL_KINDS, VALUE_KINDS, read_as, self_typed, split_line, value_kind
 from shelfcast.functions.conditions import any_null, any_of
@@ -43,27 +44,38 @@ def each_cell(lines: DataFrame) -> DataFrame:
     return lines.where(_holds_data()).select("*", cells).withColumn("field_no", F.col("field_no") + 1)
 
 
-def check_lines(lines: DataFrame, feed: SourceFeed) -> DataFrame:
-    """Every line of a source feed with its typed fields, its ``outcome`` and, if rejected, the ``reason``."""
-    rows = lines.where(F.col("feed") == feed.name)
-    rows = _with_once(rows, "cells", F.when(_holds_data(), split_line(F.col("line_text"))))
-    cells = {name: F.get("cells", position) for position, name in enumerate(feed.fields.names)}
-    rows = rows.withColumns({field.name: read_as(cells[field.name], field.dataType) for field in feed.fields})
-    reason = (
-        F.when(~_holds_data(), None)
-        .when(~F.array_size("cells").eqNullSafe(len(cells)), "bad_shape")
-        .when(F.col("sale_date").isNull(), "bad_date")
-        .when(any_null(feed.members), "missing_key")
-        .when(any_of(cell.isNotNull() & F.col(name).isNull() for name, cell in cells.items()), "bad_number")
-    )
-    outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(_holds_data(), ACCEPTED).otherwise(SKIPPED)
-    return rows.withColumn("reason", reason).withColumn("outcome", outcome).drop("cells")
+def check_lines(lines: DataFrame, feeds: Sequence[SourceFeed]) -> DataFrame:
+    """Every line of the feeds with its typed fields, its ``outcome`` and, if rejected, the ``reason``.
+
+    All feeds take one pass; a field that a line's feed lacks is null. Only rejected lines keep their text.
+    """
+    is_of = [(feed, F.col("feed") == feed.name) for feed in feeds]
+    width = F.coalesce(*[F.when(matches, len(feed.fields)) for feed, matches in is_of])
+    kinds = {field.name: field.dataType for feed in feeds for field in feed.fields}
 
+    def cell(name: str) -> Column:
+        having = [(feed.fields.names, matches) for feed, matches in is_of if name in feed.fields.names]
+        return F.get("cells", F.coalesce(*[F.when(matches, names.index(name)) for names, matches in having]))
 
-def check_delivery(lines: DataFrame, feeds: Iterable[SourceFeed]) -> DataFrame:
-    """``check_lines`` for several feeds in one frame. The raw text is kept for rejected lines only."""
-    checked = stack(check_lines(lines, feed) for feed in feeds)
-    return checked.withColumn("line_text", F.when(F.col("outcome") == REJECTED, F.col("line_text")))
+    cells, holds_data = {name: cell(name) for name in kinds}, _holds_data()
+    numbers = [name for name, kind in kinds.items() if isinstance(kind, NumericType)]
+    reason = (
+        F.when(~holds_data, None)
+        .when(~F.array_size("cells").eqNullSafe(width), "bad_shape")
+        .when(F.isnull("sale_date"), "bad_date")
+        .when(any_of(matches & any_null(feed.members) for feed, matches in is_of), "missing_key")
+        .when(any_of(F.isnotnull(cells[name]) & F.isnull(name) for name in numbers), "bad_number")
+    )
+    is_rejected = F.isnotnull("reason")
+    rows = lines.where(F.col("feed").isin([feed.name for feed in feeds]))
+    return (
+        _with_once(rows, "cells", F.when(holds_data, split_line(F.col("line_text"))))
+        .withColumns({name: read_as(cells[name], kind) for name, kind in kinds.items()})
+        .withColumn("reason", reason)
+        .withColumn("outcome", F.when(is_rejected, REJECTED).when(holds_data, ACCEPTED).otherwise(SKIPPED))
+        .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+        .drop("cells")
+    )
 
 
 def accepted_rows(checked: DataFrame, feed: SourceFeed) -> DataFrame:

@@ -21,18 +21,16 @@ from shelfcast.streaming.ingest import ingest_files
 from shelfcast.streaming.sink import drain
 
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, feeds: Sequence[SourceFeed]) -> Snapshot:
-    with Outputs(spark, output_dir).tables.update() as update:
-        deliveries.store_delivery(update, Warehouse(spark, data_dir).table("landing_lines"), feeds)
+def _ingest(delivered: DataFrame, feeds: Sequence[SourceFeed], output_dir: str | None) -> Snapshot:
+    with Outputs(delivered.sparkSession, output_dir).tables.update() as update:
+        deliveries.store_delivery(update, lines.check_lines(delivered, feeds), feeds)
     return update
 
 
 def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the typed tables with the source files in a folder, and return the ledger of files."""
     delivered = read_lines(spark, csv_dir, [feed.name for feed in SOURCE_FEEDS])
-    with Outputs(spark, output_dir).tables.update() as update:
-        deliveries.store_delivery(update, _not_empty(delivered, csv_dir), SOURCE_FEEDS)
-    return update.read(deliveries.LEDGER)
+    return _ingest(_not_empty(delivered, csv_dir), SOURCE_FEEDS, output_dir).read(deliveries.LEDGER)
 
 
 def ingest_new_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
@@ -57,12 +55,12 @@ def _not_empty(delivered: DataFrame, csv_dir: str) -> DataFrame:
 
 def ingest_sales_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered sales lines that fit their schema as a typed table, and quarantine the rest."""
-    return _ingest(spark, data_dir, output_dir, [SALES]).read(SALES.name)
+    return _ingest(Warehouse(spark, data_dir).table("landing_lines"), [SALES], output_dir).read(SALES.name)
 
 
 def ingest_context_csvs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store delivered weather, promotions and events as a typed table each; return them in one frame."""
-    stored = _ingest(spark, data_dir, output_dir, CONTEXT_FEEDS)
+    stored = _ingest(Warehouse(spark, data_dir).table("landing_lines"), CONTEXT_FEEDS, output_dir)
     rows = stack(stored.read(feed.name).withColumn("feed", F.lit(feed.name)) for feed in CONTEXT_FEEDS)
     leading = ["line_id", "feed", *SALE_KEY]
     return rows.select(*leading, *rows.drop(*leading).columns)

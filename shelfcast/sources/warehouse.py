@@ -42,7 +42,7 @@ class Warehouse:
 
     def delivered(self, feed: SourceFeed) -> DataFrame:
         """One feed's rows in the newest delivery, which is not yet part of its table: one per key."""
-        return last_accepted(check_lines(self.table("landing_lines"), feed), feed)
+        return last_accepted(check_lines(self.table("landing_lines"), [feed]), feed)
 
     def context(self) -> Context:
         """Weather, promotions and events as stored."""

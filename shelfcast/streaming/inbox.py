@@ -44,16 +44,20 @@ def play_back(
     few is first cut into more, once, inside the job's output folder.
     """
     spark, rows, folder = warehouse.spark, warehouse.table(table), warehouse.path(table)
-    copies = TableStore(spark, f"{outputs.folder}/backfill", branch=table)
-    if not copies.latest().has(table) and (files.is_file(spark, folder) or len(rows.inputFiles()) < batches):
-        pieces = batches * math.ceil(spark.sparkContext.defaultParallelism / batches)
-        copies.replace(table, _in_arrival_order(rows, pieces).select(*columns))
-    if copies.latest().has(table):
+    if files.is_file(spark, folder) or len(rows.inputFiles()) < batches:
+        copies = TableStore(spark, f"{outputs.folder}/backfill/{table}")
+        if not copies.latest().has(table):
+            _cut_into_files(copies, table, rows, columns, batches)
         rows, (folder,) = copies.read(table), copies.latest().folders(table)
     return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)
 
 
-def _in_arrival_order(rows: DataFrame, pieces: int) -> DataFrame:
-    """Cut a table into ranges of its id. The position in the file splits an id that is replayed very often."""
+def _cut_into_files(copies: TableStore, table: str, rows: DataFrame, columns: Sequence[str], batches: int) -> None:
+    """Store a table in ranges of its first column, the id that rises with arrival."""
+    pieces = batches * math.ceil(copies.spark.sparkContext.defaultParallelism / batches)
+    # The position in the file splits an id that is replayed very often.
     placed = rows.withColumn("position", F.col("_metadata.row_index"))
-    return placed.repartitionByRange(pieces, rows.columns[0], "position").drop("position")
+    ranges = placed.repartitionByRange(pieces, rows.columns[0], "position").drop("position")
+    with copies.update() as update:
+        update.replace(table, ranges.select(*columns))
+        files.date_in_name_order(copies.spark, *update.folders(table))

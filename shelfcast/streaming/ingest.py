@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.context import context_in, with_context
+from shelfcast.operators.lines import check_lines
 from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
 from shelfcast.sources.csv_files import number_lines
 from shelfcast.sources.deliveries import QUARANTINE, store_delivery
@@ -28,7 +29,7 @@ def ingest_deliveries(lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
     def handle(batch: DataFrame, update: Update) -> None:
         store_delivery(update, batch, SOURCE_FEEDS, append=True)
 
-    return into_tables(lines, outputs, handle)
+    return into_tables(check_lines(lines, SOURCE_FEEDS), outputs, handle)
 
 
 def ingest_files(raw_lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
@@ -37,7 +38,8 @@ def ingest_files(raw_lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
     def handle(batch: DataFrame, update: Update) -> None:
         lines_before = update.notes.get("line_count", 0)
         update.notes["line_count"] = lines_before + batch.count()
-        store_delivery(update, number_lines(batch, first_id=lines_before + 1), SOURCE_FEEDS, append=True)
+        checked = check_lines(number_lines(batch, first_id=lines_before + 1), SOURCE_FEEDS)
+        store_delivery(update, checked, SOURCE_FEEDS, append=True)
 
     return into_tables(raw_lines, outputs, handle)
 

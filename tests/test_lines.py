@@ -73,7 +73,7 @@ def test_a_line_is_rejected_for_its_first_fault_and_every_line_is_accounted_for(
         "2026-01-09,P,x,0.1,none": "bad_number",
     }
     texts = [" 2026-01-02 , P ,,,", "  ", None, *faulty]
-    checked = lines.check_lines(table(spark, "landing_lines", file_lines("promotions", texts)), PROMOTIONS)
+    checked = lines.check_lines(table(spark, "landing_lines", file_lines("promotions", texts)), [PROMOTIONS])
     assert_rows(lines.accepted_rows(checked, PROMOTIONS), [(2, date(2026, 1, 2), "P", None, None, None)])
     assert_rows(lines.rejected_lines(checked).select("line_text", "reason"), faulty.items())
     assert_rows(lines.file_ledger(checked).drop("feed", "file_name"), [(3, 1, 4, date(2026, 1, 2))])
