@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -108,3 +109,9 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     staged_files = scratch.stage(spark.range(3)).inputFiles()
     assert staged_files
     assert all(configured in path for path in [*staged_files, spark.sparkContext.getCheckpointDir()])
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -65,7 +65,7 @@ def test_only_folders_that_no_branch_needs_are_unused(spark, store):
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
-    texts = [*NAMES, '"', '""', " ", "lone\rreturn", "﻿mark", "🍎" * 3000]
+    texts = [*NAMES, '"', '""', " ", "lone\rreturn", "\ufeffmark", "🍎" * 3000]
     amounts = [None, 0.1 + 0.2, 1e-300, -math.inf, math.nan]
     rows = frame(spark, "text string, amount double, sale_date date", [(t, a, day(0)) for t in texts for a in amounts])
     csv_files.export_csv(rows, str(tmp_path))
