@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine and to other libraries."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file, not a folder."""
     file_system, located = _locate(spark, path)
