@@ -39,10 +39,10 @@ class TaggerSettings:
 
     embedding_size: int = 8
     hidden_size: int = 12
-    window: int = 96
+    window: int = 80
     batch_windows: int = 32
-    steps: int = 700
-    learning_rate: float = 0.03
+    steps: int = 1_200
+    learning_rate: float = 0.02
     seed: int = 42
 
 
