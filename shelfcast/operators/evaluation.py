@@ -25,8 +25,6 @@ SELECTED = "selected"
 _TIE_FACTOR = 1 + 1e-12
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
-# A band of more than ten times the prediction says nothing.
-WIDEST_MARGIN_PERCENT = 1000
 
 
 def error() -> Column:
@@ -40,9 +38,12 @@ def pair_with_sales(scores: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def within_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows inside the date range of ``other``. The bounds reach the scan as scalar subqueries."""
-    first, last = (other.agg(bound("sale_date")).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col("sale_date").between(first, last))
+    """The rows inside the date range of ``other``; none if it has no dates.
+
+    The two bounds are fetched first, because only as literals do they reach the scan.
+    """
+    first, last = other.agg(F.min("sale_date"), F.max("sale_date")).first()
+    return rows.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
 
 
 def compare_models(pairs: DataFrame) -> DataFrame:
@@ -152,11 +153,12 @@ def band_hits(pairs: DataFrame) -> DataFrame:
 def needed_margins(pairs: DataFrame, coverage_percents: Sequence[int]) -> DataFrame:
     """Per model, category and wanted coverage, the narrowest band in whole percent that reaches it.
 
-    Pairs are counted by the margin they need, so the window sees about a thousand rows per group
-    at most. The margin is null where not even the widest band is enough.
+    Pairs are counted by the margin they need, so the window sees one row per whole percent that
+    occurs. The margin is null only where predictions of 0, which no band widens, missed too often.
     """
     miss = F.when(error() == 0, 0.0).otherwise(F.try_divide(100 * F.abs(error()), F.abs("prediction")))
-    margin = F.when(miss <= WIDEST_MARGIN_PERCENT, F.ceil(miss).cast("int"))
+    # This is the ceiling as a double, which no miss can overflow.
+    margin = F.rint(miss) + (F.rint(miss) < miss).cast("int")
     group = Window.partitionBy("model", "category")
     cumulative = (
         pairs.groupBy("model", "category", margin.alias("margin"))

@@ -4,6 +4,6 @@ WITH misses AS (
            count(*) OVER (PARTITION BY model, category) AS pair_rows
     FROM pairs
 )
-SELECT model, category, coverage_percent, pair_rows, if(miss <= 1000, ceil(miss), NULL)::INT AS margin_percent
+SELECT model, category, coverage_percent, pair_rows, ceil(miss) AS margin_percent
 FROM (SELECT *, unnest([50, 80, 95]) AS coverage_percent FROM misses)
 WHERE place = (coverage_percent * pair_rows + 99) // 100

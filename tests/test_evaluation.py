@@ -57,6 +57,11 @@ def test_needed_margin_is_the_narrowest_that_covers_enough(spark):
     assert_rows(margins.select("coverage_percent", "margin_percent"), [(25, 0), (50, 10), (51, 34), (100, None)])
 
 
+def test_no_needed_margin_is_too_wide(spark):
+    pairs = frame(spark, PAIRS, [("m", 0.2, 3), ("m", 1e-30, 1)]).withColumn("category", F.lit("dairy"))
+    assert_rows(needed_margins(pairs, [50, 100]).select("margin_percent"), [(1400,), (1e32,)])
+
+
 @pytest.mark.parametrize(
     ("plan", "exact", "levels"),
     [
