@@ -1,3 +1,3 @@
 """Demand forecasting and store replenishment for retail chains, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,6 +8,7 @@ import sys
 from argparse import SUPPRESS, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from shelfcast.plans.forecasting import score_with_saved_model, train_and_save_m
 from shelfcast.plans.ingest import ingest_folder, ingest_new_files, load_result_folder
 from shelfcast.reader import ResultReader
 from shelfcast.session import build_session, summary_table
+from shelfcast.sources.outputs import Outputs
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -30,19 +32,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
     try:
-        _print_rows(args.command(build_session(args.master), args), args.show or args.shown_rows, args.json)
+        rows = args.command(build_session(args.master), args)
+        if args.json:
+            _print_json(rows, args.show)
+        else:
+            rows.show(args.show or args.shown_rows, truncate=False)
     except (FileExistsError, FileNotFoundError, LookupError, ValueError) as refusal:
         print(f"shelfcast: {refusal}", file=sys.stderr)
         return 1
     return 0
 
 
-def _print_rows(rows: DataFrame, count: int, as_json: bool) -> None:
-    if as_json:
-        records = [row.asDict(recursive=True) for row in rows.take(count)]
-        print(json.dumps(records, default=str, ensure_ascii=False, indent=2))
-    else:
-        rows.show(count, truncate=False)
+def _print_json(rows: DataFrame, limit: int | None) -> None:
+    """Print all rows as they arrive, a partition at a time. A list that ``limit`` cuts short says so."""
+    remaining = (rows if limit is None else rows.limit(limit + 1)).toLocalIterator()
+    print("[", end="")
+    for number, row in enumerate(islice(remaining, limit)):
+        record = json.dumps(row.asDict(recursive=True), default=str, ensure_ascii=False)
+        print("," if number else "", record, sep="\n  ", end="")
+    print("\n]")
+    if list(remaining):
+        print(f"shelfcast: only the first {limit} rows are shown", file=sys.stderr)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -79,6 +89,14 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return dashboard_from_results(spark, args.results_dir, args.output_dir)
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Resolve the row versions that streams and merges have appended to a folder's tables."""
+    tables = Outputs(spark, args.output_dir).tables
+    if not tables.latest().tables:
+        raise FileNotFoundError(f"{args.output_dir} holds no tables")
+    return summary_table(spark, tables.compact().items(), "table_name string, rewritten_months int")
+
+
 def read(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read published results, from the serving tables or else from their CSV files."""
     given = {name: value for name, value in vars(args).items() if name in _READ_OPTIONS}
@@ -106,6 +124,7 @@ _READ_OPTIONS = {
 }
 _READS = {
     ResultReader.status: (),
+    ResultReader.withheld: (),
     ResultReader.metrics: (),
     ResultReader.forecasts: ("store_id", "product_id", "category", "limit"),
     ResultReader.product_forecasts: ("limit",),
@@ -119,8 +138,8 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands. Each is named after the function that runs it."""
     parser = ArgumentParser(prog="shelfcast", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit gives")
-    parser.add_argument("--show", type=int, metavar="ROWS", help="rows to print; by default 20, or 1000 of a read")
-    parser.add_argument("--json", action="store_true", help="print the rows as a JSON list instead of a table")
+    parser.add_argument("--show", type=int, metavar="ROWS", help="rows to print; a table has 20, or 1000 of a read")
+    parser.add_argument("--json", action="store_true", help="print all rows as a JSON list instead of a table")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable, *positional: str) -> ArgumentParser:
@@ -139,6 +158,7 @@ def build_parser() -> ArgumentParser:
     training.add_argument("--cutoff", **_CUTOFF)
     add(score, "data_dir", "model_dir", "output_dir")
     add(dashboard, "results_dir", "output_dir")
+    add(compact, "output_dir")
     _add_reads(add(read, "results_dir"))
     _add_plans(add(run))
     return parser

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 from shelfcast.functions.numbers import finite_or_null
 
 # RFC 4180 fields. Possessive quantifiers keep matching linear and off the stack on long lines.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
@@ -24,18 +25,32 @@ CELL_KINDS = ("empty", "integer", "float", "text")
 VALUE_KINDS = ("integer", "double", "date", "text")
 
 
-def split_line(line: Column) -> Column:
-    """The line's cells, unquoted and trimmed, with null for an empty one; null if quoting is broken."""
+def split_line(line: Column, exact_quotes: bool = False) -> Column:
+    """The line's cells, unquoted and trimmed, with null for an empty one; null if quoting is broken.
+
+    With ``exact_quotes``, what stands in quotes is taken as it is, even if it is padded or empty.
+    """
+
+    def clean(field: Column) -> Column:
+        is_quoted = field.startswith('"')
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        text = F.trim(F.when(is_quoted, unquoted).otherwise(field))
+        return F.when(is_quoted & F.lit(exact_quotes), unquoted).when(text != "", text)
+
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     )
-    return F.transform(fields, _clean_field)
+    return F.transform(fields, clean)
+
+
+def opens_quote(line: Column) -> Column:
+    """Whether the line is sound up to a quoted cell that it leaves open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED}\z')
 
 
-def _clean_field(field: Column) -> Column:
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.trim(F.when(field.startswith('"'), unquoted).otherwise(field))
-    return F.when(text != "", text)
+def closes_quote(line: Column) -> Column:
+    """Whether the line can be the end of a quoted cell, followed by sound cells."""
+    return line.rlike(rf'\A{_QUOTED}"(?:,{_FIELD})*+\z')
 
 
 def read_as(cell: Column, kind: T.DataType) -> Column:

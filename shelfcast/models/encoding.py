@@ -89,14 +89,21 @@ class InputEncoder:
         return cls(labels, label_counts, dict(zip(MEAN_FILLED, means, strict=True)), train_rows)
 
     def encode(self, features: DataFrame) -> DataFrame:
-        """Add the three indexes and make every input that is present a finite double."""
-        fallbacks = dict(self.fill_values)
+        """Add the three indexes and make every input that is present a finite double.
+
+        The indexes are looked up per series, so the rows take one join, on a key that is never hot.
+        That reads ``features`` twice; pass a stored table.
+        """
+        members = features.select(*INDEX_OF_FIELD).distinct()
         for field, index in INDEX_OF_FIELD.items():
             indexes = self.labels.where(F.col("field_name") == field).select(
                 F.col("label").alias(field), F.col("label_index").alias(index)
             )
-            features = look_up(features, indexes, [field])
-            fallbacks[index] = self.label_counts[field]
+            members = look_up(members, indexes, [field])
+        twins = {field: f"member_{field}" for field in INDEX_OF_FIELD}
+        same_labels = [F.col(field).eqNullSafe(F.col(twin)) for field, twin in twins.items()]
+        features = features.join(members.withColumnsRenamed(twins), same_labels, "left").drop(*twins.values())
+        fallbacks = self.fill_values | {index: self.label_counts[field] for field, index in INDEX_OF_FIELD.items()}
         present = [name for name in INPUTS if name in features.columns]
         return features.withColumns({name: F.coalesce(usable(name), F.lit(fallbacks.get(name, 0))) for name in present})
 

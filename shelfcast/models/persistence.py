@@ -26,6 +26,7 @@ def save_model(spark: SparkSession, model: DemandModel, folder: str) -> None:
             fitted_folder=fitted_folder,
             inputs=model.inputs,
             cutoff=model.cutoff.isoformat(),
+            partitions=model.partitions,
             label_counts=model.encoder.label_counts,
             fill_values=model.encoder.fill_values,
             train_rows=model.encoder.train_rows,
@@ -48,4 +49,5 @@ def load_model(spark: SparkSession, folder: str) -> DemandModel:
         encoder=InputEncoder(labels, notes["label_counts"], notes["fill_values"], notes["train_rows"]),
         inputs=tuple(notes["inputs"]),
         cutoff=date.fromisoformat(notes["cutoff"]),
+        partitions=notes["partitions"],
     )

@@ -18,6 +18,7 @@ from shelfcast.models.training import DemandModel
 from shelfcast.operators.context import context_in, with_day_inputs
 from shelfcast.operators.features import LAG_ROWS, latest_rows, recent_units
 from shelfcast.schemas import SERIES, Context
+from shelfcast.scratch import stage
 
 # The closing stock of a future day is unknown, so a model that forecasts ahead must do without it.
 INPUTS_KNOWN_AHEAD = tuple(name for name in INPUTS if name != "stock_on_hand")
@@ -54,9 +55,17 @@ def forecast_by_mean(sales: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
 
 
 def forecast_by_model(
-    sales: DataFrame, context: Context, model: DemandModel, first_day: date, days: int = WEEK_DAYS
+    sales: DataFrame,
+    context: Context,
+    model: DemandModel,
+    first_day: date,
+    days: int = WEEK_DAYS,
+    max_idle_months: int | None = None,
 ) -> DataFrame:
-    """Forecast from ``first_day`` for the series that sold in the month before. Later sales are not used."""
+    """Forecast every series from ``first_day``, or only those that sold in so many months before it.
+
+    Later sales are not used.
+    """
     series = (
         latest_rows(sales.where(F.col("sale_date") < first_day))
         .groupBy(*SERIES)
@@ -65,14 +74,15 @@ def forecast_by_model(
             F.max("sale_date").alias("last_date"),
             *[F.max_by(name, "sale_date").alias(name) for name in ("city", "category")],
         )
-        .where(F.col("last_date") >= F.add_months(F.lit(first_day), -1))
     )
+    if max_idle_months is not None:
+        series = series.where(F.col("last_date") >= F.add_months(F.lit(first_day), -max_idle_months))
     last_day = first_day + timedelta(days - 1)
     future = series.withColumn("sale_date", each_day(F.lit(first_day), F.lit(last_day)))
     context = context_in(context, [month_of(first_day), month_of(last_day)])
     known = [name for name in model.inputs if name not in ("lag_7", "mean_7")]
     series = (
-        model.encoder.encode(with_day_inputs(future, context))
+        model.encoder.encode(stage(with_day_inputs(future, context)))
         .groupBy(*SERIES, "category", "units")
         .agg(F.sort_array(F.collect_list(F.struct("sale_date", *known))).alias("future"))
     )

@@ -17,10 +17,11 @@ from shelfcast.models.regressors import LABEL, VECTOR, Linear, Regressor
 from shelfcast.operators.features import is_training_row
 from shelfcast.schemas import SALE_KEY, SERIES
 from shelfcast.scratch import checkpoint
-from shelfcast.session import side_by_side
+from shelfcast.session import cached, side_by_side
 
 # Tree training runs hundreds of short stages. Below the first size a task is mostly overhead.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
+BASE_TASKS = 8
 
 
 def _with_vector(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -29,13 +30,14 @@ def _with_vector(encoded: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted regressor with all that is needed to feed it."""
+    """A fitted regressor with all that is needed to feed it, and to train it again."""
 
     name: str
     fitted: Model
     encoder: InputEncoder
     inputs: tuple[str, ...]
     cutoff: date
+    partitions: int
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Encode feature rows and add their unrounded ``prediction``."""
@@ -67,26 +69,36 @@ class TimeSplit:
         """The encoded rows from the cutoff on, with or without a label."""
         return self.encoder.encode(self.features.where(F.col("sale_date") >= self.cutoff))
 
-    def fit(self, regressors: Sequence[Regressor], inputs: Sequence[str] = INPUTS) -> list[DemandModel]:
-        """Train the regressors at the same time, on one checkpointed copy of the training vectors."""
+    def fit(
+        self, regressors: Sequence[Regressor], inputs: Sequence[str] = INPUTS, partitions: int | None = None
+    ) -> list[DemandModel]:
+        """Train the regressors at the same time, on one copy of the training vectors.
+
+        Trees draw their samples by partition and position, so the rows are placed by their keys in so
+        many ``partitions``. The same rows and number give the same model on any cluster.
+        """
         if not self.train_rows:
             raise ValueError(f"there are no labelled sales before {self.cutoff} to train on")
-        rows = self.training()
-        if not all(isinstance(regressor, Linear) for regressor in regressors):
-            # Trees draw their samples by row position. Placing rows by key gives the same model in
-            # every run, and neighbours from one series mostly take the same path through a tree.
-            rows = rows.repartition(self._task_count(), *SALE_KEY).sortWithinPartitions(*SERIES, "sale_date")
-        vectors = checkpoint(_with_vector(rows, inputs).select(LABEL, VECTOR))
-        fitted = side_by_side(vectors.sparkSession, lambda regressor: regressor.estimator().fit(vectors), regressors)
+        rows, partitions = self.training(), partitions or default_partitions(self.train_rows)
+
+        def fit_all(vectors: DataFrame) -> list[Model]:
+            return side_by_side(rows.sparkSession, lambda regressor: regressor.estimator().fit(vectors), regressors)
+
+        if all(isinstance(regressor, Linear) for regressor in regressors):
+            with cached(_with_vector(rows, inputs).select(LABEL, VECTOR)) as vectors:
+                fitted = fit_all(vectors)
+        else:
+            placed = rows.repartition(partitions, *SALE_KEY).sortWithinPartitions(*SERIES, "sale_date")
+            fitted = fit_all(checkpoint(_with_vector(placed, inputs).select(LABEL, VECTOR)))
         return [
-            DemandModel(regressor.name, model, self.encoder, tuple(inputs), self.cutoff)
+            DemandModel(regressor.name, model, self.encoder, tuple(inputs), self.cutoff, partitions)
             for regressor, model in zip(regressors, fitted, strict=True)
         ]
 
-    def _task_count(self) -> int:
-        cores = self.features.sparkSession.sparkContext.defaultParallelism
-        waves = math.ceil(self.train_rows / (MAX_ROWS_PER_TASK * cores))
-        return min(waves * cores, math.ceil(self.train_rows / MIN_ROWS_PER_TASK))
+
+def default_partitions(train_rows: int) -> int:
+    """As many tasks as the rows need, and up to ``BASE_TASKS`` where each still gets enough to do."""
+    return max(math.ceil(train_rows / MAX_ROWS_PER_TASK), min(BASE_TASKS, math.ceil(train_rows / MIN_ROWS_PER_TASK)))
 
 
 def predict_all(encoded: DataFrame, models: Sequence[DemandModel], columns: Sequence[str]) -> DataFrame:

@@ -50,6 +50,8 @@ def context_in(context: Context, months: list[int]) -> Context:
 
 
 def _with_weather_and_promotion(sales: DataFrame, context: Context) -> DataFrame:
-    rows = with_readings(sales, WEATHER, context.weather, "avg_temp", "rain_mm")
+    # A store's day is no hot key, so the weather can stay in the partitions that resolved its versions.
+    weather = current_rows(context.weather, WEATHER.key, ["avg_temp", "rain_mm"])
+    rows = sales.join(weather, WEATHER.key, "left").select(*sales.columns, "avg_temp", "rain_mm")
     rows = with_effects(rows, PROMOTIONS, context.promotions, "promo_active", "discount")
     return rows.withColumn("rain_mm", or_zero("rain_mm"))

@@ -1,26 +1,29 @@
 """Parsing and validating raw CSV lines, given as one row per line. No bad line ever stops a job.
 
 Lines are handled one by one and never grouped by file, so a huge file spreads over all tasks.
+Lines that went through ``with_layouts`` are read by their file's header, others in the standard order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from shelfcast.functions.cells import CELL_KINDS, VALUE_KINDS, read_as, self_typed, split_line, value_kind
 from shelfcast.functions.conditions import any_null, any_of
 from shelfcast.functions.numbers import total
 from shelfcast.operators.combine import stack
+from shelfcast.operators.headers import LAYOUT, WIDTH
 from shelfcast.operators.versions import current_rows
-from shelfcast.schemas import LINES, ResultFeed, SourceFeed
+from shelfcast.schemas import BIGINT, FILE_KEY, LINES, Feed, ResultFeed, SourceFeed
 
 OUTCOMES = ("skipped", "accepted", "rejected")
 SKIPPED, ACCEPTED, REJECTED = OUTCOMES
-FILE_KEY = ["feed", "file_name"]
+BAD_HEADER, BAD_DATE, CURRENT = "bad_header", "bad_date", "current"
+_ABOVE_ALL_IDS = 2**62
 
 
 def _holds_data() -> Column:
@@ -33,6 +36,22 @@ def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.array(value)).withColumn(name, F.explode_outer(name))
 
 
+def _cell(lines: DataFrame, feeds: Sequence[Feed], name: str) -> Column:
+    """The one of a line's ``cells`` that holds the named field; null if its file has no such field."""
+    if LAYOUT in lines.columns and name in lines.schema[LAYOUT].dataType.names:
+        return F.get("cells", F.col(LAYOUT)[name])
+    having = [feed for feed in feeds if name in feed.file_fields]
+    places = [F.when(F.col("feed") == feed.name, feed.file_fields.index(name)) for feed in having]
+    return F.get("cells", F.coalesce(*places, F.lit(None).cast("int")))
+
+
+def expected_width(lines: DataFrame, feeds: Sequence[Feed]) -> Column:
+    """How many cells a line should have; null under a bad header."""
+    if LAYOUT in lines.columns:
+        return F.col(LAYOUT)[WIDTH]
+    return F.coalesce(*[F.when(F.col("feed") == feed.name, len(feed.file_fields)) for feed in feeds])
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold data, with their ``cells``; null where the quoting is broken."""
     return _with_once(lines.where(_holds_data()), "cells", split_line(F.col("line_text")))
@@ -44,37 +63,36 @@ def each_cell(lines: DataFrame) -> DataFrame:
     return lines.where(_holds_data()).select("*", cells).withColumn("field_no", F.col("field_no") + 1)
 
 
-def check_lines(lines: DataFrame, feeds: Sequence[SourceFeed]) -> DataFrame:
+def check_lines(lines: DataFrame, feeds: Sequence[SourceFeed], exact_quotes: bool = False) -> DataFrame:
     """Every line of the feeds with its typed fields, its ``outcome`` and, if rejected, the ``reason``.
 
-    All feeds take one pass; a field that a line's feed lacks is null. Only rejected lines keep their text.
+    All feeds take one pass; a field that a line's feed lacks is null. Only rejected lines keep their
+    text. ``exact_quotes`` keeps quoted text from being trimmed.
     """
-    is_of = [(feed, F.col("feed") == feed.name) for feed in feeds]
-    width = F.coalesce(*[F.when(matches, len(feed.fields)) for feed, matches in is_of])
-    kinds = {field.name: field.dataType for feed in feeds for field in feed.fields}
-
-    def cell(name: str) -> Column:
-        having = [(feed.fields.names, matches) for feed, matches in is_of if name in feed.fields.names]
-        return F.get("cells", F.coalesce(*[F.when(matches, names.index(name)) for names, matches in having]))
-
-    cells, holds_data = {name: cell(name) for name in kinds}, _holds_data()
+    width, holds_data = expected_width(lines, feeds), _holds_data()
+    kinds = {field.name: field.dataType for feed in feeds for field in feed.fields} | {"record_id": BIGINT}
+    cells = {name: _cell(lines, feeds, name) for name in kinds}
+    if exact_quotes:
+        typed = [name for name, kind in kinds.items() if not isinstance(kind, StringType)]
+        cells |= {name: F.nullif(F.trim(cells[name]), F.lit("")) for name in typed}
     numbers = [name for name, kind in kinds.items() if isinstance(kind, NumericType)]
     reason = (
         F.when(~holds_data, None)
+        .when(F.isnull(width), BAD_HEADER)
         .when(~F.array_size("cells").eqNullSafe(width), "bad_shape")
-        .when(F.isnull("sale_date"), "bad_date")
-        .when(any_of(matches & any_null(feed.members) for feed, matches in is_of), "missing_key")
+        .when(F.isnull("sale_date"), BAD_DATE)
+        .when(any_of((F.col("feed") == feed.name) & any_null(feed.members) for feed in feeds), "missing_key")
         .when(any_of(F.isnotnull(cells[name]) & F.isnull(name) for name in numbers), "bad_number")
     )
     is_rejected = F.isnotnull("reason")
     rows = lines.where(F.col("feed").isin([feed.name for feed in feeds]))
     return (
-        _with_once(rows, "cells", F.when(holds_data, split_line(F.col("line_text"))))
+        _with_once(rows, "cells", F.when(holds_data, split_line(F.col("line_text"), exact_quotes)))
         .withColumns({name: read_as(cells[name], kind) for name, kind in kinds.items()})
         .withColumn("reason", reason)
         .withColumn("outcome", F.when(is_rejected, REJECTED).when(holds_data, ACCEPTED).otherwise(SKIPPED))
         .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
-        .drop("cells")
+        .drop("cells", LAYOUT)
     )
 
 
@@ -84,12 +102,32 @@ def accepted_rows(checked: DataFrame, feed: SourceFeed) -> DataFrame:
     return accepted.select("line_id", *feed.fields.names)
 
 
+def versioned_rows(checked: DataFrame, feed: SourceFeed) -> DataFrame:
+    """The feed's accepted lines with a ``record_id`` each, and those without a date, so that they can be counted.
+
+    A line whose file gives it no id supersedes all that have one, and all lines before it.
+    """
+    wanted = (F.col("outcome") == ACCEPTED) | (F.col("reason") == BAD_DATE)
+    version = F.coalesce("record_id", F.col("line_id") + _ABOVE_ALL_IDS).alias("record_id")
+    return checked.where((F.col("feed") == feed.name) & wanted).select(*feed.fields.names, version)
+
+
 def last_accepted(checked: DataFrame, feed: SourceFeed) -> DataFrame:
     """The feed's fields from the last accepted line of each key."""
     versions = accepted_rows(checked, feed).withColumnRenamed("line_id", "record_id")
     return current_rows(versions, feed.key).select(*feed.fields.names)
 
 
+def with_line_status(checked: DataFrame, feeds: Sequence[SourceFeed]) -> DataFrame:
+    """The lines that hold data, each with its ``status``: its reason for rejection, ``superseded`` or ``current``."""
+    members = F.coalesce(*[F.when(F.col("feed") == feed.name, F.array(*feed.members)) for feed in feeds])
+    accepted = checked.where(F.col("outcome") == ACCEPTED)
+    last = accepted.groupBy("feed", "sale_date", members).agg(F.max("line_id").alias("line_id"))
+    winners = last.select("line_id", F.lit(CURRENT).alias("status"))
+    marked = checked.where(F.col("outcome") != SKIPPED).join(winners, "line_id", "left")
+    return marked.withColumn("status", F.coalesce("reason", "status", F.lit("superseded")))
+
+
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The quarantine: each rejected line as it came, with its file, line number and reason."""
     return checked.where(F.col("reason").isNotNull()).select(*LINES.names, "reason")
@@ -144,8 +182,7 @@ def conform(split: DataFrame, feed: ResultFeed) -> DataFrame:
     Surplus cells are dropped and missing ones are null. ``violations`` lists required fields that
     end up null and optional ones that are filled but unreadable; it is null for a valid line.
     """
-    in_file = {name: F.get("cells", position) for position, name in enumerate(feed.file_fields)}
-    cells = {name: in_file.get(name, F.lit(None).cast("string")) for name in feed.response.names}
+    cells = {name: _cell(split, [feed], name) for name in feed.response.names}
     rows = split.where((F.col("feed") == feed.name) & F.col("cells").isNotNull()).withColumns(
         {field.name: read_as(cells[field.name], field.dataType) for field in feed.response}
     )
@@ -157,26 +194,26 @@ def conform(split: DataFrame, feed: ResultFeed) -> DataFrame:
     return rows.withColumn("is_valid", F.col("violations").isNull())
 
 
-def _fits(feed: ResultFeed) -> Column:
-    return F.coalesce(F.array_size("cells") <= len(feed.file_fields), F.lit(False))
+def _fits(split: DataFrame, feeds: Sequence[ResultFeed]) -> Column:
+    return F.coalesce(F.array_size("cells") <= expected_width(split, feeds), F.lit(False))
 
 
 def loadable_rows(split: DataFrame, feed: ResultFeed) -> DataFrame:
     """Serving rows for the ``split_lines`` without surplus cells.
 
-    Readers use the response fields. ``cells`` also keeps every cell by field name, typed by its own
-    text, so that a value which does not fit its column is not lost.
+    Readers use the response fields of the rows that are ``is_valid``. ``cells`` also keeps every cell
+    by field name, typed by its own text, so that a value which does not fit its column is not lost.
     """
-    typed = [self_typed(F.get("cells", at)).alias(name) for at, name in enumerate(feed.file_fields)]
-    rows = conform(split.where(_fits(feed)), feed)
-    return rows.select("line_id", *feed.response.names, F.struct(*typed).alias("cells"))
+    typed = [self_typed(_cell(split, [feed], name)).alias(name) for name in feed.file_fields]
+    rows = conform(split.where(_fits(split, [feed])), feed)
+    return rows.select("line_id", *feed.response.names, "is_valid", F.struct(*typed).alias("cells"))
 
 
-def unloadable_lines(split: DataFrame, feeds: Iterable[ResultFeed]) -> DataFrame:
+def unloadable_lines(split: DataFrame, feeds: Sequence[ResultFeed]) -> DataFrame:
     """The feeds' ``split_lines`` that ``loadable_rows`` leaves out, with the reason."""
-    refused = split.where(any_of((F.col("feed") == feed.name) & ~_fits(feed) for feed in feeds))
-    reason = F.when(F.col("cells").isNull(), "broken_quoting").otherwise("surplus_fields")
-    return refused.select(*LINES.names, reason.alias("reason"))
+    refused = split.where(F.col("feed").isin([feed.name for feed in feeds]) & ~_fits(split, feeds))
+    reason = F.when(F.isnull(expected_width(split, feeds)), BAD_HEADER).when(F.isnull("cells"), "broken_quoting")
+    return refused.select(*LINES.names, reason.otherwise("surplus_fields").alias("reason"))
 
 
 def load_counts(loaded: DataFrame, rejected: DataFrame, feed: ResultFeed) -> DataFrame:

@@ -64,6 +64,21 @@ def reorder_plan(forecasts: DataFrame, stock: DataFrame, policy: ReorderPolicy =
     return plan.select(*PLAN_COLUMNS, *[name for name in stock.columns if name not in PLAN_COLUMNS])
 
 
+def with_horizon_facts(plan: DataFrame, features: DataFrame, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Set beside each plan row what really happened in its horizon: sales, and days of rain, promotion and event."""
+    conditions = {"rain_rows": "rain_mm", "promo_rows": "promo_active", "event_rows": "event_impact"}
+    # As a struct, the key also matches where the category is null.
+    key = F.struct(*PLAN_KEY).alias("key")
+    in_horizon = features.where(F.col("sale_date") <= _horizon_end(features, policy))
+    facts = in_horizon.groupBy(key).agg(
+        F.count("*").alias("sale_rows"),
+        total("units_sold").alias("units_sold"),
+        *[F.count_if(F.col(column) > 0).alias(name) for name, column in conditions.items()],
+    )
+    joined = plan.select(key, "*").join(facts, "key")
+    return joined.select(*PLAN_KEY, *facts.drop("key").columns, *plan.drop(*PLAN_KEY).columns)
+
+
 def trailing_mean_plan(reports: DataFrame, start: date, policy: ReorderPolicy = DEFAULT_POLICY) -> DataFrame:
     """The plan for the first days with sales from ``start`` on, with the trailing mean as the forecast.
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.conditions import any_of
+from shelfcast.functions.numbers import or_zero
 from shelfcast.functions.reorder import PRIORITIES
-from shelfcast.operators.combine import look_up
+from shelfcast.operators.combine import look_up, stack
 from shelfcast.operators.ranking import Order, first_rows_per_group
 from shelfcast.operators.replenishment import PLAN_COLUMNS, largest_first
 from shelfcast.schemas import FORECASTS
@@ -110,17 +111,12 @@ def validate(requests: DataFrame) -> DataFrame:
 def answer_forecast_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The response rows of every valid request to the ``forecasts`` endpoint.
 
-    Each forecast is offered under every subset of the filters for which it has values, which turns
-    optional filters into an equi-join.
+    Only ids are ranked and joined to the requests. The other columns are fetched for the rows served.
     """
-    subsets = forecasts.withColumn("subset", F.explode(F.lit(list(range(2 ** len(FORECAST_FILTERS))))))
-    is_set = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(FORECAST_FILTERS)}
-    offered = subsets.where(~any_of(is_set[name] & (_given(name) == "") for name in is_set)).withColumn(
-        "selection", _selection([F.when(is_set[name], F.col(name)).otherwise("") for name in is_set])
-    )
+    offered = _under_each_filter(forecasts, FORECAST_FILTERS).select("selection", "doc_id")
     asked = _accepted(requests, "forecasts", _selection([_given(name) for name in FORECAST_FILTERS]))
-    answers = _answer(asked, offered, ["doc_id"], MAX_LIMITS["forecasts"])
-    return answers.select("request_id", "row_no", *_forecast_response())
+    ids = _answer(asked, offered, ["doc_id"], MAX_LIMITS["forecasts"]).select("request_id", "row_no", "doc_id")
+    return ids.join(forecasts, "doc_id").select("request_id", "row_no", *_forecast_response())
 
 
 def answer_product_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -149,15 +145,74 @@ def answer_reorder_requests(requests: DataFrame, plan: DataFrame) -> DataFrame:
     return answers.select("request_id", "row_no", *PLAN_COLUMNS)
 
 
+def answer_request_log(requests: DataFrame, forecasts: DataFrame, metrics: DataFrame, plan: DataFrame) -> DataFrame:
+    """One row per request to any endpoint: its ``status``, the records it gets, their units, and those withheld.
+
+    The results are loaded tables, with ``line_id`` and ``is_valid``. A request gets its first matching
+    valid records; all matching invalid ones count as withheld. The summary adds up every readable forecast.
+    """
+
+    def offers(name: str, records: DataFrame, filters: Sequence[str], units: Column) -> DataFrame:
+        offered = _under_each_filter(records, filters)
+        return offered.select(F.lit(name).alias("result"), "selection", "line_id", "is_valid", units.alias("units"))
+
+    endpoint, predicted, key = F.col("endpoint"), F.col("predicted_units"), ["result", "selection"]
+    offered = stack(
+        [
+            offers("forecasts", forecasts, FORECAST_FILTERS, predicted),
+            offers("replenishment", plan, ["priority"], F.col("reorder_units")),
+            offers("metrics", metrics, [], F.lit(0.0)),
+        ]
+    )
+    first = first_rows_per_group(offered.where("is_valid"), key, ["line_id"], max(MAX_LIMITS.values()))
+    pages = first.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("line_id", "units"))).alias("page"))
+    summary = offers("demand_summary", forecasts.withColumn("is_valid", F.isnotnull(predicted)), [], predicted)
+    figures = [F.count_if(~F.col("is_valid")).alias("withheld_rows"), F.sum("units").alias("all_units")]
+    totals = offered.union(summary).groupBy(*key).agg(*figures)
+
+    by_product = endpoint == "product_forecasts"
+    filters = [F.when(by_product & F.lit(name != "product_id"), "").otherwise(_given(name)) for name in FORECAST_FILTERS]
+    result = F.when(F.col("verdict") == "ok", F.when(by_product, "forecasts").otherwise(endpoint))
+    selection = (
+        F.when(result == "forecasts", _selection(filters))
+        .when(result == "replenishment", _selection([_given("priority")]))
+        .otherwise(_selection([]))
+    )
+    asked = validate(requests).withColumns({"result": result, "selection": selection})
+    served = F.coalesce(F.slice("page", 1, F.col("effective_limit")), F.array())
+    page_units = F.aggregate("served", F.lit(0.0), lambda so_far, record: so_far + record.units)
+    found_nothing = by_product & F.isnotnull("result") & (F.size("served") == 0)
+    return (
+        look_up(asked, totals.join(pages, key, "left"), key)
+        .withColumn("served", served)
+        .select(
+            "request_id",
+            endpoint,
+            F.when(found_nothing, "not_found").otherwise(F.col("verdict")).alias("status"),
+            F.col("served.line_id").alias("line_ids"),
+            F.when(endpoint == "demand_summary", or_zero("all_units")).otherwise(page_units).alias("served_units"),
+            or_zero("withheld_rows").alias("withheld_rows"),
+        )
+    )
+
+
+def _under_each_filter(records: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """Offer each record under every subset of the filters that it has values for, which makes them an equi-join."""
+    subsets = records.withColumn("subset", F.explode(F.lit(list(range(2 ** len(filters))))))
+    is_set = {name: F.bit_get("subset", F.lit(bit)) == 1 for bit, name in enumerate(filters)}
+    return subsets.where(~any_of(is_set[name] & (_given(name) == "") for name in is_set)).withColumn(
+        "selection", _selection([F.when(is_set[name], F.col(name)).otherwise("") for name in is_set])
+    )
+
+
 def _answer(asked: DataFrame, offered: DataFrame, order: Order, max_limit: int, how: str = "inner") -> DataFrame:
     """Give each request the first offered rows with its ``selection``, as ``row_no`` 1 to its limit.
 
-    Requests are never joined to all their matches. The first rows are found once per distinct
-    selection, and each request then looks up its row numbers one to one, which also spreads a
+    Requests are never joined to all their matches. Each selection is cut to its first rows before
+    any shuffle, and each request then looks up its row numbers one to one, which also spreads a
     popular selection over many join keys.
     """
-    wanted = look_up(offered, asked.select("selection").distinct(), ["selection"], "left_semi")
-    first = first_rows_per_group(wanted, ["selection"], order, max_limit)
+    first = first_rows_per_group(offered, ["selection"], order, max_limit)
     slots = asked.withColumn("row_no", F.explode(F.sequence(F.lit(1), "effective_limit")))
     return look_up(slots, first, ["selection", "row_no"], how)
 

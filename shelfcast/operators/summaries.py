@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start, week_start
@@ -78,8 +78,8 @@ def curve_points(
         selected = selected.where(F.col("store_id").isin(list(stores)))
     line = ["product_id", "store_id"]
     order = [name for name in ("sale_date", "doc_id", "predicted_units") if name in forecasts.columns]
-    points = number_rows(selected.select(*line, *order), order, "point_no", within=line)
-    return points.select(*line, F.col("point_no").cast("int"), "sale_date", "predicted_units")
+    point_no = F.row_number().over(Window.partitionBy(*line).orderBy(*order))
+    return selected.select(*line, point_no.alias("point_no"), "sale_date", "predicted_units")
 
 
 def product_timeline(reports: DataFrame, forecasts: DataFrame) -> DataFrame:

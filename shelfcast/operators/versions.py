@@ -20,15 +20,21 @@ def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | N
     This is an aggregate, so a key that was sent a billion times shrinks to one row per task before
     the shuffle. Nulls in the current version stay null.
     """
+    return newest_versions(rows.where(F.col("sale_date").isNotNull()), key, "record_id", columns)
+
+
+def newest_versions(
+    rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key, with ``columns`` (by default all) from the row with the highest ``version``."""
     columns = [name for name in rows.columns if name not in key] if columns is None else columns
-    dated = rows.where(F.col("sale_date").isNotNull())
     if not columns:
-        return dated.select(*key).distinct()
+        return rows.select(*key).distinct()
     if not any(isinstance(rows.schema[name].dataType, StringType) for name in columns):
-        return dated.groupBy(*key).agg(*[F.max_by(name, "record_id").alias(name) for name in columns])
+        return rows.groupBy(*key).agg(*[F.max_by(name, version).alias(name) for name in columns])
     # Spark aggregates text by sorting. With a hash in front, most comparisons end at the first number.
-    newest = F.max_by(F.struct(*columns), "record_id")
-    return dated.groupBy(F.xxhash64(*key), *key).agg(newest.alias("newest")).select(*key, "newest.*")
+    newest = F.max_by(F.struct(*columns), version)
+    return rows.groupBy(F.xxhash64(*key), *key).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
 def corrected_by(rows: DataFrame, corrections: DataFrame) -> DataFrame:

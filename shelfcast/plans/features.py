@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import INPUTS, InputEncoder, index_labels
@@ -13,7 +13,7 @@ from shelfcast.operators.combine import stack
 from shelfcast.operators.context import with_context
 from shelfcast.operators.features import HOLDOUT_START, SALE_INPUTS
 from shelfcast.operators.versions import current_rows, current_sales
-from shelfcast.schemas import SALE_KEY, SALES
+from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS
 from shelfcast.scratch import stage
 from shelfcast.session import cached, together
 from shelfcast.sources.outputs import Outputs
@@ -22,18 +22,26 @@ from shelfcast.sources.upserts import months_of, split_history, upsert
 from shelfcast.sources.warehouse import Warehouse
 
 FEATURES, LAGS, LAG_CHANGES = "features", "lag_features", "lag_changes"
+BUILT_FROM = "features_built_from"
 LAST_REFRESH = datetime(2025, 12, 1)
 
 
-def staged_features(warehouse: Warehouse, before: date | None = None) -> DataFrame:
-    """The feature table, written once so that encoding, training and scoring do not each rebuild it.
+def staged_features(warehouse: Warehouse, before: date | None = None, since: date | None = None) -> DataFrame:
+    """A period of the feature table, stored so that encoding, training and scoring do not each rebuild it.
 
-    Lags only look back, so sales from ``before`` on can be left out at the scan.
+    The table of ``feature_table_build`` serves if it lies with the sources and none has changed since.
     """
-    sales = warehouse.sales(*SALE_INPUTS)
-    if before:
-        sales = sales.where(F.col("sale_date") < before)
-    return stage(features.feature_table(sales, warehouse.context()))
+    is_early = F.col("sale_date") < before if before else F.lit(True)
+    in_period = is_early & (F.col("sale_date") >= since) if since else is_early
+    if warehouse.stored.has(FEATURES) and warehouse.stored.notes[BUILT_FROM] == _source_state(warehouse):
+        return warehouse.stored.read(FEATURES).where(in_period)
+    # Lags only look back, so later sales can be left out at the scan.
+    sales = warehouse.sales(*SALE_INPUTS).where(is_early)
+    return stage(features.feature_table(sales, warehouse.context()).where(in_period))
+
+
+def _source_state(warehouse: Warehouse) -> str:
+    return warehouse.state(feed.table for feed in SOURCE_FEEDS)
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +53,19 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored feature table, unless the joins have added or lost a sale."""
-    warehouse = Warehouse(spark, data_dir)
-    rows = features.feature_table(warehouse.sales(*SALE_INPUTS), warehouse.context())
-    lags = ["lag_7", "mean_7"]
-    rows = rows.select(*rows.drop("city", *lags).columns, *lags)
+    warehouse, counted = Warehouse(spark, data_dir), Observation()
+    sales = warehouse.sales(*SALE_INPUTS).observe(counted, F.count("*").alias("rows"))
+    rows = features.feature_table(sales, warehouse.context())
     with Outputs(spark, output_dir).tables.update() as update:
-        table, sale_rows = together(spark, lambda: update.replace(FEATURES, rows), warehouse.sales().count)
-        if (feature_rows := table.count()) != sale_rows:
-            raise RuntimeError(f"enrichment turned {sale_rows} sales into {feature_rows} rows")
-    return table
+        update.notes[BUILT_FROM], table = together(
+            spark, lambda: _source_state(warehouse), lambda: update.replace(FEATURES, rows)
+        )
+        # Tasks that ran twice are observed twice, so only a count of its own can prove a difference.
+        feature_rows = table.count()
+        if not (feature_rows and feature_rows == counted.get["rows"]) and feature_rows != warehouse.sales().count():
+            raise RuntimeError(f"enrichment turned {warehouse.sales().count()} sales into {feature_rows} rows")
+    lags = ["lag_7", "mean_7"]
+    return table.select(*table.drop("city", *lags).columns, *lags)
 
 
 def dense_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +99,8 @@ def model_input_vectors(spark: SparkSession, data_dir: str, cutoff: date = HOLDO
 
 def build_lag_table(store: TableStore, reports: DataFrame) -> None:
     """Store the lag features of all reports, by month."""
-    store.replace(LAGS, features.with_lags(current_sales(reports, "record_id", "units_sold")), by_month="sale_date")
+    with store.update() as update:
+        upsert(update, LAGS, features.with_lags(current_sales(reports, "record_id", "units_sold")), SALE_KEY)
 
 
 def refresh_lag_table(store: TableStore, reports: DataFrame) -> DataFrame:
@@ -111,7 +124,7 @@ def incremental_feature_refresh(
     If the output folder has no lag table yet, it is first built from the earlier reports.
     """
     reports, store = Warehouse(spark, data_dir).table(SALES.table), Outputs(spark, output_dir).tables
-    is_new = F.col("received_at") >= F.lit(since.isoformat()).cast("timestamp_ntz")
+    is_new = F.isnull("received_at") | (F.col("received_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
     if not store.latest().has(LAGS):
         build_lag_table(store, reports.where(~is_new))
     return refresh_lag_table(store, reports.where(is_new))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.cells import self_typed
 from shelfcast.operators import lines
 from shelfcast.operators.combine import stack
+from shelfcast.operators.headers import with_layouts
 from shelfcast.schemas import CONTEXT_FEEDS, RESULT_FEEDS, SALE_KEY, SALES, SOURCE_FEEDS, SourceFeed
+from shelfcast.scratch import stage
 from shelfcast.sources import deliveries
-from shelfcast.sources.csv_files import read_lines
+from shelfcast.sources.csv_files import read_feeds, read_lines
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Snapshot
 from shelfcast.sources.warehouse import Warehouse
@@ -29,7 +31,7 @@ def _ingest(delivered: DataFrame, feeds: Sequence[SourceFeed], output_dir: str |
 
 def ingest_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the typed tables with the source files in a folder, and return the ledger of files."""
-    delivered = read_lines(spark, csv_dir, [feed.name for feed in SOURCE_FEEDS])
+    delivered = read_feeds(spark, csv_dir, SOURCE_FEEDS)
     return _ingest(_not_empty(delivered, csv_dir), SOURCE_FEEDS, output_dir).read(deliveries.LEDGER)
 
 
@@ -42,7 +44,7 @@ def ingest_new_files(spark: SparkSession, csv_dir: str, output_dir: str) -> Data
 
 def load_result_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the three serving tables with the result files in a folder, and report the counts."""
-    delivered = read_lines(spark, csv_dir, [feed.name for feed in RESULT_FEEDS])
+    delivered = read_feeds(spark, csv_dir, RESULT_FEEDS)
     return deliveries.load_results(Outputs(spark, output_dir).tables, _not_empty(delivered, csv_dir))
 
 
@@ -66,6 +68,29 @@ def ingest_context_csvs(spark: SparkSession, data_dir: str, output_dir: str | No
     return rows.select(*leading, *rows.drop(*leading).columns)
 
 
+def ingest_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Read each delivered file by the exact names in its header, and store the last accepted line of each key.
+
+    The delivery is the table ``landing_lines``, or the files in ``csv_dir``. Every line that holds data
+    comes back with its status. A file with a bad header is quarantined whole and stops no other.
+    """
+    if csv_dir:
+        delivered = _not_empty(read_lines(spark, csv_dir, [feed.name for feed in SOURCE_FEEDS]), csv_dir)
+    else:
+        delivered = Warehouse(spark, data_dir).table("landing_lines")
+    checked = stage(lines.check_lines(with_layouts(delivered, SOURCE_FEEDS, strict=True), SOURCE_FEEDS))
+    judged = stage(lines.with_line_status(checked, SOURCE_FEEDS))
+    current = judged.where(F.col("status") == lines.CURRENT)
+    with Outputs(spark, output_dir).tables.update() as update:
+        tables = {feed.name: lines.accepted_rows(current, feed) for feed in SOURCE_FEEDS}
+        update.replace_all({**tables, deliveries.QUARANTINE: lines.rejected_lines(judged)})
+    names = dict.fromkeys(name for feed in SOURCE_FEEDS for name in feed.fields.names)
+    fields = [F.when(F.isnull("reason"), F.col(name)).alias(name) for name in names]
+    return judged.select("line_id", "feed", "file_name", "status", *fields)
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check all four feeds and return the rejected lines, so that senders can repair their files."""
     with Outputs(spark, output_dir).tables.update() as update:
@@ -76,8 +101,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 def merge_delivery_into_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the delivered sales into the stored history, which the first run starts from current sales."""
     warehouse, store = Warehouse(spark, data_dir), Outputs(spark, output_dir).tables
-    if not store.latest().has(deliveries.HISTORY):
-        deliveries.store_history(store, warehouse.current(SALES))
+    deliveries.start_histories(store, warehouse.current)
     deliveries.merge_delivery(store, warehouse.table("landing_lines"))
     return deliveries.read_history(store.latest())
 

@@ -5,6 +5,7 @@ The batch job plans on its holdout, where real sales fill the lags. This job sta
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from shelfcast.schemas import CONTEXT_FEEDS, FORECASTS, REPLENISHMENT, SALES, Co
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def next_week_replenishment(
     spark: SparkSession,
@@ -27,24 +30,32 @@ def next_week_replenishment(
     output_dir: str | None = None,
     regressor: Regressor = LINEAR,
     policy: ReorderPolicy = DEFAULT_POLICY,
+    first_day: date | None = None,
 ) -> DataFrame:
-    """Forecast the week after the last sale and plan its orders against the stock last reported.
+    """Forecast a coming week for every series that has ever sold, and plan its orders against the last stock.
 
-    Weather, promotions and events of that week come from the newest delivery. Forecasts and plan
-    are published together.
+    The week starts on ``first_day``; by default after the last sale that was not reported ahead of its
+    own date. Reports dated in or after the week are left out, and counted in the log. Its weather,
+    promotions and events come from the newest delivery. Forecasts and plan are published together.
     """
     warehouse = Warehouse(spark, data_dir)
+    reports = warehouse.table(SALES.table)
+    first_day = first_day or _day_after_last_sale(reports)
+    if ignored := reports.where(F.col("sale_date") >= first_day).count():
+        log.warning("%d sales reports are dated from %s on and play no part in the plan", ignored, first_day)
     outlook = Context(*(corrected_by(warehouse.table(feed.table), warehouse.delivered(feed)) for feed in CONTEXT_FEEDS))
-    scores = forecast_ahead(warehouse, outlook, regressor, _day_after_last_sale(warehouse), policy.horizon_days)
-    stock = latest_stock(warehouse.sales("stock_on_hand"))
+    scores = forecast_ahead(warehouse, outlook, regressor, first_day, policy.horizon_days)
+    stock = latest_stock(warehouse.sales("stock_on_hand").where(F.col("sale_date") < first_day))
     with Outputs(spark, output_dir).tables.update() as update:
         forecasts = update.replace(FORECASTS.name, banded_forecasts(scores.withColumn("model", F.lit(regressor.name))))
         dated = forecasts.withColumn("sale_date", F.to_date("sale_date"))
         return update.replace(REPLENISHMENT.name, reorder_plan(dated, stock, policy))
 
 
-def _day_after_last_sale(warehouse: Warehouse) -> date:
-    (day,) = warehouse.table(SALES.table).agg(F.date_add(F.max("sale_date"), 1)).first()
+def _day_after_last_sale(reports: DataFrame) -> date:
+    # A day of slack allows for stores in time zones ahead of the one that stamps the reports.
+    is_possible = F.isnull("received_at") | (F.datediff("sale_date", "received_at") <= 1)
+    (day,) = reports.where(is_possible).agg(F.date_add(F.max("sale_date"), 1)).first()
     if day is None:
         raise ValueError("there are no dated sales to forecast from")
     return day

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.reorder import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators import replenishment
 from shelfcast.operators.features import HOLDOUT_START
+from shelfcast.operators.inventory import stock_health
 from shelfcast.schemas import REPLENISHMENT, SALES
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.warehouse import Warehouse
@@ -75,3 +76,8 @@ def weekly_order_schedule(spark: SparkSession, data_dir: str, policy: ReorderPol
     warehouse = Warehouse(spark, data_dir)
     stock = replenishment.latest_stock(warehouse.sales("stock_on_hand"))
     return replenishment.weekly_orders(warehouse.table("published_forecasts"), stock, policy)
+
+
+def stock_health_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how long each store ran out of each product, and how many days its usual stock covers."""
+    return stock_health(Warehouse(spark, data_dir).sales("units_sold", "stock_on_hand"))

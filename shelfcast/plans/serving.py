@@ -15,6 +15,8 @@ from shelfcast.operators.replenishment import rule_departures
 from shelfcast.operators.requests import DEFAULT_LIMIT, METRICS_LIMIT, PRIORITY_FILTERS
 from shelfcast.plans.replenishment import published_plan
 from shelfcast.schemas import FORECASTS, METRICS, REPLENISHMENT, SERIES, ResultFeed
+from shelfcast.sources.deliveries import load_results
+from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,6 +53,15 @@ def replenishment_by_priority(
     return requests.reorder_lists(published_plan(Warehouse(spark, data_dir)), priorities, limit)
 
 
+def serve_loaded_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the result files and answer the whole request log from them, withholding records that break their schema."""
+    warehouse, store = Warehouse(spark, data_dir), Outputs(spark, output_dir).tables
+    load_results(store, warehouse.table("result_lines"))
+    loaded = store.latest()
+    results = [loaded.read(feed.name) for feed in (FORECASTS, METRICS, REPLENISHMENT)]
+    return requests.answer_request_log(warehouse.table("api_requests"), *results)
+
+
 def _result_file(spark: SparkSession, data_dir: str, feed: ResultFeed) -> DataFrame:
     result_lines = Warehouse(spark, data_dir).table_or_empty("result_lines")
     return lines.split_lines(result_lines.where(F.col("feed") == feed.name))

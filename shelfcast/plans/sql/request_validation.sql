@@ -1,11 +1 @@
-SELECT DISTINCT request_id, endpoint,
-       CASE WHEN endpoint NOT IN ('forecasts', 'product_forecasts', 'replenishment', 'metrics', 'demand_summary')
-                THEN 'unknown_endpoint'
-            WHEN endpoint = 'product_forecasts' AND coalesce(product_id, '') = '' THEN 'missing_product'
-            WHEN endpoint = 'replenishment' AND priority NOT IN ('ALTA', 'MEDIA', 'BAJA') THEN 'bad_priority'
-            WHEN endpoint = 'replenishment' AND row_limit NOT BETWEEN 1 AND 500 THEN 'bad_limit'
-            WHEN endpoint LIKE '%forecasts' AND row_limit NOT BETWEEN 1 AND 1000 THEN 'bad_limit'
-            ELSE 'ok' END AS verdict,
-       CASE WHEN verdict <> 'ok' OR endpoint = 'demand_summary' THEN NULL WHEN endpoint = 'metrics' THEN 20
-            ELSE coalesce(row_limit, 100) END AS effective_limit
-FROM api_requests
+SELECT request_id, endpoint, verdict, effective_limit FROM judged_requests

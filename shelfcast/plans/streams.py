@@ -1,6 +1,7 @@
 """Backfills: each plays the stored history through a streaming job and returns the table it keeps.
 
-The jobs themselves, in ``shelfcast.streaming``, take any stream of the same schema.
+Run again on the same output folder, a plan takes in the files that its table has gained. Any stream
+of the same schema can stand in for the table. The jobs themselves are in ``shelfcast.streaming``.
 """
 
 from __future__ import annotations
@@ -22,59 +23,71 @@ from shelfcast.streaming.inbox import play_back
 from shelfcast.streaming.sink import drain
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lines: DataFrame | None = None
+) -> DataFrame:
     """Route delivered lines to typed tables or the quarantine as they land; return the ledger of files."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    drain(ingest.ingest_deliveries(play_back(warehouse, "landing_lines", outputs), outputs))
+    outputs = Outputs(spark, output_dir)
+    drain(ingest.ingest_deliveries(lines or play_back(spark, data_dir, "landing_lines"), outputs))
     return outputs.tables.read(LEDGER)
 
 
-def stream_sales_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sales_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reports: DataFrame | None = None
+) -> DataFrame:
     """Keep the current sales up to date through late reports, corrections and replays."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    reports = play_back(warehouse, SALES.table, outputs, ingest.UPSERT_COLUMNS)
-    drain(ingest.keep_current_sales(reports, outputs))
-    return outputs.tables.read(ingest.CURRENT_SALES)
+    outputs = Outputs(spark, output_dir)
+    drain(ingest.keep_current_sales(reports or play_back(spark, data_dir, SALES.table), outputs))
+    return outputs.tables.read(SALES.table)
 
 
-def stream_enriched_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_enriched_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reports: DataFrame | None = None
+) -> DataFrame:
     """Attach weather, promotion and event to each sales report as it arrives, once."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    reports = play_back(warehouse, SALES.table, outputs, ingest.ENRICH_COLUMNS)
-    drain(ingest.enrich_reports(reports, warehouse.context(), outputs))
+    context, outputs = Warehouse(spark, data_dir).context(), Outputs(spark, output_dir)
+    drain(ingest.enrich_reports(reports or play_back(spark, data_dir, SALES.table), context, outputs))
     return outputs.tables.read(ingest.ENRICHED_REPORTS)
 
 
-def stream_weekly_category_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_weekly_category_sales(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reports: DataFrame | None = None
+) -> DataFrame:
     """Keep weekly units per store and category live, taking back figures that are corrected later."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    reports = play_back(warehouse, SALES.table, outputs, monitors.WEEKLY_COLUMNS)
-    drain(monitors.keep_weekly_totals(reports, outputs))
+    outputs = Outputs(spark, output_dir)
+    drain(monitors.keep_weekly_totals(reports or play_back(spark, data_dir, SALES.table), outputs))
     return outputs.tables.read(monitors.WEEKLY_TOTALS)
 
 
-def stream_series_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_series_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reports: DataFrame | None = None
+) -> DataFrame:
     """Keep every series' lag and trailing mean ready for its next forecast."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    reports = play_back(warehouse, SALES.table, outputs, monitors.UNITS_COLUMNS)
-    drain(monitors.keep_series_features(reports, outputs))
+    outputs = Outputs(spark, output_dir)
+    drain(monitors.keep_series_features(reports or play_back(spark, data_dir, SALES.table), outputs))
     return outputs.tables.read(monitors.SERIES_FEATURES)
 
 
-def stream_reorder_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reorder_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reports: DataFrame | None = None
+) -> DataFrame:
     """Open, update and close reorder alerts as stock reports arrive."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    reports = play_back(warehouse, SALES.table, outputs, monitors.STOCK_COLUMNS)
-    drain(monitors.keep_reorder_alerts(reports, warehouse.table("published_forecasts"), outputs))
+    forecasts, outputs = Warehouse(spark, data_dir).table("published_forecasts"), Outputs(spark, output_dir)
+    drain(monitors.keep_reorder_alerts(reports or play_back(spark, data_dir, SALES.table), forecasts, outputs))
     return outputs.tables.read(monitors.OPEN_ALERTS)
 
 
-def stream_forecast_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_error(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scores: DataFrame | None = None,
+    reports: DataFrame | None = None,
+) -> DataFrame:
     """Track each model's daily error from a stream of scores and the stream of sales."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
-    scores = play_back(warehouse, "model_scores", outputs, monitors.SCORE_COLUMNS)
-    reports = play_back(warehouse, SALES.table, outputs, monitors.UNITS_COLUMNS)
-    drain(monitors.keep_daily_errors(scores, reports, outputs))
+    outputs = Outputs(spark, output_dir)
+    scores = scores or play_back(spark, data_dir, "model_scores")
+    drain(monitors.keep_daily_errors(scores, reports or play_back(spark, data_dir, SALES.table), outputs))
     return outputs.tables.read(monitors.DAILY_ERRORS)
 
 
@@ -84,13 +97,13 @@ def stream_model_scoring(
     output_dir: str | None = None,
     regressor: Regressor = LINEAR,
     cutoff: date = HOLDOUT_START,
+    reports: DataFrame | None = None,
 ) -> DataFrame:
     """Score arriving reports and flag those outside the band. The model is trained at the first start only."""
-    warehouse, outputs = Warehouse(spark, data_dir), Outputs(spark, output_dir)
+    context, outputs = Warehouse(spark, data_dir).context(), Outputs(spark, output_dir)
     if has_model(spark, outputs.model_dir):
         model = load_model(spark, outputs.model_dir)
     else:
         model = train_and_save_model(spark, data_dir, outputs.model_dir, regressor, cutoff)
-    reports = play_back(warehouse, SALES.table, outputs, scoring.SCORING_COLUMNS)
-    drain(scoring.score_reports(reports, warehouse.context(), model, outputs))
+    drain(scoring.score_reports(reports or play_back(spark, data_dir, SALES.table), context, model, outputs))
     return outputs.tables.read(scoring.SCORED_SALES)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import requests
+from shelfcast.operators.combine import stack
 from shelfcast.operators.requests import ANY_PRIORITY, DEFAULT_LIMIT, METRICS_LIMIT
 from shelfcast.operators.summaries import demand_by_category
 from shelfcast.schemas import FORECASTS, METRICS, REPLENISHMENT, RESULT_FEEDS, ResultFeed
@@ -17,7 +19,7 @@ class ResultReader:
     """Answers from the serving tables as they were when the reader was made, or else from the CSV files.
 
     All answers from tables therefore belong to one run. Make a new reader to see a later one.
-    Parameters outside their range raise ``ValueError``.
+    Records that break their response schema are withheld. Parameters outside their range raise ``ValueError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: FallbackRule = API_RULE) -> None:
@@ -27,8 +29,17 @@ class ResultReader:
         self._rule = rule
 
     def rows(self, feed: ResultFeed) -> DataFrame:
-        """A whole result, in its response schema."""
-        return read_result(feed, self._tables, self._csv_root, self._rule).rows
+        """All valid records of a result, in its response schema."""
+        return self._valid(feed).select(*feed.response.names)
+
+    def figures(self, feed: ResultFeed, amount: str) -> DataFrame:
+        """The records with a readable ``amount``. Totals count them even if another field is missing."""
+        return self._records(feed).where(F.isnotnull(amount)).drop("is_valid")
+
+    def withheld(self) -> DataFrame:
+        """How many records of each result break its response schema and are not served."""
+        invalid = F.count_if(~F.col("is_valid")).alias("withheld_rows")
+        return stack(self._records(feed).agg(F.lit(feed.name).alias("result"), invalid) for feed in RESULT_FEEDS)
 
     def status(self) -> DataFrame:
         """Where each result is served from: the primary table, the files, or nothing."""
@@ -47,15 +58,15 @@ class ResultReader:
         category: str | None = None,
         limit: int = DEFAULT_LIMIT,
     ) -> DataFrame:
-        """The earliest forecasts that equal every filter given."""
-        return requests.find_forecasts(self.rows(FORECASTS), store_id, product_id, category, limit)
+        """The first forecasts that equal every filter given."""
+        return requests.find_forecasts(self._valid(FORECASTS), store_id, product_id, category, limit)
 
     def product_forecasts(self, product_id: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
-        """The earliest forecasts of one product, which must have some.
+        """The first forecasts of one product, which must have some.
 
         Raises ``LookupError`` otherwise.
         """
-        return requests.find_product_forecasts(self.rows(FORECASTS), product_id, limit)
+        return requests.find_product_forecasts(self._valid(FORECASTS), product_id, limit)
 
     def replenishment(self, priority: str = ANY_PRIORITY, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """The largest orders, of one priority or of all."""
@@ -63,4 +74,10 @@ class ResultReader:
 
     def demand_summary(self) -> DataFrame:
         """All forecast units by category, largest first."""
-        return demand_by_category(self.rows(FORECASTS))
+        return demand_by_category(self.figures(FORECASTS, "predicted_units"))
+
+    def _records(self, feed: ResultFeed) -> DataFrame:
+        return read_result(feed, self._tables, self._csv_root, self._rule).records
+
+    def _valid(self, feed: ResultFeed) -> DataFrame:
+        return self._records(feed).where("is_valid")

@@ -15,6 +15,42 @@ DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 SERIES = ["store_id", "product_id"]
 SALE_KEY = ["sale_date", *SERIES]
 SCORE_KEY = [*SALE_KEY, "model"]
+FILE_KEY = ["feed", "file_name"]
+
+# The Spanish column names of CSV files, and the fields that they stand for.
+HEADER_ALIASES = {
+    "fecha": "sale_date",
+    "tienda_id": "store_id",
+    "tienda": "store_name",
+    "ciudad": "city",
+    "producto_id": "product_id",
+    "producto": "product_name",
+    "categoria": "category",
+    "unidades_vendidas": "units_sold",
+    "precio_unitario": "unit_price",
+    "ingresos": "revenue",
+    "stock_actual": "stock_on_hand",
+    "temperatura_media": "avg_temp",
+    "lluvia_mm": "rain_mm",
+    "promocion_activa": "promo_active",
+    "descuento": "discount",
+    "tipo_promocion": "promo_type",
+    "nombre_evento": "event_name",
+    "impacto_estimado": "event_impact",
+    "unidades_previstas": "predicted_units",
+    "intervalo_inferior": "lower_units",
+    "intervalo_superior": "upper_units",
+    "modelo": "model",
+    "MAE": "mae",
+    "RMSE": "rmse",
+    "R2": "r2",
+    "fecha_entrenamiento": "trained_at",
+    "estado": "status",
+    "demanda_7d_prevista": "demand_7d",
+    "stock_objetivo": "target_stock",
+    "unidades_a_reponer": "reorder_units",
+    "prioridad": "priority",
+}
 
 
 def struct(**fields: T.DataType) -> T.StructType:
@@ -34,6 +70,17 @@ class SourceFeed:
     table: str
     members: tuple[str, ...]
     fields: T.StructType
+    extra_fields: tuple[str, ...] = ("record_id",)
+
+    @property
+    def file_fields(self) -> list[str]:
+        """The standard column order of the files. A header may name the ``extra_fields`` too."""
+        return self.fields.names
+
+    @property
+    def required(self) -> list[str]:
+        """The fields without which a row cannot be placed."""
+        return self.key
 
     @property
     def key(self) -> list[str]:
@@ -93,15 +140,23 @@ class Context(NamedTuple):
 class ResultFeed:
     """A result that is exported as CSV files, kept as a serving table and handed to readers.
 
-    ``file_fields`` is the column order of the files. ``response`` is what readers get; its
-    fields must be filled unless they are listed as ``optional``.
+    ``file_fields`` is the standard column order of the files; a header may name the ``extra_fields``
+    too. ``response`` is what readers get; its fields must be filled unless they are ``optional``.
     """
 
     name: str
     file_fields: tuple[str, ...]
     response: T.StructType
     optional: tuple[str, ...] = ()
+    extra_fields: tuple[str, ...] = ()
+
+    @property
+    def required(self) -> list[str]:
+        """The fields that every response has filled."""
+        return [name for name in self.response.names if name not in self.optional]
+
 
+Feed = SourceFeed | ResultFeed
 
 _FORECAST_VALUES = struct(
     store_id=TEXT,
@@ -135,6 +190,7 @@ METRICS = ResultFeed(
     file_fields=("model", "mae", "rmse", "r2", "trained_at"),
     response=struct(model=TEXT, mae=DOUBLE, rmse=DOUBLE, r2=DOUBLE, status=TEXT),
     optional=("status",),
+    extra_fields=("status",),
 )
 REPLENISHMENT = ResultFeed(name="replenishment", file_fields=tuple(_PLAN.names), response=_PLAN)
 RESULT_FEEDS = (FORECASTS, METRICS, REPLENISHMENT)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfcast.functions.conditions import any_null
 from shelfcast.operators.combine import stack
+from shelfcast.operators.headers import join_quoted_lines, with_layouts
 from shelfcast.operators.ranking import PIECE, PLACE, number_pieces
-from shelfcast.schemas import BIGINT, LINES, SourceFeed
+from shelfcast.schemas import LINES, Feed, SourceFeed
 from shelfcast.scratch import stage
 from shelfcast.session import empty_table
 from shelfcast.sources import files
@@ -27,7 +27,6 @@ _DIALECT = {
 }
 # A file with line breaks inside quotes is read by one task, so exported files stay moderate.
 ROWS_PER_FILE = 2_000_000
-_SIGN_BIT = -(2**63)
 # How the names begin that Spark skips on reading, and those that it creates on writing.
 _HIDDEN = ("_", ".")
 _EXPORTED = ("part-", "_SUCCESS", "_temporary")
@@ -60,35 +59,31 @@ def export_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
-    """Header CSV files as typed rows, by position. A cell that is not of its type becomes null.
+    """An export of ``export_csv`` as typed rows. Files whose header is not that of the schema are refused.
 
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     # By default Spark also reads quoted empty text as null; a marker that never occurs prevents it.
-    options = {**_DIALECT, "nullValue": uuid4().hex, "multiLine": multi_line}
+    options = {**_DIALECT, "nullValue": uuid4().hex, "multiLine": multi_line, "enforceSchema": False}
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_source_csv(spark: SparkSession, folder: str, feed: SourceFeed, multi_line: bool = False) -> DataFrame:
-    """A source feed's files as versioned rows.
+def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str], multi_line: bool = False) -> DataFrame:
+    """The files of the named feeds as one numbered row per line; no rows for a feed without files.
 
-    A ``record_id`` may follow the feed's fields to say which of several rows for a key is current.
-    Rows without one get a negative id from their content, so the same row wins in every run.
-    Rows that do not name their store, product or city cannot be placed and count as undated.
+    With ``multi_line``, a record that has line breaks inside quotes counts as its first line.
     """
-    schema = StructType([*feed.fields, StructField("record_id", BIGINT)])
-    rows = read_csv(spark, source_path(spark, folder, feed), schema, multi_line)
-    content_id = F.xxhash64(*feed.fields.names).bitwiseOR(_SIGN_BIT)
-    placed_date = F.when(~any_null(feed.members), F.col("sale_date"))
-    return rows.withColumns({"record_id": F.coalesce("record_id", content_id), "sale_date": placed_date})
-
-
-def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str]) -> DataFrame:
-    """The files of the named feeds as one numbered row per line; no rows for a feed without files."""
     present = {name: path for name in feed_names if (path := feed_path(spark, folder, name))}
     if not present:
         return empty_table(spark, LINES)
-    return number_lines(stack(raw_lines(spark.read.text(path), F.lit(name)) for name, path in present.items()))
+    texts = {name: spark.read.text(path, lineSep="\n" if multi_line else None) for name, path in present.items()}
+    lines = number_lines(stack(raw_lines(text, F.lit(name)) for name, text in texts.items()))
+    return join_quoted_lines(lines) if multi_line else lines
+
+
+def read_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed], multi_line: bool = False) -> DataFrame:
+    """Like ``read_lines``, with each line's layout from the header of its file."""
+    return with_layouts(read_lines(spark, folder, [feed.name for feed in feeds], multi_line), feeds)
 
 
 def raw_lines(text: DataFrame, feed: Column) -> DataFrame:

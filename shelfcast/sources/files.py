@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,12 +25,6 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a single file, not a folder."""
-    file_system, located = _locate(spark, path)
-    return file_system.getFileStatus(located).isFile()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, located = _locate(spark, folder)
@@ -63,14 +56,6 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(f"{folder}/{name}")
 
 
-def date_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Give a folder's files rising modification times, which is the order in which a file stream takes them."""
-    file_system, located = _locate(spark, folder)
-    now_ms = time.time_ns() // 1_000_000
-    for position, name in enumerate(list_names(spark, folder)):
-        file_system.setTimes(located.suffix(f"/{name}"), now_ms + position, -1)
-
-
 def fingerprint(spark: SparkSession, *paths: str) -> int:
     """A number that changes when a file under the paths is added, removed or rewritten."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -31,8 +31,9 @@ class Outputs:
         return folder
 
     def export_result(self, feed: ResultFeed, rows: DataFrame) -> str:
-        """Export a result in the column order that the loader and the file fallback expect."""
-        return self.export(feed.name, rows.select(*feed.file_fields))
+        """Export a result in the standard column order, followed by the extra fields that it has."""
+        extras = [name for name in feed.extra_fields if name in rows.columns]
+        return self.export(feed.name, rows.select(*feed.file_fields, *extras))
 
     def publish(self, feed: ResultFeed, rows: DataFrame) -> int:
         """Fully replace a serving table and return the number of rows that readers now find."""

@@ -6,11 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfcast.operators.lines import conform, split_lines
-from shelfcast.schemas import ResultFeed
+from shelfcast.functions.conditions import any_null
+from shelfcast.operators.lines import conform, expected_width, split_lines
+from shelfcast.schemas import BIGINT, BOOLEAN, ResultFeed, struct
 from shelfcast.session import empty_table
-from shelfcast.sources.csv_files import feed_path, read_lines
+from shelfcast.sources.csv_files import feed_path, read_feeds
 from shelfcast.sources.store import Snapshot
 
 PRIMARY, FILES, NOTHING = "primary", "files", "nothing"
@@ -28,11 +30,19 @@ DASHBOARD_RULE = FallbackRule(accepts_empty_table=False, requires_files=True)
 
 
 class Served(NamedTuple):
-    """Rows in the feed's response schema, and their ``source``: ``primary``, ``files`` or ``nothing``."""
+    """A result's records, and their ``source``: ``primary``, ``files`` or ``nothing``.
 
-    rows: DataFrame
+    ``records`` has the response fields, ``is_valid``, and ``doc_id`` if they came in an order.
+    """
+
+    records: DataFrame
     source: str
 
+    @property
+    def rows(self) -> DataFrame:
+        """All records, valid or not, in the response schema."""
+        return self.records.drop("is_valid", "doc_id")
+
 
 def choose_source(feed: ResultFeed, tables: Snapshot, csv_root: str, rule: FallbackRule = API_RULE) -> str:
     """The source to read, by what storage holds. Raises ``FileNotFoundError`` if required files are absent."""
@@ -51,8 +61,11 @@ def read_result(feed: ResultFeed, tables: Snapshot, csv_root: str, rule: Fallbac
     if source == PRIMARY:
         rows = tables.read(feed.name)
     elif source == FILES:
-        lines = split_lines(read_lines(tables.spark, csv_root, [feed.name]))
-        rows = conform(lines.where(F.array_size("cells") == len(feed.file_fields)), feed)
+        lines = split_lines(read_feeds(tables.spark, csv_root, [feed]))
+        rows = conform(lines.where(F.array_size("cells") == expected_width(lines, [feed])), feed)
     else:
         rows = empty_table(tables.spark, feed.response)
-    return Served(rows.to(feed.response), source)
+    is_valid = F.col("is_valid") if "is_valid" in rows.columns else ~any_null(feed.required)
+    marks = struct(is_valid=BOOLEAN, doc_id=BIGINT) if "line_id" in rows.columns else struct(is_valid=BOOLEAN)
+    records = rows.withColumn("is_valid", is_valid).withColumnRenamed("line_id", "doc_id")
+    return Served(records.to(StructType([*feed.response, *marks])), source)

@@ -7,24 +7,31 @@ table. Readers follow the newest manifest, so they get all of an update or none
     <root>/manifests/<branch>/0000000007.json
     <root>/data/<table>-<id>/[part_month=202512/]part-*.parquet
 
-Dated tables are kept by month, so that an update rewrites only the months it touches. A branch has
-one writer at a time. Nothing is ever deleted; see ``TableStore.unused_folders``.
+Dated tables are kept by month. A change to a keyed table is appended as a newer version of its rows,
+which readers resolve until ``TableStore.compact`` has done so for good. A branch has one writer at a
+time. Nothing is ever deleted; see ``TableStore.unused_folders``.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.dates import month_number, now_text
+from shelfcast.operators.versions import newest_versions
 from shelfcast.session import empty_table, side_by_side
 from shelfcast.sources import files
 
+MAIN = "main"
+# The version of rows that have none of their own. Readers do not see it.
+REVISION = "revision"
 _MONTH_COLUMN = "part_month"
 
 Part = tuple[int | None, str]
@@ -33,9 +40,10 @@ Part = tuple[int | None, str]
 class Snapshot:
     """The tables and notes of one manifest. Later updates do not change what it reads."""
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict, notes: dict) -> None:
+    def __init__(self, spark: SparkSession, root: str, number: int, tables: dict, notes: dict) -> None:
         self.spark = spark
         self.root = root
+        self.number = number
         self.tables = tables
         self.notes = notes
 
@@ -52,10 +60,26 @@ class Snapshot:
         return self.tables[name]["written_at"]
 
     def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
-        """The table, or only the given months of it."""
+        """The table, or only the given months of it. Only months that were written more than once are resolved."""
+        rows, table = self.versions(name, months), self.tables[name]
+        if "key" not in table:
+            return rows
+        wanted = set(self.months(name) if months is None else months)
+        if layered := wanted.intersection(self.layered_months(name)):
+            resolved = newest_versions(self.versions(name, layered), table["key"], table["version"])
+            rows = self.versions(name, wanted - layered).unionByName(resolved)
+        return _without_removed(rows).drop(REVISION)
+
+    def layered_months(self, name: str) -> list[int]:
+        """The months in which a keyed table may hold several versions of a row."""
+        writes = Counter(month for month, _ in self._parts(name))
+        return [month for month, count in writes.items() if count > 1 and "key" in self.tables[name]]
+
+    def versions(self, name: str, months: Collection[int] | None = None) -> DataFrame:
+        """The rows as they are stored, with those that newer versions supersede."""
         if not self.has(name):
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        schema = StructType.fromJson(self.tables[name]["schema"])
+        schema = self._schema(name)
         if folders := self.folders(name, months):
             return self.spark.read.schema(schema).parquet(*folders)
         return empty_table(self.spark, schema)
@@ -64,6 +88,9 @@ class Snapshot:
         """The Parquet folders that hold the table, or the given months of it."""
         return [f"{self.root}/{at}" for month, at in self._parts(name) if months is None or month in months]
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def _parts(self, name: str) -> list[Part]:
         return self.tables[name]["parts"] if self.has(name) else []
 
@@ -92,10 +119,28 @@ class Update(Snapshot):
         """Add ``rows`` to the table."""
         self._record(name, rows.schema, [*self._parts(name), *self._write(name, rows, by_month)])
 
-    def replace_months(self, name: str, months: list[int], rows: DataFrame, by_month: Column | str) -> None:
-        """Make ``rows`` the content of the given months, leaving the files of other months in place."""
-        untouched = [(month, at) for month, at in self._parts(name) if month not in months]
-        self._record(name, rows.schema, untouched + (self._write(name, rows, by_month) if months else []))
+    def append_versions(
+        self, name: str, rows: DataFrame, key: list[str], version: str, by_month: str | None
+    ) -> list[int]:
+        """Add ``rows``, unique on ``key``, to a table whose highest ``version`` counts. Returns their months."""
+        if self.has(name) and {*self._schema(name).names, version} != set(rows.columns):
+            raise FileExistsError(f"{name} in {self.root} has other columns; another job keeps it")
+        parts = self._write(name, rows, by_month)
+        self._record(name, rows.schema, [*self._parts(name), *parts], key=key, version=version, by_month=by_month)
+        return sorted(month for month, _ in parts)
+
+    def revision(self, removes: bool = False) -> Column:
+        """The ``REVISION`` of rows in this update. An even one removes its key, unless the update writes it too."""
+        return F.lit(2 * self.number + (not removes)).cast("long")
+
+    def compact(self, name: str) -> int:
+        """Rewrite the ``layered_months`` with only the versions that count, and return how many they were."""
+        table, months = self.tables[name], self.layered_months(name)
+        if months:
+            newest = newest_versions(self.versions(name, months), table["key"], table["version"])
+            untouched = [(month, at) for month, at in table["parts"] if month not in months]
+            table["parts"] = untouched + self._write(name, _without_removed(newest), table["by_month"])
+        return len(months)
 
     def adopt(self, source: Snapshot, names: Iterable[str]) -> None:
         """Take over tables from another branch of the same store without copying their files."""
@@ -111,30 +156,39 @@ class Update(Snapshot):
         if by_month is None:
             rows.write.parquet(path)
             return [(None, folder)]
-        rows.withColumn(_MONTH_COLUMN, month_number(by_month)).write.partitionBy(_MONTH_COLUMN).parquet(path)
+        # Rebalancing splits large months and joins small ones, where each task would write a file per month.
+        filed = rows.withColumn(_MONTH_COLUMN, month_number(by_month)).hint("rebalance", _MONTH_COLUMN)
+        filed.write.partitionBy(_MONTH_COLUMN).parquet(path)
         prefix = f"{_MONTH_COLUMN}="
         written = [child for child in files.list_names(self.spark, path) if child.startswith(prefix)]
         return [(int(child.removeprefix(prefix)), f"{folder}/{child}") for child in written]
 
-    def _record(self, name: str, schema: StructType, parts: list[Part]) -> None:
+    def _record(self, name: str, schema: StructType, parts: list[Part], **versioning: object) -> None:
         self.tables[name] = {
             "schema": schema.toNullable().jsonValue(),
             "parts": parts,
             "written_at": now_text(),
+            **versioning,
         }
 
 
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(REVISION) % 2 == 1) if REVISION in rows.columns else rows
+
+
 class TableStore:
     """A folder of tables. Readers use the ``main`` branch; a run keeps its progress on its own."""
 
-    def __init__(self, spark: SparkSession, root: str, branch: str = "main") -> None:
+    def __init__(self, spark: SparkSession, root: str, branch: str = MAIN) -> None:
         self.spark = spark
         self.root = root
+        self.branch = branch
         self._manifests = f"{root}/manifests/{branch}"
 
     def latest(self) -> Snapshot:
         """The newest committed state. Read several tables from one snapshot to get a matching set."""
-        return Snapshot(self.spark, self.root, **self._manifest(self._latest_version()))
+        version = self._latest_version()
+        return Snapshot(self.spark, self.root, version, **self._manifest(version))
 
     def read(self, name: str) -> DataFrame:
         """The newest committed content of one table."""
@@ -153,20 +207,35 @@ class TableStore:
         Raises ``FileExistsError`` if another writer has committed in the meantime.
         """
         version = self._latest_version()
-        update = Update(self.spark, self.root, **self._manifest(version))
+        update = Update(self.spark, self.root, version + 1, **self._manifest(version))
         yield update
         manifest = json.dumps({"tables": update.tables, "notes": update.notes})
         files.create_text(self.spark, self._manifests, f"{version + 1:010d}.json", manifest)
 
+    def compact(self) -> dict[str, int]:
+        """Resolve the versions in all tables, which makes reads cheaper. Returns the months rewritten per table."""
+        with self.update() as update:
+            return {name: update.compact(name) for name in update.tables}
+
+    def close_other_runs(self) -> None:
+        """Empty every branch but this and the main one, so that the folders of superseded runs count as unused."""
+        for other in self._branches():
+            if other.branch not in (self.branch, MAIN) and other.latest().tables:
+                with other.update() as update:
+                    update.tables.clear()
+
     def unused_folders(self) -> list[str]:
         """Data folders that no branch names any more, for a retention job to expire once they are old."""
-        branches = files.list_names(self.spark, f"{self.root}/manifests")
-        snapshots = [TableStore(self.spark, self.root, branch).latest() for branch in branches]
+        snapshots = [branch.latest() for branch in self._branches()]
         parts = [at for snapshot in snapshots for table in snapshot.tables.values() for _, at in table["parts"]]
         in_use = {at.split("/")[1] for at in parts}
         stored = files.list_names(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{folder}" for folder in stored if folder not in in_use]
 
+    def _branches(self) -> list[TableStore]:
+        names = files.list_names(self.spark, f"{self.root}/manifests")
+        return [TableStore(self.spark, self.root, name) for name in names]
+
     def _latest_version(self) -> int:
         names = files.list_names(self.spark, self._manifests)
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

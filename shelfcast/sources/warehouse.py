@@ -1,14 +1,26 @@
-"""The chain's stored tables: one ``<name>.parquet`` file or folder each, in a common folder."""
+"""The chain's tables in a common folder: one ``<name>.parquet`` each, or what a job has stored there.
+
+A source that deliveries or a stream keep up to date in the folder takes the place of its Parquet
+table. The typed table of ``ingest`` serves where there is neither.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cached_property
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.lines import check_lines, last_accepted
 from shelfcast.operators.versions import current_rows, current_sales
-from shelfcast.schemas import CONTEXT_FEEDS, SALES, TABLES, Context, SourceFeed
+from shelfcast.schemas import CONTEXT_FEEDS, SALES, SOURCE_FEEDS, TABLES, Context, SourceFeed
 from shelfcast.session import empty_table
 from shelfcast.sources import files
+from shelfcast.sources.outputs import Outputs
+from shelfcast.sources.store import Snapshot
+
+_INGESTED_AS = {feed.table: feed.name for feed in SOURCE_FEEDS}
 
 
 class Warehouse:
@@ -18,14 +30,28 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
 
+    @cached_property
+    def stored(self) -> Snapshot:
+        """What jobs had stored in the folder when it was first read."""
+        return Outputs(self.spark, self.data_dir).tables.latest()
+
     def path(self, name: str) -> str:
-        """Where the table is stored."""
+        """Where the Parquet table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """All stored rows, including replays and corrected versions."""
+        if stored_name := self._stored_name(name):
+            return self.stored.read(stored_name).withColumnRenamed("line_id", "record_id").to(TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def state(self, names: Iterable[str]) -> str:
+        """A digest that changes whenever one of the tables does."""
+        kept = {name: self._stored_name(name) for name in names}
+        paths = [self.path(name) for name, stored_name in kept.items() if not stored_name]
+        folders = [self.stored.folders(stored_name) for stored_name in kept.values() if stored_name]
+        return sha256(repr((folders, paths and files.fingerprint(self.spark, *paths))).encode()).hexdigest()
+
     def table_or_empty(self, name: str) -> DataFrame:
         """Like ``table``, but a table that is not there has no rows."""
         if files.exists(self.spark, self.path(name)):
@@ -47,3 +73,9 @@ class Warehouse:
     def context(self) -> Context:
         """Weather, promotions and events as stored."""
         return Context(*(self.table(feed.table) for feed in CONTEXT_FEEDS))
+
+    def _stored_name(self, name: str) -> str | None:
+        if self.stored.has(name):
+            return name
+        ingested = _INGESTED_AS.get(name, name)
+        return ingested if self.stored.has(ingested) and not files.exists(self.spark, self.path(name)) else None

@@ -2,62 +2,31 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import SOURCE_FEEDS, TABLES
-from shelfcast.sources import files
 from shelfcast.sources.csv_files import raw_lines
-from shelfcast.sources.outputs import Outputs
-from shelfcast.sources.store import TableStore
-from shelfcast.sources.warehouse import Warehouse
 
-BACKFILL_BATCHES = 3
+BATCH_BYTES = 64 << 30
+
 
+def watch_folder(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of the Parquet files that land in a folder, in the declared schema of ``table``.
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, in the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    A batch holds whole files of up to ``batch_bytes`` together, however many are waiting.
+    """
+    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the unnumbered lines of CSV files that land in ``<folder>/<feed>/``."""
     feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
     feed_folders = ",".join(source.name for source in SOURCE_FEEDS)
-    return raw_lines(spark.readStream.text(f"{folder}/{{{feed_folders}}}"), feed)
+    return raw_lines(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(f"{folder}/{{{feed_folders}}}"), feed)
 
 
-def play_back(
-    warehouse: Warehouse,
-    table: str,
-    outputs: Outputs,
-    columns: Sequence[str] = ("*",),
-    batches: int = BACKFILL_BATCHES,
-) -> DataFrame:
-    """A stream of the given columns of all rows of a stored table, in about ``batches`` batches.
-
-    A batch is made of whole files. A table of many files is streamed where it lies; one of too
-    few is first cut into more, once, inside the job's output folder.
-    """
-    spark, rows, folder = warehouse.spark, warehouse.table(table), warehouse.path(table)
-    if files.is_file(spark, folder) or len(rows.inputFiles()) < batches:
-        copies = TableStore(spark, f"{outputs.folder}/backfill/{table}")
-        if not copies.latest().has(table):
-            _cut_into_files(copies, table, rows, columns, batches)
-        rows, (folder,) = copies.read(table), copies.latest().folders(table)
-    return watch_folder(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches)).select(*columns)
-
-
-def _cut_into_files(copies: TableStore, table: str, rows: DataFrame, columns: Sequence[str], batches: int) -> None:
-    """Store a table in ranges of its first column, the id that rises with arrival."""
-    pieces = batches * math.ceil(copies.spark.sparkContext.defaultParallelism / batches)
-    # The position in the file splits an id that is replayed very often.
-    placed = rows.withColumn("position", F.col("_metadata.row_index"))
-    ranges = placed.repartitionByRange(pieces, rows.columns[0], "position").drop("position")
-    with copies.update() as update:
-        update.replace(table, ranges.select(*columns))
-        files.date_in_name_order(copies.spark, *update.folders(table))
+def play_back(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream of a stored table, read where it lies. After a restart it goes on with the files added since."""
+    # A stream refuses the path of a single file, but takes a pattern that matches a file or a folder.
+    return watch_folder(spark, f"{data_dir}/{{{table}.parquet}}", table, batch_bytes)

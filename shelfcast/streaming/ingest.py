@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.operators.context import context_in, with_context
+from shelfcast.operators.headers import with_layouts
 from shelfcast.operators.lines import check_lines
 from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
 from shelfcast.sources.csv_files import number_lines
@@ -16,7 +17,7 @@ from shelfcast.sources.store import Update
 from shelfcast.sources.upserts import merge_versions, months_of, stored_like
 from shelfcast.streaming.sink import into_tables
 
-CURRENT_SALES, ENRICHED_REPORTS = "current_sales", "enriched_reports"
+ENRICHED_REPORTS = "enriched_reports"
 
 # The columns of a sales report that each job reads.
 UPSERT_COLUMNS = ("record_id", *SALES.fields.names)
@@ -38,8 +39,8 @@ def ingest_files(raw_lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
     def handle(batch: DataFrame, update: Update) -> None:
         lines_before = update.notes.get("line_count", 0)
         update.notes["line_count"] = lines_before + batch.count()
-        checked = check_lines(number_lines(batch, first_id=lines_before + 1), SOURCE_FEEDS)
-        store_delivery(update, checked, SOURCE_FEEDS, append=True)
+        lines = with_layouts(number_lines(batch, first_id=lines_before + 1), SOURCE_FEEDS)
+        store_delivery(update, check_lines(lines, SOURCE_FEEDS), SOURCE_FEEDS, append=True)
 
     return into_tables(raw_lines, outputs, handle)
 
@@ -48,7 +49,7 @@ def keep_current_sales(reports: DataFrame, outputs: Outputs) -> DataStreamWriter
     """Keep the newest version of every sale, in whatever order versions arrive. Quarantine undated rows."""
 
     def handle(batch: DataFrame, update: Update) -> None:
-        merge_versions(update, CURRENT_SALES, batch, SALE_KEY)
+        merge_versions(update, SALES.table, batch, SALE_KEY)
         update.append(QUARANTINE, batch.where(F.isnull("sale_date")))
 
     return into_tables(reports.select(*UPSERT_COLUMNS), outputs, handle)

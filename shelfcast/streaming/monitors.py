@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.functions import accuracy
-from shelfcast.functions.dates import week_start
+from shelfcast.functions.dates import WEEK_DAYS, week_start
 from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.reorder import DEFAULT_POLICY, ReorderPolicy
 from shelfcast.operators.combine import overlay, stack
@@ -17,14 +17,14 @@ from shelfcast.operators.replenishment import horizon_demand, with_orders
 from shelfcast.operators.summaries import weekly_category_totals
 from shelfcast.operators.versions import current_rows
 from shelfcast.schemas import SALE_KEY, SCORE_KEY, SERIES
+from shelfcast.scratch import stage
 from shelfcast.session import side_by_side
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
-from shelfcast.sources.upserts import merge_versions, stored_like
-from shelfcast.streaming.ingest import CURRENT_SALES
+from shelfcast.sources.upserts import merge_versions, months_of, stored_like, upsert
 from shelfcast.streaming.sink import into_tables
 
-WEEKLY_TOTALS = "weekly_totals"
+CURRENT_SALES, WEEKLY_TOTALS = "current_sales", "weekly_totals"
 LATEST_ROWS, SERIES_FEATURES = "latest_rows", "series_features"
 ALERT_DEMAND, STOCK_CHANGES, OPEN_ALERTS = "alert_demand", "stock_changes", "open_alerts"
 CURRENT_SCORES, DAILY_ERRORS = "current_scores", "daily_errors"
@@ -39,14 +39,21 @@ SCORE_COLUMNS = ("record_id", *SCORE_KEY, "prediction")
 def keep_weekly_totals(reports: DataFrame, outputs: Outputs) -> DataStreamWriter:
     """Keep weekly totals per store and category.
 
-    The touched weeks are summed again from current sales, which takes back corrected figures.
-    Sales are filed under the month in which their week starts, so no week is ever cut in two.
+    The weeks that a batch touches in a store are summed again from current sales, which takes back
+    corrected figures.
     """
+    store_week = ["week_start", "store_id"]
 
     def handle(batch: DataFrame, update: Update) -> None:
-        months = merge_versions(update, CURRENT_SALES, batch, SALE_KEY, week_start("sale_date"))
-        totals = weekly_category_totals(update.read(CURRENT_SALES, months))
-        update.replace_months(WEEKLY_TOTALS, months, totals, "week_start")
+        merge_versions(update, CURRENT_SALES, batch, SALE_KEY)
+        touched = stage(batch.select(week_start("sale_date").alias("week_start"), "store_id").distinct())
+        both_ends = F.explode(F.array("week_start", F.date_add("week_start", WEEK_DAYS - 1)))
+        months = months_of(touched.select(both_ends.alias("sale_date")))
+        stored = update.versions(CURRENT_SALES, months).withColumn("week_start", week_start("sale_date"))
+        sales = current_rows(stored.join(touched, store_week, "left_semi").drop("week_start"), SALE_KEY)
+        totals = weekly_category_totals(sales)
+        outdated = stored_like(update, WEEKLY_TOTALS, totals, months).join(touched, store_week, "left_semi")
+        upsert(update, WEEKLY_TOTALS, totals, [*store_week, "category"], "week_start", outdated)
 
     return into_tables(reports.select(*WEEKLY_COLUMNS), outputs, handle)
 
@@ -55,12 +62,18 @@ def keep_series_features(reports: DataFrame, outputs: Outputs) -> DataStreamWrit
     """Keep each series' next lag and trailing mean.
 
     Seven rows per series are all the state needed: a day that has dropped out of the last seven
-    can never return, whatever arrives later.
+    can never return, whatever arrives later. Only the series in a batch are written again.
     """
+    latest = F.collect_list(F.struct("record_id", "sale_date", "units_sold")).alias("latest")
 
     def handle(batch: DataFrame, update: Update) -> None:
-        known = current_rows(stored_like(update, LATEST_ROWS, batch).unionByName(batch), SALE_KEY)
-        update.replace(SERIES_FEATURES, next_day_features(update.replace(LATEST_ROWS, latest_rows(known))))
+        known = batch
+        if update.has(LATEST_ROWS):
+            earlier = update.read(LATEST_ROWS).join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
+            known = batch.unionByName(earlier.select(*SERIES, F.inline("latest")))
+        states = stage(latest_rows(current_rows(known, SALE_KEY)).groupBy(*SERIES).agg(latest))
+        tables = {LATEST_ROWS: states, SERIES_FEATURES: next_day_features(states.select(*SERIES, F.inline("latest")))}
+        side_by_side(update.spark, lambda name: upsert(update, name, tables[name], SERIES, by_month=None), tables)
 
     return into_tables(reports.select(*UNITS_COLUMNS), outputs, handle)
 
@@ -97,7 +110,7 @@ def keep_daily_errors(scores: DataFrame, reports: DataFrame, outputs: Outputs) -
     """Keep each model's MAE and RMSE per day, from two streams in which either side may come first.
 
     A stream-to-stream join cannot take a pair back when one side is corrected. So both sides are
-    kept current in tables, and the months that a batch touches are paired again.
+    kept current in tables, and the days that a batch touches are paired again.
     """
 
     def handle(batch: DataFrame, update: Update) -> None:
@@ -107,9 +120,11 @@ def keep_daily_errors(scores: DataFrame, reports: DataFrame, outputs: Outputs) -
         ]
         touched = side_by_side(update.spark, lambda side: merge_versions(update, *side), sides)
         months = sorted(set().union(*touched) & set(update.months(CURRENT_SCORES)))
-        usable = update.read(CURRENT_SCORES, months).where(is_finite(F.col("prediction")))
+        # The calendar bounds this list.
+        is_touched = F.col("sale_date").isin([day for (day,) in batch.select("sale_date").distinct().collect() if day])
+        scored, sold = (current_rows(update.versions(name, months).where(is_touched), key) for name, _, key in sides)
         errors = (
-            pair_with_sales(usable, update.read(CURRENT_SALES, months))
+            pair_with_sales(scored.where(is_finite(F.col("prediction"))), sold)
             .groupBy("model", "sale_date")
             .agg(
                 F.count("*").alias("pair_rows"),
@@ -117,6 +132,7 @@ def keep_daily_errors(scores: DataFrame, reports: DataFrame, outputs: Outputs) -
                 accuracy.rmse(error()).alias("rmse"),
             )
         )
-        update.replace_months(DAILY_ERRORS, months, errors, "sale_date")
+        outdated = stored_like(update, DAILY_ERRORS, errors, months).where(is_touched)
+        upsert(update, DAILY_ERRORS, errors, ["model", "sale_date"], outdated=outdated)
 
     return into_tables(stack([scores.select(*SCORE_COLUMNS), reports.select(*UNITS_COLUMNS)]), outputs, handle)

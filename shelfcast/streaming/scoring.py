@@ -12,11 +12,11 @@ from shelfcast.models.training import DemandModel
 from shelfcast.operators.context import context_in, with_day_inputs
 from shelfcast.operators.features import SALE_INPUTS, relag
 from shelfcast.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, SALE_KEY, TEXT, Context, struct
-from shelfcast.session import cached
+from shelfcast.scratch import stage
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
 from shelfcast.sources.upserts import merge_versions, split_history, upsert
-from shelfcast.streaming.ingest import CURRENT_SALES
+from shelfcast.streaming.monitors import CURRENT_SALES
 from shelfcast.streaming.sink import into_tables
 
 SCORED_SALES = "scored_sales"
@@ -40,10 +40,9 @@ def score_reports(reports: DataFrame, context: Context, model: DemandModel, outp
             update.declare(SCORED_SALES, _SCORED)
             return
         recent, older = split_history(update, CURRENT_SALES, first_month)
-        lagged = relag(recent, older, batch, since=model.cutoff)
+        lagged = stage(relag(recent, older, batch, since=model.cutoff))
         scored = model.predict(with_day_inputs(lagged, context_in(context, months)))
         outside_band = band_side(F.col("units_sold"), F.col("prediction")) != 0
-        with cached(scored.withColumn("outside_band", outside_band).select(*_SCORED.names)) as scores:
-            upsert(update, SCORED_SALES, scores, SALE_KEY)
+        upsert(update, SCORED_SALES, scored.withColumn("outside_band", outside_band).select(*_SCORED.names), SALE_KEY)
 
     return into_tables(reports.select(*SCORING_COLUMNS), outputs, handle)

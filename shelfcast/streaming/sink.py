@@ -2,7 +2,7 @@
 
 Reports can be corrected months later and none may be dropped, so there are no watermarks. State
 with one entry per sale would grow without end in Spark's state store; it is kept in tables stored
-by month instead, and a batch reads and rewrites only the months it touches.
+by month instead. A batch reads only the months it touches, and appends only the rows it changes.
 """
 
 from __future__ import annotations

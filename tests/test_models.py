@@ -104,12 +104,24 @@ def test_training_does_not_depend_on_row_order_or_on_the_holdout(odd_split, smal
     assert_rows(forest.predict(odd_split.features), small_models[0].predict(odd_split.features))
 
 
+def test_the_forest_does_not_depend_on_the_size_of_the_cluster(spark, odd_split, configure, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.training.MIN_ROWS_PER_TASK", 50)
+    forests = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure({"spark.sql.shuffle.partitions": str(cores)})
+        forests += odd_split.fit(SMALL_MODELS[:1])
+    assert forests[0].partitions == forests[1].partitions > 4
+    assert_rows(*(forest.predict(odd_split.features) for forest in forests))
+
+
 def test_a_loaded_model_predicts_what_the_saved_one_did(spark, odd_split, small_models, tmp_path):
     assert not has_model(spark, str(tmp_path))
     for model in small_models:
         save_model(spark, model, str(tmp_path))
         loaded = load_model(spark, str(tmp_path))
         assert (loaded.name, loaded.inputs, loaded.cutoff) == (model.name, INPUTS, HOLDOUT_START)
+        assert loaded.partitions == model.partitions
         assert_rows(loaded.predict(odd_split.features), model.predict(odd_split.features))
 
 

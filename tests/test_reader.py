@@ -5,14 +5,15 @@ from __future__ import annotations
 import pytest
 
 from shelfcast.operators.summaries import curve_points
-from shelfcast.plans.dashboard import dashboard_from_results
+from shelfcast.plans.dashboard import MODEL_METRICS, dashboard_from_results
+from shelfcast.plans.ingest import load_result_folder
 from shelfcast.plans.serving import metrics_listing
 from shelfcast.reader import ResultReader
 from shelfcast.schemas import FORECASTS, METRICS, REPLENISHMENT, RESULT_FEEDS
 from shelfcast.session import empty_table
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.results import DASHBOARD_RULE
-from tests.builders import frame
+from tests.builders import frame, write_lines
 from tests.compare import assert_rows
 
 FORECAST_ROWS = [
@@ -59,7 +60,8 @@ def test_status_names_the_source(reader, source):
 
 
 def test_forecasts_match_every_filter_that_is_given(reader):
-    assert reader.forecasts(limit=2).collect() == FORECAST_ROWS[:2]
+    assert reader.forecasts(limit=2).collect() == FORECAST_ROWS[::2]
+    assert_rows(reader.withheld(), [("forecasts", 1), ("metrics", 0), ("replenishment", 0)])
     assert reader.forecasts(store_id="S1", product_id="007", category="").collect() == FORECAST_ROWS[:1]
 
 
@@ -83,7 +85,27 @@ def test_the_dashboard_is_built_from_either_source(spark, folder, tmp_path):
     assert_rows(dashboard_from_results(spark, folder, str(tmp_path)), [(1035.0, 2, 2, 1201.0, "1,035", "1,201")])
     datasets = Outputs(spark, str(tmp_path)).tables.latest()
     sizes = {"kpis": 1, "filter_members": 4, "demand_curve": 3, "category_demand": 2, "reorders": 2, "model_errors": 4}
-    assert {name: datasets.read(name).count() for name in datasets.tables} == sizes
+    assert {name: datasets.read(name).count() for name in datasets.tables} == sizes | {MODEL_METRICS: 2}
+
+
+@pytest.mark.parametrize("is_loaded", [False, True])
+def test_broken_records_are_withheld_and_the_rest_keep_their_order(spark, tmp_path, is_loaded):
+    # The broken lines are made up for the test.
+    header = "tienda_id,fecha,producto_id,categoria,unidades_previstas,intervalo_inferior"
+    forecasts = ["S,2026-01-09,P,dairy,4,3", header, "S,,P,dairy,1,", "S,2026-01-02,P,dairy,2,n/a", "S,2026-01-01,P,fruit,8,"]
+    write_lines(tmp_path / "csv" / "forecasts.csv", header, *forecasts)
+    write_lines(tmp_path / "csv" / "metrics.csv", "modelo,MAE,RMSE,R2,estado", "linear,1,2,0.9,selected", "other,1,,0.1,")
+    write_lines(tmp_path / "csv" / "replenishment.csv", "header", "S,P,dairy,5,5,6,1,MEDIA", "S,Q,dairy,5,,6,9,ALTA")
+    if is_loaded:
+        load_result_folder(spark, str(tmp_path / "csv"), str(tmp_path))
+    reader = ResultReader(spark, str(tmp_path))
+    assert [row.predicted_units for row in reader.forecasts().collect()] == [4, 8]
+    assert [row.product_id for row in reader.replenishment().collect()] == ["P"]
+    assert reader.demand_summary().collect() == [(1, "fruit", 8), (2, "dairy", 7)]
+    assert_rows(reader.withheld(), [("forecasts", 3), ("metrics", 1), ("replenishment", 1)])
+    dashboard = Outputs(spark)
+    dashboard_from_results(spark, str(tmp_path), dashboard.folder)
+    assert_rows(dashboard.tables.read(MODEL_METRICS), [("linear", 1, 2, 0.9, "selected")])
 
 
 @pytest.mark.parametrize(
@@ -106,7 +128,8 @@ def test_only_the_dashboard_turns_from_an_empty_table_to_the_files(spark, result
     outputs.publish(FORECASTS, empty_table(spark, FORECASTS.response))
     outputs.export_result(FORECASTS, results[FORECASTS])
     assert ResultReader(spark, outputs.folder).rows(FORECASTS).isEmpty()
-    assert_rows(ResultReader(spark, outputs.folder, DASHBOARD_RULE).rows(FORECASTS), FORECAST_ROWS)
+    figures = ResultReader(spark, outputs.folder, DASHBOARD_RULE).figures(FORECASTS, "predicted_units")
+    assert_rows(figures.drop("doc_id"), FORECAST_ROWS)
 
 
 def test_only_the_dashboard_fails_without_any_source(spark, tmp_path):

@@ -10,10 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfcast import scratch
+from shelfcast.models.encoding import InputEncoder
 from shelfcast.operators.context import with_readings
 from shelfcast.operators.ranking import first_rows_per_group, number_rows
 from shelfcast.plans.catalog import all_plans
+from shelfcast.plans.features import staged_features
 from shelfcast.schemas import EVENTS
+from shelfcast.sources.warehouse import Warehouse
 from tests.builders import day
 from tests.compare import assert_rows
 
@@ -104,6 +107,37 @@ def test_the_reorder_plan_reads_five_columns_of_the_sales(spark, sample_dir, pla
     assert narrow in plan_text(all_plans()["most_urgent_reorders"](spark, sample_dir))
 
 
+def test_judging_scores_reads_only_their_period_of_the_sales(spark, sample_dir, plan_text):
+    plan = plan_text(all_plans()["model_metrics_long"](spark, sample_dir))
+    pushed = re.search(r"daily_sales.parquet\]\nPushedFilters: (.*)", plan)[1]
+    assert "GreaterThanOrEqual(sale_date,2025-09-01)" in pushed and "LessThanOrEqual(sale_date,2025-09-30)" in pushed
+
+
+def steps_above(rows, marker):
+    """For each scan whose line holds the marker, the names of the plan's nodes from there up."""
+    chains, path = [], []
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        node = re.search(r"\w+", line)
+        path = [step for step in path if step[0] < node.start()] + [(node.start(), node[0])]
+        if node[0] == "FileScan" and re.search(marker, line):
+            chains.append([name for _, name in reversed(path)])
+    return chains
+
+
+def test_a_lookup_cuts_each_selection_before_its_first_shuffle(spark, sample_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    (steps,) = steps_above(all_plans()["forecast_lookup"](spark, sample_dir), r"\[doc_id#\d+L,store_id")
+    assert steps.index("WindowGroupLimit") < steps.index("Exchange")
+
+
+def test_label_indexes_take_one_shuffle_of_the_sales(spark, odd_dir, configure):
+    rows = staged_features(Warehouse(spark, odd_dir))
+    encoder = InputEncoder.fit(rows, day(0))
+    configure(LIKE_A_CLUSTER)
+    (steps,) = steps_above(encoder.encode(rows), "units_sold")
+    assert steps.count("Exchange") == 1
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING)
     staged_files = scratch.stage(spark.range(3)).inputFiles()

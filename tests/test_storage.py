@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfcast.plans import ingest, replenishment
-from shelfcast.schemas import SALES, WEATHER
+from shelfcast.schemas import SALES
 from shelfcast.sources import csv_files, deliveries
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import TableStore
@@ -92,18 +92,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split_among_tasks(spark, tmp_pa
     assert_rows(csv_files.read_lines(spark, str(tmp_path), ["sales", "absent"]), expected)
 
 
-def test_source_files_are_read_by_position_and_need_no_ids(spark, tmp_path):
-    write_lines(tmp_path / "weather.csv", "a,b,c,d,e", "2025-10-01,S,A,9.5,n/a", "never,T,A,1,1", "2025-10-01,,A,1,1")
-    rows = csv_files.read_source_csv(spark, str(tmp_path), WEATHER)
-    assert_rows(
-        rows.withColumn("record_id", F.col("record_id") < 0),
-        [(day(0), "S", "A", 9.5, None, True), (None, "T", "A", 1.0, 1.0, True), (None, None, "A", 1.0, 1.0, True)],
-    )
-
-
 def test_a_delivery_replaces_whole_rows_and_can_be_merged_again(spark, store):
-    deliveries.store_history(store, table(spark, SALES.table, [report(1, -1, 5), report(2, 0, 6, city="A")]))
-    september = store.latest().folders(deliveries.HISTORY, [202509])
+    history = table(spark, SALES.table, [report(1, -1, 5), report(2, 0, 6, city="A")])
+    deliveries.start_histories(store, lambda _: history)
+    first_folders = store.latest().folders(SALES.table)
     texts = ["2025-10-01,S,,,P,,,7,,,", "2025-10-01,S,,,P,,,8,,,", "2025-10-02,S,,,P,,,9,,,", "2025-10-01,S,,,P,,,x,,,"]
     for origin in ("inserted", "updated"):
         deliveries.merge_delivery(store, table(spark, "landing_lines", file_lines("sales", texts)))
@@ -112,7 +104,7 @@ def test_a_delivery_replaces_whole_rows_and_can_be_merged_again(spark, store):
             [(day(-1), None, 5, "kept"), (day(0), None, 8, "updated"), (day(1), None, 9, origin)],
         )
         assert_rows(store.read(deliveries.QUARANTINE).select("line_no", "reason"), [(5, "bad_number")])
-    assert store.latest().folders(deliveries.HISTORY, [202509]) == september
+    assert store.latest().folders(SALES.table)[:2] == first_folders
 
 
 def test_loading_keeps_cells_that_do_not_fit_their_column_and_can_be_repeated(spark, tmp_path):

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast import cli
 from shelfcast.plans.ingest import ingest_new_files
 from shelfcast.plans.sql import statement
+from shelfcast.plans.streams import stream_sales_upsert
 from shelfcast.schemas import SALES, SOURCE_FEEDS
 from shelfcast.sources.deliveries import LEDGER, QUARANTINE
 from shelfcast.sources.outputs import Outputs
@@ -21,6 +23,7 @@ from shelfcast.streaming.inbox import play_back, watch_folder
 from shelfcast.streaming.sink import commit_batch, drain, into_tables
 from tests.builders import day, report, table, write_lines, write_parquet
 from tests.compare import assert_matches_sql, assert_rows
+from tests.growing_tables import growing_copy
 
 
 class Inbox:
@@ -69,7 +72,7 @@ def run_with_a_stop(writer, inbox, data_dir, monkeypatch):
 @pytest.mark.parametrize(
     ("job", "stored", "expected"),
     [
-        (ingest.keep_current_sales, ingest.CURRENT_SALES, "stream_sales_upsert"),
+        (ingest.keep_current_sales, SALES.table, "stream_sales_upsert"),
         (monitors.keep_weekly_totals, monitors.WEEKLY_TOTALS, "stream_weekly_category_sales"),
         (monitors.keep_series_features, monitors.SERIES_FEATURES, "stream_series_features"),
     ],
@@ -113,13 +116,41 @@ def test_csv_files_are_taken_in_once_as_they_land(spark, tmp_path, outputs):
     assert_rows(outputs.tables.read("events").select("line_id", "event_name"), [(2, "fair"), (5, "none")])
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_a_stored_table_is_played_back_whole_in_even_batches(spark, tmp_path, outputs, file_count):
-    for number in range(file_count):
-        write_parquet(tmp_path / "daily_sales.parquet" / f"{number}.parquet", SALES.table, [report(1, 0, 5)] * 90)
-    sizes, reports = [], play_back(Warehouse(spark, str(tmp_path)), SALES.table, outputs)
+def test_a_stored_table_is_played_back_whole_in_batches_of_bounded_size(spark, tmp_path, outputs):
+    paths = [tmp_path / "daily_sales.parquet" / f"{number}.parquet" for number in range(6)]
+    for path in paths:
+        write_parquet(path, SALES.table, [report(1, 0, 5)] * 90)
+    sizes, reports = [], play_back(spark, str(tmp_path), SALES.table, batch_bytes=2 * paths[0].stat().st_size)
     drain(into_tables(reports, outputs, lambda batch, _: sizes.append(batch.count())))
-    assert sizes == [30 * file_count] * 3
+    assert sizes == [180] * 3
+
+
+def test_a_backfill_takes_in_the_files_that_its_table_gains(spark, odd_dir, tmp_path, outputs):
+    for data_dir in growing_copy(odd_dir, tmp_path / "tables", file_counts=(1, 2, 3, 4)):
+        assert_matches_sql(stream_sales_upsert(spark, data_dir, outputs.folder), statement("stream_sales_upsert"), data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_written"),
+    [
+        (ingest.keep_current_sales, {SALES.table: 1}),
+        (monitors.keep_weekly_totals, {monitors.CURRENT_SALES: 1, monitors.WEEKLY_TOTALS: 2}),
+        (monitors.keep_series_features, {monitors.LATEST_ROWS: 1, monitors.SERIES_FEATURES: 1}),
+    ],
+)
+def test_a_correction_writes_only_what_it_changes_until_compaction(spark, tmp_path, outputs, job, rows_written):
+    inbox, snapshots = Inbox(spark, tmp_path), []
+    month = [report(at, at % 28, 5, store_id=f"S{at}", category="dairy") for at in range(200)]
+    for reports in (month, [report(999, 3, 7, store_id="S3", category="fruit")]):
+        inbox.land(reports)
+        drain(job(inbox.stream, outputs))
+        snapshots.append(outputs.tables.latest())
+    before, after = snapshots
+    assert cli.main(["compact", outputs.folder]) == 0
+    for name, count in rows_written.items():
+        assert set(before.folders(name)) < set(after.folders(name))
+        assert (after.versions(name).count(), outputs.tables.latest().versions(name).count()) == (200 + count, 200)
+        assert_rows(outputs.tables.read(name), after.read(name))
 
 
 def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_path, outputs, monkeypatch):
@@ -133,9 +164,9 @@ def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_p
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
         patch.setattr(Update, "append", stop)
         drain(writer)
-    assert not outputs.tables.latest().has(ingest.CURRENT_SALES)
+    assert not outputs.tables.latest().has(SALES.table)
     drain(writer)
-    assert_rows(outputs.tables.read(ingest.CURRENT_SALES).select("record_id"), [(1,)])
+    assert_rows(outputs.tables.read(SALES.table).select("record_id"), [(1,)])
     assert_rows(outputs.tables.read(QUARANTINE).select("record_id"), [(2,)])
 
 
