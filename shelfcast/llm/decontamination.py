@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import or_zero
 from shelfcast.llm.frames import join_side, text_or_empty, with_ids, without_ids
 from shelfcast.operators.combine import look_up
 from shelfcast.scratch import stage
@@ -38,10 +39,37 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
 
     The columns are ``doc_id``, ``item_id``, ``doc_start`` and ``item_start`` (word positions from 0),
     ``n_words`` and ``n_substitutions``. Case and punctuation are ignored. Null and empty texts match
-    nothing, repeated rows count once, and documents without an id are not examined.
+    nothing, null ids are ids like any other, and repeated rows count once.
     """
-    texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    # Items with the same words are searched for once, under the hash of those words.
+    owners = docs.select("doc_id", _text_id().alias("text_id")).distinct()
+    overlaps = _overlaps_by_text(docs, benchmark, rule).withColumnRenamed("doc_id", "text_id")
+    return owners.join(overlaps, "text_id").drop("text_id")
+
+
+def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """Every row's ``doc_id``, whether it is ``contaminated``, its ``n_items`` and its most ``matched_words``."""
+    leaks = _overlaps_by_text(docs, benchmark, rule).groupBy(F.col("doc_id").alias("text_id"))
+    counts = leaks.agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.max(F.col("n_words") - F.col("n_substitutions")).alias("matched_words"),
+    )
+    report = look_up(docs.select("doc_id", _text_id().alias("text_id")), counts, ["text_id"])
+    figures = [or_zero(name).alias(name) for name in ("n_items", "matched_words")]
+    return report.select("doc_id", F.isnotnull("n_items").alias("contaminated"), *figures)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
+    """The rows, unchanged, whose own text leaks no item."""
+    return without_ids(docs, _overlaps_by_text(docs, benchmark, rule), _text_id())
+
+
+def _text_id() -> Column:
+    return F.xxhash64("text")
+
+
+def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
+    """``find_overlaps`` with a hash of the text as ``doc_id``. Copies, of documents or items, are verified once."""
+    texts = docs.select(_text_id().alias("doc_id"), "text")
     items = benchmark.select("item_id", _words().alias("item_words")).withColumn("item", F.xxhash64("item_words"))
     passages = items.select("item", "item_words").distinct()
     item_seeds = join_side(_seeds(passages, "item", F.col("item_words"), rule).withColumnRenamed("at", "item_at"))
@@ -58,28 +86,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
     wanted, needed = F.slice("item_words", F.col("first") + 1, length), F.least(F.size("item_words"), F.lit(rule.matches))
     stretch = F.struct("item", "shift", "first", wanted.alias("wanted"), needed.alias("needed"))
     per_document = stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
-    suspects = look_up(with_ids(texts, alignments), per_document, ["doc_id"], "inner")
+    suspects = look_up(with_ids(texts, alignments).distinct(), per_document, ["doc_id"], "inner")
     compared = suspects.select("doc_id", _words().alias("words"), "stretches").select("*", F.inline("stretches"))
     overlaps = _verified(compared, rule).join(items.select("item", "item_id"), "item")
     return overlaps.select("doc_id", "item_id", "doc_start", "item_start", "n_words", "n_substitutions").distinct()
 
 
-def contamination_report(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, ``n_items`` leaked, and the ``matched_words`` of its best overlap."""
-    leaks = find_overlaps(docs, benchmark, rule).groupBy("doc_id")
-    counts = leaks.agg(
-        F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.max(F.col("n_words") - F.col("n_substitutions")).alias("matched_words"),
-    )
-    report = look_up(docs.select("doc_id"), counts, ["doc_id"]).fillna(0, ["n_items", "matched_words"])
-    return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matched_words")
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
-    """The rows, unchanged, whose ``doc_id`` leaks no item. Rows without an id stay."""
-    return without_ids(docs, find_overlaps(docs, benchmark, rule))
-
-
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), 0)
 

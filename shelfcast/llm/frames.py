@@ -20,8 +20,8 @@ def spare_name(rows: DataFrame) -> str:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def text_bytes() -> Column:
@@ -35,20 +35,20 @@ def join_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``. Texts are shuffled only if the ids are many."""
-    return _match_ids(docs, ids, "left_semi")
+def with_ids(docs: DataFrame, ids: DataFrame, own_id: Column | None = None) -> DataFrame:
+    """The rows whose ``own_id``, by default ``doc_id``, is a ``doc_id`` of ``ids``. Few ids cause no shuffle."""
+    return _match_ids(docs, ids, own_id, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is null or not in ``ids``."""
-    return _match_ids(docs, ids, "left_anti")
+def without_ids(docs: DataFrame, ids: DataFrame, own_id: Column | None = None) -> DataFrame:
+    """The rows that ``with_ids`` leaves out."""
+    return _match_ids(docs, ids, own_id, "left_anti")
 
 
-def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+def _match_ids(docs: DataFrame, ids: DataFrame, own_id: Column | None, how: str) -> DataFrame:
     listed = spare_name(docs)
     side = join_side(ids.select(F.col("doc_id").alias(listed)).distinct())
-    return docs.join(side, F.col("doc_id") == F.col(listed), how)
+    return docs.join(side, (F.col("doc_id") if own_id is None else own_id) == F.col(listed), how)
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, stratum: str | None = None) -> DataFrame:
@@ -72,4 +72,4 @@ def bounded_sample(rows: DataFrame, max_rows: int, stratum: str | None = None) -
 def excerpt(length: Column | int) -> Column:
     """Up to ``length`` characters of the ``text`` column, from a place that the text's hash picks."""
     places = F.greatest(F.length("text") - length + 1, F.lit(1))
-    return F.substr(F.col("text"), F.pmod(F.hash("text"), places) + 1, F.lit(length))
+    return F.substr(text_or_empty(), F.pmod(F.hash("text"), places) + 1, F.lit(length))

@@ -94,16 +94,18 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, with the smallest ``doc_id`` of each of ``duplicate_groups``, and all rows without an id.
+    """One row, unchanged, of each of the ``duplicate_groups``: that with the smallest ``doc_id``.
 
-    Of several rows with one id, the one with the greatest text stays.
+    Of several rows with one id, the one with the greatest text stays. Rows without an id take part
+    under a very high one that is made from their text, so they give way to copies that have an id.
     """
-    ids = duplicate_groups(docs, rule).groupBy("doc_id", "kept").count()
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62))
+    ids = duplicate_groups(docs.select(own_id.alias("doc_id"), "text"), rule).groupBy("doc_id", "kept").count()
     affected = stage(ids.where(~F.col("kept") | (F.col("count") > 1)))
     place = spare_name(docs)
-    by_content = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json(F.struct("*")))
-    repeated = with_ids(docs, affected.where("kept")).withColumn(place, F.row_number().over(by_content))
-    return without_ids(docs, affected).union(repeated.where(F.col(place) == 1).drop(place))
+    by_content = Window.partitionBy(own_id).orderBy(F.desc("text"), F.to_json(F.struct("*")))
+    repeated = with_ids(docs, affected.where("kept"), own_id).withColumn(place, F.row_number().over(by_content))
+    return without_ids(docs, affected, own_id).union(repeated.where(F.col(place) == 1).drop(place))
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:

@@ -70,6 +70,12 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, packed):
     assert bpe.encode(docs.limit(0), vocabulary, packed).isEmpty()
 
 
+def test_bytes_that_are_not_text_are_read_as_replacement_characters(spark, vocabulary):
+    # The text is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert by_id(bpe.encode(docs, vocabulary, read_back=True), "decoded") == {1: "a\ufffdb"}
+
+
 def test_broken_id_lists_decode_like_the_library(spark, vocabulary, library):
     random = Random(0)
     lists = [[random.choice([*range(94, 256), 50_256, 60_000]) for _ in range(8)] for _ in range(300)]

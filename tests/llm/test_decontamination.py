@@ -62,13 +62,14 @@ def test_an_overlap_is_located_at_the_end_of_a_long_text(spark):
 
 def test_odd_rows(spark):
     item = prose(20, 1)
-    rows = [(1, None), (2, ""), (3, item), (3, item), (4, "la " * 5_000), (None, item)]
+    rows = [(1, None), (2, ""), (3, item), (3, item), (3, "la " * 5_000), (None, item)]
     docs = with_clashing_columns(documents(spark, rows))
     benchmark = with_clashing_columns(summary_table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "")], ITEMS))
     report = contamination_report(docs, benchmark).collect()
-    assert len(report) == len(rows) and [tuple(row) for row in report if row.contaminated] == [(3, True, 2, 20)] * 2
+    flagged = sorted((tuple(row) for row in report if row.contaminated), key=str)
+    assert len(report) == len(rows) and flagged == [(doc_id, True, 2, 20) for doc_id in (3, 3, None)]
     kept = drop_contaminated(docs, benchmark)
-    assert kept.columns == docs.columns and set(by_id(kept, "text")) == {1, 2, 4, None}
+    assert kept.columns == docs.columns and by_id(kept, "text") == {1: None, 2: "", 3: "la " * 5_000}
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert contamination_report(docs.limit(0), benchmark).isEmpty()
 

@@ -96,11 +96,12 @@ def test_short_empty_long_and_borderline_texts(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(200, 1), prose(200, 2)
-    rows = [(1, text), (1, text), (2, text + " end"), (3, other), (3, "a"), (4, other), (5, None), (6, None), (None, text)]
+    rows = [(1, text), (1, text), (2, text + " end"), (3, other), (3, "a"), (4, other), (5, None), (6, None)]
+    rows += [(None, text), (None, "no id"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [(1, text), (3, other), (5, None), (6, None), (None, text)]
+    expected = [(1, text), (3, other), (5, None), (6, None), (None, "no id")]
     assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == expected
 
 
