@@ -18,7 +18,9 @@ def legal_transitions(n_tags: int) -> np.ndarray:
     return (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
 
 
-def likelihood_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def likelihood_gradients(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the tags' negative log-likelihood, by the forward-backward algorithm.
 
     ``scores`` is indexed by position, tag and sequence; ``tags`` by position and sequence.

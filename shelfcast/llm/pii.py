@@ -6,7 +6,8 @@ Fixed patterns find the usual spellings. A character-level BiLSTM-CRF adds what
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from shelfcast.llm.tagger import Span, Tagger, TaggerSettings, train_tagger
 
 PATTERN_KINDS = tuple(PATTERNS)
 EXCERPT_LENGTH = 500
+INSIDE_WORD = re.compile(r"(?<=[A-Za-z0-9])[A-Za-z0-9]")
 SPANS = "spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 
 
@@ -49,23 +51,32 @@ def fit_tagger(
 def personal_spans(texts: Sequence[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     """Each text's (kind, start, end, by_pattern), by start and then in the order of ``PATTERN_KINDS``.
 
-    A span of the tagger is added if it passes the check of its kind and touches no match of a pattern.
+    A span of the tagger is widened so that it cuts no number or ASCII word. It is added if it then
+    passes the check of its kind and touches no match of a pattern.
     """
     found = []
     for text, tagged in zip(texts, tagger.tag(texts)):
         matched = pattern_spans(text)
-        taken = bytearray(len(text) if tagged else 0)
-        for span in matched if tagged else ():
-            taken[span.start : span.end] = b"\1" * (span.end - span.start)
-        added = [
-            (kind, start, end, False)
-            for kind, start, end in tagged
-            if 1 not in taken[start:end] and is_valid(kind, text[start:end])
-        ]
-        found.append(sorted([(*span, True) for span in matched] + added, key=lambda span: span[1]))
+        spans = [(*span, True) for span in matched] + [(*span, False) for span in _additions(text, tagged, matched)]
+        found.append(sorted(spans, key=lambda span: span[1]))
     return found
 
 
+def _additions(text: str, tagged: Sequence[Span], matched: Sequence[Span]) -> Iterator[Span]:
+    taken = {position for span in matched for position in range(span.start, span.end)}
+    reached = 0
+    for kind, start, end in tagged:
+        if start < reached:
+            continue
+        while start > reached and INSIDE_WORD.match(text, start):
+            start -= 1
+        while INSIDE_WORD.match(text, end):
+            end += 1
+        reached = end
+        if taken.isdisjoint(range(start, end)) and is_valid(kind, text[start:end]):
+            yield Span(kind, start, end)
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add or replace ``spans``, the personal data in the whole ``text`` of every row.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -110,6 +111,11 @@ def test_skipping_uncontested_text_equals_decoding_all_of_it(tagger):
     assert inside == np.flatnonzero(tags).tolist()
 
 
+def test_part_of_a_number_is_judged_as_the_whole_number():
+    clumsy = SimpleNamespace(tag=lambda texts: [[Span("card", 0, 12), Span("phone", 12, 16), Span("phone", 21, 30)]])
+    assert pii.personal_spans(["5374040645122205 or 202-555-0143"], clumsy) == [[("phone", 20, 32, False)]]
+
+
 def test_odd_rows_are_masked_or_left_as_they_are(spark, tagger):
     long_text, key = prose(40_000, 9), "3f9c2ab74e1d05c8b6a7f0e4d2c19b85a3e6f7d0"
     texts = {
