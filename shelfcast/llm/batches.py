@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from shelfcast.llm.frames import spare_name
 CHUNK_SIZE = 1 << 20
 ROW_OVERHEAD = 512
 
+Built = TypeVar("Built")
 Compute = Callable[[pa.Array], Sequence]
 
 
@@ -44,6 +46,18 @@ def annotate(rows: DataFrame, column: Column, fields: str, start: Callable[[], C
     return annotated.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def once_per_process(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Like ``build``, but the tasks that one Python worker runs in turn share its result, and so its caches."""
+    holder = spark.sparkContext.broadcast([])
+
+    def shared() -> Built:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return shared
+
+
 def chunks(values: pa.Array) -> list[slice]:
     """Cut texts, byte strings or lists into runs of about ``CHUNK_SIZE`` elements. A value is never cut."""
     length = pc.list_value_length if isinstance(values, (pa.ListArray, pa.LargeListArray)) else pc.binary_length

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import Compute, annotate, offsets
+from shelfcast.llm.batches import Compute, annotate, offsets, once_per_process
 from shelfcast.llm.byte_level import ID_TYPE, SPELLING, TextEncoder, Vocabulary, ids_column, ids_type
 from shelfcast.llm.frames import text_bytes
 
@@ -135,7 +135,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, read_b
         return compute
 
     fields = f"token_ids {ids_type(packed)}, n_tokens long" + (", decoded string" if read_back else "")
-    return annotate(docs, text_bytes(), fields, start)
+    return annotate(docs, text_bytes(), fields, once_per_process(docs.sparkSession, start))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

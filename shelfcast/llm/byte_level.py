@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,7 @@ class TextEncoder:
     """Encodes batches of texts, given a function that encodes one word in the vocabulary's spelling.
 
     Most words of a corpus are repeats. So texts are first cut, by array operations, at places that
-    are certain to end a word, and only pieces that the task has not met reach that function.
+    are certain to end a word, and only pieces that are not in the cache reach that function.
     """
 
     def __init__(self, vocabulary: Vocabulary, encode_word: Callable[[str], list[int]]) -> None:
@@ -88,13 +89,15 @@ class TextEncoder:
         cuts = self._cuts(joined, bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        # Frequent words are met early, so it is the newest entries that make room.
         if self.cache_bytes > MAX_CACHE_BYTES:
-            self.cache, self.cache_bytes = {}, 0
+            while self.cache_bytes > MAX_CACHE_BYTES * 3 // 4:
+                self.cache_bytes -= sum(map(len, self.cache.popitem())) + CACHE_ENTRY_BYTES
         cached, encode_piece = self.cache.get, self._encode_piece
         encoded = [cached(piece) or encode_piece(piece) for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
         _, ends, data = pa.array(encoded, pa.large_binary()).take(pieces.indices).buffers()
         id_bounds = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
-        return np.frombuffer(data, ID_TYPE, id_bounds[-1]), id_bounds
+        return np.frombuffer(data, np.uint32, id_bounds[-1]).astype(ID_TYPE, copy=False), id_bounds
 
     def _cuts(self, joined: bytes, bounds: np.ndarray) -> np.ndarray:
         """Cut before the space that leads a word, after ASCII words, and around texts and special tokens."""
@@ -111,23 +114,31 @@ class TextEncoder:
         return np.flatnonzero(cut)
 
     def _encode_piece(self, piece: bytes) -> bytes:
+        text = piece.decode()
         if piece in self.special:
             ids = [self.special[piece]]
+        elif text.removeprefix(" ").isalpha():
+            ids = self.encode_word(charmap_decode(piece, None, SPELLING)[0])
         else:
-            ids = [token for word in self._words(piece.decode()) for token in self.encode_word(word)]
-        self.cache[piece] = encoded = pack(f"<{len(ids)}I", *ids)
-        self.cache_bytes += len(piece) + len(encoded) + CACHE_ENTRY_BYTES
+            return self._remember(piece, b"".join(map(self._encode_inner_word, self._words(text))))
+        return self._remember(piece, array("I", ids).tobytes())
+
+    def _encode_inner_word(self, word: bytes) -> bytes:
+        if known := self.cache.get(word):
+            return known
+        return self._remember(word, array("I", self.encode_word(charmap_decode(word, None, SPELLING)[0])).tobytes())
+
+    def _remember(self, piece: bytes, encoded: bytes) -> bytes:
+        if piece not in self.cache:
+            self.cache[piece] = encoded
+            self.cache_bytes += len(piece) + len(encoded) + CACHE_ENTRY_BYTES
         return encoded
 
-    def _words(self, text: str) -> list[str]:
-        if text.removeprefix(" ").isalpha():
-            words = [text]
-        elif text.strip().isprintable():
-            words = self.word_pattern.findall(text)
-        else:
-            # Regex engines disagree on the newest characters, which Python holds to be unprintable.
-            return [word for word, _ in self.splitter.pre_tokenize_str(text)]
-        return [word.encode().decode("latin-1").translate(SPELLING) for word in words]
+    def _words(self, text: str) -> list[bytes]:
+        if text.replace("\n", "").isprintable():
+            return [word.encode() for word in self.word_pattern.findall(text)]
+        # Regex engines disagree on the newest characters, which Python holds to be unprintable.
+        return [text[start:end].encode() for _, (start, end) in self.splitter.pre_tokenize_str(text)]
 
 
 def library_encoder(vocabulary: Vocabulary) -> TextEncoder:

@@ -11,7 +11,7 @@ left by a lost executor are never read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from uuid import uuid4
@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import chunks, offsets, run_starts
-from shelfcast.llm.byte_level import ID_TYPE, Vocabulary, ids_column, ids_type, library_encoder
+from shelfcast.llm.batches import chunks, offsets, once_per_process, run_starts
+from shelfcast.llm.byte_level import ID_TYPE, TextEncoder, Vocabulary, ids_column, ids_type, library_encoder
 from shelfcast.llm.frames import text_bytes
 from shelfcast.llm.patched_blocks import BLOCK, pack_blocks, unpack_blocks
 from shelfcast.sources import files
@@ -75,11 +75,12 @@ def write_token_files(
     are ordered by text, and rows without one come last. Other columns are ignored.
     """
     uri = files.qualified_uri(docs.sparkSession, folder)
+    encoder = once_per_process(docs.sparkSession, lambda: library_encoder(vocabulary))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = FileSystem.from_uri(uri)
         part, written = TaskContext.get().partitionId(), 0
-        runs = _encoded_runs(batches, vocabulary, layout.end_id)
+        runs = _encoded_runs(batches, encoder, layout.end_id)
         for first_run in runs:
             name = f"part-{part:06d}-{written:013d}-{uuid4().hex[:12]}.pfor"
             store.create_dir(path)
@@ -97,14 +98,12 @@ def write_token_files(
 
 
 def _encoded_runs(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], TextEncoder], end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ``DOCUMENT`` records and the ids of one run of documents after the other."""
-    encoder = None
     for batch in batches:
-        encoder = encoder or library_encoder(vocabulary)
         for run in (batch[part] for part in chunks(batch["text"])):
-            ids, bounds = encoder.encode(run["text"].to_pylist())
+            ids, bounds = encoder().encode(run["text"].to_pylist())
             documents = np.zeros(len(run), DOCUMENT)
             documents["doc_id"], documents["id_is_null"] = run["doc_id"].fill_null(0), run["doc_id"].is_null()
             documents["n_tokens"] = np.diff(bounds) + 1
