@@ -45,7 +45,8 @@ def with_layouts(lines: DataFrame, feeds: Sequence[Feed], strict: bool = False)
         for name in dict.fromkeys(name for own in readable for name in own)
     ]
     layout = F.when(is_sound, F.struct(F.size("names").alias(WIDTH), *positions))
-    headers = lines.where(F.col("line_no") == 1).groupBy(*FILE_KEY).agg(F.min_by("line_text", "line_id").alias("header"))
+    first_lines = lines.where(F.col("line_no") == 1)
+    headers = first_lines.groupBy(*FILE_KEY).agg(F.min_by("line_text", "line_id").alias("header"))
     return look_up(lines, stage(headers.withColumn("names", names).select(*FILE_KEY, layout.alias(LAYOUT))), FILE_KEY)
 
 
@@ -59,7 +60,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     uneven = lines.where(text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1))
     last_no = F.lead("line_no").over(in_file)
-    may_open = opens_quote(text) & F.lead(closes_quote(bare)).over(in_file) & (last_no - F.col("line_no") < MAX_RECORD_LINES)
+    is_near = last_no - F.col("line_no") < MAX_RECORD_LINES
+    may_open = opens_quote(text) & F.lead(closes_quote(bare)).over(in_file) & is_near
     paired = uneven.withColumns(
         {"last_no": last_no, "may_open": F.coalesce(may_open, F.lit(False)), "place": F.row_number().over(in_file)}
     )

@@ -171,7 +171,8 @@ def answer_request_log(requests: DataFrame, forecasts: DataFrame, metrics: DataF
     totals = offered.union(summary).groupBy(*key).agg(*figures)
 
     by_product = endpoint == "product_forecasts"
-    filters = [F.when(by_product & F.lit(name != "product_id"), "").otherwise(_given(name)) for name in FORECAST_FILTERS]
+    is_ignored = {name: by_product & F.lit(name != "product_id") for name in FORECAST_FILTERS}
+    filters = [F.when(ignored, "").otherwise(_given(name)) for name, ignored in is_ignored.items()]
     result = F.when(F.col("verdict") == "ok", F.when(by_product, "forecasts").otherwise(endpoint))
     selection = (
         F.when(result == "forecasts", _selection(filters))

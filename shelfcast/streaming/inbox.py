@@ -23,7 +23,8 @@ def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the unnumbered lines of CSV files that land in ``<folder>/<feed>/``."""
     feed = F.element_at(F.split("_metadata.file_path", "/"), -2)
     feed_folders = ",".join(source.name for source in SOURCE_FEEDS)
-    return raw_lines(spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES).text(f"{folder}/{{{feed_folders}}}"), feed)
+    reader = spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+    return raw_lines(reader.text(f"{folder}/{{{feed_folders}}}"), feed)
 
 
 def play_back(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -38,7 +38,8 @@ def test_columns_are_found_by_name_and_a_bad_header_stops_only_its_file(spark, t
         ],
     )
     stored = Outputs(spark, str(tmp_path)).tables.latest()
-    assert_rows(stored.read(WEATHER.name).drop("line_id"), [(day(0), "S", None, 9.5, None), (day(0), "T", None, None, 2)])
+    current = [(day(0), "S", None, 9.5, None), (day(0), "T", None, None, 2)]
+    assert_rows(stored.read(WEATHER.name).drop("line_id"), current)
     assert stored.read(QUARANTINE).count() == 5
 
 

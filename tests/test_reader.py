@@ -92,9 +92,10 @@ def test_the_dashboard_is_built_from_either_source(spark, folder, tmp_path):
 def test_broken_records_are_withheld_and_the_rest_keep_their_order(spark, tmp_path, is_loaded):
     # The broken lines are made up for the test.
     header = "tienda_id,fecha,producto_id,categoria,unidades_previstas,intervalo_inferior"
-    forecasts = ["S,2026-01-09,P,dairy,4,3", header, "S,,P,dairy,1,", "S,2026-01-02,P,dairy,2,n/a", "S,2026-01-01,P,fruit,8,"]
+    broken = [header, "S,,P,dairy,1,", "S,2026-01-02,P,dairy,2,n/a"]
+    forecasts = ["S,2026-01-09,P,dairy,4,3", *broken, "S,2026-01-01,P,fruit,8,"]
     write_lines(tmp_path / "csv" / "forecasts.csv", header, *forecasts)
-    write_lines(tmp_path / "csv" / "metrics.csv", "modelo,MAE,RMSE,R2,estado", "linear,1,2,0.9,selected", "other,1,,0.1,")
+    write_lines(tmp_path / "csv" / "metrics.csv", "modelo,MAE,RMSE,R2,estado", "linear,1,2,0.9,selected", "x,1,,0.1,")
     write_lines(tmp_path / "csv" / "replenishment.csv", "header", "S,P,dairy,5,5,6,1,MEDIA", "S,Q,dairy,5,,6,9,ALTA")
     if is_loaded:
         load_result_folder(spark, str(tmp_path / "csv"), str(tmp_path))

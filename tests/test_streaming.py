@@ -127,7 +127,8 @@ def test_a_stored_table_is_played_back_whole_in_batches_of_bounded_size(spark, t
 
 def test_a_backfill_takes_in_the_files_that_its_table_gains(spark, odd_dir, tmp_path, outputs):
     for data_dir in growing_copy(odd_dir, tmp_path / "tables", file_counts=(1, 2, 3, 4)):
-        assert_matches_sql(stream_sales_upsert(spark, data_dir, outputs.folder), statement("stream_sales_upsert"), data_dir)
+        current = stream_sales_upsert(spark, data_dir, outputs.folder)
+        assert_matches_sql(current, statement("stream_sales_upsert"), data_dir)
 
 
 @pytest.mark.parametrize(
