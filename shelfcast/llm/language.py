@@ -118,7 +118,9 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
     return LanguageModel(languages, settings.longest_gram, grams, basis.T @ coefficients.astype(np.float32))
 
 
-def ridge_coefficients(kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+def ridge_coefficients(
+    kernel: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float
+) -> np.ndarray:
     """Kernel ridge regression on Nyström features: a coefficient per landmark and column of ``targets``."""
     values, vectors = np.linalg.eigh(among_landmarks.astype(float))
     independent = values > 1e-5

@@ -116,7 +116,7 @@ class ShardedFolder:
         return self.spark.read.schema(MANIFEST).parquet(f"{self._current()}/manifest")
 
     def read(self) -> DataFrame:
-        """All rows of the current version with their ``size``, ``shard`` and ``slot``, which counts from 0 in a shard."""
+        """All current rows with their ``size``, ``shard`` and ``slot``, which counts from 0 in a shard."""
         return self._read_files(self.manifest()).drop("block")
 
     def _read_files(self, entries: DataFrame) -> DataFrame:

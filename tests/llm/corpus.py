@@ -27,7 +27,7 @@ def prose(count, seed, lang="aa"):
 
 def documents(spark, rows):
     """A documents table from (doc_id, text) or (doc_id, text, lang)."""
-    full = [(doc_id, text, (*rest, None)[0], "web", None if text is None else len(text)) for doc_id, text, *rest in rows]
+    full = [(key, text, (*rest, None)[0], "web", None if text is None else len(text)) for key, text, *rest in rows]
     return summary_table(spark, full, DOCUMENTS)
 
 

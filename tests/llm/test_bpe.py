@@ -63,7 +63,7 @@ def test_random_merge_lists_with_unreachable_tokens(vocabulary, seed):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_survive_the_round_trip(spark, vocabulary, packed):
-    rows = [(1, None), (2, ""), (3, prose(50_000, 1, "bb")), (4, "a <|endoftext|>"), (4, "a <|endoftext|>"), (None, "é")]
+    rows = [(1, None), (2, ""), (3, prose(50_000, 1, "bb")), *[(4, "a <|endoftext|>")] * 2, (None, "é")]
     docs = with_clashing_columns(documents(spark, rows))
     decoded = bpe.decode(bpe.encode(docs.withColumn("token_ids", docs.source), vocabulary, packed), vocabulary)
     assert [(row.doc_id, row.decoded) for row in decoded.collect()] == [(doc_id, text or "") for doc_id, text in rows]

@@ -44,7 +44,8 @@ def test_attention_finds_the_one_bad_passage(spark):
 
     docs = documents(spark, [(n, text(n)) for n in range(200)])
     model = quality.fit_quality_model(docs, summary_table(spark, [(n, 1 - n % 2) for n in range(150)], LABELS))
-    for n, (score, attention) in by_id(quality.score_quality(docs.where("doc_id >= 150"), model), "score", "attention").items():
+    scored = quality.score_quality(docs.where("doc_id >= 150"), model)
+    for n, (score, attention) in by_id(scored, "score", "attention").items():
         assert (score > 0.5) == (n % 2 == 0) and sum(attention) == pytest.approx(1)
         if n % 2:
             size = len(text(n)) // len(attention)

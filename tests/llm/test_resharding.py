@@ -29,7 +29,8 @@ def loads(rows):
 @pytest.mark.parametrize("seed", range(30))
 def test_the_flow_is_as_cheap_as_any_assignment(seed):
     random = np.random.default_rng(seed)
-    supply, room, cost = random.multinomial(6, [1 / 3] * 3), random.multinomial(7, [1 / 4] * 4), random.integers(9, size=(3, 4))
+    supply, room = random.multinomial(6, [1 / 3] * 3), random.multinomial(7, [1 / 4] * 4)
+    cost = random.integers(9, size=(3, 4))
     flow = cheapest_flow(supply, room, cost)
     assert (flow >= 0).all() and (flow.sum(axis=1) == supply).all() and (flow.sum(axis=0) <= room).all()
     assignments = np.array(list(permutations(np.repeat(range(4), room), 6)))
