@@ -121,7 +121,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, read_b
 
     No special token is added, but one that is spelled out in a text gets its id. ``packed`` gives
     the ids as little-endian 32-bit integers instead of an array. ``read_back`` also adds
-    ``decoded``, as ``decode`` would, in the same pass. Input columns of these names are replaced.
+    ``decoded``, as ``decode`` would, in the same pass. Input columns of these names are replaced, and
+    others pass through. Repeated rows are each encoded, and an empty table stays empty.
     """
 
     def start() -> Compute:

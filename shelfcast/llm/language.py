@@ -136,7 +136,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, prefix: str = "")
     The score is the winner's share of all positive outputs; it is low for mixed texts and unknown
     scripts. A null text, a text without a letter, and any text under a model without languages get
     ``und`` and 0. Ties go to the first language in the alphabet. Input columns named like the two
-    results are replaced, which ``prefix`` avoids.
+    results are replaced, which ``prefix`` avoids. Repeated rows each get theirs, and an empty table stays empty.
     """
 
     def start() -> Compute:

@@ -67,7 +67,8 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
 
     A text without words, or a null one, has no shingles and no links. Rows with the same ``doc_id``
     are one node with the links of all of them. A row without an id cannot be linked: its component
-    is null, and it is kept.
+    is null, and it is kept. Texts of any length count whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     weight = (F.octet_length("text") + DOCUMENT_BYTES).alias("weight")

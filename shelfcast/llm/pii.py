@@ -80,7 +80,8 @@ def _additions(text: str, tagged: Sequence[Span], matched: Sequence[Span]) -> It
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add or replace ``spans``, the personal data in the whole ``text`` of every row.
 
-    Positions count code points, and ends are exclusive. A null or empty text has no spans.
+    Positions count code points, and ends are exclusive. A null or empty text has no spans. Repeated
+    rows get the same spans, other columns pass through, and an empty table stays empty.
     """
     return annotate(docs, text_or_empty(), SPANS, lambda: lambda chunk: [personal_spans(chunk.to_pylist(), tagger)])
 

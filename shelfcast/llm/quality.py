@@ -210,7 +210,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add to every row the probability ``score`` that its whole ``text`` is good, and ``attention``.
 
     ``attention`` lists the weights of the text's passages in order, and shows which ones decided. A
-    null text scores like an empty one. Input columns of those two names are replaced.
+    null text scores like an empty one. Input columns of those two names are replaced, and others pass
+    through. Repeated rows each get their score, and an empty table stays empty.
     """
 
     def score(chunk: pa.Array) -> tuple[np.ndarray, pa.Array]:

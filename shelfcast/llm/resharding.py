@@ -58,7 +58,8 @@ class ShardedFolder:
 
     All rows are kept, with nulls and repeats, and all their columns, except that ``size``, ``block``,
     ``shard`` and ``slot`` are replaced. Equal texts share a shard, unless together they exceed a file
-    or half a shard; then they are spread by ``doc_id``.
+    or half a shard; then they are spread by ``doc_id``. A text is never cut, however long, and an
+    empty table gives shards without files.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

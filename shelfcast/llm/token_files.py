@@ -72,7 +72,8 @@ def write_token_files(
     """Encode every whole ``text`` and write the ids to a new folder, by ascending integer ``doc_id``.
 
     Every row becomes a document; a null or empty text has only the end id. Rows of one ``doc_id``
-    are ordered by text, and rows without one come last. Other columns are ignored.
+    are ordered by text, and rows without one come last. Other columns are ignored. An empty table
+    gives a manifest without files.
     """
     uri = files.qualified_uri(docs.sparkSession, folder)
     encoder = once_per_process(docs.sparkSession, lambda: library_encoder(vocabulary))
