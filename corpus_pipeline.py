@@ -1,8 +1,8 @@
 """From raw documents to token ids: language filter, near-duplicate removal, decontamination, masking and encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where the folder holds the ``documents`` and ``benchmark``
-tables. All but the last return the rows that they keep, with the columns that they got. The
-operators in ``shelfcast.llm`` say what becomes of nulls, repeats and empty tables.
+tables. All but the last return the rows that they keep, with the columns that they got, whatever
+their names. Texts of any length are processed whole, and an empty table passes through as empty.
 """
 
 from __future__ import annotations
@@ -16,27 +16,38 @@ from shelfcast.scratch import stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages, and those without a letter."""
+    """Drop the documents that are in none of the corpus's languages, and those without a letter.
+
+    That includes null and empty texts. The languages are learned from the rows that have an id and a
+    ``lang``; without any, only the texts without a letter go. Repeated rows stay or go together.
+    """
     return language.keep_languages(docs, language.fit_language_model(docs.where(~held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents that share 80 percent of their five-word shingles."""
+    """Keep one of each group of documents that share 80 percent of their five-word shingles.
+
+    The smallest id stays, once. Texts without words are copies of nothing, and rows without an id
+    give way to copies that have one.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Each row is judged by its text; a null one stays."""
     return decontamination.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, card and phone numbers and access keys by marks."""
+    """Replace addresses, card and phone numbers and access keys by marks. All rows stay, and so does a null text."""
     return pii.redact(docs, pii.fit_tagger(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids, their number and digest, and the digest of the text that they decode to."""
+    """Each document's packed token ids, their number and digest, and the digest of the text that they decode to.
+
+    Every row gives one, a null text counts as empty, and other columns are left behind.
+    """
     return token_digests(bpe.encode(docs.select("doc_id", "text"), Vocabulary.load(), packed=True, read_back=True))
 
 
