@@ -58,10 +58,12 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     """
     text, in_file = F.col("line_text"), Window.partitionBy(*FILE_KEY).orderBy("line_no")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    uneven = lines.where(text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1))
+    uneven = lines.where(text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1)).select(
+        *FILE_KEY, "line_id", "line_no", opens_quote(text).alias("is_start"), closes_quote(bare).alias("is_end")
+    )
     last_no = F.lead("line_no").over(in_file)
     is_near = last_no - F.col("line_no") < MAX_RECORD_LINES
-    may_open = opens_quote(text) & F.lead(closes_quote(bare)).over(in_file) & is_near
+    may_open = F.col("is_start") & F.lead("is_end").over(in_file) & is_near
     paired = uneven.withColumns(
         {"last_no": last_no, "may_open": F.coalesce(may_open, F.lit(False)), "place": F.row_number().over(in_file)}
     )
