@@ -18,6 +18,7 @@ from shelfcast.operators.combine import look_up
 from shelfcast.scratch import stage
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap
 
     The columns are ``doc_id``, ``item_id``, ``doc_start`` and ``item_start`` (word positions from 0),
     ``n_words`` and ``n_substitutions``. Case and punctuation are ignored. Null and empty texts match
-    nothing, null ids are ids like any other, and repeated rows count once.
+    nothing, null ids are ids like any other, and repeated rows count once. Texts of any length are
+    searched whole, other columns are ignored, and either table being empty gives no overlaps.
     """
     owners = docs.select("doc_id", _text_id().alias("text_id")).distinct()
     overlaps = _overlaps_by_text(docs, benchmark, rule).withColumnRenamed("doc_id", "text_id")
@@ -72,9 +74,9 @@ def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> D
     texts = docs.select(_text_id().alias("doc_id"), "text")
     items = benchmark.select("item_id", _words().alias("item_words")).withColumn("item", F.xxhash64("item_words"))
     passages = items.select("item", "item_words").distinct()
-    item_seeds = join_side(_seeds(passages, "item", F.col("item_words"), rule).withColumnRenamed("at", "item_at"))
+    item_seeds = stage(_seeds(passages, "item", F.col("item_words"), rule).withColumnRenamed("at", "item_at"))
 
-    hits = _seeds(texts, "doc_id", _words(), rule).join(item_seeds, "seed")
+    hits = _sifted(_seeds(texts, "doc_id", _words(), rule), item_seeds).join(join_side(item_seeds), "seed")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     reach = [F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit")]
     alignments = stage(hits.groupBy("doc_id", "item", shift).agg(*reach))
@@ -83,7 +85,8 @@ def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> D
     first = F.greatest(F.col("first_hit") - rule.window, -F.col("shift"), F.lit(0))
     length = F.col("last_hit") + rule.window - F.col("first")
     stretches = look_up(alignments, passages, ["item"], "inner").withColumn("first", first)
-    wanted, needed = F.slice("item_words", F.col("first") + 1, length), F.least(F.size("item_words"), F.lit(rule.matches))
+    wanted = F.slice("item_words", F.col("first") + 1, length)
+    needed = F.least(F.size("item_words"), F.lit(rule.matches))
     stretch = F.struct("item", "shift", "first", wanted.alias("wanted"), needed.alias("needed"))
     per_document = stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
     suspects = look_up(with_ids(texts, alignments).distinct(), per_document, ["doc_id"], "inner")
@@ -111,6 +114,19 @@ def _seeds(rows: DataFrame, key: str, words: Column, rule: Overlap) -> DataFrame
     return positions.select(key, "at", seeds.alias("seed")).where(F.col("seed").isNotNull())
 
 
+def _sifted(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The seeds that pass a Bloom filter of the items' seeds, which include all that match one.
+
+    The filter is a table of at most ``FILTER_WORDS`` 64-bit words, in one of which each seed sets four
+    bits. So a benchmark too large to broadcast still does not make the corpus's seeds shuffle.
+    """
+    word = F.pmod(F.shiftright("seed", 24), F.lit(FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {6 * n}) & 63))" for n in range(4)))
+    bloom = item_seeds.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    probed = seeds.select("*", word).join(F.broadcast(bloom), "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(*seeds.columns)
+
+
 def _verified(compared: DataFrame, rule: Overlap) -> DataFrame:
     """The alignments with enough equal words in a window, measured from the first such window to the last."""
     wanted, equal, needed = F.col("wanted"), F.col("equal"), F.col("needed")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.scratch import stage
 
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_VALUES = 2_000_000
 MAX_STRATA = 1_000
 
 
@@ -30,9 +30,9 @@ def text_bytes() -> Column:
 
 
 def join_side(rows: DataFrame) -> DataFrame:
-    """Store a table of fixed-width rows, and mark it for broadcast only if its count proves it small."""
+    """Store a table of ids and numbers, and mark it for broadcast only if its count proves it small."""
     stored = stage(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() * len(rows.columns) <= MAX_BROADCAST_VALUES else stored
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, own_id: Column | None = None) -> DataFrame:

@@ -37,10 +37,10 @@ def test_the_masks_are_lossless():
         assert any(placement.isdisjoint(replaced) for placement in placements)
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
-def test_altered_passages_are_found_as_by_brute_force(spark, configure, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize("broadcast_values", [0, frames.MAX_BROADCAST_VALUES])
+def test_altered_passages_are_found_as_by_brute_force(spark, configure, monkeypatch, broadcast_values):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", broadcast_values)
     random, items, texts = Random(0), [words(size, size) for size in (5, 8, 11, 14, 20, 45)], []
     for n in range(300):
         rate = random.choice([0, 0.1, 0.3])
@@ -64,7 +64,8 @@ def test_odd_rows(spark):
     item = prose(20, 1)
     rows = [(1, None), (2, ""), (3, item), (3, item), (3, "la " * 5_000), (None, item)]
     docs = with_clashing_columns(documents(spark, rows))
-    benchmark = with_clashing_columns(summary_table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "")], ITEMS))
+    items = [(1, item), (1, item), (None, item), (2, None), (3, "")]
+    benchmark = with_clashing_columns(summary_table(spark, items, ITEMS))
     report = contamination_report(docs, benchmark).collect()
     flagged = sorted((tuple(row) for row in report if row.contaminated), key=str)
     assert len(report) == len(rows) and flagged == [(doc_id, True, 2, 20) for doc_id in (3, 3, None)]

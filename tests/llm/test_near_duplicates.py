@@ -72,7 +72,7 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 
 def test_crowds_that_fill_many_cells_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", 0)
     random, boilerplate = Random(3), prose(100, "shared")
     texts = [edited(words(120, "loose"), random.randint(1, 6), random) for _ in range(160)]
     texts += [edited(words(300, "tight"), 1, random) for _ in range(60)]
