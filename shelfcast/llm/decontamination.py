@@ -90,7 +90,8 @@ def _overlaps_by_text(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> D
     stretch = F.struct("item", "shift", "first", wanted.alias("wanted"), needed.alias("needed"))
     per_document = stretches.groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
     suspects = look_up(with_ids(texts, alignments).distinct(), per_document, ["doc_id"], "inner")
-    compared = suspects.select("doc_id", _words().alias("words"), "stretches").select("*", F.inline("stretches"))
+    split = suspects.select("doc_id", _words().alias("words"), "stretches")
+    compared = split.select("doc_id", F.inline(F.transform("stretches", _with_found_words)))
     overlaps = _verified(compared, rule).join(items.select("item", "item_id"), "item")
     return overlaps.select("doc_id", "item_id", "doc_start", "item_start", "n_words", "n_substitutions").distinct()
 
@@ -127,11 +128,15 @@ def _sifted(seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(*seeds.columns)
 
 
+def _with_found_words(stretch: Column) -> Column:
+    """Cutting before the stretches become rows keeps a long text from being copied into each of them."""
+    return stretch.withField("found", F.slice("words", stretch["first"] + stretch["shift"] + 1, F.size(stretch.wanted)))
+
+
 def _verified(compared: DataFrame, rule: Overlap) -> DataFrame:
     """The alignments with enough equal words in a window, measured from the first such window to the last."""
-    wanted, equal, needed = F.col("wanted"), F.col("equal"), F.col("needed")
-    found = F.slice("words", F.col("first") + F.col("shift") + 1, F.size(wanted))
-    places = F.transform(F.zip_with(wanted, found, lambda a, b: a == b), lambda same, place: F.when(same, place))
+    equal, needed = F.col("equal"), F.col("needed")
+    places = F.transform(F.zip_with("wanted", "found", lambda a, b: a == b), lambda same, place: F.when(same, place))
     opens_window = F.transform(equal, lambda place, n: F.when(F.get(equal, n + needed - 1) - place < rule.window, n))
     first_match, last_match = F.array_min("windows"), F.array_max("windows") + needed - 1
     n_words = F.get(equal, last_match) - F.get(equal, first_match) + 1

@@ -60,6 +60,12 @@ def test_an_overlap_is_located_at_the_end_of_a_long_text(spark):
     assert find_overlaps(docs, summary_table(spark, items, ITEMS)).collect() == [(1, 7, 50_000, 2, 28, 1)]
 
 
+def test_a_long_text_that_repeats_an_item_has_an_overlap_for_each_copy(spark):
+    item = prose(30, 1)
+    found = find_overlaps(documents(spark, [(1, f"{item} " * 5_000)]), summary_table(spark, [(7, item)], ITEMS))
+    assert sorted(row.doc_start for row in found.collect()) == list(range(0, 150_000, 30))
+
+
 def test_odd_rows(spark):
     item = prose(20, 1)
     rows = [(1, None), (2, ""), (3, item), (3, item), (3, "la " * 5_000), (None, item)]
