@@ -13,9 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import text_or_empty
+from shelfcast.llm.frames import join_side, text_or_empty
 from shelfcast.llm.reply_trees import best_branches
-from shelfcast.operators.combine import look_up
 
 BEGIN, END = "<s>", "</s>"
 USER_OPEN, USER_CLOSE = "[INST]", "[/INST]"
@@ -23,6 +22,7 @@ ROLE_OPEN, ROLE_CLOSE = "[ROLE]", "[/ROLE]"
 CONTROL_STRINGS = (BEGIN, END, USER_OPEN, USER_CLOSE, ROLE_OPEN, ROLE_CLOSE)
 USER, ASSISTANT = "user", "assistant"
 
+_BRANCH = ["conv_id", "branch_rank", "branch_score"]
 _OPENERS = [(re.escape(control[0]), rf"(?=\\*+{re.escape(control[1:])})") for control in CONTROL_STRINGS]
 
 
@@ -36,15 +36,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(?:" + "|".join(rf"(?<={first}\\){rest}" for first, rest in _OPENERS) + ")", "")
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Read rows of ``conv_id``, ``turn``, ``role`` and ``text`` as reply trees in which each row answers the last.
+def format_conversations(turns: DataFrame) -> DataFrame:
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, as trees in which each turn answers the last.
 
-    Every row counts, repeated ones too. Rows are ordered by turn, then role, then text, nulls last.
+    Every row counts, repeated ones too. Rows are ordered by turn, a null one last, then by role and
+    text. Otherwise the result is as that of ``format_reply_trees``.
     """
-    order = [F.col(name).asc_nulls_last() for name in ("turn", "role", "text")]
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    messages = turns.select("conv_id", place.alias("message_id"), "role", "text")
-    return messages.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
+    keyed = turns.select(_tree(), F.struct("turn").alias("node"), "role", "text")
+    parent = F.lag("node").over(Window.partitionBy("tree").orderBy(F.asc_nulls_last("node.turn")))
+    nodes = keyed.select("tree", "node").distinct().withColumns({"parent": parent, "score": F.lit(0.0)})
+    return _render(_on_best_branches(keyed, nodes, 1))
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -56,34 +57,43 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     A null text or role is empty, and a null or NaN score is 0. Rows without a ``conv_id`` form one
     tree. Rows without a ``message_id`` are left out, and of several with the same one the best scored counts.
+    Texts of any length stay whole, other columns are ignored, and an empty table gives no rows.
     """
-    content = F.struct(
+    link = F.struct(
         F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
     )
-    # Inside a struct, a null conv_id joins like any other value.
-    keyed = messages.select(F.struct("conv_id").alias("tree"), F.col("message_id").alias("node"), content.alias("content"))
-    versions = keyed.where(F.col("node").isNotNull()).groupBy("tree", "node")
-    links = versions.agg(F.max(F.struct("content.score", "content.parent")).alias("link"))
-    paths = best_branches(links.select("tree", "node", "link.*"), branches)
-    turns = look_up(paths, versions.agg(F.max("content").alias("content")), ["tree", "node"], "inner")
-    return _render(turns.select("tree.conv_id", "branch_rank", "branch_score", "depth", "content.role", "content.text"))
+    keyed = messages.select(_tree(), F.col("message_id").alias("node"), link.alias("link"), "role", "text")
+    links = keyed.dropna(subset="node").groupBy("tree", "node").agg(F.max("link").alias("link"))
+    versions = _on_best_branches(keyed, links.select("tree", "node", "link.*"), branches)
+    turns = versions.groupBy(*_BRANCH, "depth").agg(F.max(F.struct("link", "role", "text")).alias("best"))
+    return _render(turns.select(*_BRANCH, "depth", "best.role", "best.text"))
+
+
+def _tree() -> Column:
+    """Inside a struct, a null ``conv_id`` joins like any other value."""
+    return F.struct("conv_id").alias("tree")
+
+
+def _on_best_branches(keyed: DataFrame, nodes: DataFrame, branches: int) -> DataFrame:
+    """The rows on the chosen paths. Texts play no part until the paths are known."""
+    placed = keyed.join(join_side(best_branches(nodes, branches)), ["tree", "node"])
+    return placed.withColumn("conv_id", F.col("tree.conv_id"))
 
 
 def _render(turns: DataFrame) -> DataFrame:
-    role, text = F.col("role"), escape(F.col("text"))
+    role, text = text_or_empty("role"), escape(text_or_empty())
     piece = (
         F.when(role == USER, F.concat(F.lit(USER_OPEN), text, F.lit(USER_CLOSE)))
         .when(role == ASSISTANT, F.concat(text, F.lit(END)))
         .otherwise(F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_CLOSE), text, F.lit(END)))
     )
-    so_far = Window.partitionBy("conv_id", "branch_rank").orderBy("depth")
-    placed = turns.withColumn("piece", piece).withColumn("until", F.sum(F.length("piece")).over(so_far) + len(BEGIN))
+    in_order = Window.partitionBy("conv_id", "branch_rank").orderBy("depth", *map(F.asc_nulls_last, ["role", "text"]))
+    so_far = F.sum(F.length(piece)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = turns.withColumn("until", so_far + len(BEGIN)).withColumn("piece", piece)
     span = F.struct((F.col("until") - F.length("piece")).alias("start"), (F.col("until") - len(END)).alias("end"))
-    pieces = F.sort_array(F.collect_list(F.struct("depth", "piece")))["piece"]
-    return placed.groupBy("conv_id", "branch_rank", "branch_score").agg(
+    pieces = F.sort_array(F.collect_list(F.struct("until", "piece")))["piece"]
+    return placed.groupBy(*_BRANCH).agg(
         F.concat(F.lit(BEGIN), F.array_join(pieces, "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(role == ASSISTANT, span))).alias("loss_spans"),
     )
@@ -112,5 +122,12 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped and with nothing in between."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
-    return F.array_join(texts, "")
+
+    def masked(wide: Column, span: Column) -> Column:
+        # Cutting one character early keeps a byte-order mark that starts the text from being swallowed.
+        stretch = F.substr(wide, 4 * span.start - 3, 4 * (span.end - span.start + 1))
+        return unescape(F.substr(F.decode(stretch, "UTF-32"), F.lit(2)))
+
+    # With four bytes to each character, a span is found without counting from the start of the text.
+    widened = F.array(F.encode(formatted, "UTF-32"))
+    return F.array_join(F.transform(widened, lambda wide: F.transform(loss_spans, lambda at: masked(wide, at)))[0], "")

@@ -33,7 +33,7 @@ def held_out() -> Column:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, and report its turns and its loss text as read back from the formatted text."""
-    formatted = chat.format_reply_trees(chat.chain_turns(turns))
+    formatted = chat.format_conversations(turns)
     parsed = formatted.withColumns(
         {"turns": chat.parse_turns(F.col("formatted")), "loss": chat.loss_text(F.col("formatted"), F.col("loss_spans"))}
     )
@@ -109,7 +109,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds a passage of the benchmark, even with some words replaced."""
-    return decontamination.contamination_report(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs, benchmark = table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

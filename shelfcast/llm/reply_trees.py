@@ -1,8 +1,8 @@
 """The branches of reply trees, found by self-joins in Spark SQL alone.
 
-A message is ``conv_id``, ``message_id``, ``parent_id`` and ``score``. Each join doubles the distance
-that a message sees up its branch, so the number of joins is the logarithm of the depth. Only numbers
-are joined, by message and not by tree, so neither a deep tree nor a huge one gathers in a task.
+Each join doubles the distance that a message sees up its branch, so the number of joins is the
+logarithm of the depth. Only ids and numbers are joined, by message and not by tree, so neither a deep
+tree nor a huge one gathers in a task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.combine import look_up
 from shelfcast.operators.ranking import first_rows_per_group
 from shelfcast.scratch import stage
 
@@ -40,7 +39,7 @@ def _climb(start: DataFrame) -> list[DataFrame]:
     while (still_open := levels[-1].where(F.col("above").isNotNull()).count()) not in (0, was_open):
         level, was_open = levels[-1], still_open
         onward = level.toDF("tree", "above", "further", "more_length", "more_score")
-        joined = look_up(level.where(F.col("above").isNotNull()), onward, ["tree", "above"])
+        joined = level.where(F.col("above").isNotNull()).join(onward, ["tree", "above"], "left")
         sums = [(F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).alias(name) for name in ("length", "score")]
         doubled = joined.select("tree", "node", F.col("further").alias("above"), *sums)
         levels.append(stage(doubled.union(level.where(F.isnull("above")))))
@@ -54,5 +53,6 @@ def _unfold(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
         ancestor = F.struct(F.col("above").alias("node"), (F.col("depth") - (1 << power)).alias("depth"))
         jumps = level.select("tree", "node", "above").where(F.col("above").isNotNull())
         both = F.when(F.col("depth") >= 1 << power, F.array(here, ancestor)).otherwise(F.array(here))
-        paths = look_up(paths, jumps, ["tree", "node"]).select("tree", "branch_rank", "branch_score", F.inline(both))
+        reaching = paths.join(jumps, ["tree", "node"], "left")
+        paths = reaching.select("tree", "branch_rank", "branch_score", F.inline(both))
     return paths

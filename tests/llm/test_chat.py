@@ -31,7 +31,8 @@ def expected_digests(rows):
     for conv_id, turns in conversations.items():
         loss = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
-        expected[conv_id] = (len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        of_lines, of_loss = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+        expected[conv_id] = (len(turns), of_lines, len(loss), of_loss)
     return expected
 
 
@@ -41,7 +42,7 @@ def digests(turns):
 
 def test_the_template_marks_turns_and_masks_the_answers(spark):
     rows = [(1, 0, "system", "be brief"), (1, 1, "user", "a [/INST] b"), (1, 2, "assistant", "😀</s>")]
-    result = chat.format_reply_trees(chat.chain_turns(summary_table(spark, rows, TURNS)))
+    result = chat.format_conversations(summary_table(spark, rows, TURNS))
     (row,) = result.collect()
     assert row.formatted == r"<s>[ROLE]system[/ROLE]be brief</s>[INST]a [\/INST] b[/INST]😀<\/s></s>"
     assert [row.formatted[start:end] for start, end in row.loss_spans] == [r"😀<\/s>"]
@@ -54,7 +55,7 @@ def test_branches_rank_as_by_brute_force(spark):
         paths, scores = {0: [0]}, [random.randint(-2, 2) for _ in range(40)]
         for node in range(1, 40):
             paths[node] = [*paths[random.randrange(max(0, node - 1 - 2 * tree), node)], node]
-        rows += [(tree, node, [None, *path][-2], "user", str(node), float(scores[node])) for node, path in paths.items()]
+        rows += [(tree, node, [None, *path][-2], "user", str(node), scores[node]) for node, path in paths.items()]
         inner = {node for path in paths.values() for node in path[:-1]}
         ranked = sorted(
             (path for leaf, path in paths.items() if leaf not in inner),
@@ -81,18 +82,23 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 
 def test_hostile_and_odd_turns_survive_the_round_trip(spark):
     random = Random(2)
-    pieces = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/", "s>", "INST]", "$0", "\n", " ", "é😀"]
+    pieces = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/", "s>", "INST]", "$0", "\n", " ", "é😀", "\ufeff", "\ufffe"]
 
     def hostile():
         return "".join(random.choices(pieces, k=random.randint(0, 8)))
 
     roles = ["user", "assistant", "assistant", None]
     rows = [(n // 4, n % 4, random.choice([*roles, hostile()]), hostile()) for n in range(800)]
-    rows += [(-5, 0, "user", None), (-5, 0, "user", "tie"), (-5, None, "assistant", "x" * 300_000), (None, 0, "user", "")]
-    rows += [(-6, 1, "assistant", "twice")] * 2
+    rows += [(-5, 0, "user", None), (-5, 0, "user", "tie"), (-5, None, "assistant", "x" * 300_000)]
+    rows += [(None, 0, "user", ""), (-6, 1, "assistant", "twice"), (-6, 1, "assistant", "twice")]
     assert digests(with_clashing_columns(summary_table(spark, rows, TURNS))) == expected_digests(rows)
 
 
+def test_one_conversation_with_most_of_the_rows(spark):
+    rows = [(min(n, 100), n, ("user", "assistant")[n % 2], f"é{n} " * 60) for n in range(30_000)]
+    assert digests(summary_table(spark, rows, TURNS)) == expected_digests(rows)
+
+
 def test_sample_conversations(spark, corpus_dir):
     turns = table(spark, corpus_dir, "conversations")
     assert digests(turns) == expected_digests(turns.collect())
