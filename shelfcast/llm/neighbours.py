@@ -8,17 +8,17 @@ the leaves that it reaches are scored exactly, and the shards' best are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 from io import BytesIO
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.combine import look_up
+from shelfcast.llm.frames import join_side
 
 CALIBRATION_QUERIES = 64
 MATCHES = "query_id long, vec_id long, score double"
@@ -70,13 +70,19 @@ class Forest:
         return cls(ids, vectors, directions, thresholds, np.concatenate(leaves))
 
     def to_bytes(self) -> bytes:
+        """The forest in the narrowest number types that lose nothing."""
+        with np.errstate(over="ignore"):
+            single = self.vectors.astype(np.float32)
+        vectors = single if np.array_equal(single, self.vectors) else self.vectors
+        narrow = replace(self, vectors=vectors, leaves=self.leaves.astype(np.min_scalar_type(len(self.ids))))
         buffer = BytesIO()
-        np.savez(buffer, **vars(self))
+        np.savez(buffer, **vars(narrow))
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Forest:
-        return cls(**np.load(BytesIO(data)))
+        narrow = cls(**np.load(BytesIO(data)))
+        return replace(narrow, vectors=narrow.vectors.astype(float))
 
     def walk(self, query: np.ndarray) -> Iterator[int]:
         """The leaves of all trees, by the total distance from the query to the splits that hide them."""
@@ -127,12 +133,13 @@ class Forest:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id``, ``embedding`` in doubles and its length ``dims``, once per id.
+    """``vec_id``, ``embedding`` and its length ``dims``, once per id.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
-    non-finite component. Of several vectors with one id, the greatest counts.
+    non-finite component. Of several vectors with one id, the greatest counts. Other columns are
+    ignored, and an empty table gives an empty index or no matches.
     """
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    vectors = rows.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     valid = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
     return valid.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("dims", F.size("embedding"))
@@ -145,14 +152,13 @@ def build_index(rows: DataFrame, settings: ForestSettings = ForestSettings()) ->
         forest = Forest.grow(*_as_arrays(shard), settings)
         return shard.select(["dims", "shard"]).slice(0, 1).append_column("forest", [[forest.to_bytes()]])
 
-    vectors = usable_vectors(rows)
-    shards = vectors.groupBy("dims").agg(F.ceil(F.sum("dims") / settings.shard_values).alias("shards"))
-    dealt = look_up(vectors, shards, ["dims"], "inner").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
+    shards = _parts(rows, F.sum(F.size("embedding")) / settings.shard_values)
+    dealt = usable_vectors(rows).join(shards, "dims").withColumn("shard", F.pmod(F.xxhash64("vec_id"), "parts"))
     return dealt.groupBy("dims", "shard").applyInArrow(grow, "dims int, shard long, forest binary")
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, block_queries: int = 1_024
+    index: DataFrame, queries: DataFrame, k: int, recall: float = 0.96, block_queries: int = 8_192
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best matches found for each query.
 
@@ -167,20 +173,24 @@ def nearest_neighbours(
         trial = slice(None, None, -(-len(block) // CALIBRATION_QUERIES))
         n_leaves = forest.leaves_for_recall(query_ids[trial], vectors[trial], k, recall)
         rows, scores = zip(*(forest.search(*query, k, n_leaves) for query in zip(query_ids, vectors)))
-        owners = np.repeat(query_ids, list(map(len, rows)))
-        return pa.table({"query_id": owners, "vec_id": forest.ids[np.concatenate(rows)], "score": np.concatenate(scores)})
-
-    wanted = usable_vectors(queries)
-    blocks = wanted.groupBy("dims").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
-    dealt = look_up(wanted, blocks, ["dims"], "inner").withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
-    shard_per_block = index.join(dealt.select("dims", "block").distinct(), "dims")
-    block_per_shard = dealt.join(index.select("dims", "shard"), "dims")
+        owners, found = np.repeat(query_ids, list(map(len, rows))), forest.ids[np.concatenate(rows)]
+        return pa.table({"query_id": owners, "vec_id": found, "score": np.concatenate(scores)})
+
+    blocks = _parts(queries, F.count("*") / block_queries)
+    dealt = usable_vectors(queries).join(blocks, "dims").withColumn("block", F.pmod(F.hash("vec_id"), "parts"))
+    shard_per_block = index.join(join_side(dealt.select("dims", "block").distinct()), "dims")
+    block_per_shard = dealt.join(join_side(index.select("dims", "shard")), "dims")
     cells = _by_cell(shard_per_block, "forest").cogroup(_by_cell(block_per_shard, "vec_id", "embedding"))
     matches = cells.applyInArrow(search, MATCHES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _parts(rows: DataFrame, needed: Column) -> DataFrame:
+    """Per length of vector, into how many ``parts`` the rows are dealt."""
+    return join_side(rows.groupBy(F.size("embedding").alias("dims")).agg(F.ceil(needed).alias("parts")))
+
+
 def _by_cell(rows: DataFrame, *columns: str) -> GroupedData:
     return rows.select(F.concat_ws("/", "dims", "shard", "block").alias("cell"), *columns).groupBy("cell")
 
@@ -188,4 +198,4 @@ def _by_cell(rows: DataFrame, *columns: str) -> GroupedData:
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ordered = rows.sort_by("vec_id")
     values = ordered["embedding"].combine_chunks().flatten().to_numpy()
-    return ordered["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+    return ordered["vec_id"].to_numpy(), values.astype(float).reshape(len(rows), -1)
