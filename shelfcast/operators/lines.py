@@ -74,7 +74,7 @@ def check_lines(lines: DataFrame, feeds: Sequence[SourceFeed], exact_quotes: boo
     cells = {name: _cell(lines, feeds, name) for name in kinds}
     if exact_quotes:
         typed = [name for name, kind in kinds.items() if not isinstance(kind, StringType)]
-        cells |= {name: F.nullif(F.trim(cells[name]), F.lit("")) for name in typed}
+        cells |= {name: F.trim(cells[name]) for name in typed}
     numbers = [name for name, kind in kinds.items() if isinstance(kind, NumericType)]
     reason = (
         F.when(~holds_data, None)
@@ -82,17 +82,22 @@ def check_lines(lines: DataFrame, feeds: Sequence[SourceFeed], exact_quotes: boo
         .when(~F.array_size("cells").eqNullSafe(width), "bad_shape")
         .when(F.isnull("sale_date"), BAD_DATE)
         .when(any_of((F.col("feed") == feed.name) & any_null(feed.members) for feed in feeds), "missing_key")
-        .when(any_of(F.isnotnull(cells[name]) & F.isnull(name) for name in numbers), "bad_number")
+        .when(F.col("has_bad_number"), "bad_number")
     )
     is_rejected = F.isnotnull("reason")
     rows = lines.where(F.col("feed").isin([feed.name for feed in feeds]))
-    return (
+    rows = (
         _with_once(rows, "cells", F.when(holds_data, split_line(F.col("line_text"), exact_quotes)))
-        .withColumns({name: read_as(cells[name], kind) for name, kind in kinds.items()})
+        .withColumns({f"{name}_cell": cell for name, cell in cells.items()})
+        .withColumns({name: read_as(F.col(f"{name}_cell"), kind) for name, kind in kinds.items()})
+    )
+    # The second generator also divides the generated code, which as one method is too large for the JVM to compile.
+    return (
+        _with_once(rows, "has_bad_number", any_of((F.col(f"{name}_cell") != "") & F.isnull(name) for name in numbers))
         .withColumn("reason", reason)
         .withColumn("outcome", F.when(is_rejected, REJECTED).when(holds_data, ACCEPTED).otherwise(SKIPPED))
         .withColumn("line_text", F.when(is_rejected, F.col("line_text")))
-        .drop("cells", LAYOUT)
+        .drop("cells", "has_bad_number", LAYOUT, *[f"{name}_cell" for name in cells])
     )
 
 

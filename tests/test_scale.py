@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast import scratch
 from shelfcast.models.encoding import InputEncoder
 from shelfcast.operators.context import with_readings
+from shelfcast.operators.headers import with_layouts
+from shelfcast.operators.lines import check_lines
 from shelfcast.operators.ranking import first_rows_per_group, number_rows
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
-from shelfcast.schemas import EVENTS
+from shelfcast.schemas import EVENTS, SOURCE_FEEDS
 from shelfcast.sources.warehouse import Warehouse
 from tests.builders import day
 from tests.compare import assert_rows
@@ -138,6 +140,14 @@ def test_label_indexes_take_one_shuffle_of_the_sales(spark, odd_dir, configure):
     assert steps.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("by_header", [False, True])
+def test_checking_lines_generates_no_method_too_large_to_compile(spark, sample_dir, configure, capsys, by_header):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lines = Warehouse(spark, sample_dir).table("landing_lines")
+    check_lines(with_layouts(lines, SOURCE_FEEDS) if by_header else lines, SOURCE_FEEDS, by_header).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get(scratch.CHECKPOINT_SETTING)
     staged_files = scratch.stage(spark.range(3)).inputFiles()
