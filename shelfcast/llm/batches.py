@@ -17,6 +17,7 @@ from shelfcast.llm.frames import spare_name
 
 CHUNK_SIZE = 1 << 20
 ROW_OVERHEAD = 512
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_SIZE
 
 Built = TypeVar("Built")
 Compute = Callable[[pa.Array], Sequence]
@@ -28,6 +29,7 @@ def annotate(rows: DataFrame, column: Column, fields: str, start: Callable[[], C
     Each task calls ``start`` once. The function that it gets turns a chunk of values into one
     sequence per field. No other column leaves the JVM.
     """
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -46,6 +48,15 @@ def annotate(rows: DataFrame, column: Column, fields: str, start: Callable[[], C
     return annotated.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few chunks at a time, unless it has a limit of its own.
+
+    By default a batch of documents takes tens of megabytes, several times over on both sides.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def once_per_process(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """Like ``build``, but the tasks that one Python worker runs in turn share its result, and so its caches."""
     holder = spark.sparkContext.broadcast([])

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import chunks, offsets, once_per_process, run_starts
+from shelfcast.llm.batches import bound_batches, chunks, offsets, once_per_process, run_starts
 from shelfcast.llm.byte_level import ID_TYPE, TextEncoder, Vocabulary, ids_column, ids_type, library_encoder
 from shelfcast.llm.frames import text_bytes
 from shelfcast.llm.patched_blocks import BLOCK, pack_blocks, unpack_blocks
@@ -76,6 +76,7 @@ def write_token_files(
     gives a manifest without files.
     """
     uri = files.qualified_uri(docs.sparkSession, folder)
+    bound_batches(docs.sparkSession)
     encoder = once_per_process(docs.sparkSession, lambda: library_encoder(vocabulary))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
