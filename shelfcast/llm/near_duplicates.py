@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from shelfcast.llm import hyperminhash
 from shelfcast.llm.batches import annotate, offsets
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.frames import spare_name, text_bytes, with_ids, without_ids
+from shelfcast.llm.frames import join_side, spare_name, text_bytes, with_ids, without_ids
 from shelfcast.operators.combine import look_up
 from shelfcast.scratch import stage
 
@@ -97,16 +97,27 @@ def duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> DataFr
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each of the ``duplicate_groups``: that with the smallest ``doc_id``.
 
-    Of several rows with one id, the one with the greatest text stays. Rows without an id take part
-    under a very high one that is made from their text, so they give way to copies that have an id.
+    Only texts decide what is a copy. A row whose id is missing, or is also that of a different text,
+    takes part under a very high id made from its content, so it gives way to copies with an id of their own.
     """
-    own_id = F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62))
-    ids = duplicate_groups(docs.select(own_id.alias("doc_id"), "text"), rule).groupBy("doc_id", "kept").count()
+    doc_id, shared = F.col("doc_id").cast("long"), spare_name(docs)
+    marked = docs.join(join_side(_ids_of_several_texts(docs).toDF(shared)), doc_id == F.col(shared), "left")
+    stand_in = F.shiftrightunsigned(F.xxhash64(doc_id, "text"), 2) + (1 << 62)
+    own_id = F.coalesce(F.when(F.isnull(shared), doc_id), stand_in)
+    ids = duplicate_groups(marked.select(own_id.alias("doc_id"), "text"), rule).groupBy("doc_id", "kept").count()
     affected = stage(ids.where(~F.col("kept") | (F.col("count") > 1)))
-    place = spare_name(docs)
-    by_content = Window.partitionBy(own_id).orderBy(F.desc("text"), F.to_json(F.struct("*")))
-    repeated = with_ids(docs, affected.where("kept"), own_id).withColumn(place, F.row_number().over(by_content))
-    return without_ids(docs, affected, own_id).union(repeated.where(F.col(place) == 1).drop(place))
+    place = spare_name(marked)
+    by_content = Window.partitionBy(own_id).orderBy(F.to_json(F.struct("*")))
+    repeated = with_ids(marked, affected.where("kept"), own_id).withColumn(place, F.row_number().over(by_content))
+    return without_ids(marked, affected, own_id).union(repeated.where(F.col(place) == 1).drop(place)).drop(shared)
+
+
+def _ids_of_several_texts(docs: DataFrame) -> DataFrame:
+    """The ids under which different texts are filed. Texts are looked at only where an id is repeated."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    repeated = with_ids(texts, texts.groupBy("doc_id").count().where(F.col("count") > 1))
+    differ = F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))
+    return repeated.groupBy("doc_id").agg(differ.alias("differ")).where("differ").select("doc_id")
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:

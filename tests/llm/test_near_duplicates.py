@@ -101,10 +101,20 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [(1, text), (3, other), (5, None), (6, None), (None, "no id")]
+    expected = [(1, text), (3, "a"), (4, other), (5, None), (6, None), (None, "no id")]
     assert sorted(map(tuple, kept.select("doc_id", "text").collect()), key=str) == expected
 
 
+@pytest.mark.parametrize("broadcast_values", [0, frames.MAX_BROADCAST_VALUES])
+def test_a_shared_id_does_not_make_copies_of_unrelated_texts(spark, monkeypatch, broadcast_values):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_VALUES", broadcast_values)
+    first, second, third = (prose(200, seed) for seed in range(3))
+    crowd = [(7, prose(30, seed)) for seed in range(10, 60)]
+    rows = [(1, first), (2, first), (2, second), (2, third), (2, third), (3, second + " end"), *crowd]
+    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(kept) == sorted([(1, first), (2, third), (3, second + " end"), *crowd])
+
+
 def test_the_sample(spark, sample_dir):
     rows = table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     found = by_id(near_duplicate_groups(spark, sample_dir), "n_shingles", "component_id", "kept")
