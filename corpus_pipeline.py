@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80 percent of their five-word shingles.
 
-    The smallest id stays, once. Texts without words are copies of nothing, and rows without an id
-    give way to copies that have one.
+    The smallest id stays, once. Texts without words are copies of nothing. Rows whose id is missing,
+    or is also that of a different text, give way to copies with an id of their own.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
