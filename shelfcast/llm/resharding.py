@@ -58,8 +58,8 @@ class ShardedFolder:
 
     All rows are kept, with nulls and repeats, and all their columns, except that ``size``, ``block``,
     ``shard`` and ``slot`` are replaced. Equal texts share a shard, unless together they exceed a file
-    or half a shard; then they are spread by ``doc_id``. A text is never cut, however long, and an
-    empty table gives shards without files.
+    or half a shard; then they are spread by ``doc_id``, and row by row where one id is still too much.
+    A text is never cut, however long, and an empty table gives shards without files.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -70,18 +70,16 @@ class ShardedFolder:
         """Store ``docs`` as a new version, dealt to ``shards`` shards by the hash of their texts."""
         if shards < 1:
             raise ValueError("there must be a shard at least")
-        text_hash = F.xxhash64(text_bytes())
-        groups = stage(docs.groupBy(text_hash.alias("group")).agg(F.sum(row_size()).alias("bytes")))
+        grouped = docs.withColumns({"size": row_size(), "block": F.xxhash64(text_bytes())})
+        groups = stage(_group_bytes(grouped))
         shard_bytes = (groups.agg(F.sum("bytes")).first()[0] or 0) // shards
-        # There are no more of these than files, or than twice the shards.
-        heavy = groups.where(F.col("bytes") > min(layout.file_bytes, shard_bytes / 2)).collect()
-        spread = F.when(text_hash.isin([row.group for row in heavy]), F.xxhash64("doc_id", text_hash))
+        spread = _split_heavy_groups(grouped, groups, min(layout.file_bytes, shard_bytes / 2))
 
         files_per_shard = max(layout.min_files_per_shard, -(-shard_bytes // layout.file_bytes))
         blocks_per_file = -(-layout.min_blocks_per_shard // files_per_shard)
-        block = F.pmod(spread.otherwise(text_hash), F.lit(shards * files_per_shard * blocks_per_file))
+        block = F.pmod("block", F.lit(shards * files_per_shard * blocks_per_file))
         file = F.floor(F.col("block") / blocks_per_file).cast("int")
-        dealt = docs.withColumns({"size": row_size(), "block": block}).repartitionById(shards * files_per_shard, file)
+        dealt = spread.withColumn("block", block).repartitionById(shards * files_per_shard, file)
         self._commit(dealt.withColumn("shard", F.floor(file / files_per_shard).cast("int")))
 
     def reshard(self, capacities: int | Sequence[int], cost: Sequence[Sequence[int]] | None = None) -> Resharding:
@@ -157,6 +155,28 @@ class ShardedFolder:
         files.create_text(self.spark, version, SCHEMA_FILE, rows.drop("shard").schema.json())
 
 
+def _group_bytes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("block").agg(F.sum("size").alias("bytes"))
+
+
+def _split_heavy_groups(rows: DataFrame, groups: DataFrame, max_bytes: float) -> DataFrame:
+    """Hash the ``block`` of groups above ``max_bytes`` again: with the id, and then with a number per row."""
+
+    def is_heavy(sizes: DataFrame) -> Column | None:
+        # There are no more of these than files, or than twice the shards.
+        heavy = [row.block for row in sizes.where(F.col("bytes") > max_bytes).collect()]
+        return F.col("block").isin(heavy) if heavy else None
+
+    if (heavy_text := is_heavy(groups)) is None:
+        return rows
+    by_id = rows.withColumn("block", F.when(heavy_text, F.xxhash64("doc_id", "block")).otherwise(F.col("block")))
+    if (heavy_id := is_heavy(_group_bytes(by_id))) is None:
+        return by_id
+    # The numbers are stored before they steer a shuffle, so that a repeated task cannot draw other ones.
+    numbered = stage(by_id.where(heavy_id).withColumn("block", F.xxhash64(F.monotonically_increasing_id(), "block")))
+    return by_id.where(~heavy_id).union(numbered)
+
+
 def _file_name(stored: DataFrame) -> Column:
     """The path of a row's file within the sharded folder: version, data folder, shard and name."""
     return F.substring_index(stored.metadataColumn("_metadata").file_path, "/", -4)

@@ -77,6 +77,16 @@ def test_odd_rows_and_a_hot_text(spark, tmp_path):
     assert resharded_documents(shards, 4).isEmpty()
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_row_that_makes_up_half_the_table_is_spread(spark, tmp_path, doc_id):
+    rows = [(n, prose(8, n)) for n in range(100, 700)] + [(doc_id, "hot " * 10)] * 600
+    shards = ShardedFolder(spark, str(tmp_path))
+    shards.write(with_clashing_columns(documents(spark, rows)), 4, FEW_FILES)
+    placed = resharded_documents(shards, 6).collect()
+    assert Counter(row.doc_id for row in placed) == Counter(key for key, _ in rows)
+    assert max(loads(placed).values()) < 1.02 * min(loads(placed).values())
+
+
 def test_the_sample(spark, corpus_dir, tmp_path):
     shards = ShardedFolder(spark, str(tmp_path))
     shards.write(table(spark, corpus_dir, "documents"), 16, FEW_FILES)
