@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
@@ -27,17 +28,20 @@ _DIALECT = {
 }
 # A file with line breaks inside quotes is read by one task, so exported files stay moderate.
 ROWS_PER_FILE = 2_000_000
-# How the names begin that Spark skips on reading, and those that it creates on writing.
-_HIDDEN = ("_", ".")
-_EXPORTED = ("part-", "_SUCCESS", "_temporary")
+# How the names begin that Spark skips on reading, and those of the files that it writes.
+_HIDDEN, _PART = ("_", "."), "part-"
+_EXPORT = re.compile(r"export-(\d+)")
+_COMPLETE = "_COMPLETE"
 
 
 def feed_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Where a feed's lines are: in the file ``<name>.csv``, else in the folder ``<name>``; none without files."""
-    if files.exists(spark, f"{folder}/{name}.csv"):
-        return f"{folder}/{name}.csv"
-    has_files = any(not child.startswith(_HIDDEN) for child in files.list_names(spark, f"{folder}/{name}"))
-    return f"{folder}/{name}" if has_files else None
+    """Where a feed's lines are: in ``<name>.csv``, else in the newest export or the files of the folder ``<name>``."""
+    path = f"{folder}/{name}"
+    if files.exists(spark, f"{path}.csv"):
+        return f"{path}.csv"
+    if export := newest_export(spark, path):
+        return export
+    return path if _loose_files(spark, path) else None
 
 
 def source_path(spark: SparkSession, folder: str, feed: SourceFeed) -> str:
@@ -47,25 +51,52 @@ def source_path(spark: SparkSession, folder: str, feed: SourceFeed) -> str:
     raise FileNotFoundError(f"{folder} has neither {feed.name}.csv nor files in {feed.name}/")
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of header CSV files. Null is written as nothing, empty text as two quotes.
+def export_csv(rows: DataFrame, folder: str) -> str:
+    """Write header CSV files as the folder's next ``export-<number>``, and return its path.
 
-    An earlier export is overwritten. A folder that holds anything else is refused.
+    Null is written as nothing, empty text as two quotes. Once it is complete, the export takes the
+    place of the earlier ones for all readers; none is deleted. A folder with other files is refused.
     """
-    present = files.list_names(rows.sparkSession, folder)
-    if foreign := [name for name in present if not name.lstrip(".").startswith(_EXPORTED)]:
+    spark = rows.sparkSession
+    if foreign := [name for name in _loose_files(spark, folder) if not name.startswith(_PART)]:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is no part of an export")
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(folder)
+    path = f"{folder}/export-{max(_exports(spark, folder), default=0) + 1:06d}"
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    files.create_text(spark, path, _COMPLETE, "")
+    return path
+
+
+def newest_export(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last export to the folder that was completed, if any."""
+    latest_first = reversed(_exports(spark, folder).values())
+    return next((path for path in latest_first if files.exists(spark, f"{path}/{_COMPLETE}")), None)
+
+
+def superseded_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The exports before the ``newest_export``, complete or not, for a retention job to expire."""
+    newest = newest_export(spark, folder)
+    paths = list(_exports(spark, folder).values())
+    return paths[: paths.index(newest)] if newest else []
+
+
+def _exports(spark: SparkSession, folder: str) -> dict[int, str]:
+    matches = filter(None, map(_EXPORT.fullmatch, files.list_names(spark, folder)))
+    return dict(sorted((int(match[1]), f"{folder}/{match[0]}") for match in matches))
+
+
+def _loose_files(spark: SparkSession, folder: str) -> list[str]:
+    names = files.list_names(spark, folder)
+    return [name for name in names if not name.startswith(_HIDDEN) and not _EXPORT.fullmatch(name)]
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
-    """An export of ``export_csv`` as typed rows. Files whose header is not that of the schema are refused.
+    """An export, or a folder's newest one, as typed rows. Files whose header is not that of the schema are refused.
 
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
     # By default Spark also reads quoted empty text as null; a marker that never occurs prevents it.
     options = {**_DIALECT, "nullValue": uuid4().hex, "multiLine": multi_line, "enforceSchema": False}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(**options).csv(newest_export(spark, path) or path)
 
 
 def read_lines(spark: SparkSession, folder: str, feed_names: Iterable[str], multi_line: bool = False) -> DataFrame:

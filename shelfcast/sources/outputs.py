@@ -1,4 +1,4 @@
-"""The layout of a job's output folder: serving tables in ``tables/``, exports in ``csv/<name>/``."""
+"""The layout of a job's output folder: serving tables in ``tables/``, CSV files in ``csv/<name>/export-<number>/``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import scratch
 from shelfcast.schemas import ResultFeed
-from shelfcast.sources.csv_files import export_csv
+from shelfcast.sources import files
+from shelfcast.sources.csv_files import export_csv, superseded_exports
 from shelfcast.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -25,10 +26,8 @@ class Outputs:
         self.tables = TableStore(spark, f"{self.folder}/tables")
 
     def export(self, name: str, rows: DataFrame) -> str:
-        """Overwrite the named CSV folder and return its path."""
-        folder = f"{self.csv_root}/{name}"
-        export_csv(rows, folder)
-        return folder
+        """Write the named CSV export, which takes the place of the last one, and return its path."""
+        return export_csv(rows, f"{self.csv_root}/{name}")
 
     def export_result(self, feed: ResultFeed, rows: DataFrame) -> str:
         """Export a result in the standard column order, followed by the extra fields that it has."""
@@ -47,3 +46,9 @@ class Outputs:
         published = self.tables.read(feed.name)
         self.export_result(feed, published)
         return published
+
+    def unused_folders(self) -> list[str]:
+        """The table versions and exports that newer ones have replaced, for a retention job to expire."""
+        names = files.list_names(self.spark, self.csv_root)
+        exports = [path for name in names for path in superseded_exports(self.spark, f"{self.csv_root}/{name}")]
+        return self.tables.unused_folders() + exports

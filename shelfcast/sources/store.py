@@ -81,7 +81,9 @@ class Snapshot:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         schema = self._schema(name)
         if folders := self.folders(name, months):
-            return self.spark.read.schema(schema).parquet(*folders)
+            rows = self.spark.read.schema(schema).parquet(*folders)
+            # Rows from before the table's first upsert have no revision, and are older than all that have one.
+            return rows.fillna({REVISION: 1}) if REVISION in schema.names else rows
         return empty_table(self.spark, schema)
 
     def folders(self, name: str, months: Collection[int] | None = None) -> list[str]:

@@ -14,6 +14,7 @@ from shelfcast.schemas import SALES
 from shelfcast.sources import csv_files, deliveries
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import TableStore
+from shelfcast.sources.upserts import upsert
 from tests.builders import day, file_lines, frame, report, table, write_lines
 from tests.compare import assert_rows, rows_of
 from tests.odd_tables import NAMES
@@ -64,6 +65,14 @@ def test_only_folders_that_no_branch_needs_are_unused(spark, store):
     assert store.unused_folders() == replaced
 
 
+def test_an_upsert_keeps_the_other_rows_of_a_table_that_was_written_whole(spark, tmp_path):
+    tables = TableStore(spark, str(tmp_path))
+    stored = tables.replace("stock", frame(spark, "id long, units long", [(1, 10), (2, 20), (3, 30)]))
+    with tables.update() as update:
+        upsert(update, "stock", frame(spark, "id long, units long", [(2, 21)]), ["id"], None, stored.where("id = 3"))
+    assert_rows(tables.read("stock"), [(1, 10), (2, 21)])
+
+
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     texts = [*NAMES, '"', '""', " ", "lone\rreturn", "\ufeffmark", "🍎" * 3000]
     amounts = [None, 0.1 + 0.2, 1e-300, -math.inf, math.nan]
@@ -72,7 +81,20 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert_rows(csv_files.read_csv(spark, str(tmp_path), rows.schema, multi_line=True), rows)
 
 
-def test_an_export_overwrites_only_an_earlier_export(spark, tmp_path):
+def test_readers_keep_the_last_export_until_a_new_one_is_complete(spark, tmp_path):
+    outputs, rows = Outputs(spark, str(tmp_path)), spark.range(5)
+    first = outputs.export("ids", rows)
+    with pytest.raises(Exception, match="stopped for the test"):
+        outputs.export("ids", rows.select(F.raise_error("stopped for the test").cast("long").alias("id")))
+    unfinished = tmp_path / "csv" / "ids" / "export-000002"
+    write_lines(unfinished / "part-0.csv", "id", "9")
+    assert csv_files.feed_path(spark, outputs.csv_root, "ids") == first and outputs.unused_folders() == []
+    assert outputs.export("ids", rows.limit(1)) == csv_files.feed_path(spark, outputs.csv_root, "ids")
+    assert outputs.unused_folders() == [first, str(unfinished)]
+    assert_rows(csv_files.read_csv(spark, first, rows.schema), rows)
+
+
+def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
     csv_files.export_csv(spark.range(5), str(tmp_path))
     csv_files.export_csv(spark.range(1), str(tmp_path))
     assert_rows(csv_files.read_csv(spark, str(tmp_path), spark.range(1).schema), [(0,)])
@@ -125,6 +147,6 @@ def test_a_folder_without_files_is_not_loaded(spark, tmp_path):
 def test_exported_order_lists_stand_store_by_store(spark, sample_dir, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lists = replenishment.store_order_lists(spark, sample_dir, str(tmp_path))
-    parts = sorted(Path(tmp_path, "csv", "store_orders").glob("part-*"))
+    parts = sorted(Path(tmp_path, "csv", "store_orders").glob("export-000001/part-*"))
     cells = [line.split(",") for part in parts for line in part.read_text().splitlines()[1:]]
     assert [(store, int(line_no)) for line_no, store, *_ in cells] == rows_of(lists.select("store_id", "line_no"))
