@@ -10,7 +10,7 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import WEEK_DAYS, week_start
 from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.reorder import DEFAULT_POLICY, ReorderPolicy
-from shelfcast.operators.combine import overlay, stack
+from shelfcast.operators.combine import stack
 from shelfcast.operators.evaluation import error, pair_with_sales
 from shelfcast.operators.features import latest_rows, next_day_features
 from shelfcast.operators.replenishment import horizon_demand, with_orders
@@ -84,7 +84,8 @@ def keep_reorder_alerts(
     """Keep one open alert per series whose last reported stock falls short of its target.
 
     Spark's state store holds the newest stock report of each series and emits those that a batch
-    touches. Demand is fixed at the first start; a new forecast gets a new output folder.
+    touches. Only their alerts are written again or closed. Demand is fixed at the first start; a new
+    forecast gets a new output folder.
     """
     if not outputs.tables.latest().has(ALERT_DEMAND):
         outputs.tables.replace(ALERT_DEMAND, horizon_demand(forecasts, SERIES, policy))
@@ -92,9 +93,9 @@ def keep_reorder_alerts(
     def handle(batch: DataFrame, update: Update) -> None:
         # Storing the batch computes it exactly once, which is what saves the state.
         stock = update.replace(STOCK_CHANGES, batch)
-        watched = overlay(stored_like(update, OPEN_ALERTS, stock), stock, SERIES)
-        orders = with_orders(watched.join(update.read(ALERT_DEMAND), SERIES), policy)
-        update.replace(OPEN_ALERTS, orders.where(F.col("reorder_units") > 0))
+        orders = with_orders(stock.join(update.read(ALERT_DEMAND), SERIES), policy)
+        is_open = F.col("reorder_units") > 0
+        upsert(update, OPEN_ALERTS, orders.where(is_open), SERIES, by_month=None, outdated=orders.where(~is_open))
 
     report = F.struct(F.col("sale_date").alias("stock_date"), "record_id", "stock_on_hand")
     newest_stock = (

@@ -181,6 +181,17 @@ def test_either_side_of_an_error_may_come_first(spark, odd_dir, tmp_path, output
     assert_matches_sql(outputs.tables.read(monitors.DAILY_ERRORS), statement("stream_forecast_error"), odd_dir)
 
 
+def test_a_stock_report_writes_only_its_own_alert(spark, tmp_path, outputs):
+    forecast = dict(sale_date=day(9), product_id="P", predicted_units=100.0)
+    forecasts = table(spark, "published_forecasts", [dict(forecast, doc_id=n, store_id=f"S{n}") for n in range(50)])
+    inbox = Inbox(spark, tmp_path)
+    for stocks in ([10] * 50, [500, 20]):
+        inbox.land([report(1, max(stocks), store_id=f"S{n}", stock_on_hand=stock) for n, stock in enumerate(stocks)])
+        drain(monitors.keep_reorder_alerts(inbox.stream, forecasts, outputs))
+    assert outputs.tables.latest().versions(monitors.OPEN_ALERTS).count() == 50 + 2
+    assert_rows(outputs.tables.read(monitors.OPEN_ALERTS).groupBy("reorder_units").count(), [(100.0, 1), (110.0, 48)])
+
+
 def test_an_alert_follows_the_newest_stock_across_restarts(spark, tmp_path, outputs, monkeypatch):
     forecast = dict(doc_id=1, sale_date=day(9), store_id="S", product_id="P", predicted_units=100.0)
     inbox = Inbox(spark, tmp_path)
