@@ -55,16 +55,18 @@ def bounded_sample(rows: DataFrame, max_rows: int, stratum: str | None = None) -
     """At most ``max_rows`` distinct rows to fit a model on, with a column ``draw`` that shuffles them.
 
     Every value of the non-null ``stratum`` column gets an equal share, or all of its rows if they
-    are fewer. Rows are drawn by a hash of their content, so partitioning and retries do not matter.
+    are fewer. Rows are drawn by a hash of their content, so partitioning and retries do not matter,
+    and a crowd of copies counts as one row.
     """
-    group = F.col(stratum) if stratum else F.lit("")
-    sizes = rows.groupBy(group.alias("stratum")).count().limit(MAX_STRATA + 1).collect()
+    group, content = F.col(stratum) if stratum else F.lit(""), F.xxhash64(*rows.columns)
+    different = F.least(F.count("*"), F.approx_count_distinct(content))
+    sizes = rows.groupBy(group.alias("stratum")).agg(different).limit(MAX_STRATA + 1).collect()
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"{stratum} has more than {MAX_STRATA} values")
     if not sizes:
         return rows.withColumn("draw", F.lit(0.0))
     size = F.create_map(*[F.lit(value) for entry in sizes for value in entry])[group]
-    uniform = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / float(1 << 53)
+    uniform = F.shiftrightunsigned(content, 11) / float(1 << 53)
     drawn = rows.withColumn("draw", uniform * size).where(F.col("draw") < max_rows / len(sizes))
     return drawn.distinct().orderBy("draw").limit(max_rows)
 

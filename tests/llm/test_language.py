@@ -61,6 +61,13 @@ def test_the_training_sample_is_bounded_balanced_and_repeatable(spark):
     assert drawn == bounded_sample(rows.repartition(7), 400, "lang").collect()
 
 
+def test_a_language_is_learned_although_nearly_all_its_documents_are_copies(spark):
+    rows = [(n, prose(40, n), "aa") for n in range(30)] + [(n, prose(40, n % 3, "bb"), "bb") for n in range(30, 3_000)]
+    docs = documents(spark, rows)
+    learned = language.fit_language_model(docs, language.LanguageSettings(max_documents=20))
+    assert learned.languages == ("aa", "bb") and language.keep_languages(docs, learned).count() == len(rows)
+
+
 def test_held_out_accuracy_on_the_sample(spark, corpus_dir):
     judged = document_languages(spark, corpus_dir).join(table(spark, corpus_dir, "documents"), "doc_id")
     rows = judged.where("held_out").select("lang", "lang_pred", "score").collect()
