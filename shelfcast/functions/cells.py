@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.functions.conditions import any_of
 from shelfcast.functions.numbers import finite_or_null
 
 # RFC 4180 fields. Possessive quantifiers keep matching linear and off the stack on long lines.
@@ -40,7 +41,10 @@ def split_line(line: Column, exact_quotes: bool = False) -> Column:
     fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     )
-    return F.transform(fields, clean)
+    # Most lines have no quoted, padded or empty cell. They skip the cleaning, which Spark cannot compile.
+    framed = F.concat(F.lit(","), line, F.lit(","))
+    needs_cleaning = any_of(framed.contains(mark) for mark in ('"', ", ", " ,", ",,"))
+    return F.when(needs_cleaning, F.transform(fields, clean)).otherwise(F.split(line, ","))
 
 
 def opens_quote(line: Column) -> Column:

@@ -72,6 +72,8 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     records = paired.withColumn("opens", (F.col("place") - run_start) % 2 == 1).where("opens")
     spanned = F.explode(F.sequence("line_no", "last_no")).alias("line_no")
     members = stage(records.select(*FILE_KEY, F.col("line_id").alias("record"), spanned))
+    if members.isEmpty():
+        return lines.withColumn("line_text", bare).select(*LINES.names)
 
     marked = lines.join(members, [*FILE_KEY, "line_no"], "left")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]

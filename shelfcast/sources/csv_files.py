@@ -6,13 +6,12 @@ import re
 from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.combine import stack
 from shelfcast.operators.headers import join_quoted_lines, with_layouts
-from shelfcast.operators.ranking import PIECE, PLACE, number_pieces
 from shelfcast.schemas import LINES, Feed, SourceFeed
 from shelfcast.scratch import stage
 from shelfcast.session import empty_table
@@ -131,9 +130,17 @@ def number_lines(raw: DataFrame, first_id: int = 1) -> DataFrame:
     """Give unshuffled ``raw_lines`` their ``line_no``, and a ``line_id`` that rises with file name and line.
 
     Each split is counted by the task that reads it, so a large file never passes through one task.
+    The windows see one row per split. Their result is stored, so Spark knows when it can broadcast it.
     """
-    lines = stage(raw.withColumn("scan_place", F.monotonically_increasing_id()))
-    in_split = {PIECE: F.struct("file_name", "feed", "split_start"), PLACE: F.col("scan_place")}
-    lines = number_pieces(lines.withColumns(in_split), ["feed", "file_name"], "line_no")
-    lines = number_pieces(lines.withColumns(in_split), [], "line_id", start=first_id)
-    return lines.select(*[F.col(field.name).cast(field.dataType) for field in LINES])
+    split = F.struct("file_name", "feed", "split_start")
+    lines = stage(raw.withColumn("place", F.monotonically_increasing_id())).withColumn("split", split)
+    sizes = lines.groupBy("split").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+
+    def shift(start: int, *within: Column | str) -> Column:
+        lines_before = F.sum("size").over(Window.partitionBy(*within).orderBy("split")) - F.col("size")
+        return lines_before - F.col("first_place") + start
+
+    shifts = {"line_no": shift(1, "split.file_name", "split.feed"), "line_id": shift(first_id, F.isnull("split"))}
+    shifted = lines.join(stage(sizes.withColumns(shifts).select("split", *shifts)), "split")
+    numbered = shifted.withColumns({name: F.col(name) + F.col("place") for name in shifts})
+    return numbered.select(*[F.col(field.name).cast(field.dataType) for field in LINES])

@@ -18,8 +18,9 @@ from shelfcast.operators.ranking import first_rows_per_group, number_rows
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
 from shelfcast.schemas import EVENTS, SOURCE_FEEDS
+from shelfcast.sources.csv_files import read_feeds
 from shelfcast.sources.warehouse import Warehouse
-from tests.builders import day
+from tests.builders import day, write_lines
 from tests.compare import assert_rows
 
 LIKE_A_CLUSTER = {
@@ -132,6 +133,12 @@ def test_a_lookup_cuts_each_selection_before_its_first_shuffle(spark, sample_dir
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
+def test_numbered_csv_lines_take_one_scan_and_no_shuffle(spark, tmp_path):
+    write_lines(tmp_path / "events.csv", "header", "2025-10-01,A,fair,0.3")
+    (steps,) = steps_above(read_feeds(spark, str(tmp_path), [EVENTS], multi_line=True), "line_text")
+    assert "Exchange" not in steps
+
+
 def test_label_indexes_take_one_shuffle_of_the_sales(spark, odd_dir, configure):
     rows = staged_features(Warehouse(spark, odd_dir))
     encoder = InputEncoder.fit(rows, day(0))
