@@ -116,7 +116,7 @@ def answer_forecast_requests(requests: DataFrame, forecasts: DataFrame) -> DataF
     offered = _under_each_filter(forecasts, FORECAST_FILTERS).select("selection", "doc_id")
     asked = _accepted(requests, "forecasts", _selection([_given(name) for name in FORECAST_FILTERS]))
     ids = _answer(asked, offered, ["doc_id"], MAX_LIMITS["forecasts"]).select("request_id", "row_no", "doc_id")
-    return ids.join(forecasts, "doc_id").select("request_id", "row_no", *_forecast_response())
+    return ids.join(forecasts.hint("merge"), "doc_id").select("request_id", "row_no", *_forecast_response())
 
 
 def answer_product_requests(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -211,11 +211,12 @@ def _answer(asked: DataFrame, offered: DataFrame, order: Order, max_limit: int,
 
     Requests are never joined to all their matches. Each selection is cut to its first rows before
     any shuffle, and each request then looks up its row numbers one to one, which also spreads a
-    popular selection over many join keys.
+    popular selection over many join keys. Spark sizes those row numbers like the requests that they
+    come from, up to a thousand times too small, so the join is told not to broadcast.
     """
     first = first_rows_per_group(offered, ["selection"], order, max_limit)
     slots = asked.withColumn("row_no", F.explode(F.sequence(F.lit(1), "effective_limit")))
-    return look_up(slots, first, ["selection", "row_no"], how)
+    return look_up(slots, first.hint("merge"), ["selection", "row_no"], how)
 
 
 def _accepted(requests: DataFrame, endpoint: str, selection: Column) -> DataFrame:
