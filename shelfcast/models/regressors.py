@@ -23,9 +23,9 @@ class RandomForest:
     seed: int = SEED
 
     def estimator(self) -> regression.RandomForestRegressor:
-        """Caching each row's node spares walking every tree from its root at every level."""
+        """Node ids are not cached: that would store a number per row and tree again for every level."""
         return regression.RandomForestRegressor(
-            labelCol=LABEL, numTrees=self.tree_count, maxDepth=self.max_depth, seed=self.seed, cacheNodeIds=True
+            labelCol=LABEL, numTrees=self.tree_count, maxDepth=self.max_depth, seed=self.seed
         )
 
 

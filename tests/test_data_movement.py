@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfcast.models.regressors import FOREST
 from shelfcast.plans.catalog import all_plans
 
 
@@ -12,3 +13,8 @@ def plan_of(rows):
 def test_the_rows_that_requests_ask_for_are_never_broadcast(spark, odd_dir):
     for name in ("forecast_lookup", "product_forecast_lookup"):
         assert "Broadcast" not in plan_of(all_plans()[name](spark, odd_dir))
+
+
+def test_the_forest_stores_no_node_per_row_and_tree(spark):
+    estimator = FOREST.estimator()
+    assert (estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getCacheNodeIds()) == (90, 9, False)
