@@ -28,6 +28,14 @@ def look_up(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "
     return joined.select(*facts.columns, *added)
 
 
+def in_runs(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` by ``key``, sending those of one key next to each other.
+
+    A shuffle is compressed in small blocks, so what the rows of a key have in common then travels about once.
+    """
+    return rows.sortWithinPartitions(F.xxhash64(*key)).repartition(*key)
+
+
 def overlay(stored: DataFrame, newer: DataFrame, key: Sequence[str], origin: str | None = None) -> DataFrame:
     """``stored`` with the rows of ``newer`` replacing those of the same key whole, or added.
 

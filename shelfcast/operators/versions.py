@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfcast.functions.numbers import is_finite
+from shelfcast.operators.combine import in_runs
 from shelfcast.schemas import SALE_KEY, SCORE_KEY
 
 _HIGHEST_ID = 2**63 - 1
@@ -17,8 +18,8 @@ _HIGHEST_ID = 2**63 - 1
 def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per dated key, with ``columns`` (by default all) from its highest ``record_id``.
 
-    This is an aggregate, so a key that was sent a billion times shrinks to one row per task before
-    the shuffle. Nulls in the current version stay null.
+    This is an aggregate, which keeps one row per key however often that was sent. Nulls in the
+    current version stay null.
     """
     return newest_versions(rows.where(F.col("sale_date").isNotNull()), key, "record_id", columns)
 
@@ -30,11 +31,18 @@ def newest_versions(
     columns = [name for name in rows.columns if name not in key] if columns is None else columns
     if not columns:
         return rows.select(*key).distinct()
-    if not any(isinstance(rows.schema[name].dataType, StringType) for name in columns):
+    if not has_text(rows, columns):
         return rows.groupBy(*key).agg(*[F.max_by(name, version).alias(name) for name in columns])
-    # Spark aggregates text by sorting. With a hash in front, most comparisons end at the first number.
+    # Names repeat from day to day, so rows with text travel by series. They come out ready for windows by date.
+    series = [name for name in key if name != "sale_date"] or key
+    runs = in_runs(rows.select(*dict.fromkeys([*key, version, *columns])), series)
     newest = F.max_by(F.struct(*columns), version)
-    return rows.groupBy(F.xxhash64(*key), *key).agg(newest.alias("newest")).select(*key, "newest.*")
+    return runs.groupBy(*dict.fromkeys([*series, *key])).agg(newest.alias("newest")).select(*key, "newest.*")
+
+
+def has_text(rows: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether any of the columns holds text, which Spark aggregates by sorting."""
+    return any(isinstance(rows.schema[name].dataType, StringType) for name in columns)
 
 
 def corrected_by(rows: DataFrame, corrections: DataFrame) -> DataFrame:

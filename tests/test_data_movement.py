@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from shelfcast.models.regressors import FOREST
 from shelfcast.plans.catalog import all_plans
+from shelfcast.schemas import SALES
+from shelfcast.sources.warehouse import Warehouse
+from tests.test_scale import steps_above
 
 
 def plan_of(rows):
@@ -18,3 +23,10 @@ def test_the_rows_that_requests_ask_for_are_never_broadcast(spark, odd_dir):
 def test_the_forest_stores_no_node_per_row_and_tree(spark):
     estimator = FOREST.estimator()
     assert (estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getCacheNodeIds()) == (90, 9, False)
+
+
+def test_sales_with_names_travel_in_runs_of_their_series(spark, odd_dir):
+    current = Warehouse(spark, odd_dir).current(SALES)
+    (steps,) = steps_above(current, "record_id")
+    assert steps.count("Exchange") == 1 and steps.index("Sort") < steps.index("Exchange")
+    assert re.search(r"hashpartitioning\(store_id#\d+, product_id#\d+, \d+\)", plan_of(current))
