@@ -78,7 +78,7 @@ def forecast_by_model(
     if max_idle_months is not None:
         series = series.where(F.col("last_date") >= F.add_months(F.lit(first_day), -max_idle_months))
     last_day = first_day + timedelta(days - 1)
-    future = series.withColumn("sale_date", each_day(F.lit(first_day), F.lit(last_day)))
+    future = stage(series).withColumn("sale_date", each_day(F.lit(first_day), F.lit(last_day)))
     context = context_in(context, [month_of(first_day), month_of(last_day)])
     known = [name for name in model.inputs if name not in ("lag_7", "mean_7")]
     series = (

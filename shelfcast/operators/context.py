@@ -2,24 +2,59 @@
 
 The feeds are taken as delivered. Their corrections and replays are resolved here, so no join can
 add or lose a sale.
+
+A feed is joined as one row per month and store, product or city; a join by day would scatter the days
+of a series, which compress well only side by side. Feeds grow with the chain and look far smaller in
+Parquet than they are, so they are never broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.conditions import any_of
-from shelfcast.functions.dates import calendar_fields, in_month_span
+from shelfcast.functions.dates import calendar_fields, in_month_span, month_number
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.combine import look_up
-from shelfcast.operators.versions import current_rows
-from shelfcast.schemas import EVENTS, PROMOTIONS, WEATHER, Context, SourceFeed
+from shelfcast.operators.combine import in_runs, look_up
+from shelfcast.operators.versions import current_rows, has_text
+from shelfcast.schemas import EVENTS, PROMOTIONS, SERIES, WEATHER, Context, SourceFeed
+
+_MONTH, _PLACES, _MONTHS = "_month", "_places", "_months"
+
+
+class _Days(NamedTuple):
+    """Some columns of a feed's current rows."""
+
+    feed: SourceFeed
+    rows: DataFrame
+    columns: Sequence[str]
+
+    def joined_to(self, facts: DataFrame) -> DataFrame:
+        """Add the days of each fact's month, as a struct of arrays that is named after the feed."""
+        key, names, days = [*self.feed.members, _MONTH], ["sale_date", *self.columns], self.name
+        months = self.rows.withColumn(_MONTH, month_number("sale_date")).groupBy(*key)
+        listed = months.agg(F.collect_list(F.struct(*names)).alias(days))
+        packed = listed.withColumn(days, F.struct(*[F.col(days)[name].alias(name) for name in names]))
+        return look_up(facts, packed.hint("merge"), key)
+
+    def on_sale_date(self, days: Column) -> list[Column]:
+        """The columns' values among the days that ``joined_to`` has added."""
+        place = _place_in(days["sale_date"], F.col("sale_date"))
+        return [F.get(days[name], place).alias(name) for name in self.columns]
+
+    @property
+    def name(self) -> str:
+        """The column that ``joined_to`` adds."""
+        return f"_{self.feed.name}"
 
 
 def with_readings(sales: DataFrame, feed: SourceFeed, rows: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of the feed's current row for each sale, null where there is none."""
-    return look_up(sales, current_rows(rows, feed.key, columns), feed.key)
+    return _with_feed(sales, _readings(feed, rows, *columns))
 
 
 def with_effects(sales: DataFrame, feed: SourceFeed, rows: DataFrame, *columns: str) -> DataFrame:
@@ -27,20 +62,22 @@ def with_effects(sales: DataFrame, feed: SourceFeed, rows: DataFrame, *columns:
 
     Most days have no promotion or event. Their rows would change nothing and stay out of the join.
     """
-    in_effect = current_rows(rows, feed.key, columns).where(any_of(F.col(name) != 0 for name in columns))
-    return look_up(sales, in_effect, feed.key).withColumns({name: or_zero(name) for name in columns})
+    return _with_feed(sales, _effects(feed, rows, *columns)).withColumns({name: or_zero(name) for name in columns})
 
 
-def with_context(sales: DataFrame, context: Context) -> DataFrame:
-    """Add the day's weather, promotion and named city event. Missing rain, promotion and impact are 0."""
-    rows = _with_weather_and_promotion(sales, context)
-    rows = with_readings(rows, EVENTS, context.events, "event_name", "event_impact")
-    return rows.withColumn("event_impact", or_zero("event_impact"))
+def with_context(sales: DataFrame, context: Context, reports: DataFrame | None = None) -> DataFrame:
+    """Add the day's weather, promotion and named city event. Missing rain, promotion and impact are 0.
 
+    The context is gathered per series first, so the sales take one join, and no shuffle if they are
+    partitioned by series. That reads them twice, unless the ``reports`` that they come from are given.
+    """
+    events = _readings(EVENTS, context.events, "event_name", "event_impact")
+    return _with_all_feeds(sales, reports or sales, context, events)
 
-def with_day_inputs(sales: DataFrame, context: Context) -> DataFrame:
-    """Add every model input that depends on the day alone: the context's numbers and calendar fields."""
-    rows = with_effects(_with_weather_and_promotion(sales, context), EVENTS, context.events, "event_impact")
+
+def with_day_inputs(sales: DataFrame, context: Context, reports: DataFrame | None = None) -> DataFrame:
+    """Add every model input that depends on the day alone: the numbers of ``with_context`` and calendar fields."""
+    rows = _with_all_feeds(sales, reports or sales, context, _effects(EVENTS, context.events, "event_impact"))
     return rows.withColumns(calendar_fields("sale_date"))
 
 
@@ -49,9 +86,39 @@ def context_in(context: Context, months: list[int]) -> Context:
     return Context(*(rows.where(in_month_span(F.col("sale_date"), months)) for rows in context))
 
 
-def _with_weather_and_promotion(sales: DataFrame, context: Context) -> DataFrame:
-    # A store's day is no hot key, so the weather can stay in the partitions that resolved its versions.
-    weather = current_rows(context.weather, WEATHER.key, ["avg_temp", "rain_mm"])
-    rows = sales.join(weather, WEATHER.key, "left").select(*sales.columns, "avg_temp", "rain_mm")
-    rows = with_effects(rows, PROMOTIONS, context.promotions, "promo_active", "discount")
-    return rows.withColumn("rain_mm", or_zero("rain_mm"))
+def _readings(feed: SourceFeed, rows: DataFrame, *columns: str) -> _Days:
+    # Resolved in the partitions of their member, as rows with text always are, the days need no shuffle to be packed.
+    placed = rows if has_text(rows, columns) else in_runs(rows, feed.members)
+    return _Days(feed, current_rows(placed, feed.key, columns), columns)
+
+
+def _effects(feed: SourceFeed, rows: DataFrame, *columns: str) -> _Days:
+    days = _readings(feed, rows, *columns)
+    return days._replace(rows=days.rows.where(any_of(F.col(name) != 0 for name in columns)))
+
+
+def _place_in(values: Column, value: Column) -> Column:
+    return (F.array_position(values, value) - 1).cast("int")
+
+
+def _with_feed(sales: DataFrame, days: _Days) -> DataFrame:
+    joined = days.joined_to(sales.withColumn(_MONTH, month_number("sale_date")))
+    return joined.select(*sales.columns, *days.on_sale_date(F.col(days.name)))
+
+
+def _with_all_feeds(sales: DataFrame, reports: DataFrame, context: Context, events: _Days) -> DataFrame:
+    weather = _readings(WEATHER, context.weather, "avg_temp", "rain_mm")
+    feeds = [weather, _effects(PROMOTIONS, context.promotions, "promo_active", "discount"), events]
+    month = month_number("sale_date").alias(_MONTH)
+    months = reports.select(*SERIES, month, "city").distinct()
+    # The weather differs every day and compresses worst, so it is joined last.
+    for days in reversed(feeds):
+        months = days.joined_to(months)
+    entry = F.struct(F.struct(_MONTH, "city").alias(_PLACES), *[days.name for days in feeds])
+    series = months.repartition(*SERIES).groupBy(*SERIES).agg(F.collect_list(entry).alias(_MONTHS))
+    rows = (
+        sales.join(series.withColumn(_PLACES, F.col(_MONTHS)[_PLACES]).hint("merge"), SERIES, "left")
+        .withColumn(_MONTH, F.get(_MONTHS, _place_in(F.col(_PLACES), F.struct(month, "city"))))
+        .select(*sales.columns, *[value for days in feeds for value in days.on_sale_date(F.col(_MONTH)[days.name])])
+    )
+    return rows.withColumns({name: or_zero(name) for name in ("rain_mm", "promo_active", "discount", "event_impact")})

@@ -45,9 +45,12 @@ def with_lags(sales: DataFrame) -> DataFrame:
     return sales.withColumns({"lag_7": or_zero(earlier), "mean_7": or_zero(trailing)})
 
 
-def feature_table(sales: DataFrame, context: Context) -> DataFrame:
-    """All model inputs. Lags come first, so a later date filter reaches below the context joins."""
-    return with_day_inputs(with_lags(sales), context)
+def feature_table(sales: DataFrame, context: Context, reports: DataFrame | None = None) -> DataFrame:
+    """All model inputs. Lags come first, so a later date filter reaches below the context join.
+
+    Give the ``reports`` that the sales come from, or the sales are computed twice.
+    """
+    return with_day_inputs(with_lags(sales), context, reports)
 
 
 def latest_rows(sales: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfcast.operators.combine import stack
 from shelfcast.operators.context import with_context
 from shelfcast.operators.features import HOLDOUT_START, SALE_INPUTS
 from shelfcast.operators.versions import current_rows, current_sales
-from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS
+from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
 from shelfcast.scratch import stage
 from shelfcast.session import cached, together
 from shelfcast.sources.outputs import Outputs
@@ -37,7 +37,9 @@ def staged_features(warehouse: Warehouse, before: date | None = None, since: dat
         return warehouse.stored.read(FEATURES).where(in_period)
     # Lags only look back, so later sales can be left out at the scan.
     sales = warehouse.sales(*SALE_INPUTS).where(is_early)
-    return stage(features.feature_table(sales, warehouse.context()).where(in_period))
+    context = Context(*(rows.where(in_period) for rows in warehouse.context()))
+    reports = warehouse.table(SALES.table).where(in_period)
+    return stage(features.feature_table(sales, context, reports).where(in_period))
 
 
 def _source_state(warehouse: Warehouse) -> str:
@@ -48,14 +50,14 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current sale with its day's weather, promotion and city event."""
     warehouse = Warehouse(spark, data_dir)
     sales = warehouse.sales("city", "category", "units_sold", "revenue", "stock_on_hand")
-    return with_context(sales, warehouse.context())
+    return with_context(sales, warehouse.context(), warehouse.table(SALES.table))
 
 
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored feature table, unless the joins have added or lost a sale."""
     warehouse, counted = Warehouse(spark, data_dir), Observation()
     sales = warehouse.sales(*SALE_INPUTS).observe(counted, F.count("*").alias("rows"))
-    rows = features.feature_table(sales, warehouse.context())
+    rows = features.feature_table(sales, warehouse.context(), warehouse.table(SALES.table))
     with Outputs(spark, output_dir).tables.update() as update:
         update.notes[BUILT_FROM], table = together(
             spark, lambda: _source_state(warehouse), lambda: update.replace(FEATURES, rows)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 from shelfcast.models.regressors import FOREST
+from shelfcast.operators.context import with_context
 from shelfcast.plans.catalog import all_plans
 from shelfcast.schemas import SALES
 from shelfcast.sources.warehouse import Warehouse
-from tests.test_scale import steps_above
+from tests.builders import context, day, report, table
+from tests.compare import assert_rows
+from tests.test_scale import LIKE_A_CLUSTER, steps_above
 
 
 def plan_of(rows):
@@ -30,3 +33,21 @@ def test_sales_with_names_travel_in_runs_of_their_series(spark, odd_dir):
     (steps,) = steps_above(current, "record_id")
     assert steps.count("Exchange") == 1 and steps.index("Sort") < steps.index("Exchange")
     assert re.search(r"hashpartitioning\(store_id#\d+, product_id#\d+, \d+\)", plan_of(current))
+
+
+def test_all_context_takes_one_shuffle_of_the_sales(spark, odd_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    (steps,) = steps_above(all_plans()["enriched_sales"](spark, odd_dir), "units_sold")
+    assert steps.count("Exchange") == 1
+
+
+def test_a_series_gets_the_event_of_each_days_own_city_and_month(spark):
+    places = [(-1, "A"), (0, "A"), (1, "B"), (2, None), (3, "A"), (365, "A")]
+    sales = table(spark, SALES.table, [report(at, at, city=city) for at, city in places])
+    events = [dict(record_id=1, sale_date=day(at), city=c, event_name=f"{c}{at}") for at in range(-1, 3) for c in "AB"]
+    weather = [dict(record_id=1, sale_date=day(2), store_id="S", avg_temp=7.0)]
+    found = with_context(sales, context(spark, events=events, weather=weather))
+    assert_rows(
+        found.select("record_id", "event_name", "avg_temp"),
+        [(-1, "A-1", None), (0, "A0", None), (1, "B1", None), (2, None, 7.0), (3, None, None), (365, None, None)],
+    )
