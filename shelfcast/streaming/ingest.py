@@ -59,13 +59,14 @@ def enrich_reports(reports: DataFrame, context: Context, outputs: Outputs) -> Da
     """Append every dated report once, with its day's context. A correction is a report of its own.
 
     A replay has the date of its original, so only that month's ids are needed to recognise it.
+    They grow with the history and look far smaller in Parquet than they are, so they are never broadcast.
     """
 
     def handle(batch: DataFrame, update: Update) -> None:
         months = months_of(batch)
         emitted = stored_like(update, ENRICHED_REPORTS, batch.select("record_id"), months)
-        fresh = batch.distinct().join(emitted, "record_id", "left_anti")
-        enriched = with_context(fresh, context_in(context, months)).drop("city")
+        fresh = batch.repartition("record_id").distinct().join(emitted.hint("merge"), "record_id", "left_anti")
+        enriched = with_context(fresh, context_in(context, months), batch).drop("city")
         update.append(ENRICHED_REPORTS, enriched, by_month="sale_date")
 
     dated = reports.where(F.isnotnull("sale_date")).select(*ENRICH_COLUMNS)

@@ -8,10 +8,15 @@ from shelfcast.models.regressors import FOREST
 from shelfcast.operators.context import with_context
 from shelfcast.plans.catalog import all_plans
 from shelfcast.schemas import SALES
+from shelfcast.sources.outputs import Outputs
+from shelfcast.sources.store import Update
 from shelfcast.sources.warehouse import Warehouse
+from shelfcast.streaming.ingest import enrich_reports
+from shelfcast.streaming.sink import drain
 from tests.builders import context, day, report, table
 from tests.compare import assert_rows
 from tests.test_scale import LIKE_A_CLUSTER, steps_above
+from tests.test_streaming import Inbox
 
 
 def plan_of(rows):
@@ -51,3 +56,18 @@ def test_a_series_gets_the_event_of_each_days_own_city_and_month(spark):
         found.select("record_id", "event_name", "avg_temp"),
         [(-1, "A-1", None), (0, "A0", None), (1, "B1", None), (2, None, 7.0), (3, None, None), (365, None, None)],
     )
+
+
+def test_enriching_a_batch_broadcasts_neither_history_nor_context(spark, odd_dir, tmp_path, monkeypatch):
+    plans, append, inbox = [], Update.append, Inbox(spark, tmp_path)
+
+    def note_and_append(update, name, rows, by_month):
+        plans.append(plan_of(rows))
+        append(update, name, rows, by_month)
+
+    monkeypatch.setattr(Update, "append", note_and_append)
+    for record_id in (1, 2):
+        inbox.land([report(record_id, 0, 5, city="A")])
+        drain(enrich_reports(inbox.stream, Warehouse(spark, odd_dir).context(), Outputs(spark, str(tmp_path / "out"))))
+    assert "LeftAnti" in plans[1]
+    assert not any("Broadcast" in plan for plan in plans)
