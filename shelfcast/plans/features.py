@@ -56,8 +56,8 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_table_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the stored feature table, unless the joins have added or lost a sale."""
     warehouse, counted = Warehouse(spark, data_dir), Observation()
-    sales = warehouse.sales(*SALE_INPUTS).observe(counted, F.count("*").alias("rows"))
-    rows = features.feature_table(sales, warehouse.context(), warehouse.table(SALES.table))
+    sales = stage(warehouse.sales(*SALE_INPUTS).observe(counted, F.count("*").alias("rows")))
+    rows = features.feature_table(sales, warehouse.context())
     with Outputs(spark, output_dir).tables.update() as update:
         update.notes[BUILT_FROM], table = together(
             spark, lambda: _source_state(warehouse), lambda: update.replace(FEATURES, rows)
