@@ -17,7 +17,7 @@ from shelfcast.operators.combine import look_up
 from shelfcast.operators.features import is_training_row
 from shelfcast.operators.ranking import number_rows
 from shelfcast.scratch import stage
-from shelfcast.session import together
+from shelfcast.session import allows_broadcasts, together
 
 # The model inputs, in vector order.
 INPUTS = (
@@ -39,6 +39,7 @@ INPUTS = (
 )
 INDEX_OF_FIELD = {"product_id": "product_idx", "store_id": "store_idx", "category": "category_idx"}
 MEAN_FILLED = ("avg_temp", "stock_on_hand")
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def usable(name: str) -> Column:
@@ -91,18 +92,15 @@ class InputEncoder:
     def encode(self, features: DataFrame) -> DataFrame:
         """Add the three indexes and make every input that is present a finite double.
 
-        The indexes are looked up per series, so the rows take one join, on a key that is never hot.
-        That reads ``features`` twice; pass a stored table.
+        Up to ``MAX_BROADCAST_LABELS`` the rows stay where they are. Beyond that the indexes are looked up
+        per series, so the rows take one join, on a key that is never hot. That reads ``features`` twice;
+        pass a stored table.
         """
-        members = features.select(*INDEX_OF_FIELD).distinct()
-        for field, index in INDEX_OF_FIELD.items():
-            indexes = self.labels.where(F.col("field_name") == field).select(
-                F.col("label").alias(field), F.col("label_index").alias(index)
-            )
-            members = look_up(members, indexes, [field])
-        twins = {field: f"member_{field}" for field in INDEX_OF_FIELD}
-        same_labels = [F.col(field).eqNullSafe(F.col(twin)) for field, twin in twins.items()]
-        features = features.join(members.withColumnsRenamed(twins), same_labels, "left").drop(*twins.values())
+        if allows_broadcasts(features.sparkSession) and sum(self.label_counts.values()) <= MAX_BROADCAST_LABELS:
+            for field in INDEX_OF_FIELD:
+                features = look_up(features, F.broadcast(self._indexes(field)), [field])
+        else:
+            features = self._with_indexes_by_series(features)
         fallbacks = self.fill_values | {index: self.label_counts[field] for field, index in INDEX_OF_FIELD.items()}
         present = [name for name in INPUTS if name in features.columns]
         return features.withColumns({name: F.coalesce(usable(name), F.lit(fallbacks.get(name, 0))) for name in present})
@@ -115,3 +113,15 @@ class InputEncoder:
                 "unseen_product": F.col("product_idx") == self.label_counts["product_id"],
             }
         )
+
+    def _indexes(self, field: str) -> DataFrame:
+        labels = self.labels.where(F.col("field_name") == field)
+        return labels.select(F.col("label").alias(field), F.col("label_index").alias(INDEX_OF_FIELD[field]))
+
+    def _with_indexes_by_series(self, features: DataFrame) -> DataFrame:
+        members = features.select(*INDEX_OF_FIELD).distinct()
+        for field in INDEX_OF_FIELD:
+            members = look_up(members, self._indexes(field), [field])
+        twins = {field: f"member_{field}" for field in INDEX_OF_FIELD}
+        same_labels = [F.col(field).eqNullSafe(F.col(twin)) for field, twin in twins.items()]
+        return features.join(members.withColumnsRenamed(twins), same_labels, "left").drop(*twins.values())

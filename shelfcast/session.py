@@ -36,6 +36,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """Whether broadcast joins are on. A negative size threshold turns them off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item at the same time, and return the results in order.
 

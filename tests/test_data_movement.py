@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
+from shelfcast.models.encoding import InputEncoder
 from shelfcast.models.regressors import FOREST
 from shelfcast.operators.context import with_context
 from shelfcast.plans.catalog import all_plans
+from shelfcast.plans.features import staged_features
 from shelfcast.schemas import SALES
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
@@ -71,3 +73,15 @@ def test_enriching_a_batch_broadcasts_neither_history_nor_context(spark, odd_dir
         drain(enrich_reports(inbox.stream, Warehouse(spark, odd_dir).context(), Outputs(spark, str(tmp_path / "out"))))
     assert "LeftAnti" in plans[1]
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_few_labels_are_looked_up_without_a_shuffle_and_many_give_the_same(spark, odd_dir, configure, monkeypatch):
+    rows = staged_features(Warehouse(spark, odd_dir))
+    encoder = InputEncoder.fit(rows, day(0))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    few = encoder.encode(rows)
+    assert "Exchange" not in steps_above(few, "units_sold")[0]
+    monkeypatch.setattr("shelfcast.models.encoding.MAX_BROADCAST_LABELS", 1)
+    many = encoder.encode(rows)
+    assert "Broadcast" not in plan_of(many)
+    assert_rows(few, many)
