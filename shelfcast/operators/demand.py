@@ -92,9 +92,11 @@ def trend_index(sales: DataFrame) -> DataFrame:
     return numbered.withColumn("trend_factor", 1 + factors.TREND_PER_ROW * F.col("row_index"))
 
 
-def expected_demand(sales: DataFrame, context: Context, stores: DataFrame, products: DataFrame) -> DataFrame:
+def expected_demand(
+    sales: DataFrame, context: Context, stores: DataFrame, products: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
     """Each sale's planned units multiplied by all known factors, and how far the sale was from that."""
-    rows = with_day_inputs(sales, context)
+    rows = with_day_inputs(sales, context, reports)
     rows = look_up(rows, products.select("product_id", "base_units"), ["product_id"])
     rows = look_up(rows, stores.select("store_id", "demand_factor"), ["store_id"])
     day = F.col("sale_date")

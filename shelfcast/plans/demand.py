@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import demand
 from shelfcast.operators.demand import PLANNING_END, PLANNING_START
-from shelfcast.schemas import EVENTS, PROMOTIONS, WEATHER
+from shelfcast.schemas import EVENTS, PROMOTIONS, SALES, WEATHER
 from shelfcast.sources.warehouse import Warehouse
 
 
@@ -46,7 +46,8 @@ def rule_based_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand that planning figures and rules of thumb expect of each sale: an untrained yardstick."""
     warehouse = Warehouse(spark, data_dir)
     sales = warehouse.sales("city", "category", "units_sold")
-    return demand.expected_demand(sales, warehouse.context(), warehouse.table("stores"), warehouse.table("products"))
+    stores, products, reports = map(warehouse.table, ("stores", "products", SALES.table))
+    return demand.expected_demand(sales, warehouse.context(), stores, products, reports)
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,3 +85,8 @@ def test_few_labels_are_looked_up_without_a_shuffle_and_many_give_the_same(spark
     many = encoder.encode(rows)
     assert "Broadcast" not in plan_of(many)
     assert_rows(few, many)
+
+
+def test_expected_demand_takes_no_shuffle_for_its_context(spark, odd_dir):
+    (steps,) = steps_above(all_plans()["rule_based_demand"](spark, odd_dir), "units_sold")
+    assert (steps.count("Exchange"), steps.count("BroadcastHashJoin")) == (1, 2)
