@@ -90,3 +90,9 @@ def test_few_labels_are_looked_up_without_a_shuffle_and_many_give_the_same(spark
 def test_expected_demand_takes_no_shuffle_for_its_context(spark, odd_dir):
     (steps,) = steps_above(all_plans()["rule_based_demand"](spark, odd_dir), "units_sold")
     assert (steps.count("Exchange"), steps.count("BroadcastHashJoin")) == (1, 2)
+
+
+def test_series_models_meet_their_sales_in_one_shuffle(spark, odd_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    (steps,) = steps_above(all_plans()["per_series_linear_models"](spark, odd_dir), "units_sold")
+    assert steps.count("Exchange") == 1
