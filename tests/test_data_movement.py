@@ -96,3 +96,10 @@ def test_series_models_meet_their_sales_in_one_shuffle(spark, odd_dir, configure
     configure(LIKE_A_CLUSTER)
     (steps,) = steps_above(all_plans()["per_series_linear_models"](spark, odd_dir), "units_sold")
     assert steps.count("Exchange") == 1
+
+
+def test_gaps_and_uplifts_join_their_feeds_by_month(spark, odd_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    for name in ("lookup_gaps", "promo_weather_uplift"):
+        joins = re.findall("SortMergeJoin.*", plan_of(all_plans()[name](spark, odd_dir)))
+        assert joins and not any("sale_date" in join for join in joins)
