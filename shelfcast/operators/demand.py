@@ -86,9 +86,9 @@ def sale_uplifts(sales: DataFrame, weather: DataFrame, promotions: DataFrame) ->
     return rows.select(*SALE_KEY, "category", *[factor.alias(name) for name, factor in _uplifts().items()])
 
 
-def trend_index(sales: DataFrame) -> DataFrame:
+def trend_index(sales: DataFrame, tasks: int | None = None) -> DataFrame:
     """Number all sales from 0 by date, store and product, and derive the linear trend factor."""
-    numbered = number_rows(sales, SALE_KEY, "row_index", start=0)
+    numbered = number_rows(sales, SALE_KEY, "row_index", start=0, tasks=tasks)
     return numbered.withColumn("trend_factor", 1 + factors.TREND_PER_ROW * F.col("row_index"))
 
 

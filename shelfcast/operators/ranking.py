@@ -16,17 +16,19 @@ SALT_BUCKETS = 256
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, within: Sequence[str] = (), start: int = 1, tasks: int | None = None
+) -> DataFrame:
     """Add gapless bigint row numbers by a total ``order``, restarting in each group of ``within``.
 
     A ``row_number`` window would sort each group in a single task. Here a range shuffle cuts the
     sorted rows into even pieces, whatever the group sizes, and each task counts through its own.
+    Without a number of ``tasks``, Spark sizes the pieces by their compressed bytes.
     """
     keys = [*within, *order]
-    pieces = (
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({PIECE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
+    ranges = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
+    pieces = ranges.sortWithinPartitions(*keys).withColumns(
+        {PIECE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
     )
     # Range bounds come from a sample, so the pieces are stored before they are read twice.
     return number_pieces(stage(pieces), within, name, start, one_per_partition=not within)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import demand
 from shelfcast.operators.demand import PLANNING_END, PLANNING_START
-from shelfcast.schemas import EVENTS, PROMOTIONS, SALES, WEATHER
+from shelfcast.operators.versions import current_sales
+from shelfcast.schemas import EVENTS, PROMOTIONS, SALES, SERIES, WEATHER
 from shelfcast.sources.warehouse import Warehouse
 
+KEYS_PER_TASK = 500_000
+
 
 def calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless calendar over the sales history, with the weekday factor and daily totals."""
@@ -38,8 +42,13 @@ def promo_weather_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's place in the whole history and the linear trend factor that follows from it."""
-    return demand.trend_index(Warehouse(spark, data_dir).sales())
+    """Each sale's place in the whole history and the linear trend factor that follows from it.
+
+    Bare keys compress so well that tasks sized by bytes would each hold millions, so they are sized by rows.
+    """
+    reports = Warehouse(spark, data_dir).table(SALES.table)
+    tasks = max(math.ceil(reports.count() / KEYS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return demand.trend_index(current_sales(reports.repartition(tasks, *SERIES)), tasks)
 
 
 def rule_based_demand(spark: SparkSession, data_dir: str) -> DataFrame:

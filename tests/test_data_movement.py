@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from shelfcast.models.encoding import InputEncoder
 from shelfcast.models.regressors import FOREST
 from shelfcast.operators.context import with_context
@@ -15,7 +17,7 @@ from shelfcast.sources.store import Update
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.ingest import enrich_reports
 from shelfcast.streaming.sink import drain
-from tests.builders import context, day, report, table
+from tests.builders import context, day, report, table, write_tables
 from tests.compare import assert_rows
 from tests.test_scale import LIKE_A_CLUSTER, steps_above
 from tests.test_streaming import Inbox
@@ -103,3 +105,12 @@ def test_gaps_and_uplifts_join_their_feeds_by_month(spark, odd_dir, configure):
     for name in ("lookup_gaps", "promo_weather_uplift"):
         joins = re.findall("SortMergeJoin.*", plan_of(all_plans()[name](spark, odd_dir)))
         assert joins and not any("sale_date" in join for join in joins)
+
+
+def test_the_trend_index_takes_more_tasks_for_more_sales(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.plans.demand.KEYS_PER_TASK", 50)
+    data_dir = write_tables(tmp_path, daily_sales=[report(at, at) for at in range(600)])
+    numbered = all_plans()["sales_trend_index"](spark, data_dir)
+    sizes = spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_name").count()
+    assert sizes.agg(F.max("count")).first()[0] < 100
+    assert_rows(numbered.select("sale_date", "row_index"), [(day(at), at) for at in range(600)])
