@@ -69,3 +69,12 @@ def test_the_best_model_forecasts_every_sale_without_stored_vectors(spark, odd_d
     holdout = Warehouse(spark, odd_dir).sales().where(F.col("sale_date") >= HOLDOUT_START)
     expected = holdout.withColumn("sale_date", F.col("sale_date").cast("string"))
     assert_rows(found.dropna(subset="predicted_units").select(*SALE_KEY), expected)
+
+
+def test_boosting_predicts_what_mllibs_does(split, use_bins, monkeypatch):
+    boosting = BoostedTrees(iterations=6)
+    (expected,) = split.fit([boosting])
+    use_bins()
+    monkeypatch.setattr("shelfcast.models.ensembles.ROUNDS_PER_LINEAGE", 3)
+    (found,) = TimeSplit(split.features.repartition(3), HOLDOUT_START).fit([boosting])
+    np.testing.assert_allclose(errors(found, split.training()), errors(expected, split.training()), atol=1e-6)
