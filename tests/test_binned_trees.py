@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from shelfcast.models.regressors import FOREST, LINEAR, BoostedTrees, RandomForest
 from shelfcast.models.training import TimeSplit
 from shelfcast.operators.features import HOLDOUT_START
-from shelfcast.plans import forecasting
+from shelfcast.plans import experiments, forecasting
 from shelfcast.plans.features import staged_features
 from shelfcast.schemas import SALE_KEY
 from shelfcast.sources.warehouse import Warehouse
+from tests.builders import report, write_tables
 from tests.compare import assert_rows
 
 SMALL_MODELS = (RandomForest(tree_count=4, max_depth=3), BoostedTrees(iterations=2, max_depth=2), LINEAR)
@@ -78,3 +79,12 @@ def test_boosting_predicts_what_mllibs_does(split, use_bins, monkeypatch):
     monkeypatch.setattr("shelfcast.models.ensembles.ROUNDS_PER_LINEAGE", 3)
     (found,) = TimeSplit(split.features.repartition(3), HOLDOUT_START).fit([boosting])
     np.testing.assert_allclose(errors(found, split.training()), errors(expected, split.training()), atol=1e-6)
+
+
+def test_importance_goes_to_the_input_that_explains_binned_sales(spark, tmp_path, use_bins):
+    use_bins()
+    sales = [report(at, -1, 10 * (at % 4), store_id=f"S{at}", stock_on_hand=at % 4) for at in range(200)]
+    data_dir = write_tables(tmp_path, daily_sales=sales)
+    ranking = experiments.forest_feature_importance(spark, data_dir, RandomForest(1, 3)).collect()
+    assert ranking[0] == ("stock_on_hand", 15, 1.0, 1)
+    assert [row.importance for row in ranking[1:]] == [0.0] * 14
