@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import cache, partial
 
 import numpy as np
 from pyspark.ml import Model
@@ -28,16 +29,29 @@ _NO_SPLIT = (-1.0, -1, -1, (-1, [], -1))
 
 def fit_trees(spark: SparkSession, rows: BinnedRows, regressors: Sequence[RandomForest | BoostedTrees]) -> list[Model]:
     """Train the regressors in turn, as each keeps all cores busy."""
-    models = []
+    forests = [regressor for regressor in regressors if isinstance(regressor, RandomForest)]
+    models, grown = [], cache(partial(grow_forest, rows))
     for regressor in regressors:
         if isinstance(regressor, BoostedTrees):
             trees, weights = boost(rows, regressor)
         else:
-            trees, weights = grow_forest(rows, regressor), [1.0] * regressor.tree_count
+            deeper = grown(_largest_around(regressor, forests))[: regressor.tree_count]
+            trees, weights = [Tree(tree.levels[: regressor.max_depth]) for tree in deeper], [1.0] * len(deeper)
         models.append(_as_model(spark, regressor, trees, weights, rows.edges))
     return models
 
 
+def _largest_around(forest: RandomForest, forests: Sequence[RandomForest]) -> RandomForest:
+    """The largest forest whose first trees and levels are exactly ``forest``. A lone tree is part of none."""
+    around = [
+        other
+        for other in forests
+        if other.seed == forest.seed and other.tree_count >= forest.tree_count > 1
+        if other.max_depth >= forest.max_depth
+    ]
+    return max(around, key=lambda other: (other.tree_count, other.max_depth), default=forest)
+
+
 def _as_model(
     spark: SparkSession,
     regressor: RandomForest | BoostedTrees,

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models.ensembles import grow_forest
 from shelfcast.models.regressors import FOREST, LINEAR, BoostedTrees, RandomForest
 from shelfcast.models.training import TimeSplit
 from shelfcast.operators.features import HOLDOUT_START
@@ -88,3 +91,12 @@ def test_importance_goes_to_the_input_that_explains_binned_sales(spark, tmp_path
     ranking = experiments.forest_feature_importance(spark, data_dir, RandomForest(1, 3)).collect()
     assert ranking[0] == ("stock_on_hand", 15, 1.0, 1)
     assert [row.importance for row in ranking[1:]] == [0.0] * 14
+
+
+def test_a_smaller_forest_is_cut_from_a_larger_one_and_equals_one_grown_alone(split, use_bins, monkeypatch):
+    use_bins()
+    (alone,) = split.fit([RandomForest(2, 2)])
+    monkeypatch.setattr("shelfcast.models.tree_models.grow_forest", grow := Mock(wraps=grow_forest))
+    cut, _ = split.fit([RandomForest(2, 2), RandomForest(4, 3)])
+    assert grow.call_count == 1
+    np.testing.assert_array_equal(errors(cut, split.holdout()), errors(alone, split.holdout()))
