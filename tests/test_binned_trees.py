@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.ensembles import grow_forest
 from shelfcast.models.regressors import FOREST, LINEAR, BoostedTrees, RandomForest
-from shelfcast.models.training import TimeSplit
+from shelfcast.models.training import TimeSplit, predict_all
 from shelfcast.operators.features import HOLDOUT_START
 from shelfcast.plans import experiments, forecasting
 from shelfcast.plans.features import staged_features
@@ -100,3 +100,20 @@ def test_a_smaller_forest_is_cut_from_a_larger_one_and_equals_one_grown_alone(sp
     cut, _ = split.fit([RandomForest(2, 2), RandomForest(4, 3)])
     assert grow.call_count == 1
     np.testing.assert_array_equal(errors(cut, split.holdout()), errors(alone, split.holdout()))
+
+
+def test_selection_keeps_the_linear_errors_and_frees_the_binned_rows(spark, odd_dir, use_bins):
+    (alone,) = forecasting.train_and_select_model(spark, odd_dir, regressors=[LINEAR]).collect()
+    use_bins()
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = forecasting.train_and_select_model(spark, odd_dir, regressors=SMALL_MODELS).collect()
+    assert alone[:-1] in [row[:-1] for row in found]
+    assert [row for row in found if row.status == "selected"] == [min(found, key=lambda row: row.rmse)]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+def test_scoring_in_batches_equals_the_models_own(split, use_bins):
+    use_bins()
+    for model in split.fit(SMALL_MODELS[:2]):
+        assert model.batch_scorer
+        assert_rows(predict_all(split.holdout(), [model], ["prediction"]), model.predict_encoded(split.holdout()))
