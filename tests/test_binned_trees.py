@@ -117,3 +117,13 @@ def test_scoring_in_batches_equals_the_models_own(split, use_bins):
     for model in split.fit(SMALL_MODELS[:2]):
         assert model.batch_scorer
         assert_rows(predict_all(split.holdout(), [model], ["prediction"]), model.predict_encoded(split.holdout()))
+
+
+def test_the_backtest_bins_the_rows_of_each_cutoff(spark, odd_dir, use_bins):
+    use_bins()
+    cutoffs, labelled = experiments.BACKTEST_CUTOFFS[:2], Warehouse(spark, odd_dir).sales("units_sold").dropna()
+    results = experiments.rolling_origin_backtest(spark, odd_dir, cutoffs, SMALL_MODELS[:1]).collect()
+    for cutoff, row in zip(cutoffs, results, strict=True):
+        training = labelled.where(F.col("sale_date") < cutoff)
+        count, spread = training.agg(F.count("*"), F.stddev_pop("units_sold")).first()
+        assert row.train_rows == count and row.train_rmse < spread
