@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import InputEncoder
@@ -11,9 +13,10 @@ from shelfcast.models.regressors import FOREST
 from shelfcast.operators.context import with_context
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
-from shelfcast.schemas import SALES
+from shelfcast.schemas import SALE_KEY, SALES
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
+from shelfcast.sources.upserts import merge_versions
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.ingest import enrich_reports
 from shelfcast.streaming.sink import drain
@@ -114,3 +117,28 @@ def test_the_trend_index_takes_more_tasks_for_more_sales(spark, tmp_path, monkey
     sizes = spark.read.parquet(*numbered.inputFiles()).groupBy("_metadata.file_name").count()
     assert sizes.agg(F.max("count")).first()[0] < 100
     assert_rows(numbered.select("sale_date", "row_index"), [(day(at), at) for at in range(600)])
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of each write, listed under the name of their table."""
+    frames, parquet = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        frames.setdefault(path.rpartition("/")[2].rpartition("-")[0], []).append(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
+def test_versions_are_resolved_and_stored_by_month_in_one_shuffle(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.versions.MIN_ROWS_PER_WRITER", 50)
+    sales = [report(at, -(at % 10 == 0), at, store_id=f"S{at % 300}", city="A") for at in range(400)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, daily_sales=[*sales, report(400, None)]))
+    reports = warehouse.table(SALES.table)
+    with Outputs(spark).tables.update() as update:
+        assert merge_versions(update, "sales", reports, SALE_KEY) == [202509, 202510]
+    assert plan_of(*written["sales"]).count("Exchange") == 1
+    assert [len(update.read("sales", [month]).inputFiles()) for month in (202509, 202510)] == [1, 4]
+    assert_rows(update.read("sales"), warehouse.current(SALES).select(*reports.columns))
