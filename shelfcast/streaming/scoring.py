@@ -11,11 +11,12 @@ from shelfcast.functions.dates import month_of
 from shelfcast.models.training import DemandModel
 from shelfcast.operators.context import context_in, with_day_inputs
 from shelfcast.operators.features import SALE_INPUTS, relag
+from shelfcast.operators.versions import current_rows
 from shelfcast.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, SALE_KEY, TEXT, Context, struct
 from shelfcast.scratch import stage
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
-from shelfcast.sources.upserts import merge_versions, split_history, upsert
+from shelfcast.sources.upserts import merge_versions, split_months, upsert
 from shelfcast.streaming.monitors import CURRENT_SALES
 from shelfcast.streaming.sink import into_tables
 
@@ -39,8 +40,9 @@ def score_reports(reports: DataFrame, context: Context, model: DemandModel, outp
         if not months:
             update.declare(SCORED_SALES, _SCORED)
             return
-        recent, older = split_history(update, CURRENT_SALES, first_month)
-        lagged = stage(relag(recent, older, batch, since=model.cutoff))
+        periods = split_months(update, CURRENT_SALES, first_month)
+        recent, older = (update.versions(CURRENT_SALES, period) for period in periods)
+        lagged = stage(relag(current_rows(recent, SALE_KEY), older, batch, since=model.cutoff))
         scored = model.predict(with_day_inputs(lagged, context_in(context, months)))
         outside_band = band_side(F.col("units_sold"), F.col("prediction")) != 0
         upsert(update, SCORED_SALES, scored.withColumn("outside_band", outside_band).select(*_SCORED.names), SALE_KEY)

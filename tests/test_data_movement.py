@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.encoding import InputEncoder
 from shelfcast.models.regressors import FOREST
 from shelfcast.operators.context import with_context
+from shelfcast.operators.features import relag
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
 from shelfcast.schemas import SALE_KEY, SALES
@@ -142,3 +143,15 @@ def test_versions_are_resolved_and_stored_by_month_in_one_shuffle(spark, tmp_pat
     assert plan_of(*written["sales"]).count("Exchange") == 1
     assert [len(update.read("sales", [month]).inputFiles()) for month in (202509, 202510)] == [1, 4]
     assert_rows(update.read("sales"), warehouse.current(SALES).select(*reports.columns))
+
+
+@pytest.mark.parametrize("sifting_keys", [0, 10])
+def test_old_versions_are_resolved_for_the_series_whose_lags_need_them(spark, tmp_path, monkeypatch, sifting_keys):
+    monkeypatch.setattr("shelfcast.operators.combine.MAX_SIFTING_KEYS", sifting_keys)
+    history = [report(1, -90, 100), report(2, -90, 4), report(3, -90, 50, store_id="T")]
+    older = Warehouse(spark, write_tables(tmp_path, daily_sales=history)).table(SALES.table)
+    recent = table(spark, SALES.table, [report(4, 0, 9)])
+    lagged = relag(recent, older, recent)
+    (steps,) = steps_above(lagged, "units_sold")
+    assert ("BroadcastHashJoin" in steps[: steps.index("Exchange")]) == bool(sifting_keys)
+    assert_rows(lagged.select("record_id", "mean_7"), [(4, 4.0)])
