@@ -16,8 +16,9 @@ from shelfcast.models.regressors import LINEAR, Regressor
 from shelfcast.operators.evaluation import banded_forecasts
 from shelfcast.operators.replenishment import latest_stock, reorder_plan
 from shelfcast.operators.versions import corrected_by
+from shelfcast.plans.features import staged_features
 from shelfcast.plans.forecasting import forecast_ahead
-from shelfcast.schemas import CONTEXT_FEEDS, FORECASTS, REPLENISHMENT, SALES, Context
+from shelfcast.schemas import CONTEXT_FEEDS, FORECASTS, REPLENISHMENT, SALE_KEY, SALES, Context
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.warehouse import Warehouse
 
@@ -44,8 +45,9 @@ def next_week_replenishment(
     if ignored := reports.where(F.col("sale_date") >= first_day).count():
         log.warning("%d sales reports are dated from %s on and play no part in the plan", ignored, first_day)
     outlook = Context(*(corrected_by(warehouse.table(feed.table), warehouse.delivered(feed)) for feed in CONTEXT_FEEDS))
-    scores = forecast_ahead(warehouse, outlook, regressor, first_day, policy.horizon_days)
-    stock = latest_stock(warehouse.sales("stock_on_hand").where(F.col("sale_date") < first_day))
+    history = staged_features(warehouse, before=first_day)
+    scores = forecast_ahead(warehouse, outlook, regressor, first_day, policy.horizon_days, history=history)
+    stock = latest_stock(history.select(*SALE_KEY, "stock_on_hand"))
     with Outputs(spark, output_dir).tables.update() as update:
         forecasts = update.replace(FORECASTS.name, banded_forecasts(scores.withColumn("model", F.lit(regressor.name))))
         dated = forecasts.withColumn("sale_date", F.to_date("sale_date"))

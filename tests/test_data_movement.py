@@ -155,3 +155,10 @@ def test_old_versions_are_resolved_for_the_series_whose_lags_need_them(spark, tm
     (steps,) = steps_above(lagged, "units_sold")
     assert ("BroadcastHashJoin" in steps[: steps.index("Exchange")]) == bool(sifting_keys)
     assert_rows(lagged.select("record_id", "mean_7"), [(4, 4.0)])
+
+
+def test_next_weeks_stock_comes_from_the_sales_that_are_resolved_already(spark, tmp_path, written):
+    sales = [report(at, at, at % 5, stock_on_hand=at, category="dairy") for at in range(20)]
+    plan = all_plans()["next_week_replenishment"](spark, write_tables(tmp_path, daily_sales=sales))
+    assert not any(f"/{SALES.table}.parquet" in path for path in written["replenishment"][0].inputFiles())
+    assert_rows(plan.select("stock_on_hand"), [(19,)])
