@@ -19,7 +19,7 @@ from shelfcast.models.tree_models import Fit, fit_trees
 from shelfcast.operators.features import is_training_row
 from shelfcast.schemas import SALE_KEY, SERIES
 from shelfcast.scratch import checkpoint
-from shelfcast.session import cached, side_by_side
+from shelfcast.session import side_by_side
 
 # Tree training runs hundreds of short stages. Below the first size a task is mostly overhead.
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 500_000
@@ -92,8 +92,8 @@ class TimeSplit:
 
         with_trees = [regressor for regressor in regressors if not isinstance(regressor, Linear)]
         if not with_trees:
-            with cached(_with_vector(rows, inputs).select(LABEL, VECTOR)) as vectors:
-                fitted = fit_all(vectors)
+            # Cached vectors would be many times the size of the stored table, and are read only twice.
+            fitted = fit_all(_with_vector(rows, inputs).select(LABEL, VECTOR))
         elif self.train_rows > MAX_MLLIB_TREE_ROWS and all(regressor.max_depth for regressor in with_trees):
             with binned(rows, inputs, self.train_rows) as blocks:
                 grown = dict(zip(with_trees, fit_trees(rows.sparkSession, blocks, with_trees), strict=True))

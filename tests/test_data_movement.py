@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import InputEncoder
-from shelfcast.models.regressors import FOREST
+from shelfcast.models.regressors import FOREST, LINEAR
+from shelfcast.models.training import TimeSplit
 from shelfcast.operators.context import with_context
 from shelfcast.operators.features import relag
 from shelfcast.plans.catalog import all_plans
@@ -162,3 +163,10 @@ def test_next_weeks_stock_comes_from_the_sales_that_are_resolved_already(spark,
     plan = all_plans()["next_week_replenishment"](spark, write_tables(tmp_path, daily_sales=sales))
     assert not any(f"/{SALES.table}.parquet" in path for path in written["replenishment"][0].inputFiles())
     assert_rows(plan.select("stock_on_hand"), [(19,)])
+
+
+def test_least_squares_keeps_no_copy_of_the_training_vectors(spark, odd_dir, monkeypatch):
+    split = TimeSplit(staged_features(Warehouse(spark, odd_dir)), day(0))
+    monkeypatch.setattr(type(split.features), "persist", lambda *_: pytest.fail("the vectors were cached"))
+    (model,) = split.fit([LINEAR])
+    assert model.fitted.summary.numInstances == split.train_rows
