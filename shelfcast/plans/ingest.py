@@ -101,7 +101,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None
 def merge_delivery_into_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the delivered sales into the stored history, which the first run starts from current sales."""
     warehouse, store = Warehouse(spark, data_dir), Outputs(spark, output_dir).tables
-    deliveries.start_histories(store, warehouse.current)
+    deliveries.start_histories(store, warehouse.current_by_month)
     deliveries.merge_delivery(store, warehouse.table("landing_lines"))
     return deliveries.read_history(store.latest())
 

@@ -170,3 +170,8 @@ def test_least_squares_keeps_no_copy_of_the_training_vectors(spark, odd_dir, mon
     monkeypatch.setattr(type(split.features), "persist", lambda *_: pytest.fail("the vectors were cached"))
     (model,) = split.fit([LINEAR])
     assert model.fitted.summary.numInstances == split.train_rows
+
+
+def test_starting_the_sales_history_takes_one_shuffle(spark, odd_dir, written):
+    all_plans()["merge_delivery_into_sales"](spark, odd_dir)
+    assert plan_of(written[SALES.table][0]).count("Exchange") == 1
