@@ -10,7 +10,7 @@ from shelfcast.functions import accuracy
 from shelfcast.functions.dates import WEEK_DAYS, week_start
 from shelfcast.functions.numbers import is_finite
 from shelfcast.functions.reorder import DEFAULT_POLICY, ReorderPolicy
-from shelfcast.operators.combine import stack
+from shelfcast.operators.combine import sifted, stack
 from shelfcast.operators.evaluation import error, pair_with_sales
 from shelfcast.operators.features import latest_rows, next_day_features
 from shelfcast.operators.replenishment import horizon_demand, with_orders
@@ -50,9 +50,9 @@ def keep_weekly_totals(reports: DataFrame, outputs: Outputs) -> DataStreamWriter
         both_ends = F.explode(F.array("week_start", F.date_add("week_start", WEEK_DAYS - 1)))
         months = months_of(touched.select(both_ends.alias("sale_date")))
         stored = update.versions(CURRENT_SALES, months).withColumn("week_start", week_start("sale_date"))
-        sales = current_rows(stored.join(touched, store_week, "left_semi").drop("week_start"), SALE_KEY)
-        totals = weekly_category_totals(sales)
-        outdated = stored_like(update, WEEKLY_TOTALS, totals, months).join(touched, store_week, "left_semi")
+        sales = current_rows(sifted(stored, touched).drop("week_start"), SALE_KEY)
+        totals = weekly_category_totals(sales).join(touched.hint("merge"), store_week)
+        outdated = stored_like(update, WEEKLY_TOTALS, totals, months).join(touched.hint("merge"), store_week)
         upsert(update, WEEKLY_TOTALS, totals, [*store_week, "category"], "week_start", outdated)
 
     return into_tables(reports.select(*WEEKLY_COLUMNS), outputs, handle)

@@ -21,6 +21,7 @@ from shelfcast.sources.store import Update
 from shelfcast.sources.upserts import merge_versions
 from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming.ingest import enrich_reports
+from shelfcast.streaming.monitors import WEEKLY_TOTALS, keep_weekly_totals
 from shelfcast.streaming.sink import drain
 from tests.builders import context, day, report, table, write_tables
 from tests.compare import assert_rows
@@ -175,3 +176,14 @@ def test_least_squares_keeps_no_copy_of_the_training_vectors(spark, odd_dir, mon
 def test_starting_the_sales_history_takes_one_shuffle(spark, odd_dir, written):
     all_plans()["merge_delivery_into_sales"](spark, odd_dir)
     assert plan_of(written[SALES.table][0]).count("Exchange") == 1
+
+
+def test_weekly_totals_shuffle_the_sales_once_however_many_weeks_are_touched(spark, tmp_path, configure, written):
+    configure(LIKE_A_CLUSTER)
+    inbox, outputs = Inbox(spark, tmp_path), Outputs(spark)
+    for reports in ([report(1, 0, 5), report(2, 0, 6, store_id="T")], [report(3, 0, 7, category="fruit")]):
+        inbox.land(reports)
+        drain(keep_weekly_totals(inbox.stream, outputs))
+    (steps,) = steps_above(written[WEEKLY_TOTALS][-1], "stock_on_hand")
+    assert steps[: steps.index("HashAggregate")].count("Exchange") == 1
+    assert_rows(outputs.tables.read(WEEKLY_TOTALS).select("category", "units_sold"), [(None, 6), ("fruit", 7)])
