@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -47,9 +47,13 @@ def current_by_month(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     series = [name for name in key if name != "sale_date"]
     task = F.floor((start + F.pmod(F.xxhash64(*series), size)) * tasks / total).cast("int")
     placed = dated.sortWithinPartitions(F.xxhash64(*series)).withColumn(_TASK, task).repartitionById(tasks, _TASK)
-    newest = F.max_by(F.struct(*rows.drop(*key).columns), "record_id").alias("newest")
-    resolved = placed.groupBy(MONTH_COLUMN, *series, "sale_date", _TASK).agg(newest)
-    return resolved.select("*", "newest.*").select(*rows.columns, MONTH_COLUMN)
+    if has_text(rows, rows.drop(*key).columns):
+        newest_first = Window.partitionBy(MONTH_COLUMN, *series, _TASK).orderBy("sale_date", F.desc("record_id"))
+        is_repeat = F.lag("sale_date").over(newest_first).eqNullSafe(F.col("sale_date"))
+        resolved = placed.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
+    else:
+        resolved = newest_versions(placed, [MONTH_COLUMN, _TASK, *key], "record_id")
+    return resolved.select(*rows.columns, MONTH_COLUMN)
 
 
 def newest_versions(

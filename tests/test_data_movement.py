@@ -187,3 +187,9 @@ def test_weekly_totals_shuffle_the_sales_once_however_many_weeks_are_touched(spa
     (steps,) = steps_above(written[WEEKLY_TOTALS][-1], "stock_on_hand")
     assert steps[: steps.index("HashAggregate")].count("Exchange") == 1
     assert_rows(outputs.tables.read(WEEKLY_TOTALS).select("category", "units_sold"), [(None, 6), ("fruit", 7)])
+
+
+def test_scores_and_sales_of_the_error_stream_are_stored_after_one_shuffle(spark, odd_dir, written):
+    all_plans()["stream_forecast_error"](spark, odd_dir)
+    for name in ("current_scores", "current_sales"):
+        assert plan_of(*written[name]).count("Exchange") == 1
