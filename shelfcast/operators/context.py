@@ -81,6 +81,15 @@ def with_day_inputs(sales: DataFrame, context: Context, reports: DataFrame | Non
     return rows.withColumns(calendar_fields("sale_date"))
 
 
+def with_weather_and_discount(
+    sales: DataFrame, weather: DataFrame, promotions: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
+    """Like ``with_context``, for just the day's readings, null where missing, and its discount, 0 where missing."""
+    feeds = [_readings(WEATHER, weather, "avg_temp", "rain_mm"), _effects(PROMOTIONS, promotions, "discount")]
+    rows = _with_feeds_by_series(sales, (reports or sales).select(*SERIES, "sale_date"), feeds)
+    return rows.withColumn("discount", or_zero("discount"))
+
+
 def context_in(context: Context, months: list[int]) -> Context:
     """The context of just the period that the numbered months span."""
     return Context(*(rows.where(in_month_span(F.col("sale_date"), months)) for rows in context))
@@ -109,16 +118,22 @@ def _with_feed(sales: DataFrame, days: _Days) -> DataFrame:
 def _with_all_feeds(sales: DataFrame, reports: DataFrame, context: Context, events: _Days) -> DataFrame:
     weather = _readings(WEATHER, context.weather, "avg_temp", "rain_mm")
     feeds = [weather, _effects(PROMOTIONS, context.promotions, "promo_active", "discount"), events]
+    rows = _with_feeds_by_series(sales, reports.select(*SERIES, "sale_date", "city"), feeds)
+    return rows.withColumns({name: or_zero(name) for name in ("rain_mm", "promo_active", "discount", "event_impact")})
+
+
+def _with_feeds_by_series(sales: DataFrame, keys: DataFrame, feeds: Sequence[_Days]) -> DataFrame:
+    """``keys`` has the series and date of all sales, and whatever else the feeds are matched by."""
+    others = keys.drop(*SERIES, "sale_date").columns
     month = month_number("sale_date").alias(_MONTH)
-    months = reports.select(*SERIES, month, "city").distinct()
+    months = keys.select(*SERIES, month, *others).distinct()
     # The weather differs every day and compresses worst, so it is joined last.
     for days in reversed(feeds):
         months = days.joined_to(months)
-    entry = F.struct(F.struct(_MONTH, "city").alias(_PLACES), *[days.name for days in feeds])
+    entry = F.struct(F.struct(_MONTH, *others).alias(_PLACES), *[days.name for days in feeds])
     series = months.repartition(*SERIES).groupBy(*SERIES).agg(F.collect_list(entry).alias(_MONTHS))
-    rows = (
+    return (
         sales.join(series.withColumn(_PLACES, F.col(_MONTHS)[_PLACES]).hint("merge"), SERIES, "left")
-        .withColumn(_MONTH, F.get(_MONTHS, _place_in(F.col(_PLACES), F.struct(month, "city"))))
+        .withColumn(_MONTH, F.get(_MONTHS, _place_in(F.col(_PLACES), F.struct(month, *others))))
         .select(*sales.columns, *[value for days in feeds for value in days.on_sale_date(F.col(_MONTH)[days.name])])
     )
-    return rows.withColumns({name: or_zero(name) for name in ("rain_mm", "promo_active", "discount", "event_impact")})

@@ -15,7 +15,7 @@ from shelfcast.functions import demand_factors as factors
 from shelfcast.functions.dates import WEEK_DAYS, calendar_fields, each_day, month_start
 from shelfcast.functions.numbers import or_zero, positive_part, ratio, total, varies
 from shelfcast.operators.combine import look_up
-from shelfcast.operators.context import with_day_inputs, with_effects, with_readings
+from shelfcast.operators.context import with_day_inputs, with_readings, with_weather_and_discount
 from shelfcast.operators.ranking import number_rows
 from shelfcast.operators.versions import current_rows
 from shelfcast.schemas import EVENTS, PROMOTIONS, SALE_KEY, SERIES, WEATHER, Context
@@ -79,10 +79,11 @@ def _uplifts() -> dict[str, Column]:
     }
 
 
-def sale_uplifts(sales: DataFrame, weather: DataFrame, promotions: DataFrame) -> DataFrame:
+def sale_uplifts(
+    sales: DataFrame, weather: DataFrame, promotions: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
     """The multipliers that each sale's discount and weather imply."""
-    rows = with_readings(sales, WEATHER, weather, "avg_temp", "rain_mm")
-    rows = with_effects(rows, PROMOTIONS, promotions, "discount")
+    rows = with_weather_and_discount(sales, weather, promotions, reports)
     return rows.select(*SALE_KEY, "category", *[factor.alias(name) for name, factor in _uplifts().items()])
 
 

@@ -38,7 +38,7 @@ def promo_weather_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand multipliers that each sale's discount and weather imply."""
     warehouse = Warehouse(spark, data_dir)
     weather, promotions = warehouse.table(WEATHER.table), warehouse.table(PROMOTIONS.table)
-    return demand.sale_uplifts(warehouse.sales("category"), weather, promotions)
+    return demand.sale_uplifts(warehouse.sales("category"), weather, promotions, warehouse.table(SALES.table))
 
 
 def sales_trend_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,3 +193,9 @@ def test_scores_and_sales_of_the_error_stream_are_stored_after_one_shuffle(spark
     all_plans()["stream_forecast_error"](spark, odd_dir)
     for name in ("current_scores", "current_sales"):
         assert plan_of(*written[name]).count("Exchange") == 1
+
+
+def test_uplifts_take_one_shuffle_of_the_sales(spark, odd_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    (steps,) = steps_above(all_plans()["promo_weather_uplift"](spark, odd_dir), "category")
+    assert steps.count("Exchange") == 1
