@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models.ensembles import grow_forest
+from shelfcast.models.binning import BINS, BinnedRows, Block, to_bins
+from shelfcast.models.ensembles import boost, grow_forest
 from shelfcast.models.regressors import FOREST, LINEAR, BoostedTrees, RandomForest
 from shelfcast.models.training import TimeSplit, predict_all
+from shelfcast.models.trees import mean, weighted_prediction
 from shelfcast.operators.features import HOLDOUT_START
 from shelfcast.plans import experiments, forecasting
 from shelfcast.plans.features import staged_features
@@ -127,3 +129,32 @@ def test_the_backtest_bins_the_rows_of_each_cutoff(spark, odd_dir, use_bins):
         training = labelled.where(F.col("sale_date") < cutoff)
         count, spread = training.agg(F.count("*"), F.stddev_pop("units_sold")).first()
         assert row.train_rows == count and row.train_rmse < spread
+
+
+@pytest.fixture(scope="module")
+def noise(spark):
+    """Random labels for an odd number of rows and inputs: the whole block, and the rows in several blocks."""
+    random, edges = np.random.default_rng(0), [np.arange(BINS - 1.0)] * 5
+    bins = to_bins(edges, random.integers(BINS, size=(5, 3001)))
+    labels = random.integers(100, size=3001) + 9.0 * bins.sum(axis=0)
+    whole = Block(bins, labels, random.integers(2**32, size=3001, dtype=np.uint32))
+    pieces = zip(*(np.array_split(part, 7, axis=-1) for part in whole), strict=True)
+    return whole, BinnedRows(spark.sparkContext.parallelize([Block(*piece) for piece in pieces], 2), edges)
+
+
+def walk(tree, row):
+    node = 0
+    for level in tree.levels:
+        if not level.is_split[node]:
+            return mean(level.left_sums + level.right_sums)[node]
+        node = 2 * level.is_split[:node].sum() + (row[level.input[node]] > level.edge[node])
+    return mean(tree.levels[-1].child_sums)[node]
+
+
+def test_paired_inputs_and_bitwise_routes_equal_single_inputs_and_a_walk_down_the_tree(noise, monkeypatch):
+    (whole, rows), boosting = noise, BoostedTrees(iterations=1, max_depth=10)
+    (paired,), weights = boost(rows, boosting)
+    monkeypatch.setattr("shelfcast.models.ensembles.MAX_PAIRED_NODES", 0)
+    (single,), _ = boost(rows, boosting)
+    assert len(paired.levels) == 10
+    assert weighted_prediction([paired], weights, whole.bins).tolist() == [walk(single, row) for row in whole.bins.T]
