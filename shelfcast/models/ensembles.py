@@ -53,20 +53,24 @@ def _next_levels(rows: BinnedRows, trees: Mapping[int, Tree], choices: int, seed
         return ranks.argsort(axis=0)[:choices].astype(np.uint8)
 
     def histograms(blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        blocks = list(blocks)
-        for number in trees:
-            # A copy, so that only one tree's routes are held at a time.
-            tree = Tree(trees[number].levels)
-            mixer = _generator(seed, number, 0).integers(2**32, dtype=np.uint32) | np.uint32(1)
-            inputs, sums = candidates(number).repeat(BINS, axis=1), np.zeros((choices, tree.leaves * BINS), complex)
-            for block in blocks:
-                draws = (block.hashes * mixer) >> 16
+        inputs = {number: candidates(number).astype(np.intp) for number in trees}
+        mixers = {number: _generator(seed, number, 0).integers(2**32, dtype=np.uint32) for number in trees}
+        sums = {number: np.zeros((choices, tree.leaves * BINS), complex) for number, tree in trees.items()}
+        # One block serves all trees while it is in the processor's cache, and is the only one that the task holds.
+        for bins, targets, hashes in blocks:
+            turns = right_turns(bins, trees.values())
+            for number, tree in trees.items():
+                draws = (hashes * (mixers[number] | np.uint32(1))) >> 16
                 drawn = np.flatnonzero(draws >= _NEVER_DRAWN)
-                values = _weighted(block.targets.take(drawn), _TIMES_DRAWN.take(draws.take(drawn)))
-                places = tree.places(block.bins, right_turns(block.bins, [tree]), drawn)
-                for cells, input_at in zip(sums, inputs, strict=True):
-                    np.add.at(cells, places + block.bins[input_at.take(places), drawn], values)
-            yield number, sums.reshape(choices, -1, BINS)[:, : tree.open_nodes]
+                values = _weighted(gather(targets, drawn), gather(_TIMES_DRAWN, gather(draws, drawn)))
+                places = tree.places(bins, turns, drawn)
+                nodes = places // BINS
+                for cells, starts in zip(sums[number], inputs[number] * len(targets), strict=True):
+                    positions = gather(starts, nodes)
+                    positions += drawn
+                    np.add.at(cells, np.add(places, gather(bins, positions), out=positions), values)
+        for number, tree in trees.items():
+            yield number, sums.pop(number).reshape(choices, -1, BINS)[:, : tree.open_nodes]
 
     totals = rows.blocks.mapPartitions(histograms).reduceByKey(np.add, min(len(trees), rows.blocks.getNumPartitions()))
     return totals.map(lambda total: (total[0], best_splits(total[1], candidates(total[0])))).collect()

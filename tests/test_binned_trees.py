@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from unittest.mock import Mock
 
 import numpy as np
@@ -158,3 +159,19 @@ def test_paired_inputs_and_bitwise_routes_equal_single_inputs_and_a_walk_down_th
     (single,), _ = boost(rows, boosting)
     assert len(paired.levels) == 10
     assert weighted_prediction([paired], weights, whole.bins).tolist() == [walk(single, row) for row in whole.bins.T]
+
+
+def test_the_forest_lets_go_of_each_block_and_does_not_depend_on_their_size(spark, noise):
+    (whole, rows), forest = noise, RandomForest(3, 3)
+
+    def watched(blocks):
+        handed_out = []
+        for block in blocks:
+            assert sum(bins() is not None for bins in handed_out) <= 1
+            copy = block._replace(bins=block.bins.copy())
+            handed_out.append(weakref.ref(copy.bins))
+            yield copy
+
+    found = grow_forest(rows._replace(blocks=rows.blocks.mapPartitions(watched)), forest)
+    expected = grow_forest(rows._replace(blocks=spark.sparkContext.parallelize([whole], 1)), forest)
+    np.testing.assert_equal([tree.levels for tree in found], [tree.levels for tree in expected])
