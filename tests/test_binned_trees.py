@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import weakref
 from unittest.mock import Mock
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.models.binning import BINS, BinnedRows, Block, to_bins
 from shelfcast.models.ensembles import boost, grow_forest
 from shelfcast.models.regressors import FOREST, LINEAR, BoostedTrees, RandomForest
-from shelfcast.models.training import TimeSplit, predict_all
+from shelfcast.models.training import TimeSplit, predict_all, trains_side_by_side
 from shelfcast.models.trees import mean, weighted_prediction
 from shelfcast.operators.features import HOLDOUT_START
 from shelfcast.plans import experiments, forecasting
@@ -175,3 +176,23 @@ def test_the_forest_lets_go_of_each_block_and_does_not_depend_on_their_size(spar
     found = grow_forest(rows._replace(blocks=rows.blocks.mapPartitions(watched)), forest)
     expected = grow_forest(rows._replace(blocks=spark.sparkContext.parallelize([whole], 1)), forest)
     np.testing.assert_equal([tree.levels for tree in found], [tree.levels for tree in expected])
+
+
+def test_binned_cutoffs_train_at_the_same_time_with_the_errors_of_taking_turns(spark, odd_dir, use_bins, monkeypatch):
+    use_bins()
+    arguments = spark, odd_dir, experiments.BACKTEST_CUTOFFS[:2], SMALL_MODELS[:1]
+    with monkeypatch.context() as patch:
+        patch.setattr("shelfcast.models.training.MAX_SHARED_ROWS_PER_CORE", 0)
+        in_turn = experiments.rolling_origin_backtest(*arguments)
+    both_started, run_trials = threading.Barrier(2, timeout=60), experiments.run_trials
+
+    def wait_and_run(*trial):
+        both_started.wait()
+        return run_trials(*trial)
+
+    monkeypatch.setattr(experiments, "run_trials", wait_and_run)
+    assert_rows(experiments.rolling_origin_backtest(*arguments), in_turn)
+
+
+def test_cutoffs_that_mllib_trains_take_turns(split):
+    assert not trains_side_by_side(split.features, experiments.BACKTEST_CUTOFFS)
