@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.conditions import any_of
 from shelfcast.functions.dates import calendar_fields, in_month_span, month_number
 from shelfcast.functions.numbers import or_zero
-from shelfcast.operators.combine import in_runs, look_up
+from shelfcast.operators.combine import look_up
 from shelfcast.operators.versions import current_rows, has_text
 from shelfcast.schemas import EVENTS, PROMOTIONS, SERIES, WEATHER, Context, SourceFeed
 
@@ -97,7 +97,7 @@ def context_in(context: Context, months: list[int]) -> Context:
 
 def _readings(feed: SourceFeed, rows: DataFrame, *columns: str) -> _Days:
     # Resolved in the partitions of their member, as rows with text always are, the days need no shuffle to be packed.
-    placed = rows if has_text(rows, columns) else in_runs(rows, feed.members)
+    placed = rows if has_text(rows, columns) else rows.repartition(*feed.members)
     return _Days(feed, current_rows(placed, feed.key, columns), columns)
 
 

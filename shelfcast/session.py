@@ -28,6 +28,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
+SPLIT_SETTING, SPLIT_BYTES = "spark.sql.files.maxPartitionBytes", 32 * 2**20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,6 +42,16 @@ def allows_broadcasts(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def bound_scan_tasks(spark: SparkSession) -> None:
+    """Let a task read ``SPLIT_BYTES`` of a table at most, unless the session has a size of its own.
+
+    A sale takes ten times the room in memory that it has in Parquet. With Spark's 128 MB, a task
+    spills all its rows when it sorts them for a shuffle.
+    """
+    if spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, SPLIT_BYTES)
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item at the same time, and return the results in order.
 

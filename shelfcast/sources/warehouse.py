@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.lines import check_lines, last_accepted
 from shelfcast.operators.versions import current_by_month, current_rows, current_sales
 from shelfcast.schemas import CONTEXT_FEEDS, SALES, SOURCE_FEEDS, TABLES, Context, SourceFeed
-from shelfcast.session import empty_table
+from shelfcast.session import bound_scan_tasks, empty_table
 from shelfcast.sources import files
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Snapshot
@@ -41,6 +41,7 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """All stored rows, including replays and corrected versions."""
+        bound_scan_tasks(self.spark)
         if stored_name := self._stored_name(name):
             return self.stored.read(stored_name).withColumnRenamed("line_id", "record_id").to(TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))

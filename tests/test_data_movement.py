@@ -16,6 +16,7 @@ from shelfcast.operators.features import relag
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
 from shelfcast.schemas import SALE_KEY, SALES
+from shelfcast.session import SPLIT_SETTING
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
 from shelfcast.sources.upserts import merge_versions
@@ -199,3 +200,19 @@ def test_uplifts_take_one_shuffle_of_the_sales(spark, odd_dir, configure):
     configure(LIKE_A_CLUSTER)
     (steps,) = steps_above(all_plans()["promo_weather_uplift"](spark, odd_dir), "category")
     assert steps.count("Exchange") == 1
+
+
+def test_the_numbers_of_the_context_are_not_sorted_before_their_shuffle(spark, odd_dir, written):
+    staged_features(Warehouse(spark, odd_dir))
+    scans = steps_above(written["stage"][-1], "avg_temp|discount|event_impact")
+    assert len(scans) == 3
+    assert not any("Sort" in steps[: steps.index("Exchange")] for steps in scans)
+
+
+def test_sales_are_read_in_bounded_tasks_unless_the_session_sizes_them(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("shelfcast.session.SPLIT_BYTES", 1000)
+    data_dir = write_tables(tmp_path, daily_sales=[report(at, at) for at in range(600)])
+    configure({SPLIT_SETTING: "128MB"})
+    assert Warehouse(spark, data_dir).table(SALES.table).rdd.getNumPartitions() == 1
+    spark.conf.unset(SPLIT_SETTING)
+    assert Warehouse(spark, data_dir).table(SALES.table).rdd.getNumPartitions() > 4
