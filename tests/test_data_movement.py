@@ -216,3 +216,9 @@ def test_sales_are_read_in_bounded_tasks_unless_the_session_sizes_them(spark, tm
     assert Warehouse(spark, data_dir).table(SALES.table).rdd.getNumPartitions() == 1
     spark.conf.unset(SPLIT_SETTING)
     assert Warehouse(spark, data_dir).table(SALES.table).rdd.getNumPartitions() > 4
+
+
+def test_the_prices_of_scenarios_are_resolved_and_averaged_in_one_shuffle(spark, odd_dir, configure):
+    configure(LIKE_A_CLUSTER)
+    (steps,) = steps_above(all_plans()["discount_scenarios"](spark, odd_dir), "unit_price")
+    assert steps.count("Exchange") == 1
