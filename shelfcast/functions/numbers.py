@@ -55,3 +55,8 @@ def varies(value: Column | str) -> Column:
 def with_thousands(value: Column) -> Column:
     """A whole number, halves to even, as text like ``1,234,567``."""
     return F.format_number(F.rint(value) + 0.0, 0)
+
+
+def bit_at(position: Column) -> Column:
+    """The bigint in which only the bit at ``position`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -6,13 +6,13 @@ row per calendar day, which bounds the windows here however skewed the raw repor
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import each_day
-from shelfcast.functions.numbers import or_zero, total
+from shelfcast.functions.numbers import bit_at, or_zero, total
 from shelfcast.operators.combine import sifted
 from shelfcast.operators.context import with_day_inputs
 from shelfcast.operators.versions import current_rows
@@ -22,6 +22,8 @@ from shelfcast.scratch import stage
 # First day of the holdout period, and how many earlier rows the lag and the trailing mean reach back.
 HOLDOUT_START = date(2025, 10, 1)
 LAG_ROWS = 7
+# Most series have that many rows in this many days.
+LEAD_IN_DAYS = 21
 
 # What the feature table needs of a sale besides its key.
 SALE_INPUTS = ("city", "category", "units_sold", "stock_on_hand")
@@ -55,6 +57,28 @@ def feature_table(sales: DataFrame, context: Context, reports: DataFrame | None
     return with_day_inputs(with_lags(sales), context, reports)
 
 
+def without_distant_past(rows: DataFrame, day: date, sold_since: Column | date | None = None) -> DataFrame:
+    """The dated ``rows`` less most of those that no lag from ``day`` on reaches. They may hold several versions.
+
+    A series with fewer than seven dates in the ``LEAD_IN_DAYS`` before that day keeps its whole past,
+    unless it has no row from ``sold_since`` on.
+    """
+    sale_date, start = F.col("sale_date"), day - timedelta(LEAD_IN_DAYS)
+    date_bit = F.when((sale_date >= start) & (sale_date < day), bit_at(F.datediff(sale_date, F.lit(start))))
+    series = rows.groupBy(*SERIES).agg(
+        F.min(sale_date).alias("first_date"),
+        F.max(sale_date).alias("last_date"),
+        or_zero(F.bit_count(F.bit_or(date_bit))).alias("lead_in"),
+    )
+    short = series.where((F.col("lead_in") < LAG_ROWS) & (F.col("first_date") < start))
+    if sold_since is not None:
+        short = short.where(F.col("last_date") >= sold_since)
+    # A hash also matches null keys, and a collision only keeps rows that are not needed.
+    series_hash = F.xxhash64(*SERIES).alias("series_hash")
+    past = sifted(rows.where(sale_date < start).select("*", series_hash), stage(short.select(series_hash)))
+    return rows.where(sale_date >= start).unionByName(past.drop("series_hash"))
+
+
 def latest_rows(sales: DataFrame) -> DataFrame:
     """Each series' last seven rows: all that its next lag and trailing mean depend on."""
     age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("sale_date")))

@@ -36,7 +36,8 @@ def staged_features(warehouse: Warehouse, before: date | None = None, since: dat
     if warehouse.stored.has(FEATURES) and warehouse.stored.notes[BUILT_FROM] == _source_state(warehouse):
         return warehouse.stored.read(FEATURES).where(in_period)
     # Lags only look back, so later sales can be left out at the scan.
-    sales = warehouse.sales(*SALE_INPUTS).where(is_early)
+    history = warehouse.table(SALES.table).where(is_early)
+    sales = current_sales(features.without_distant_past(history, since, since) if since else history, *SALE_INPUTS)
     context = Context(*(rows.where(in_period) for rows in warehouse.context()))
     reports = warehouse.table(SALES.table).where(in_period)
     return stage(features.feature_table(sales, context, reports).where(in_period))

@@ -12,7 +12,7 @@ from shelfcast.models.encoding import InputEncoder
 from shelfcast.models.regressors import FOREST, LINEAR
 from shelfcast.models.training import TimeSplit
 from shelfcast.operators.context import with_context
-from shelfcast.operators.features import relag
+from shelfcast.operators.features import relag, without_distant_past
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
 from shelfcast.schemas import SALE_KEY, SALES
@@ -222,3 +222,27 @@ def test_the_prices_of_scenarios_are_resolved_and_averaged_in_one_shuffle(spark,
     configure(LIKE_A_CLUSTER)
     (steps,) = steps_above(all_plans()["discount_scenarios"](spark, odd_dir), "unit_price")
     assert steps.count("Exchange") == 1
+
+
+@pytest.fixture
+def uneven_history(spark, tmp_path):
+    """A daily series, two sparse ones whose few recent days were sent many times, and one that has ended."""
+    sparse = [*range(-200, -190), -22, *[-21, -5, -4, -3, -2, -1] * 3, 0, 1]
+    days = {"daily": range(-60, 2), "sparse": sparse, None: sparse, "ended": range(-90, -80)}
+    sales = [(store, day_no) for store, numbers in days.items() for day_no in numbers]
+    reports = [report(at, day_no, at, store_id=store) for at, (store, day_no) in enumerate(sales)]
+    return Warehouse(spark, write_tables(tmp_path, daily_sales=reports))
+
+
+def test_only_series_whose_lags_reach_the_distant_past_keep_it(uneven_history):
+    kept = without_distant_past(uneven_history.table(SALES.table), day(0), day(0))
+    first_days = kept.groupBy("store_id").agg(F.min("sale_date"))
+    assert_rows(first_days, [("daily", day(-21)), ("sparse", day(-200)), (None, day(-200))])
+
+
+@pytest.mark.parametrize("sifting_keys", [0, 10])
+def test_features_of_new_days_equal_those_of_the_whole_history(uneven_history, written, monkeypatch, sifting_keys):
+    monkeypatch.setattr("shelfcast.operators.combine.MAX_SIFTING_KEYS", sifting_keys)
+    new_days = staged_features(uneven_history, since=day(0))
+    assert ("LeftSemi" in plan_of(written["stage"][-1])) == bool(sifting_keys)
+    assert_rows(new_days, staged_features(uneven_history).where(F.col("sale_date") >= day(0)))
