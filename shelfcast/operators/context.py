@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.conditions import any_of
 from shelfcast.functions.dates import calendar_fields, in_month_span, month_number
-from shelfcast.functions.numbers import or_zero
+from shelfcast.functions.numbers import bit_at, or_zero
 from shelfcast.operators.combine import look_up
 from shelfcast.operators.versions import current_rows, has_text
 from shelfcast.schemas import EVENTS, PROMOTIONS, SERIES, WEATHER, Context, SourceFeed
 
-_MONTH, _PLACES, _MONTHS = "_month", "_places", "_months"
+_MONTH, _PLACES, _MONTHS, _DAY_BITS = "_month", "_places", "_months", "_day_bits"
 
 
 class _Days(NamedTuple):
@@ -34,16 +34,21 @@ class _Days(NamedTuple):
     columns: Sequence[str]
 
     def joined_to(self, facts: DataFrame) -> DataFrame:
-        """Add the days of each fact's month, as a struct of arrays that is named after the feed."""
-        key, names, days = [*self.feed.members, _MONTH], ["sale_date", *self.columns], self.name
+        """Add the days of each fact's month, as a struct that is named after the feed.
+
+        It has a bit for each day with a row, and per column the values of those days in date order.
+        """
+        key, days, day = [*self.feed.members, _MONTH], self.name, F.dayofmonth("sale_date")
         months = self.rows.withColumn(_MONTH, month_number("sale_date")).groupBy(*key)
-        listed = months.agg(F.collect_list(F.struct(*names)).alias(days))
-        packed = listed.withColumn(days, F.struct(*[F.col(days)[name].alias(name) for name in names]))
-        return look_up(facts, packed.hint("merge"), key)
+        in_order = F.sort_array(F.collect_list(F.struct("sale_date", *self.columns)))
+        listed = months.agg(F.bit_or(bit_at(day)).alias(_DAY_BITS), in_order.alias(days))
+        packed = F.struct(_DAY_BITS, *[F.col(days)[name].alias(name) for name in self.columns])
+        return look_up(facts, listed.select(*key, packed.alias(days)).hint("merge"), key)
 
     def on_sale_date(self, days: Column) -> list[Column]:
         """The columns' values among the days that ``joined_to`` has added."""
-        place = _place_in(days["sale_date"], F.col("sale_date"))
+        bit, present = bit_at(F.dayofmonth("sale_date")), days[_DAY_BITS]
+        place = F.when(present.bitwiseAND(bit) != 0, F.bit_count(present.bitwiseAND(bit - 1)))
         return [F.get(days[name], place).alias(name) for name in self.columns]
 
     @property

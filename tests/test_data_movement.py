@@ -246,3 +246,12 @@ def test_features_of_new_days_equal_those_of_the_whole_history(uneven_history, w
     new_days = staged_features(uneven_history, since=day(0))
     assert ("LeftSemi" in plan_of(written["stage"][-1])) == bool(sifting_keys)
     assert_rows(new_days, staged_features(uneven_history).where(F.col("sale_date") >= day(0)))
+
+
+def test_a_month_of_context_travels_without_its_dates_and_each_day_finds_its_own(spark):
+    sales = table(spark, SALES.table, [report(at, at) for at in range(-1, 32)])
+    readings = {30: 30.5, 0: 0.5, 17: None, 31: 31.5, 4: 4.5, -1: -1.5}
+    weather = [dict(record_id=at, sale_date=day(at), store_id="S", avg_temp=value) for at, value in readings.items()]
+    found = with_context(sales, context(spark, weather=weather))
+    assert "bit_count" in plan_of(found) and "_weather.sale_date" not in plan_of(found)
+    assert_rows(found.select("record_id", "avg_temp"), [(at, readings.get(at)) for at in range(-1, 32)])
