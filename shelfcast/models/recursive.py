@@ -16,7 +16,7 @@ from shelfcast.functions.numbers import or_zero
 from shelfcast.models.encoding import INPUTS
 from shelfcast.models.training import DemandModel
 from shelfcast.operators.context import context_in, with_day_inputs
-from shelfcast.operators.features import LAG_ROWS, latest_rows, recent_units
+from shelfcast.operators.features import LAG_ROWS, latest_rows, recent_units, without_distant_past
 from shelfcast.schemas import SERIES, Context
 from shelfcast.scratch import stage
 
@@ -66,8 +66,10 @@ def forecast_by_model(
 
     Later sales are not used.
     """
+    sold_since = None if max_idle_months is None else F.add_months(F.lit(first_day), -max_idle_months)
+    recent = without_distant_past(sales.where(F.col("sale_date") < first_day), first_day, sold_since)
     series = (
-        latest_rows(sales.where(F.col("sale_date") < first_day))
+        latest_rows(recent)
         .groupBy(*SERIES)
         .agg(
             recent_units().alias("units"),
@@ -75,8 +77,8 @@ def forecast_by_model(
             *[F.max_by(name, "sale_date").alias(name) for name in ("city", "category")],
         )
     )
-    if max_idle_months is not None:
-        series = series.where(F.col("last_date") >= F.add_months(F.lit(first_day), -max_idle_months))
+    if sold_since is not None:
+        series = series.where(F.col("last_date") >= sold_since)
     last_day = first_day + timedelta(days - 1)
     future = stage(series).withColumn("sale_date", each_day(F.lit(first_day), F.lit(last_day)))
     context = context_in(context, [month_of(first_day), month_of(last_day)])

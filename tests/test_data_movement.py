@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,7 @@ from shelfcast.models.encoding import InputEncoder
 from shelfcast.models.regressors import FOREST, LINEAR
 from shelfcast.models.training import TimeSplit
 from shelfcast.operators.context import with_context
-from shelfcast.operators.features import relag, without_distant_past
+from shelfcast.operators.features import latest_rows, relag, without_distant_past
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import staged_features
 from shelfcast.schemas import SALE_KEY, SALES
@@ -255,3 +256,12 @@ def test_a_month_of_context_travels_without_its_dates_and_each_day_finds_its_own
     found = with_context(sales, context(spark, weather=weather))
     assert "bit_count" in plan_of(found) and "_weather.sale_date" not in plan_of(found)
     assert_rows(found.select("record_id", "avg_temp"), [(at, readings.get(at)) for at in range(-1, 32)])
+
+
+def test_the_week_ahead_sorts_only_recent_sales_and_equals_that_from_all(spark, uneven_history, monkeypatch):
+    forecast = all_plans()["recursive_model_forecast"]
+    monkeypatch.setattr("shelfcast.models.recursive.latest_rows", latest := Mock(wraps=latest_rows))
+    found = forecast(spark, uneven_history.data_dir)
+    assert latest.call_args.args[0].where(F.col("store_id").isin("daily", "ended")).count() == 21
+    monkeypatch.setattr("shelfcast.models.recursive.without_distant_past", lambda rows, *_: rows)
+    assert_rows(found, forecast(spark, uneven_history.data_dir))
