@@ -55,8 +55,12 @@ def in_month_span(day: Column, months: list[int]) -> Column:
     """Whether the day lies from the first to the last of the numbered months; a scan can apply this."""
     if not months:
         return F.lit(False)
-    first, last = (F.make_date(*map(F.lit, (*divmod(month, 100), 1))) for month in (min(months), max(months)))
-    return day.between(first, F.last_day(last))
+    return day.between(first_day_of(min(months)), F.last_day(first_day_of(max(months))))
+
+
+def first_day_of(month: int) -> Column:
+    """The first day of a numbered month."""
+    return F.make_date(*map(F.lit, (*divmod(month, 100), 1)))
 
 
 def month_of(day: date) -> int:

@@ -17,33 +17,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.conditions import any_of
-from shelfcast.functions.dates import calendar_fields, in_month_span, month_number
+from shelfcast.functions.dates import calendar_fields, first_day_of, in_month_span, month_number
 from shelfcast.functions.numbers import bit_at, or_zero
-from shelfcast.operators.combine import look_up
+from shelfcast.operators.combine import look_up, stack
 from shelfcast.operators.versions import current_rows, has_text
 from shelfcast.schemas import EVENTS, PROMOTIONS, SERIES, WEATHER, Context, SourceFeed
+from shelfcast.scratch import stage
+from shelfcast.session import shuffle_partitions, side_by_side
 
 _MONTH, _PLACES, _MONTHS, _DAY_BITS = "_month", "_places", "_months", "_day_bits"
 
 
 class _Days(NamedTuple):
-    """Some columns of a feed's current rows."""
+    """Some columns of a feed's current rows. ``rows`` is the feed as delivered, or as ``packed`` has left it."""
 
     feed: SourceFeed
     rows: DataFrame
     columns: Sequence[str]
+    skips_zeros: bool = False
 
-    def joined_to(self, facts: DataFrame) -> DataFrame:
-        """Add the days of each fact's month, as a struct that is named after the feed.
+    def packed(self, tasks: int | None = None) -> DataFrame:
+        """One row per member and month, with its first ``sale_date`` and a struct that is named after the feed.
 
-        It has a bit for each day with a row, and per column the values of those days in date order.
+        That has a bit for each day with a row, and per column the values of those days in date order.
         """
         key, days, day = [*self.feed.members, _MONTH], self.name, F.dayofmonth("sale_date")
-        months = self.rows.withColumn(_MONTH, month_number("sale_date")).groupBy(*key)
+        months = self._current(tasks).withColumn(_MONTH, month_number("sale_date")).groupBy(*key)
         in_order = F.sort_array(F.collect_list(F.struct("sale_date", *self.columns)))
-        listed = months.agg(F.bit_or(bit_at(day)).alias(_DAY_BITS), in_order.alias(days))
+        first_date = F.min("sale_date").alias("sale_date")
+        listed = months.agg(first_date, F.bit_or(bit_at(day)).alias(_DAY_BITS), in_order.alias(days))
         packed = F.struct(_DAY_BITS, *[F.col(days)[name].alias(name) for name in self.columns])
-        return look_up(facts, listed.select(*key, packed.alias(days)).hint("merge"), key)
+        return listed.select(*key, "sale_date", packed.alias(days))
+
+    def joined_to(self, facts: DataFrame) -> DataFrame:
+        """Add the ``packed`` days of each fact's month."""
+        key = [*self.feed.members, _MONTH]
+        months = self.rows if self.name in self.rows.columns else self.packed()
+        return look_up(facts, months.select(*key, self.name).hint("merge"), key)
 
     def on_sale_date(self, days: Column) -> list[Column]:
         """The columns' values among the days that ``joined_to`` has added."""
@@ -56,6 +66,35 @@ class _Days(NamedTuple):
         """The column that ``joined_to`` adds."""
         return f"_{self.feed.name}"
 
+    def _current(self, tasks: int | None) -> DataFrame:
+        rows, members = self.rows, self.feed.members
+        # Resolved in the partitions of their member, as rows with text always are, the days are packed in place.
+        if not has_text(rows, self.columns):
+            rows = rows.repartition(tasks, *members) if tasks else rows.repartition(*members)
+        current = current_rows(rows, self.feed.key, self.columns)
+        return current.where(any_of(F.col(name) != 0 for name in self.columns)) if self.skips_zeros else current
+
+
+class StagedContext:
+    """A context that serves many calls of ``with_context``: each month is packed once, into a scratch table.
+
+    Months before the earliest one asked for are left alone, so recent sales do not pay for the history.
+    """
+
+    def __init__(self, context: Context) -> None:
+        self._earlier = context
+        self._by_first_month: dict[int, Context] = {}
+
+    def covering(self, months: list[int]) -> Context:
+        """The context of the numbered months and all later ones, at least."""
+        if not months:
+            return self._earlier
+        if all(min(months) < first for first in self._by_first_month):
+            is_due = F.col("sale_date") >= first_day_of(min(months))
+            self._by_first_month[min(months)] = _staged(Context(*(rows.where(is_due) for rows in self._earlier)))
+            self._earlier = Context(*(rows.where(~is_due) for rows in self._earlier))
+        return Context(*(stack(periods) for periods in zip(*self._by_first_month.values(), strict=True)))
+
 
 def with_readings(sales: DataFrame, feed: SourceFeed, rows: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of the feed's current row for each sale, null where there is none."""
@@ -76,8 +115,7 @@ def with_context(sales: DataFrame, context: Context, reports: DataFrame | None =
     The context is gathered per series first, so the sales take one join, and no shuffle if they are
     partitioned by series. That reads them twice, unless the ``reports`` that they come from are given.
     """
-    events = _readings(EVENTS, context.events, "event_name", "event_impact")
-    return _with_all_feeds(sales, reports or sales, context, events)
+    return _with_all_feeds(sales, reports or sales, context, _named_events(context))
 
 
 def with_day_inputs(sales: DataFrame, context: Context, reports: DataFrame | None = None) -> DataFrame:
@@ -101,14 +139,31 @@ def context_in(context: Context, months: list[int]) -> Context:
 
 
 def _readings(feed: SourceFeed, rows: DataFrame, *columns: str) -> _Days:
-    # Resolved in the partitions of their member, as rows with text always are, the days need no shuffle to be packed.
-    placed = rows if has_text(rows, columns) else rows.repartition(*feed.members)
-    return _Days(feed, current_rows(placed, feed.key, columns), columns)
+    return _Days(feed, rows, columns)
 
 
 def _effects(feed: SourceFeed, rows: DataFrame, *columns: str) -> _Days:
-    days = _readings(feed, rows, *columns)
-    return days._replace(rows=days.rows.where(any_of(F.col(name) != 0 for name in columns)))
+    return _readings(feed, rows, *columns)._replace(skips_zeros=True)
+
+
+def _named_events(context: Context) -> _Days:
+    return _readings(EVENTS, context.events, "event_name", "event_impact")
+
+
+def _all_feeds(context: Context, events: _Days) -> list[_Days]:
+    weather = _readings(WEATHER, context.weather, "avg_temp", "rain_mm")
+    return [weather, _effects(PROMOTIONS, context.promotions, "promo_active", "discount"), events]
+
+
+def _staged(context: Context) -> Context:
+    spark = context.weather.sparkSession
+
+    def pack(days: _Days) -> DataFrame:
+        # The numbers compress so well that partitions merged by their size would crowd a task's memory.
+        # Files by month let a reader skip the months that it does not need.
+        return stage(days.packed(shuffle_partitions(spark)).hint("rebalance", _MONTH))
+
+    return Context(*side_by_side(spark, pack, _all_feeds(context, _named_events(context))))
 
 
 def _place_in(values: Column, value: Column) -> Column:
@@ -121,9 +176,7 @@ def _with_feed(sales: DataFrame, days: _Days) -> DataFrame:
 
 
 def _with_all_feeds(sales: DataFrame, reports: DataFrame, context: Context, events: _Days) -> DataFrame:
-    weather = _readings(WEATHER, context.weather, "avg_temp", "rain_mm")
-    feeds = [weather, _effects(PROMOTIONS, context.promotions, "promo_active", "discount"), events]
-    rows = _with_feeds_by_series(sales, reports.select(*SERIES, "sale_date", "city"), feeds)
+    rows = _with_feeds_by_series(sales, reports.select(*SERIES, "sale_date", "city"), _all_feeds(context, events))
     return rows.withColumns({name: or_zero(name) for name in ("rain_mm", "promo_active", "discount", "event_impact")})
 
 

@@ -42,6 +42,11 @@ def allows_broadcasts(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bound_scan_tasks(spark: SparkSession) -> None:
     """Let a task read ``SPLIT_BYTES`` of a table at most, unless the session has a size of its own.
 

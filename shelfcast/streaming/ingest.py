@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfcast.operators.context import context_in, with_context
+from shelfcast.functions.dates import month_start
+from shelfcast.operators.context import StagedContext, context_in, with_context
 from shelfcast.operators.headers import with_layouts
 from shelfcast.operators.lines import check_lines
-from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
+from shelfcast.schemas import SALE_KEY, SALES, SERIES, SOURCE_FEEDS, Context
+from shelfcast.scratch import stage
 from shelfcast.sources.csv_files import number_lines
 from shelfcast.sources.deliveries import QUARANTINE, store_delivery
 from shelfcast.sources.outputs import Outputs
@@ -60,13 +62,17 @@ def enrich_reports(reports: DataFrame, context: Context, outputs: Outputs) -> Da
 
     A replay has the date of its original, so only that month's ids are needed to recognise it.
     They grow with the history and look far smaller in Parquet than they are, so they are never broadcast.
+
+    The context is static: a month of it is resolved once, and serves all later batches of this writer.
     """
+    staged = StagedContext(context)
 
     def handle(batch: DataFrame, update: Update) -> None:
-        months = months_of(batch)
+        touched = stage(batch.select(*SERIES, month_start("sale_date").alias("sale_date"), "city").distinct())
+        months = months_of(touched)
         emitted = stored_like(update, ENRICHED_REPORTS, batch.select("record_id"), months)
         fresh = batch.repartition("record_id").distinct().join(emitted.hint("merge"), "record_id", "left_anti")
-        enriched = with_context(fresh, context_in(context, months), batch).drop("city")
+        enriched = with_context(fresh, context_in(staged.covering(months), months), touched).drop("city")
         update.append(ENRICHED_REPORTS, enriched, by_month="sale_date")
 
     dated = reports.where(F.isnotnull("sale_date")).select(*ENRICH_COLUMNS)

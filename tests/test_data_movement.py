@@ -265,3 +265,27 @@ def test_the_week_ahead_sorts_only_recent_sales_and_equals_that_from_all(spark,
     assert latest.call_args.args[0].where(F.col("store_id").isin("daily", "ended")).count() == 21
     monkeypatch.setattr("shelfcast.models.recursive.without_distant_past", lambda rows, *_: rows)
     assert_rows(found, forecast(spark, uneven_history.data_dir))
+
+
+def rows_read_by(writer):
+    """Drain a stream and count its input rows, once for every time that they are read."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
+def test_enriching_reads_the_context_once_and_each_batch_twice(spark, odd_dir, tmp_path, monkeypatch):
+    inbox, feeds, sources = Inbox(spark, tmp_path), Warehouse(spark, odd_dir).context(), []
+    parquet = DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        sources.extend(writer._df.inputFiles())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    writer, rows_read = enrich_reports(inbox.stream, feeds, Outputs(spark)), []
+    for day_no in (-40, 0, -10):
+        inbox.land([report(day_no, day_no, 5, city="A")])
+        rows_read.append(rows_read_by(writer))
+    assert [sources.count(rows.inputFiles()[0]) for rows in feeds] == [1, 1, 1]
+    assert rows_read == [2, 2, 2]

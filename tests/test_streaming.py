@@ -21,7 +21,7 @@ from shelfcast.sources.warehouse import Warehouse
 from shelfcast.streaming import ingest, monitors
 from shelfcast.streaming.inbox import play_back, watch_folder
 from shelfcast.streaming.sink import commit_batch, drain, into_tables
-from tests.builders import day, report, table, write_lines, write_parquet
+from tests.builders import context, day, report, table, write_lines, write_parquet
 from tests.compare import assert_matches_sql, assert_rows
 from tests.growing_tables import growing_copy
 
@@ -90,6 +90,39 @@ def test_enriched_reports_are_not_doubled_by_a_stop(spark, odd_dir, tmp_path, ou
     assert_matches_sql(outputs.tables.read(ingest.ENRICHED_REPORTS), statement("stream_enriched_sales"), odd_dir)
 
 
+def test_odd_reports_find_their_context_however_far_a_batch_reaches_back(spark, tmp_path, outputs):
+    weather = [dict(record_id=n, sale_date=day(n), store_id="S", avg_temp=float(n)) for n in (-70, -1, 0, 40)]
+    offer = dict(record_id=1, sale_date=day(-1), product_id="P", promo_active=1, discount=0.2)
+    withdrawn = [dict(offer, record_id=2, sale_date=day(0)), dict(record_id=3, sale_date=day(0), product_id="P")]
+    fair = dict(record_id=1, sale_date=day(-70), city="A", event_name="fair")
+    undated = dict(record_id=99, store_id="S", avg_temp=99.0)
+    feeds = context(spark, weather=[*weather, undated], promotions=[offer, *withdrawn], events=[fair, fair])
+    inbox = Inbox(spark, tmp_path)
+    writer = ingest.enrich_reports(inbox.stream, feeds, outputs)
+    batches = [
+        [report(1, None)],
+        [report(2, 0), report(2, 0)],
+        [],
+        [report(3, -1, store_id=None), report(4, -70, city="A"), report(2, 0, store_id="T")],
+        [report(5, 40), report(6, -1, product_id=None), report(7, -70), report(8, -1)],
+    ]
+    for reports in batches:
+        inbox.land(reports)
+        drain(writer)
+    assert_rows(
+        outputs.tables.read(ingest.ENRICHED_REPORTS).select("record_id", "avg_temp", "discount", "event_name"),
+        [
+            (2, 0.0, 0.0, None),
+            (3, None, 0.0, None),
+            (4, -70.0, 0.0, "fair"),
+            (5, 40.0, 0.0, None),
+            (6, None, 0.0, None),
+            (7, -70.0, 0.0, None),
+            (8, -1.0, 0.2, None),
+        ],
+    )
+
+
 def test_delivered_lines_are_not_doubled_by_a_stop(spark, odd_dir, tmp_path, outputs, monkeypatch):
     inbox = Inbox(spark, tmp_path, "landing_lines")
     run_with_a_stop(ingest.ingest_deliveries(inbox.stream, outputs), inbox, odd_dir, monkeypatch)
