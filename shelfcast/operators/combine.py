Resolve sales in the series shuffle of incremental_feature_refresh

Symptom: Building and refreshing the lag table shuffled 6.69 times its input.
Evidence: On 6.4 million sales, 686 MB were written and read. Sales went through one shuffle by day and series to resolve corrections and another by series for the lags, and the lead-in month was shuffled for a comparison that it cannot match.
Fix: Corrections are resolved in the shuffle and sort that the lags need anyway, and only months that can change are compared. Partitions crowded by repeats of one sale are counted and resolved first, so a hot key still shrinks before it travels. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1064 -> 825 s, shuffle 8.49 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4571 -> 3159 s, shuffle 54.15 -> 28.18 GB, spill 0.00 -> 0.00 GB, read 13.15 -> 15.55 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 503 -> 540 MB; with hot keys, at 1 GB of input CPU 1031 -> 753 s, shuffle 7.98 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.31 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import allows_broadcasts
+from shelfcast.session import allows_broadcasts, shuffle_partitions
 
 MAX_SIFTING_KEYS = 200_000
+MIN_CROWDED_ROWS = 100_000
 _KEY_HASH = "_key_hash"
 
 
@@ -39,6 +40,18 @@ def in_runs(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.sortWithinPartitions(F.xxhash64(*key)).repartition(*key)
 
 
+def in_crowded_partition(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a shuffle of ``rows`` by ``key`` would send a row to a large partition of over twice the average size.
+
+    The partitions are counted in a scan of the key columns.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    partition = F.pmod(F.hash(*key), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = max(2 * sum(sizes.values()) / partitions, MIN_CROWDED_ROWS)
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
 def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match the stored ``keys``, if these are few enough to broadcast; otherwise all rows.
 

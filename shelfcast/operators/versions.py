@@ -12,8 +12,8 @@ from pyspark.sql.types import StringType
 
 from shelfcast.functions.dates import month_number
 from shelfcast.functions.numbers import is_finite
-from shelfcast.operators.combine import in_runs
-from shelfcast.schemas import SALE_KEY, SCORE_KEY
+from shelfcast.operators.combine import in_crowded_partition, in_runs
+from shelfcast.schemas import SALE_KEY, SCORE_KEY, SERIES
 
 # The month that a row is stored under.
 MONTH_COLUMN = "part_month"
@@ -22,13 +22,15 @@ _HIGHEST_ID = 2**63 - 1
 _TASK = "_task"
 
 
-def current_rows(rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+def current_rows(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None, by_series: bool = False
+) -> DataFrame:
     """One row per dated key, with ``columns`` (by default all) from its highest ``record_id``.
 
     This is an aggregate, which keeps one row per key however often that was sent. Nulls in the
-    current version stay null.
+    current version stay null. For ``by_series``, see ``newest_versions``.
     """
-    return newest_versions(rows.where(F.col("sale_date").isNotNull()), key, "record_id", columns)
+    return newest_versions(rows.where(F.col("sale_date").isNotNull()), key, "record_id", columns, by_series)
 
 
 def current_by_month(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,12 +59,18 @@ def current_by_month(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def newest_versions(
-    rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str] | None = None
+    rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str] | None = None, by_series: bool = False
 ) -> DataFrame:
-    """One row per key, with ``columns`` (by default all) from the row with the highest ``version``."""
+    """One row per key, with ``columns`` (by default all) from the row with the highest ``version``.
+
+    ``by_series`` resolves dated rows in the shuffle and sort that a window over each series needs anyway.
+    All versions of a key then reach one task; where they can be many, apply ``without_hot_repeats`` first.
+    """
     columns = [name for name in rows.columns if name not in key] if columns is None else columns
     if not columns:
         return rows.select(*key).distinct()
+    if by_series:
+        return _newest_by_series(rows, key, version, columns)
     if not has_text(rows, columns):
         return rows.groupBy(*key).agg(*[F.max_by(name, version).alias(name) for name in columns])
     # Names repeat from day to day, so rows with text travel by series. They come out ready for windows by date.
@@ -72,6 +80,14 @@ def newest_versions(
     return runs.groupBy(*dict.fromkeys([*series, *key])).agg(newest.alias("newest")).select(*key, "newest.*")
 
 
+def _newest_by_series(rows: DataFrame, key: Sequence[str], version: str, columns: Sequence[str]) -> DataFrame:
+    oldest_first = Window.partitionBy(*[name for name in key if name != "sale_date"]).orderBy("sale_date", version)
+    is_last = ~F.lead("sale_date").over(oldest_first).eqNullSafe(F.col("sale_date"))
+    # As with ``max_by``, a row without a version gives no values.
+    values = [F.when(F.isnotnull(version), F.col(name)).alias(name) for name in columns]
+    return rows.withColumn("is_last", is_last).where("is_last").select(*key, *values)
+
+
 def has_text(rows: DataFrame, columns: Sequence[str]) -> bool:
     """Whether any of the columns holds text, which Spark aggregates by sorting."""
     return any(isinstance(rows.schema[name].dataType, StringType) for name in columns)
@@ -82,9 +98,19 @@ def corrected_by(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     return rows.unionByName(corrections.withColumn("record_id", F.lit(_HIGHEST_ID)), allowMissingColumns=True)
 
 
-def current_sales(reports: DataFrame, *columns: str) -> DataFrame:
+def without_hot_repeats(reports: DataFrame) -> DataFrame:
+    """The dated ``reports``, with the versions resolved already where a shuffle by series would crowd a task.
+
+    Only repeats make a series longer than the calendar. Those of numeric columns shrink before they travel.
+    """
+    dated = reports.where(F.isnotnull("sale_date"))
+    is_crowded = in_crowded_partition(dated, SERIES)
+    return dated.where(~is_crowded).unionByName(current_rows(dated.where(is_crowded), SALE_KEY))
+
+
+def current_sales(reports: DataFrame, *columns: str, by_series: bool = False) -> DataFrame:
     """The key and the named columns of the current report for each day, store and product."""
-    return current_rows(reports, SALE_KEY, columns)
+    return current_rows(reports, SALE_KEY, columns, by_series)
 
 
 def current_scores(scores: DataFrame, *columns: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.encoding import INPUTS, InputEncoder, index_labels
 from shelfcast.operators import features
-from shelfcast.operators.combine import stack
+from shelfcast.operators.combine import in_runs, stack
 from shelfcast.operators.context import with_context
 from shelfcast.operators.features import HOLDOUT_START, SALE_INPUTS
-from shelfcast.operators.versions import current_rows, current_sales
-from shelfcast.schemas import SALE_KEY, SALES, SOURCE_FEEDS, Context
+from shelfcast.operators.versions import current_rows, current_sales, without_hot_repeats
+from shelfcast.schemas import SALE_KEY, SALES, SERIES, SOURCE_FEEDS, Context
 from shelfcast.scratch import stage
 from shelfcast.session import cached, together
 from shelfcast.sources.outputs import Outputs
@@ -102,8 +102,10 @@ def model_input_vectors(spark: SparkSession, data_dir: str, cutoff: date = HOLDO
 
 def build_lag_table(store: TableStore, reports: DataFrame) -> None:
     """Store the lag features of all reports, by month."""
+    versions = without_hot_repeats(reports.select(*SALE_KEY, "record_id", "units_sold"))
+    sales = current_sales(in_runs(versions, SERIES), "record_id", "units_sold", by_series=True)
     with store.update() as update:
-        upsert(update, LAGS, features.with_lags(current_sales(reports, "record_id", "units_sold")), SALE_KEY)
+        upsert(update, LAGS, features.with_lags(sales), SALE_KEY)
 
 
 def refresh_lag_table(store: TableStore, reports: DataFrame) -> DataFrame:
@@ -112,9 +114,12 @@ def refresh_lag_table(store: TableStore, reports: DataFrame) -> DataFrame:
     with store.update() as update:
         first_month = min(months_of(arrivals) or update.months(LAGS)[-1:], default=0)
         recent, older = split_history(update, LAGS, first_month)
-        merged = current_rows(recent.select(*arrivals.columns).unionByName(arrivals), SALE_KEY)
+        # Both sides are unique on the key, so no series is hot.
+        merged = current_rows(recent.select(*arrivals.columns).unionByName(arrivals), SALE_KEY, by_series=True)
         fresh = features.relag(merged, older.select(*arrivals.columns), arrivals)
-        changes = update.replace(LAG_CHANGES, features.changed_features(fresh, recent))
+        # Lags only look back, so no row before the arrivals' first month has changed.
+        stored = update.read(LAGS, [month for month in update.months(LAGS) if month >= first_month])
+        changes = update.replace(LAG_CHANGES, features.changed_features(fresh, stored))
         upsert(update, LAGS, changes.drop("change_kind"), SALE_KEY)
     return changes.where(F.isnotnull("change_kind")).drop("record_id")
 

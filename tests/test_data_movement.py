@@ -15,7 +15,7 @@ from shelfcast.models.training import TimeSplit
 from shelfcast.operators.context import with_context
 from shelfcast.operators.features import latest_rows, relag, without_distant_past
 from shelfcast.plans.catalog import all_plans
-from shelfcast.plans.features import staged_features
+from shelfcast.plans.features import LAG_CHANGES, LAGS, build_lag_table, refresh_lag_table, staged_features
 from shelfcast.schemas import SALE_KEY, SALES
 from shelfcast.session import SPLIT_SETTING
 from shelfcast.sources.outputs import Outputs
@@ -289,3 +289,32 @@ def test_enriching_reads_the_context_once_and_each_batch_twice(spark, odd_dir, t
         rows_read.append(rows_read_by(writer))
     assert [sources.count(rows.inputFiles()[0]) for rows in feeds] == [1, 1, 1]
     assert rows_read == [2, 2, 2]
+
+
+def test_lag_tables_resolve_versions_in_the_shuffle_of_their_windows(spark, tmp_path, configure, written):
+    configure(LIKE_A_CLUSTER)
+    history = Warehouse(spark, write_tables(tmp_path, daily_sales=[report(at, at, at) for at in range(-9, 9)]))
+    store = Outputs(spark).tables
+    build_lag_table(store, history.table(SALES.table))
+    (steps,) = steps_above(written[LAGS][0], "units_sold")
+    assert steps.count("Exchange") == 2
+    refresh_lag_table(store, table(spark, SALES.table, [report(99, 8, 5)]))
+    (changes,) = written[LAG_CHANGES]
+    recent, *_ = steps_above(changes, "revision")
+    assert recent[: recent.index("SortMergeJoin")].count("Exchange") == 1
+    (compared,) = re.findall("FileScan.*mean_7.*", plan_of(changes))
+    assert "(1 paths)" in compared
+
+
+def test_repeats_of_a_hot_sale_shrink_before_the_shuffle_by_series(spark, tmp_path, configure, written, monkeypatch):
+    configure(LIKE_A_CLUSTER)
+    monkeypatch.setattr("shelfcast.operators.combine.MIN_CROWDED_ROWS", 50)
+    even = [report(at, 0, 1, store_id=f"S{at}") for at in range(400)]
+    hot = [report(at, 0, at) for at in range(400, 500)]
+    history = Warehouse(spark, write_tables(tmp_path, daily_sales=[*even, *hot, report(500, 1, 3)]))
+    store = Outputs(spark).tables
+    build_lag_table(store, history.table(SALES.table))
+    _, crowded = steps_above(written[LAGS][0], "units_sold")
+    assert crowded.index("HashAggregate") < crowded.index("Exchange")
+    expected = [*((at, 0.0) for at in range(400)), (499, 0.0), (500, 499.0)]
+    assert_rows(store.read(LAGS).select("record_id", "mean_7"), expected)

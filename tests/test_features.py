@@ -91,3 +91,20 @@ def test_a_correction_changes_seven_later_rows_and_leaves_other_months_in_place(
     lags = [(day(20 * at), 1000 if at == 17 else at - 7) for at in range(10, 18)]
     assert_rows(changes.select("sale_date", "lag_7"), lags)
     assert store.latest().folders(plans.LAGS, [202510]) == first_month
+
+
+def test_lag_tables_take_null_keys_repeated_ids_and_empty_input(spark, tmp_path):
+    store, empty = TableStore(spark, str(tmp_path / "odd")), TableStore(spark, str(tmp_path / "empty"))
+    plans.build_lag_table(empty, table(spark, SALES.table))
+    assert plans.refresh_lag_table(empty, table(spark, SALES.table)).isEmpty()
+    versions = [report(2, 0), report(1, 0, 5), report(3, 1, 6), report(3, 1, 6), report(None, 1, 9), report(4, None, 9)]
+    keyless = [report(5, 0, 2, store_id=None), report(6, 1, 4, store_id=None), report(None, 0, 8, store_id="T")]
+    plans.build_lag_table(store, table(spark, SALES.table, [*versions, *keyless]))
+    assert plans.refresh_lag_table(store, table(spark, SALES.table, [report(7, None, 1)])).isEmpty()
+    arrivals = [report(1, 0, 5), report(3, 1, 6), report(8, 2, 7), report(8, 2, 7), report(9, 2, 1, store_id=None)]
+    changes = plans.refresh_lag_table(store, table(spark, SALES.table, arrivals))
+    assert_rows(changes, [(day(2), "S", "P", 7, 0, 6.0, "inserted")])
+    assert_rows(
+        store.read(plans.LAGS).select("record_id", "units_sold", "mean_7"),
+        [(2, None, 0.0), (3, 6, 0.0), (8, 7, 6.0), (5, 2, 0.0), (6, 4, 2.0), (None, None, 0.0)],
+    )
