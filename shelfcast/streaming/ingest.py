@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,8 +10,10 @@ from shelfcast.functions.dates import month_start
 from shelfcast.operators.context import StagedContext, context_in, with_context
 from shelfcast.operators.headers import with_layouts
 from shelfcast.operators.lines import check_lines
+from shelfcast.operators.versions import rows_per_month
 from shelfcast.schemas import SALE_KEY, SALES, SERIES, SOURCE_FEEDS, Context
 from shelfcast.scratch import stage
+from shelfcast.session import SHUFFLE_CLEANUP_SETTING
 from shelfcast.sources.csv_files import number_lines
 from shelfcast.sources.deliveries import QUARANTINE, store_delivery
 from shelfcast.sources.outputs import Outputs
@@ -48,11 +50,19 @@ def ingest_files(raw_lines: DataFrame, outputs: Outputs) -> DataStreamWriter:
 
 
 def keep_current_sales(reports: DataFrame, outputs: Outputs) -> DataStreamWriter:
-    """Keep the newest version of every sale, in whatever order versions arrive. Quarantine undated rows."""
+    """Keep the newest version of every sale, in whatever order versions arrive. Quarantine undated rows.
+
+    Every pass over a batch reads all its rows and columns, so the one for the quarantine also counts the months.
+    """
 
     def handle(batch: DataFrame, update: Update) -> None:
-        merge_versions(update, SALES.table, batch, SALE_KEY)
-        update.append(QUARANTINE, batch.where(F.isnull("sale_date")))
+        counted = Observation()
+        update.append(QUARANTINE, batch.observe(counted, rows_per_month().alias("sizes")).where(F.isnull("sale_date")))
+        # Spark skips that pass if the schema rules out undated rows.
+        month_sizes = counted.get["sizes"] if batch.schema["sale_date"].nullable else None
+        # The shuffle files of a batch's last write would outlast the batch. This session is the stream's own copy.
+        batch.sparkSession.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        merge_versions(update, SALES.table, batch, SALE_KEY, month_sizes)
 
     return into_tables(reports.select(*UPSERT_COLUMNS), outputs, handle)
 

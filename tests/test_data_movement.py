@@ -17,12 +17,12 @@ from shelfcast.operators.features import latest_rows, relag, without_distant_pas
 from shelfcast.plans.catalog import all_plans
 from shelfcast.plans.features import LAG_CHANGES, LAGS, build_lag_table, refresh_lag_table, staged_features
 from shelfcast.schemas import SALE_KEY, SALES
-from shelfcast.session import SPLIT_SETTING
+from shelfcast.session import SHUFFLE_CLEANUP_SETTING, SPLIT_SETTING
 from shelfcast.sources.outputs import Outputs
 from shelfcast.sources.store import Update
 from shelfcast.sources.upserts import merge_versions
 from shelfcast.sources.warehouse import Warehouse
-from shelfcast.streaming.ingest import enrich_reports
+from shelfcast.streaming.ingest import enrich_reports, keep_current_sales
 from shelfcast.streaming.monitors import WEEKLY_TOTALS, keep_weekly_totals
 from shelfcast.streaming.sink import drain
 from tests.builders import context, day, report, table, write_tables
@@ -318,3 +318,20 @@ def test_repeats_of_a_hot_sale_shrink_before_the_shuffle_by_series(spark, tmp_pa
     assert crowded.index("HashAggregate") < crowded.index("Exchange")
     expected = [*((at, 0.0) for at in range(400)), (499, 0.0), (500, 499.0)]
     assert_rows(store.read(LAGS).select("record_id", "mean_7"), expected)
+
+
+def test_an_upsert_reads_its_batch_twice_and_still_splits_large_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.versions.MIN_ROWS_PER_WRITER", 50)
+    inbox, outputs = Inbox(spark, tmp_path), Outputs(spark)
+    inbox.land([*(report(at, -(at % 10 == 0), at, store_id=f"S{at}") for at in range(400)), report(400, None)])
+    assert rows_read_by(keep_current_sales(inbox.stream, outputs)) == 2 * 401
+    stored = outputs.tables.latest()
+    assert [len(stored.read(SALES.table, [month]).inputFiles()) for month in (202509, 202510)] == [1, 4]
+
+
+def test_only_the_streams_own_session_releases_shuffle_files_at_once(spark, tmp_path, written):
+    inbox = Inbox(spark, tmp_path)
+    inbox.land([report(1, 0, 5)])
+    drain(keep_current_sales(inbox.stream, Outputs(spark)))
+    sessions = written[SALES.table][0].sparkSession, spark
+    assert [session.conf.get(SHUFFLE_CLEANUP_SETTING) for session in sessions] == ["true", "false"]

@@ -8,6 +8,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfcast import cli
 from shelfcast.plans.ingest import ingest_new_files
@@ -187,7 +188,8 @@ def test_a_correction_writes_only_what_it_changes_until_compaction(spark, tmp_pa
         assert_rows(outputs.tables.read(name), after.read(name))
 
 
-def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_path, outputs, monkeypatch):
+@pytest.mark.parametrize("write", ["append", "append_versions"])
+def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_path, outputs, monkeypatch, write):
     inbox = Inbox(spark, tmp_path)
     inbox.land([report(1, 0, 5), report(2, None, 6)])
     writer = ingest.keep_current_sales(inbox.stream, outputs)
@@ -196,7 +198,7 @@ def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_p
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(Update, "append", stop)
+        patch.setattr(Update, write, stop)
         drain(writer)
     assert not outputs.tables.latest().has(SALES.table)
     drain(writer)
@@ -204,6 +206,31 @@ def test_a_batch_that_fails_halfway_shows_nothing_and_is_done_again(spark, tmp_p
     assert_rows(outputs.tables.read(QUARANTINE).select("record_id"), [(2,)])
 
 
+def test_upserts_take_empty_and_undated_batches_null_keys_and_repeated_ids(spark, tmp_path, outputs):
+    inbox = Inbox(spark, tmp_path)
+    batches = [
+        [],
+        [report(1, None), report(1, None)],
+        [report(3, 0), report(3, 0), report(4, 0, 6, store_id=None), report(5, -700_000, 7), report(6, 2_900_000, 8)],
+        [report(2, 0, 5), report(7, 0, 9, store_id=None), report(1, None)],
+    ]
+    for reports in batches:
+        inbox.land(reports)
+        drain(ingest.keep_current_sales(inbox.stream, outputs))
+    assert_rows(outputs.tables.read(SALES.table).select("record_id", "units_sold"), [(3, None), (5, 7), (6, 8), (7, 9)])
+    assert_rows(outputs.tables.read(QUARANTINE).select("record_id"), [(1,)] * 3)
+
+
+@pytest.mark.parametrize("filled", [False, True])
+def test_a_stream_that_cannot_hold_undated_rows_is_upserted(spark, tmp_path, outputs, filled):
+    inbox = Inbox(spark, tmp_path)
+    inbox.land([report(1, 0, 5), report(2, None, 6)])
+    reports = inbox.stream.withColumn("sale_date", F.coalesce("sale_date", F.lit(day(0)))) if filled else inbox.stream
+    drain(ingest.keep_current_sales(reports.where(F.isnotnull("sale_date")), outputs))
+    assert_rows(outputs.tables.read(SALES.table).select("record_id"), [(2 if filled else 1,)])
+    assert outputs.tables.read(QUARANTINE).isEmpty()
+
+
 def test_either_side_of_an_error_may_come_first(spark, odd_dir, tmp_path, outputs):
     scores, sales = Inbox(spark, tmp_path, "model_scores"), Inbox(spark, tmp_path)
     early_scores, late_scores = shuffled_halves(odd_dir, scores.name)
